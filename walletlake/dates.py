@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 DateLike = date | str
 
+DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 # The first date of the daily schedule, and the default of every date argument.
 START_DATE = date(2021, 11, 1)
 
@@ -16,7 +18,7 @@ def as_date(value: DateLike) -> date:
     """Check a date argument. An empty or loosely written one would select the wrong folders."""
     if isinstance(value, date) and not isinstance(value, datetime):
         return value
-    if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
+    if not isinstance(value, str) or not re.fullmatch(DATE_SHAPE, value):
         raise ValueError(f"expected a date as yyyy-MM-dd, got {value!r}")
     try:
         return date.fromisoformat(value)

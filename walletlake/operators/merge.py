@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +32,7 @@ Rule = Callable[[Column, Column], Update]
 
 def differs(old: Sequence[Column], new: Sequence[Column]) -> Column:
     """Whether any value changes. Null equals null, and null to a value is a change."""
-
-    def row(values: Sequence[Column]) -> Column:
-        return F.struct(*(value.alias(f"value_{position}") for position, value in enumerate(values)))
-
-    return row(old) != row(new)
+    return ~reduce(and_, (before.eqNullSafe(after) for before, after in zip(old, new, strict=True)))
 
 
 def set_columns(*names: str) -> Rule:

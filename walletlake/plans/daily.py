@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.dates import START_DATE, DateLike, as_date, date_range
@@ -15,7 +15,7 @@ from walletlake.plans.landing import land, open_inbox
 from walletlake.plans.loads import LOADS, Load
 from walletlake.schemas import FEEDS
 from walletlake.session import side_by_side
-from walletlake.sources.frames import union_all
+from walletlake.sources.frames import listed, union_all
 from walletlake.sources.inbox import Inbox
 from walletlake.sources.warehouse import Warehouse
 
@@ -34,6 +34,23 @@ class StoreRun:
     written: DataFrame
     records: DataFrame
 
+    def report(self) -> DataFrame:
+        def size(rows: DataFrame) -> Column:
+            return rows.agg(F.count("*")).scalar()
+
+        outcome = F.col("outcome")
+        return self.written.agg(
+            F.count_if(outcome == INSERTED).alias("inserted"),
+            F.count_if((outcome == UPDATED) & F.col("advanced")).alias("advanced"),
+        ).select(
+            F.lit(self.name).alias("store"),
+            size(self.landed).alias("landed_rows"),
+            size(self.summary).alias("day_keys"),
+            "inserted",
+            "advanced",
+            size(self.records).alias("stored_rows"),
+        )
+
 
 def run_dates(tables: Warehouse, inbox: Inbox, output: Warehouse, dates: Sequence[date]) -> list[StoreRun]:
     """Land `dates` of all three feeds and merge them into the stores. Running them again changes nothing."""
@@ -58,35 +75,16 @@ def daily_run(
 ) -> DataFrame:
     """Run one date from its three text feeds to the three stores, and report what each store received.
 
-    Neither the lake nor a store is touched unless all three feeds have a folder for the date. `advanced`
-    counts the stored records that moved on: to a newer profile, a later active date, or from given to used.
+    Nothing is written unless all three feeds have a folder for the date. `advanced` counts the
+    stored records that moved on: to a newer profile, a later active date, or from given to used.
     """
     day = as_date(run_date)
     tables = Warehouse(spark, data_dir)
-    inbox = open_inbox(tables, inbox_dir, first=day, last=day)
+    inbox = open_inbox(tables, inbox_dir)
     missing = [feed.label for feed in FEEDS if day not in inbox.dates(feed)]
     if missing:
         raise MissingFeed(f"{day} has no delivery of: {', '.join(missing)}")
-
-    outcome = F.col("outcome")
-    tallies = union_all(
-        rows.select(F.lit(run.name).alias("store"), F.lit(measure).alias("measure"))
-        for run in run_dates(tables, inbox, tables.output(output_dir), [day])
-        for measure, rows in {
-            "landed_rows": run.landed,
-            "day_keys": run.summary,
-            "inserted": run.written.where(outcome == INSERTED),
-            "advanced": run.written.where((outcome == UPDATED) & F.col("advanced")),
-            "stored_rows": run.records,
-        }.items()
-    )
-    stores = spark.range(1).select(F.explode(F.lit([load.name for load in LOADS])).alias("store"))
-    measures = ("landed_rows", "day_keys", "inserted", "advanced", "stored_rows")
-    return (
-        union_all([stores, tallies])
-        .groupBy("store")
-        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
-    )
+    return union_all(run.report() for run in run_dates(tables, inbox, tables.output(output_dir), [day]))
 
 
 def catch_up_run(
@@ -104,14 +102,14 @@ def catch_up_run(
     """
     start, end = date_range(as_date(first_date), last_date)
     tables = Warehouse(spark, data_dir)
-    inbox = open_inbox(tables, inbox_dir, first=first_date, last=last_date)
+    inbox = open_inbox(tables, inbox_dir)
     delivered = [{day for day in inbox.dates(feed) if start <= day <= end} for feed in FEEDS]
     complete = sorted(set.intersection(*delivered))
     if last_date is None:
-        end = max(set.union(*delivered), default=date.min)
+        end = inbox.latest_date() or date.min
     due = [date.fromordinal(number) for number in range(start.toordinal(), end.toordinal() + 1)]
 
-    tallies = [spark.range(1).select(F.explode(date_array(due)).alias("run_date"))]
+    tallies = [listed(spark, date_array(due), "run_date")]
     for run in run_dates(tables, inbox, tables.output(output_dir), complete):
         inserted = run.written.where(F.col("outcome") == INSERTED)
         tallies.append(run.landed.select(F.col("batch_date").alias("run_date"), F.lit(1).alias("landed_rows")))

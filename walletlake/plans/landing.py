@@ -6,32 +6,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.dates import DateLike, date_range, delivered_between
+from walletlake.dates import DateLike, date_range
 from walletlake.functions.times import date_array
 from walletlake.functions.totals import total
 from walletlake.schemas import FEED_LINES, FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Feed
 from walletlake.session import scratch_folder, side_by_side
 from walletlake.sources.files import Location
-from walletlake.sources.frames import materialize, union_all
-from walletlake.sources.inbox import Inbox, unpack
+from walletlake.sources.frames import listed, materialize, union_all
+from walletlake.sources.inbox import FileInbox, Inbox, TableInbox
 from walletlake.sources.warehouse import Warehouse
 
 
-def open_inbox(
-    tables: Warehouse,
-    inbox_dir: str | None,
-    feeds: Sequence[Feed] = FEEDS,
-    first: DateLike | None = None,
-    last: DateLike | None = None,
-) -> Inbox:
-    """The files under `inbox_dir`, or else the wanted part of the warehouse's inbox table, as files."""
-    if inbox_dir is not None:
-        root = Location(tables.spark, inbox_dir)
-        if not root.is_folder():
-            raise FileNotFoundError(f"there is no inbox at {root}")
-        return Inbox(root)
-    lines = tables.read(FEED_LINES).where(F.col("feed").isin([feed.label for feed in feeds]))
-    return unpack(delivered_between(lines, first, last), scratch_folder(tables.spark) / "inbox")
+def open_inbox(tables: Warehouse, inbox_dir: str | None) -> Inbox:
+    """The files under `inbox_dir`, laid out as `<feed>/<yyyy-MM-dd>/`, or else the warehouse's inbox table."""
+    if inbox_dir is None:
+        return TableInbox(tables.read(FEED_LINES))
+    root = Location(tables.spark, inbox_dir)
+    if not root.is_folder():
+        raise FileNotFoundError(f"there is no inbox at {root}")
+    return FileInbox(root)
 
 
 def land(inbox: Inbox, output: Warehouse, feed: Feed, dates: Sequence[date]) -> DataFrame:
@@ -55,7 +48,7 @@ def land_feed(
 ) -> DataFrame:
     """Land all folders of one feed within a range of dates."""
     start, end = date_range(first, last)
-    inbox = open_inbox(tables, inbox_dir, [feed], first, last)
+    inbox = open_inbox(tables, inbox_dir)
     return land(inbox, tables.output(output_dir), feed, [day for day in inbox.dates(feed) if start <= day <= end])
 
 
@@ -105,7 +98,7 @@ def reland(inbox: Inbox, output: Warehouse, feed: Feed) -> DataFrame:
     after = lake.read().groupBy("batch_date").agg(
         F.count("*").alias("rows_after"), F.count_distinct(feed.user_column).alias("users_after")
     )
-    folders = output.spark.range(1).select(F.explode(date_array([*landed, *delivered])).alias("batch_date"))
+    folders = listed(output.spark, date_array([*landed, *delivered]), "batch_date")
 
     def among(dates: Sequence[date]) -> Column:
         return F.array_contains(date_array(dates), F.col("batch_date"))

@@ -89,7 +89,7 @@ SELECT user_id, coalesce(a.age, s.age) AS age, profile_level, gender, updated_ti
 FROM stored_demographic s FULL JOIN ages a USING (user_id)
 """
 
-RESUME_AFTER_STOP = f"""
+RESUME_LOAD = RESUME_AFTER_STOP = f"""
 SELECT 'demographic' AS store, user_id::VARCHAR AS record_key, updated_time FROM ({DEMOGRAPHIC_BACKFILL})
 UNION ALL BY NAME
 SELECT 'activity' AS store, user_id::VARCHAR AS record_key, last_active_date FROM ({ACTIVITY_BACKFILL})

@@ -11,6 +11,7 @@ from walletlake.schemas import (
     FEED_LINES,
     FEEDS,
     GENDERS,
+    LOOKUPS,
     PROMOTIONS,
     TRANS_TYPES,
     TRANSACTIONS,
@@ -19,7 +20,7 @@ from walletlake.schemas import (
     Table,
 )
 from walletlake.sources.frames import union_all
-from walletlake.sources.inbox import data_lines
+from walletlake.sources.inbox import TableInbox, data_lines, parse_lines
 from walletlake.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
@@ -148,6 +149,44 @@ def column_profile(feed: Feed, rows: DataFrame) -> DataFrame:
     return dates.select(_label(feed), "batch_date", F.inline("profiles"))
 
 
+def unlisted_codes(tables: Warehouse, feed: Feed) -> DataFrame:
+    """The feed's codes that their lookup tables lack. Rows are counted by code first, then looked up."""
+    lookups = {table.key[0]: table for table in LOOKUPS if table.key[0] in feed.columns}
+    known = union_all(
+        tables.lookup(table).select(F.lit(name).alias("column_name"), F.col(name).alias("code"))
+        for name, table in lookups.items()
+    )
+    return (
+        tables.read(feed)
+        .unpivot("batch_date", list(lookups), "column_name", "code")
+        .dropna(subset="code")
+        .groupBy("column_name", "code")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("batch_date").alias("first_date"),
+            F.max("batch_date").alias("last_date"),
+        )
+        .join(known, ["column_name", "code"], "left_anti")
+        .select(_label(feed), "*")
+    )
+
+
+def delivery_difference(feed: Feed, landed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per date, the rows in both tables, only in `landed` and only in `delivered`. Repeats count each time."""
+    is_new, old, new = F.col("is_new"), F.col("old"), F.col("new")
+    return (
+        union_all([landed.withColumn("is_new", F.lit(False)), delivered.withColumn("is_new", F.lit(True))])
+        .groupBy(*feed.columns)
+        .agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
+        .groupBy(_label(feed), "batch_date")
+        .agg(
+            F.sum(F.least(old, new)).alias("rows_kept"),
+            F.sum(old - F.least(old, new)).alias("rows_dropped"),
+            F.sum(new - F.least(old, new)).alias("rows_added"),
+        )
+    )
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every delivered line that doesn't fit its feed's layout, in the table `quarantine`."""
     tables = Warehouse(spark, data_dir)
@@ -179,3 +218,24 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values per feed, date and column, to spot a broken delivery before it is merged."""
     return union_all(column_profile(feed, rows) for feed, rows in _all_feeds(Warehouse(spark, data_dir)))
+
+
+def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that the feeds use and the lookup tables lack: what to add there before reloading rejected rows."""
+    tables = Warehouse(spark, data_dir)
+    return union_all(unlisted_codes(tables, feed) for feed in FEEDS)
+
+
+def redelivery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed rows each waiting delivery would keep, drop and add, without landing anything.
+
+    Loads never take back what a row once put into a store, so dropped rows call for a look before landing.
+    """
+    tables = Warehouse(spark, data_dir)
+    inbox = TableInbox(tables.read(FEED_LINES))
+    return union_all(
+        delivery_difference(
+            feed, tables.read(feed).where(F.col("batch_date").isin(inbox.dates(feed))), parse_lines(inbox.lines, feed)
+        )
+        for feed in FEEDS
+    )

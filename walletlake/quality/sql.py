@@ -1,7 +1,7 @@
 """The quality checks restated in plain DuckDB SQL, which the tests compare with the Spark results."""
 
-from walletlake.schemas import FEEDS
-from walletlake.sources.sql import DATA_LINES, FEED_ROWS, cell_value
+from walletlake.schemas import FEEDS, LOOKUPS
+from walletlake.sources.sql import DATA_LINES, FEED_ROWS, cell_value, parsed
 
 _UNREADABLE_CELLS = " ".join(
     f"WHEN feed = '{feed.label}' AND cell[{at}] <> '' AND ({cell_value(at, kind)}) IS NULL THEN {at}"
@@ -81,6 +81,35 @@ FROM {feed.name} GROUP BY batch_date
     for name in feed.cells
 )
 
+UNKNOWN_CODES = " UNION ALL ".join(
+    f"""
+SELECT '{feed.label}' AS feed, '{name}' AS column_name, {name} AS code, count(*) AS row_count,
+       min(batch_date) AS first_date, max(batch_date) AS last_date
+FROM {feed.name} ANTI JOIN {lookup.name} USING ({name}) WHERE {name} IS NOT NULL GROUP BY {name}
+"""
+    for feed in FEEDS
+    for lookup in LOOKUPS
+    for name in lookup.key
+    if name in feed.columns
+)
+
+REDELIVERY_PREVIEW = " UNION ALL ".join(
+    f"""(
+WITH new AS ({parsed(feed)}), old AS (
+    SELECT * FROM {feed.name} WHERE batch_date IN (SELECT batch_date FROM feed_lines WHERE feed = '{feed.label}')
+)
+SELECT '{feed.label}' AS feed, batch_date, count(*) FILTER (fate = 'kept') AS rows_kept,
+       count(*) FILTER (fate = 'dropped') AS rows_dropped, count(*) FILTER (fate = 'added') AS rows_added
+FROM (
+    SELECT batch_date, 'kept' AS fate FROM (FROM old INTERSECT ALL FROM new)
+    UNION ALL SELECT batch_date, 'dropped' FROM (FROM old EXCEPT ALL FROM new)
+    UNION ALL SELECT batch_date, 'added' FROM (FROM new EXCEPT ALL FROM old)
+)
+GROUP BY batch_date
+)"""
+    for feed in FEEDS
+)
+
 STORE_INTEGRITY_AUDIT = """
 SELECT 'demographic' AS store, user_id::VARCHAR AS record_key, 'unknown_level' AS issue
 FROM stored_demographic ANTI JOIN profile_levels USING (profile_level)

@@ -55,37 +55,39 @@ def summarise(transactions: DataFrame, types: DataFrame) -> DataFrame:
     return _roll_up(transactions, types, "user_id")
 
 
-def combined_values(stored: Column, incoming: Column, takes_type: Column, takes_app: Column) -> dict[str, Column]:
-    """Dates widen and sets grow. The two conditions say when the incoming last type and pay app win."""
-    takes_app = incoming.last_pay_date.isNotNull() & takes_app
+def reaches(value: Column, stored_value: Column) -> Column:
+    """Whether `value` is at least the stored one. A tie counts, so a corrected rerun of a date takes effect."""
+    return value.isNotNull() & (stored_value.isNull() | (value >= stored_value))
+
+
+def _dated_values(stored: Column, incoming: Column) -> dict[str, Column]:
+    """The dates widen, and the last type and pay app follow the later of their dates."""
+
+    def as_of(date: str, name: str) -> Column:
+        return F.when(reaches(incoming[date], stored[date]), incoming[name]).otherwise(stored[name])
+
     return {
         **{name: F.least(stored[name], incoming[name]) for name in ("first_active_date", "first_pay_date")},
         **{name: F.greatest(stored[name], incoming[name]) for name in ("last_active_date", "last_pay_date")},
-        "last_trans_type": F.when(takes_type, incoming.last_trans_type).otherwise(stored.last_trans_type),
-        "last_pay_app_id": F.when(takes_app, incoming.last_pay_app_id).otherwise(stored.last_pay_app_id),
-        **{name: id_set(stored[name], incoming[name]) for name in SETS},
+        "last_trans_type": as_of("last_active_date", "last_trans_type"),
+        "last_pay_app_id": as_of("last_pay_date", "last_pay_app_id"),
     }
 
 
+def combined_values(stored: Column, incoming: Column) -> dict[str, Column]:
+    """The record that covers the dates of both."""
+    return _dated_values(stored, incoming) | {name: id_set(stored[name], incoming[name]) for name in SETS}
+
+
 def changes_record(stored: Column, values: dict[str, Column]) -> Column:
     """Whether `values` differ from the stored ones. Putting a stored set in order is no change."""
     before = [id_set(stored[name]) if name in SETS else stored[name] for name in values]
     return differs(before, list(values.values()))
 
 
-def reaches(value: Column, stored_value: Column) -> Column:
-    """Whether `value` is at least the stored one. A tie counts, so a corrected rerun of a date takes effect."""
-    return stored_value.isNull() | (value >= stored_value)
-
-
 def accumulate(stored: Column, incoming: Column) -> Update:
     """The merge rule. Dates may be loaded in any order and any number of times with the same result."""
-    values = combined_values(
-        stored,
-        incoming,
-        takes_type=reaches(incoming.last_active_date, stored.last_active_date),
-        takes_app=reaches(incoming.last_pay_date, stored.last_pay_date),
-    )
+    values = combined_values(stored, incoming)
     notes = {
         "first_date": incoming.first_active_date,
         "advanced": ~values["last_active_date"].eqNullSafe(stored.last_active_date),
@@ -98,37 +100,54 @@ def tidy(records: DataFrame) -> DataFrame:
     return records.withColumns({name: id_set(F.col(name)) for name in SETS})
 
 
-def change_log(days: DataFrame, stored: DataFrame) -> DataFrame:
+def _dates_of_new_ids(transactions: DataFrame, types: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per user and set, the dates on which an id that isn't stored shows up for the first time."""
+    sightings = (
+        counted(transactions, types)
+        .withColumns({"app_ids": F.col("app_id"), "pmc_ids": F.when(F.col("is_payment"), F.col("pmc_id"))})
+        .unpivot(["user_id", "batch_date"], list(SETS), "set", "id")
+        .dropna(subset="id")
+        .groupBy("user_id", "set", "id")
+        .agg(F.min("batch_date").alias("batch_date"))
+        .join(stored.select("user_id", *SETS), "user_id", "left")
+    )
+
+    def adds_to(name: str) -> Column:
+        return (F.col("set") == name) & ~F.array_contains(name, F.col("id")).eqNullSafe(True)
+
+    return sightings.groupBy("user_id").agg(
+        *(F.collect_set(F.when(adds_to(name), F.col("batch_date"))).alias(f"new_{name}") for name in SETS)
+    )
+
+
+def change_log(transactions: DataFrame, types: DataFrame, stored: DataFrame) -> DataFrame:
     """Which fields each date changes when all dates are loaded in order, without running the loads.
 
-    Running aggregates give the summary of a user's dates so far. The merge rule turns that into the record
-    after each date, which is compared with the one before. All windows share one shuffle and hold at most
-    one row per date of the calendar.
+    Running aggregates, over at most one row per date of the calendar, give the summary of a user's dates so
+    far. The merge rule turns that into the record after each date, which is compared with the one before.
+    The sets aren't rebuilt for every date: they change exactly when an id is seen for the first time.
     """
     in_order = Window.partitionBy("user_id").orderBy("batch_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    last_payment = F.max(F.when(F.col("pay_date").isNotNull(), F.struct("pay_date", "last_pay_app_id")))
     summary = F.struct(
         F.min("batch_date").over(so_far).alias("first_active_date"),
         F.min("pay_date").over(so_far).alias("first_pay_date"),
         F.col("batch_date").alias("last_active_date"),
         F.max("pay_date").over(so_far).alias("last_pay_date"),
         "last_trans_type",
-        last_payment.over(so_far).last_pay_app_id.alias("last_pay_app_id"),
-        *(F.array_distinct(F.flatten(F.collect_list(name).over(so_far))).alias(name) for name in SETS),
+        F.max_by("last_pay_app_id", "pay_date").over(so_far).alias("last_pay_app_id"),
     )
-    after = accumulate(F.col("stored"), F.col("summary")).values
-
-    def changes(name: str) -> Column:
-        old, new = F.col("before")[name], F.col("after")[name]
-        return F.size(new) > F.size(id_set(old)) if name in SETS else ~old.eqNullSafe(new)
-
-    changed = F.concat_ws(",", *(F.when(changes(name), name) for name in sorted(ACTIVITY.values)))
+    merged = _dated_values(F.col("stored"), F.col("summary"))
+    changes = {name: ~F.col("before")[name].eqNullSafe(F.col("after")[name]) for name in merged}
+    changes |= {name: F.array_contains(f"new_{name}", F.col("batch_date")) for name in SETS}
+    changed = F.concat_ws(",", *(F.when(changes[name], name) for name in sorted(changes)))
     return (
-        days.select("user_id", "batch_date", summary.alias("summary"))
-        .join(packed(stored.select(*ACTIVITY.columns), ACTIVITY.key, "stored"), "user_id", "left")
-        .withColumn("after", F.struct(*(after[name].alias(name) for name in ACTIVITY.values)))
+        day_records(transactions, types)
+        .select("user_id", "batch_date", summary.alias("summary"))
+        .join(packed(stored.select("user_id", *merged), ACTIVITY.key, "stored"), "user_id", "left")
+        .withColumn("after", F.struct(*(value.alias(name) for name, value in merged.items())))
         .withColumn("before", F.coalesce(F.lag("after").over(in_order), "stored"))
+        .join(_dates_of_new_ids(transactions, types, stored), "user_id", "left")
         .select("user_id", "batch_date", F.col("before").isNull().alias("is_new"), changed.alias("changed"))
         .where(F.col("changed") != "")
     )
@@ -158,7 +177,8 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every date, the activity records that really change and the names of the fields that do."""
-    return change_log(daily_activity(spark, data_dir), Warehouse(spark, data_dir).records(ACTIVITY))
+    tables = Warehouse(spark, data_dir)
+    return change_log(tables.read(TRANSACTIONS), tables.lookup(TRANS_TYPES), tables.records(ACTIVITY))
 
 
 def last_pay_app_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

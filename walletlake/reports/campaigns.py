@@ -59,12 +59,14 @@ def open_liability(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     bounds = batch_date_bounds(events)
     opens = F.greatest(first_midnight_from("given"), bounds.oldest)
     closes = F.least(first_midnight_from("used"), F.date_add(F.col("deadline").cast("date"), 1))
+    # A voucher that is over before it opens cancels out on that same date.
+    closed = F.when(F.col("closes") < F.col("opens"), F.col("opens")).otherwise(F.col("closes"))
     steps = (
         voucher_lives(events, campaigns)
         .dropna(subset="given")
-        .select("campaign_id", opens.alias("opens"), closes.alias("closes"))
-        .where(F.col("closes").isNull() | (F.col("opens") < F.col("closes")))
-        .select("campaign_id", F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)).alias("as_of", "step"))
+        .groupBy("campaign_id", opens.alias("opens"), closes.alias("closes"))
+        .count()
+        .select("campaign_id", F.stack(F.lit(2), "opens", "count", closed, -F.col("count")).alias("as_of", "step"))
     )
     grid = campaigns.withColumn("dates", F.sequence(bounds.oldest, bounds.newest)).select(
         "campaign_id", F.explode("dates").alias("as_of"), F.lit(True).alias("is_listed")

@@ -38,6 +38,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_stream_output(self) -> bool:
+        """Whether a stream appends to this folder. Readers then see only the files in that stream's log."""
+        return (self / "_spark_metadata").exists()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -45,16 +49,16 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Add a small file to this folder. It appears whole or not at all, and never replaces another."""
-        draft, target = self / f"_draft-{uuid4().hex}", self / name
+    def publish(self, text: str) -> None:
+        """Create this small file. It appears whole or not at all, and never replaces another."""
+        draft = Location(self.spark, f"{self}.draft-{uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._fs.rename(draft._path, target._path):
-            raise FileExistsError(str(target))
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(str(self))
 
     def make_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.schemas import Table
 from walletlake.session import scratch_folder
@@ -15,6 +16,11 @@ def empty_frame(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def listed(spark: SparkSession, values: Column, name: str) -> DataFrame:
+    """One row per element of a literal array, so that a report also lists the groups that have no data."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(values).alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -13,14 +13,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from walletlake.dates import as_date
+from walletlake.dates import DATE_SHAPE, as_date
 from walletlake.functions.cells import read_cell
 from walletlake.schemas import FEEDS, Feed
+from walletlake.session import scratch_folder
 from walletlake.sources.files import Location
 
 SEPARATOR = "\t"
 LINES_PER_FILE = 500_000
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Spark turns quoting "off" by making NUL the quote, but damaged files do hold NULs. U+FFFF is no character.
 _TEXT_OPTIONS = {"header": True, "sep": SEPARATOR, "quote": "\uffff", "maxColumns": 100_000}
@@ -39,59 +39,79 @@ def read_delimited(
 
 
 @dataclass(frozen=True)
-class Inbox:
-    """Delivered files under `root`. `layout` names a date's folder and must end with the date."""
+class FileInbox:
+    """Delivered files under `root`. A date's folder is `prefix`, with the feed filled in, and then the date."""
 
     root: Location
-    layout: str = "{feed}/{date}"
+    prefix: str = "{feed}/"
     line_break: str | None = None
 
-    def folder(self, feed: Feed, day: date) -> str:
-        return f"{self.root}/{self.layout.format(feed=feed.label, date=day)}"
-
     def dates(self, feed: Feed) -> list[date]:
         """The dates for which the feed has a folder, ascending."""
-        parent, _, prefix = self.layout.format(feed=feed.label, date="").rpartition("/")
-        matches = (re.fullmatch(f"{re.escape(prefix)}({_DATE})", name) for name in (self.root / parent).names())
+        parent, _, start = self.prefix.format(feed=feed.label).rpartition("/")
+        matches = (re.fullmatch(f"{re.escape(start)}({DATE_SHAPE})", name) for name in (self.root / parent).names())
         return [as_date(match[1]) for match in matches if match]
 
+    def latest_date(self) -> date | None:
+        return max((day for feed in FEEDS for day in self.dates(feed)), default=None)
+
     def read(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         """The typed rows of the feed's folders for `dates`, in one scan."""
-        folders = [self.folder(feed, day) for day in dates]
-        folder_date = F.regexp_extract("_metadata.file_path", f"^.*({_DATE})/", 1).cast("date")
-        return read_delimited(
-            self.root.spark, folders, feed.cells, folder_date.alias("batch_date"), lineSep=self.line_break
-        )
+        before_date = "/" + self.prefix.format(feed=feed.label)
+        from_date_on = F.substring_index("_metadata.file_path", before_date, -1)
+        batch_date = F.substring(from_date_on, 1, len("yyyy-MM-dd")).cast("date").alias("batch_date")
+        folders = [f"{self.root}{before_date}{day}" for day in dates]
+        return read_delimited(self.root.spark, folders, feed.cells, batch_date, lineSep=self.line_break)
+
+
+class TableInbox:
+    """Deliveries kept as a table with a row per line. They are restored to files and read like any others."""
+
+    def __init__(self, lines: DataFrame):
+        self.lines = lines
+        self.folders = lines.select("feed", "batch_date").distinct().collect()
+
+    def dates(self, feed: Feed) -> list[date]:
+        return sorted(day for label, day in self.folders if label == feed.label)
+
+    def latest_date(self) -> date | None:
+        return max((day for _, day in self.folders), default=None)
+
+    def read(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        wanted = self.lines.where(F.col("batch_date").isin(list(dates)))
+        return unpack(wanted, feed, scratch_folder(self.lines.sparkSession)).read(feed, dates)
+
+
+Inbox = FileInbox | TableInbox
 
 
-def unpack(lines: DataFrame, root: Location) -> Inbox:
-    """Restore an inbox table to files under the new folder `root`.
+def unpack(lines: DataFrame, feed: Feed, root: Location) -> FileInbox:
+    """Restore one feed of an inbox table to files under `root`.
 
     Long files are cut into pieces, so no task has to hold a whole delivery. Each piece starts with the
     feed's column names as its header.
     """
-    header = F.coalesce(*(F.when(F.col("feed") == feed.label, SEPARATOR.join(feed.cells)) for feed in FEEDS))
-    piece = F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_FILE))
-    file = ["feed", "batch_date", "piece"]
+    file = ["batch_date", "piece"]
     is_first = F.row_number().over(Window.partitionBy(*file).orderBy("line_no")) == 1
-    text = F.concat_ws("\n", F.when(is_first, header), F.when(F.col("line_no") > 1, F.col("line")))
+    header = F.when(is_first, SEPARATOR.join(feed.cells))
     (
-        lines.where(F.col("feed").isin([feed.label for feed in FEEDS]))
-        .withColumn("piece", piece)
-        .withColumn("text", text)
+        lines.where(F.col("feed") == feed.label)
+        .withColumn("piece", F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_FILE)))
+        .withColumn("text", F.concat_ws("\n", header, F.when(F.col("line_no") > 1, F.col("line"))))
         .sortWithinPartitions(*file, "line_no")
         .select(*file, "text")
         .write.partitionBy(*file)
         .option("maxRecordsPerFile", 0)
-        .text(str(root))
+        .text(f"{root}/{feed.label}")
     )
-    return Inbox(root, "feed={feed}/batch_date={date}", line_break="\n")
+    return FileInbox(root, "{feed}/batch_date=", line_break="\n")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The rows of an inbox table that are neither a header nor blank, with their split `cells`."""
     is_data = (F.col("line_no") > 1) & F.col("line").rlike("[^ \t]")
-    return lines.where(is_data).withColumn("cells", F.split("line", SEPARATOR))
+    # Behind a generator the line is split once. Otherwise a later filter would repeat the split for each cell.
+    return lines.where(is_data).withColumn("cells", F.explode(F.array(F.split("line", SEPARATOR))))
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -42,6 +42,8 @@ class DatedTable:
         A dynamic overwrite only touches dates that have rows. A `delivered` date that it left as it was
         is therefore an empty delivery, and is written as an empty table in place of the earlier one.
         """
+        if self.location.is_stream_output():
+            raise ValueError(f"{self.location} is written by a stream, and readers would miss replaced dates")
         landed = set(self.dates())
         before = {day: self._files(day) if day in landed else [] for day in delivered}
         (

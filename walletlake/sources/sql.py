@@ -27,7 +27,7 @@ def cell_value(position: int, kind: str) -> str:
     return f"CASE WHEN {fits} THEN try_cast({cell} AS {sql_type}) END"
 
 
-def _parsed(feed: Feed) -> str:
+def parsed(feed: Feed) -> str:
     values = (f"{cell_value(at, kind)} AS {name}" for at, (name, kind) in enumerate(feed.cells.items(), 1))
     return f"SELECT {', '.join(values)}, batch_date FROM ({DATA_LINES}) WHERE feed = '{feed.label}'"
 
@@ -40,8 +40,8 @@ def _all_feeds(rows_of) -> str:
     )
 
 
-PARSED_USERS, PARSED_TRANSACTIONS, PARSED_PROMOTIONS = map(_parsed, FEEDS)
+PARSED_USERS, PARSED_TRANSACTIONS, PARSED_PROMOTIONS = map(parsed, FEEDS)
 
 # Feed, batch date, user and event time of every row of the inbox, and of the three feed tables.
-PARSED_ROWS = _all_feeds(lambda feed: f"({_parsed(feed)})")
+PARSED_ROWS = _all_feeds(lambda feed: f"({parsed(feed)})")
 FEED_ROWS = _all_feeds(lambda feed: feed.name)

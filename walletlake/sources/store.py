@@ -3,9 +3,13 @@
 A load writes only the records it changes, as a new folder. It then publishes a small version file that
 lists the full snapshot and the change sets on top of it. Readers follow the newest version file, so they
 never see a half-written load, and a load that dies leaves the store as it was.
+
+Large snapshots are bucketed by key. A load then shuffles only its own rows, never the store.
 """
 
 import json
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -15,11 +19,15 @@ from pyspark.sql import functions as F
 from walletlake.operators.latest import greatest_per_key
 from walletlake.operators.merge import KEPT, Rule, merge, packed, resolve
 from walletlake.schemas import Table
+from walletlake.sources.buckets import read_bucketed, write_bucketed
 from walletlake.sources.files import Location
 from walletlake.sources.frames import empty_frame, union_all
 
 Progress = dict[str, str | int]
 
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 2**16
+_FOLD_SHARE = 0.2
+
 
 class ConcurrentLoad(RuntimeError):
     """Another load reached the store first. Nothing was changed, and this load can be run again."""
@@ -31,9 +39,17 @@ class Version:
 
     number: int = 0
     snapshot: str | None = None
+    buckets: int = 0
     changes: list[str] = field(default_factory=list)
     progress: Progress = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.snapshot, *self.changes] if self.snapshot else self.changes
+
+    def with_paths(self, convert: Callable[[str], str]) -> "Version":
+        return replace(self, snapshot=self.snapshot and convert(self.snapshot), changes=list(map(convert, self.changes)))
+
 
 @dataclass(frozen=True)
 class KeyedStore:
@@ -43,16 +59,20 @@ class KeyedStore:
     table: Table
     initial: Version = field(default_factory=Version)
     max_change_sets: int = 8
+    bucket_bytes: int = 128 * 2**20
 
-    def version(self) -> Version:
-        folder = self.location / "versions"
-        names = folder.names()
-        return Version(**json.loads((folder / names[-1]).read_text())) if names else self.initial
+    def version(self, number: int | None = None) -> Version:
+        """The newest version, or an earlier one by its number."""
+        number = self._newest_number() if number is None else number
+        if number == 0:
+            return self.initial
+        version = Version(**json.loads(self._version_file(number).read_text()))
+        return version.with_paths(lambda path: f"{self.location}/{path}" if path.startswith("data/") else path)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The records now, or at an earlier `version`. Later loads don't affect the returned frame."""
         version = version or self.version()
-        snapshot = self._scan(version.snapshot)
+        snapshot = self._snapshot(version)
         if not version.changes:
             return snapshot
         changed = self._changed(version)
@@ -64,11 +84,9 @@ class KeyedStore:
         Returns those records as written, with their `outcome` and the rule's notes. `progress` is published
         together with them, so a restarted job can tell exactly what has been applied.
         """
-        version = self.version()
-        if len(version.changes) >= self.max_change_sets:
-            version = self.compact()
+        version = self._kept_in_shape(self.version())
         changes = resolve(self._pair(incoming, version), self.table, rule).where(F.col("outcome") != KEPT)
-        folder = self._write(changes, "changes")
+        folder = self._write_changes(changes)
         written = self.location.spark.read.schema(changes.schema).parquet(folder)
         if not written.isEmpty():
             self._publish(version, progress, changes=[*version.changes, folder])
@@ -81,16 +99,52 @@ class KeyedStore:
         version = self.version()
         self._replace_snapshot(version, merge(self.read(version), incoming, self.table, rule), progress)
 
-    def compact(self) -> Version:
-        """Fold the change sets into a new snapshot. No value changes."""
-        version = self.version()
-        return self._replace_snapshot(version, self.read(version), None) if version.changes else version
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The store's own folders that only older versions use. Removing them is left to the operator."""
+        numbers = range(self._newest_number(), 0, -1)
+        kept, old = (
+            {folder for number in part for folder in self.version(number).folders}
+            for part in (numbers[: max(keep_versions, 1)], numbers)
+        )
+        return sorted(folder for folder in old - kept if folder.startswith(f"{self.location}/"))
+
+    def _version_file(self, number: int) -> Location:
+        return self.location / f"versions/{number:012d}.json"
+
+    def _newest_number(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last of the many that a stream leaves."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self._version_file(number).exists())
+
+    def _kept_in_shape(self, version: Version) -> Version:
+        """Before a load, bucket a snapshot that has grown large and fold change sets that have piled up.
+
+        They are folded into the snapshot only once they are a fair share of it, so that frequent small loads
+        don't rewrite a large store over and over. No value changes.
+        """
+        is_piled_up = len(version.changes) >= self.max_change_sets
+        lacks_buckets = not version.buckets and self._buckets_for(version) > 0
+        if lacks_buckets or (is_piled_up and self._size(version.changes) > _FOLD_SHARE * self._size(version.folders)):
+            return self._replace_snapshot(version, self.read(version), None)
+        if is_piled_up:
+            return self._publish(version, None, changes=[self._write_changes(self._changed(version))])
+        return version
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(Location(self.location.spark, folder).size() for folder in folders)
+
+    def _buckets_for(self, version: Version) -> int:
+        """A power of two, so that stores of similar size join bucket by bucket; 0 for a small store."""
+        needed = self._size(version.folders) // self.bucket_bytes
+        return min(2 ** needed.bit_length(), _MAX_BUCKETS) if needed >= _MIN_BUCKETS else 0
 
     def _pair(self, incoming: DataFrame, version: Version) -> DataFrame:
         """Put each incoming row beside its stored record. Both joins share one shuffle on the key."""
         key = list(self.table.key)
         pairs = packed(incoming, key, "incoming").join(
-            packed(self._scan(version.snapshot), key, "stored"), key, "left"
+            packed(self._snapshot(version), key, "stored"), key, "left"
         )
         if not version.changes:
             return pairs
@@ -108,23 +162,34 @@ class KeyedStore:
         )
         return greatest_per_key(sets, self.table.key, ["change_set", *self.table.values]).drop("change_set")
 
-    def _scan(self, folder: str | None) -> DataFrame:
-        spark = self.location.spark
-        return spark.read.schema(self.table.ddl).parquet(folder) if folder else empty_frame(spark, self.table)
+    def _snapshot(self, version: Version) -> DataFrame:
+        if version.buckets:
+            return read_bucketed(self.location.spark, version.snapshot, self.table, version.buckets)
+        return self._scan(version.snapshot) if version.snapshot else empty_frame(self.location.spark, self.table)
 
-    def _write(self, records: DataFrame, kind: str) -> str:
-        folder = f"{self.location}/data/{kind}-{uuid4().hex}"
+    def _scan(self, folder: str) -> DataFrame:
+        return self.location.spark.read.schema(self.table.ddl).parquet(folder)
+
+    def _write_changes(self, records: DataFrame) -> str:
+        folder = f"{self.location}/data/changes-{uuid4().hex}"
         records.write.parquet(folder)
         return folder
 
     def _replace_snapshot(self, version: Version, records: DataFrame, progress: Progress | None) -> Version:
-        folder = self._write(records.select(*self.table.columns), "snapshot")
-        return self._publish(version, progress, snapshot=folder, changes=[])
-
-    def _publish(self, base: Version, progress: Progress | None, **folders) -> Version:
-        version = replace(base, number=base.number + 1, progress=base.progress | (progress or {}), **folders)
+        folder, buckets = f"{self.location}/data/snapshot-{uuid4().hex}", self._buckets_for(version)
+        records = records.select(*self.table.columns)
+        if buckets:
+            write_bucketed(records, folder, self.table, buckets)
+        else:
+            records.write.parquet(folder)
+        return self._publish(version, progress, snapshot=folder, buckets=buckets, changes=[])
+
+    def _publish(self, base: Version, progress: Progress | None, **layout) -> Version:
+        version = replace(base, number=base.number + 1, progress=base.progress | (progress or {}), **layout)
+        # The store's own folders are named relative to it, so a store can be copied or moved as a whole.
+        portable = version.with_paths(lambda path: path.removeprefix(f"{self.location}/"))
         try:
-            (self.location / "versions").publish(f"{version.number:012d}.json", json.dumps(asdict(version)))
+            self._version_file(version.number).publish(json.dumps(asdict(portable)))
         except FileExistsError as error:
             raise ConcurrentLoad(f"{self.location} changed during the load") from error
         return version

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from walletlake.operators.merge import Rule
 from walletlake.schemas import Table
+from walletlake.sources.files import Location
 from walletlake.sources.store import KeyedStore
 from walletlake.sources.warehouse import Warehouse
 
@@ -69,8 +70,11 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def into_table(rows: DataFrame, output: Warehouse, table: Table) -> DataStreamWriter:
     """Append a stream to a Parquet table. Spark's file log makes each batch visible exactly once."""
+    folder = Location(output.spark, output.path(table))
+    if folder.names() and not folder.is_stream_output():
+        raise ValueError(f"{folder} already holds files, which a stream's log would hide from readers")
     return rows.writeStream.format("parquet").options(
-        path=output.path(table), checkpointLocation=f"{output.root}/{table.name}.checkpoint"
+        path=str(folder), checkpointLocation=f"{output.root}/{table.name}.checkpoint"
     )
 
 

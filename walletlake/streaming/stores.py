@@ -46,12 +46,14 @@ def higher_profile_wins(stored: Column, incoming: Column) -> Update:
 
 
 def accumulate_by_rank(stored: Column, incoming: Column) -> Update:
-    def wins(date: str, rank: str) -> Column:
-        return activity.reaches(incoming[date], stored[date]) & activity.reaches(incoming[rank], stored[rank])
-
-    takes = {"newest": wins("last_active_date", "newest"), "newest_payment": wins("last_pay_date", "newest_payment")}
-    values = activity.combined_values(stored, incoming, takes["newest"], takes["newest_payment"])
-    values |= {rank: F.when(taken, incoming[rank]).otherwise(stored[rank]) for rank, taken in takes.items()}
+    """Like the daily rule, but within one date the later transaction wins rather than the later load."""
+    values = activity.combined_values(stored, incoming)
+    for date, rank, value in (
+        ("last_active_date", "newest", "last_trans_type"),
+        ("last_pay_date", "newest_payment", "last_pay_app_id"),
+    ):
+        wins = activity.reaches(incoming[date], stored[date]) & activity.reaches(incoming[rank], stored[rank])
+        values |= {name: F.when(wins, incoming[name]).otherwise(stored[name]) for name in (rank, value)}
     return Update(values, activity.changes_record(stored, values))
 
 
