@@ -120,7 +120,7 @@ def test_a_redelivery_replaces_only_its_date_even_if_it_is_empty(site):
     site.deliver("2021-11-03", users=["1"])
     site.run(landing.land_users, None, "2021-11-02")
     assert [(row[0], row[-1].day) for row in site.landed(USERS)] == [(5, 2), (5, 2), (9, 3)]
-    assert duckdb.sql(f"SELECT count(*) FROM '{site.home}/user_updates.parquet/*/*.parquet'").fetchone() == (3,)
+    assert duckdb.sql(f"SELECT count(*) FROM '{site.home}/user_updates.parquet/*/*.parquet'").fetchall() == [(3,)]
 
 
 def test_compressed_files_and_windows_line_breaks_land(site):

@@ -36,7 +36,7 @@ def test_day_records_need_at_most_one_shuffle_of_reduced_rows(spark, sample_dir,
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(JOBS["daily_activity"](spark, sample_dir))
-    assert "EqualTo(trans_status,1)" in plan
+    assert "EqualNullSafe(trans_status,1)" in plan
     assert "trans_id" not in plan and "amount" not in plan
 
 

@@ -48,7 +48,7 @@ def asof_join_within(
     return (
         _timeline(rows, facts, key, time, fact_time)
         .withColumn("_reach", reach)
-        .withColumn("_slot", F.explode(slots))
+        .withColumn("_slot", F.explode_outer(slots))
         .withColumn("fact", F.last("_fact", ignorenulls=True).over(so_far))
         .where("_is_row")
         .select(*rows.columns, F.when(is_recent, F.col("fact")).alias("fact"))

@@ -19,13 +19,16 @@ R = TypeVar("R")
 
 def build_session(name: str = "walletlake", local_cores: int | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from spark-submit unless `local_cores` is given."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    builder = (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+    )
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", "8g")
-            .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
