@@ -193,6 +193,6 @@ def test_rejected_rows_are_kept_with_their_reasons(spark, awkward_dir, tmp_path)
 
 
 def test_every_quarantine_run_adds_an_edition(spark, awkward_dir, tmp_path):
-    sizes = [quarantine_bad_lines(spark, awkward_dir, str(tmp_path)).count() for _ in range(2)]
+    sizes = [quarantine_bad_lines(spark, awkward_dir, output_dir=str(tmp_path)).count() for _ in range(2)]
     editions = spark.read.parquet(str(tmp_path / "quarantine.parquet")).groupBy("edition").count()
     assert rows_of(editions) == list(enumerate(sizes, 1))

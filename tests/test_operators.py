@@ -10,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, rows_of
-from walletlake.functions.times import floor_to_hour, floor_to_second, time_slot
+from walletlake.functions.times import epoch_seconds, floor_to_hour, from_epoch_seconds, time_slot
 from walletlake.operators import baskets
 from walletlake.operators.asof import asof_join, asof_join_within
 from walletlake.operators.components import connected_components
 from walletlake.operators.numbering import assign_batches
-from walletlake.operators.split_window import following, hot_key_pieces, key_total, previous, split_window, sum_before
+from walletlake.operators.skew import hot_key_pieces
+from walletlake.operators.split_window import following, key_total, previous, split_window, sum_before
 
 EPOCH = at("1970-01-01")
 
@@ -75,7 +76,8 @@ def test_as_of_joins_find_the_newest_earlier_fact(spark, tolerance):
 
 def test_times_are_cut_downwards_even_before_1970(spark):
     time = F.expr("TIMESTAMP_NTZ '1969-12-31 23:59:59.25'")
-    cut = spark.range(1).select(floor_to_second(time), floor_to_hour(time), time_slot(time, timedelta(minutes=30)))
+    second = from_epoch_seconds(epoch_seconds(time))
+    cut = spark.range(1).select(second, floor_to_hour(time), time_slot(time, timedelta(minutes=30)))
     assert rows_of(cut) == [(at("1969-12-31 23:59:59"), at("1969-12-31 23:00"), -1)]
 
 

@@ -38,6 +38,9 @@ def date_range(first: DateLike | None, last: DateLike | None) -> tuple[date, dat
 def delivered_between(rows: DataFrame, first: DateLike | None, last: DateLike | None) -> DataFrame:
     """The feed rows of a range of batch dates. On the lake this prunes whole folders."""
     start, end = date_range(first, last)
+    if start == end:
+        # As a constant the date drops out of groupings, so one day's rows are shuffled once, by their key alone.
+        return rows.where(F.col("batch_date") == start).withColumn("batch_date", F.lit(start))
     if first is not None:
         rows = rows.where(F.col("batch_date") >= start)
     if last is not None:

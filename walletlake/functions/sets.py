@@ -10,6 +10,11 @@ def id_set(*arrays: Column) -> Column:
     return F.sort_array(F.array_except(ids, F.array(F.lit(None))))
 
 
+def adds_ids(known: Column, ids: Column) -> Column:
+    """Whether the set `ids` holds any that the array `known` lacks. A null `known` counts as empty."""
+    return F.size(F.array_except(ids, F.coalesce(known, F.array()))) > 0
+
+
 def collect_ids(ids: Column | str) -> Column:
     """Aggregate a column of catalogue codes, such as apps or channels, into a set."""
     return F.sort_array(F.collect_set(ids))

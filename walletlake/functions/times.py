@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 
 from walletlake.dates import DateLike, as_date
 
-
-def floor_to_second(time: Column) -> Column:
-    fraction = F.extract(F.lit("SECOND"), time) % 1
-    return time - F.make_dt_interval(secs=fraction)
-
-
-def floor_to_hour(time: Column) -> Column:
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+# The seconds from the start of the year 1, the earliest time that Spark supports, to the start of 1970.
+_SECONDS_BEFORE_EPOCH = 62_135_596_800
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -27,13 +21,22 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def epoch_seconds(time: Column) -> Column:
+    """The seconds since 1970, rounded down. Counting from the year 1 first makes that hold for earlier times too."""
+    return seconds_between(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), time) - _SECONDS_BEFORE_EPOCH
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
+
+
 def time_slot(time: Column, length: timedelta) -> Column:
     """Number the consecutive periods of `length`, in whole seconds, and give the one that holds `time`."""
-    since_epoch = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    seconds = F.when(since_epoch >= F.lit(timedelta()), since_epoch.cast("bigint")).otherwise(
-        F.floor(since_epoch.cast("decimal(24, 6)")).cast("bigint")
-    )
-    return F.floor(seconds / int(length.total_seconds()))
+    return F.floor(epoch_seconds(time) / int(length.total_seconds()))
+
+
+def floor_to_hour(time: Column) -> Column:
+    return from_epoch_seconds(time_slot(time, timedelta(hours=1)) * 3600)
 
 
 def start_of(day: DateLike) -> Column:

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.models.fitting import HORIZON_DAYS, Backtest, fit_probability
+from walletlake.operators.skew import salted_join
 from walletlake.records.promotion import deadline, is_grant, is_use
 from walletlake.records.transactions import payments
 from walletlake.schemas import CAMPAIGNS, PROMOTIONS, TRANS_TYPES, TRANSACTIONS
@@ -15,7 +17,7 @@ def first_grants(events: DataFrame) -> DataFrame:
     """Each given code with its first grant and `used_on`, the batch date of its first use."""
     grant = F.min(F.when(is_grant(), F.struct("batch_date", "customer_id", "campaign_id")))
     return (
-        events.dropna(subset="voucher_code")
+        events.where(filled("voucher_code"))
         .groupBy("voucher_code")
         .agg(grant.alias("grant"), F.min(F.when(is_use(), F.col("batch_date"))).alias("used_on"))
         .where(F.col("grant").isNotNull())
@@ -38,7 +40,8 @@ def predict_redemption(
     """
     backtest = Backtest(events, horizon)
     age, cutoff, used_on = F.col("age"), F.col("cutoff"), F.col("used_on")
-    grants = backtest.views(materialize(first_grants(events))).withColumn("was_used", (used_on <= cutoff).eqNullSafe(True))
+    was_used = (used_on <= cutoff).eqNullSafe(True)
+    grants = backtest.views(materialize(first_grants(events))).withColumn("was_used", was_used)
     past = grants.where(age >= 0)
     paid = backtest.views(payments(transactions, types)).where(age.between(0, horizon - 1))
     customers = (
@@ -56,16 +59,18 @@ def predict_redemption(
             (horizon - F.min("paid_age")).alias("freshness"),
         )
     )
-    track_records = past.groupBy("campaign_id", "cutoff").agg(
-        F.count("*").alias("campaign_given"), F.count_if("was_used").alias("campaign_used")
+    # Written out so that the planner sees its size, and broadcasts it rather than shuffle vouchers by campaign.
+    track_records = materialize(
+        past.groupBy("campaign_id", "cutoff").agg(
+            F.count("*").alias("campaign_given"), F.count_if("was_used").alias("campaign_used")
+        )
     )
     days_valid = F.datediff(deadline(F.col("batch_date").cast("timestamp_ntz")).cast("date"), "batch_date") + 1
     vouchers = materialize(
-        grants.where(age < 0)
+        salted_join(grants.where(age < 0), customers, ["customer_id", "cutoff"], spread_by="voucher_code")
         .join(campaigns.withColumn("is_listed", F.lit(1)), "campaign_id", "left")
         .withColumn("days_valid", F.greatest(F.least(days_valid, F.lit(horizon)), F.lit(0)))
         .join(track_records, ["campaign_id", "cutoff"], "left")
-        .join(customers, ["customer_id", "cutoff"], "left")
         .fillna(0, ["is_listed", "given", "used", "payments", "freshness", "campaign_given", "campaign_used"])
         .withColumn("redeemed", (used_on <= F.date_add(cutoff, horizon)).eqNullSafe(True))
     )

@@ -9,6 +9,7 @@ reasons that the data doesn't show, so confirm large decisions with a control gr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.totals import total
 from walletlake.models.fitting import HORIZON_DAYS, Backtest, fit_mean, fit_probability
 from walletlake.models.spend import daily_spend
@@ -45,7 +46,7 @@ def study_population(
         )
     )
     vouchers = (
-        events.dropna(subset="customer_id")
+        events.where(filled("customer_id"))
         .join(campaigns, "campaign_id", "left_semi")
         .groupBy(F.col("customer_id").alias("user_id"))
         .agg(

@@ -60,4 +60,4 @@ def _timeline(rows: DataFrame, facts: DataFrame, key: str, time: str, fact_time:
     fact = F.struct(*(name for name in facts.columns if name != key))
     known = facts.select(key, F.col(fact_time).alias("_time"), F.lit(False).alias("_is_row"), fact.alias("_fact"))
     asking = rows.withColumns({"_time": F.col(time), "_is_row": F.lit(True)})
-    return asking.unionByName(known.dropna(subset=[key, "_time"]), allowMissingColumns=True)
+    return asking.unionByName(known.where(filled(key, "_time")), allowMissingColumns=True)

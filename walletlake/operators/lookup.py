@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from walletlake.functions.filters import filled
+
 
 def lookup(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The stored records whose key occurs in `keys`, once per distinct row of `keys`.
@@ -9,4 +11,4 @@ def lookup(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     Further columns of `keys`, such as the date that asked, come along. The key set stays a DataFrame, so it
     may have any size and hold any characters. Repeats are removed before they reach the shuffle.
     """
-    return keys.dropna(subset=key).distinct().join(stored, key)
+    return keys.where(filled(key)).distinct().join(stored, key)

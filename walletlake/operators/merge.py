@@ -1,6 +1,9 @@
-"""Merging incoming records into stored ones under a rule, as pure DataFrame steps."""
+"""Merging incoming records into stored ones under a rule, as pure DataFrame steps.
 
-from collections.abc import Callable, Sequence
+Every side of a merge holds at most one row per key and no null key, so its joins can't be skewed.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -12,6 +15,9 @@ from walletlake.schemas import Table
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# One side of a merge, as its columns by name. Where that side lacks the key they are all null, the key too.
+Record = Mapping[str, Column]
+
 
 @dataclass(frozen=True)
 class Update:
@@ -21,57 +27,83 @@ class Update:
     name stay as stored. `notes` are no part of the record; they describe the change to whoever reads it.
     """
 
-    values: dict[str, Column]
+    values: Record
     condition: Column
-    notes: dict[str, Column] = field(default_factory=dict)
+    notes: Record = field(default_factory=dict)
 
 
-# Takes the stored record (null for a new key) and the incoming one, each as a struct.
-Rule = Callable[[Column, Column], Update]
+# Takes the stored record and the incoming one.
+Rule = Callable[[Record, Record], Update]
 
 
-def differs(old: Sequence[Column], new: Sequence[Column]) -> Column:
-    """Whether any value changes. Null equals null, and null to a value is a change."""
-    return ~reduce(and_, (before.eqNullSafe(after) for before, after in zip(old, new, strict=True)))
+def differs(old: Record, new: Record) -> Column:
+    """Whether any value of `new` is a change from `old`. Null equals null, and null to a value is a change."""
+    return ~reduce(and_, (old[name].eqNullSafe(value) for name, value in new.items()))
 
 
 def set_columns(*names: str) -> Rule:
     """The plain, possibly partial upsert: take these columns from the incoming record if any differs."""
 
-    def rule(stored: Column, incoming: Column) -> Update:
+    def rule(stored: Record, incoming: Record) -> Update:
         values = {name: incoming[name] for name in names}
-        return Update(values, differs([stored[name] for name in names], list(values.values())))
+        return Update(values, differs(stored, values))
 
     return rule
 
 
-def packed(frame: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """The key, and all other columns as one struct. After an outer join the struct tells who was there."""
-    return frame.select(*key, F.struct(*(column for column in frame.columns if column not in key)).alias(name))
+def changed_records(layers: Sequence[DataFrame], incoming: DataFrame, table: Table, rule: Rule) -> DataFrame:
+    """Only the records that `incoming` inserts or updates, with that `outcome` and the rule's notes.
+
+    A key's stored record is the one in the last of `layers` that has the key. All joins share one shuffle
+    of `incoming`, and only the stored columns that the rule looks at are read.
+    """
+    pairs, new = _side(incoming, "incoming")
+    old = {name: F.lit(None).cast(kind) for name, kind in table.columns.items()}
+    for number, layer in enumerate(layers):
+        rows, found = _side(layer, f"layer_{number}")
+        pairs = pairs.join(rows, _same_key(table, new, found), "left")
+        has_key = ~_lacks_key(table, found)
+        old = {name: F.when(has_key, found[name]).otherwise(old[name]) for name in old} if number else found
+
+    update, is_new = rule(old, new), _lacks_key(table, old)
+    columns = {
+        **{name: new[name] for name in table.key},
+        **{name: update.values.get(name, old[name]) for name in table.values},
+        "outcome": F.when(is_new, INSERTED).otherwise(UPDATED),
+        **update.notes,
+    }
+    return pairs.where(is_new | update.condition).select(*(value.alias(name) for name, value in columns.items()))
 
 
-def resolve(pairs: DataFrame, table: Table, rule: Rule) -> DataFrame:
-    """Turn rows of key, `stored` and `incoming` into the merged record, its `outcome` and the rule's notes."""
-    stored, incoming = F.col("stored"), F.col("incoming")
-    update = rule(stored, incoming)
+def merge(stored: DataFrame, incoming: DataFrame, table: Table, rule: Rule) -> DataFrame:
+    """Every record after merging `incoming` into `stored`, with its `outcome`."""
+    (stored_rows, old), (incoming_rows, new) = _side(stored, "stored"), _side(incoming, "incoming")
+    update = rule(old, new)
     outcome = (
-        F.when(incoming.isNull(), KEPT)
-        .when(stored.isNull(), INSERTED)
+        F.when(_lacks_key(table, new), KEPT)
+        .when(_lacks_key(table, old), INSERTED)
         .when(update.condition, UPDATED)
         .otherwise(KEPT)
     )
     is_kept = F.col("outcome") == KEPT
+    keys = (F.coalesce(new[name], old[name]).alias(name) for name in table.key)
     values = (
-        F.when(is_kept, stored[name]).otherwise(update.values.get(name, stored[name])).alias(name)
-        for name in table.values
+        F.when(is_kept, old[name]).otherwise(update.values.get(name, old[name])).alias(name) for name in table.values
+    )
+    return (
+        incoming_rows.join(stored_rows, _same_key(table, new, old), "full")
+        .withColumn("outcome", outcome)
+        .select(*keys, *values, "outcome")
     )
-    notes = (note.alias(name) for name, note in update.notes.items())
-    return pairs.withColumn("outcome", outcome).select(*table.key, *values, "outcome", *notes)
 
 
-def merge(stored: DataFrame, incoming: DataFrame, table: Table, rule: Rule) -> DataFrame:
-    """Every record after merging `incoming` into `stored`. Both hold at most one row per key."""
-    pairs = packed(incoming, table.key, "incoming").join(
-        packed(stored, table.key, "stored"), list(table.key), "full"
-    )
-    return resolve(pairs, table, rule)
+def _side(frame: DataFrame, alias: str) -> tuple[DataFrame, Record]:
+    return frame.alias(alias), {name: F.col(f"{alias}.{name}") for name in frame.columns}
+
+
+def _lacks_key(table: Table, record: Record) -> Column:
+    return record[table.key[0]].isNull()
+
+
+def _same_key(table: Table, left: Record, right: Record) -> list[Column]:
+    return [left[name] == right[name] for name in table.key]

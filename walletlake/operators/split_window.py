@@ -8,23 +8,18 @@ whose piece is null aren't split and cost no more than in a plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from walletlake.functions.times import time_slot
-from walletlake.session import shuffle_partitions
-
-HOT_KEY_SLOT = timedelta(minutes=10)
-
-# The smallest share that Spark's frequent-items summary accepts; it then returns at most 10,000 keys.
-_MIN_HOT_SHARE = 1e-4
-
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function that can be computed piece by piece."""
+    """A window function that can be computed piece by piece.
+
+    `summarise` aggregates a piece's values, given with their order, into one. `over` is the window function,
+    which runs both over the rows of a piece and over the summaries of a key. `combine` joins those two results.
+    """
 
     value: Column
     summarise: Callable[[Column, Column], Column]
@@ -100,22 +95,3 @@ def split_window(
         .join(outside, group, "left")
         .select(*frame.columns, *results)
     )
-
-
-def frequent_keys(frame: DataFrame, key: str, share: float) -> Column:
-    """A test that holds for every integer key with over `share` of the rows, and for at most 1 / share keys.
-
-    The keys are found at once, by one scan of the key column that keeps a fixed-size summary per task.
-    """
-    found = frame.select(key).dropna().freqItems([key], share).first()[0]
-    return F.expr(f"{key} IN ({', '.join(map(str, found))})") if found else F.lit(False)
-
-
-def hot_key_pieces(frame: DataFrame, key: str) -> Callable[[Column], Column]:
-    """Cut the timelines of the keys that would crowd a shuffle partition into slots, and no others.
-
-    Which keys are picked affects only speed, never the result.
-    """
-    share = max(0.25 / shuffle_partitions(frame.sparkSession), _MIN_HOT_SHARE)
-    is_hot = frequent_keys(frame, key, share)
-    return lambda time: F.when(is_hot, time_slot(time, HOT_KEY_SLOT))

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.dates import START_DATE, DateLike, as_date, date_range
+from walletlake.dates import START_DATE, DateLike, as_date, date_range, delivered_between
 from walletlake.functions.times import date_array
 from walletlake.functions.totals import total
 from walletlake.operators.merge import INSERTED, UPDATED
-from walletlake.plans.landing import land, open_inbox
+from walletlake.plans.landing import land
 from walletlake.plans.loads import LOADS, Load
 from walletlake.schemas import FEEDS
 from walletlake.session import side_by_side
@@ -54,11 +54,12 @@ class StoreRun:
 
 def run_dates(tables: Warehouse, inbox: Inbox, output: Warehouse, dates: Sequence[date]) -> list[StoreRun]:
     """Land `dates` of all three feeds and merge them into the stores. Running them again changes nothing."""
+    lookups = {load.name: tables.lookup(load.lookup) for load in LOADS}
+    first, last = min(dates, default=None), max(dates, default=None)
 
     def run(load: Load) -> StoreRun:
-        lookup = tables.lookup(load.lookup)
         landed = land(inbox, output, load.feed, dates)
-        summary = load.summarise(landed, lookup)
+        summary = load.summarise(delivered_between(landed, first, last), lookups[load.name])
         store = output.store(load.table)
         written = store.upsert(summary, load.rule)
         return StoreRun(load.name, landed, summary, written, store.read())
@@ -80,7 +81,7 @@ def daily_run(
     """
     day = as_date(run_date)
     tables = Warehouse(spark, data_dir)
-    inbox = open_inbox(tables, inbox_dir)
+    inbox = tables.inbox(inbox_dir)
     missing = [feed.label for feed in FEEDS if day not in inbox.dates(feed)]
     if missing:
         raise MissingFeed(f"{day} has no delivery of: {', '.join(missing)}")
@@ -102,7 +103,7 @@ def catch_up_run(
     """
     start, end = date_range(as_date(first_date), last_date)
     tables = Warehouse(spark, data_dir)
-    inbox = open_inbox(tables, inbox_dir)
+    inbox = tables.inbox(inbox_dir)
     delivered = [{day for day in inbox.dates(feed) if start <= day <= end} for feed in FEEDS]
     complete = sorted(set.intersection(*delivered))
     if last_date is None:

@@ -1,5 +1,6 @@
 """Landing: from delivered text files to the dated Parquet lake, which is also the raw archive."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,22 +10,13 @@ from pyspark.sql import functions as F
 from walletlake.dates import DateLike, date_range
 from walletlake.functions.times import date_array
 from walletlake.functions.totals import total
-from walletlake.schemas import FEED_LINES, FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Feed
-from walletlake.session import scratch_folder, side_by_side
-from walletlake.sources.files import Location
+from walletlake.schemas import FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Feed
+from walletlake.session import side_by_side
 from walletlake.sources.frames import listed, materialize, union_all
-from walletlake.sources.inbox import FileInbox, Inbox, TableInbox
+from walletlake.sources.inbox import Inbox
 from walletlake.sources.warehouse import Warehouse
 
-
-def open_inbox(tables: Warehouse, inbox_dir: str | None) -> Inbox:
-    """The files under `inbox_dir`, laid out as `<feed>/<yyyy-MM-dd>/`, or else the warehouse's inbox table."""
-    if inbox_dir is None:
-        return TableInbox(tables.read(FEED_LINES))
-    root = Location(tables.spark, inbox_dir)
-    if not root.is_folder():
-        raise FileNotFoundError(f"there is no inbox at {root}")
-    return FileInbox(root)
+log = logging.getLogger(__name__)
 
 
 def land(inbox: Inbox, output: Warehouse, feed: Feed, dates: Sequence[date]) -> DataFrame:
@@ -35,6 +27,7 @@ def land(inbox: Inbox, output: Warehouse, feed: Feed, dates: Sequence[date]) ->
     lake = output.lake(feed)
     if dates:
         lake.replace_dates(inbox.read(feed, dates), dates)
+        log.info("landed %s of %s to %s in %s", feed.label, dates[0], dates[-1], lake.location)
     return lake.read(dates)
 
 
@@ -48,7 +41,7 @@ def land_feed(
 ) -> DataFrame:
     """Land all folders of one feed within a range of dates."""
     start, end = date_range(first, last)
-    inbox = open_inbox(tables, inbox_dir)
+    inbox = tables.inbox(inbox_dir)
     return land(inbox, tables.output(output_dir), feed, [day for day in inbox.dates(feed) if start <= day <= end])
 
 
@@ -121,7 +114,7 @@ def reland_dates(
     An output folder that has no lake yet first gets one from the feed tables in `data_dir`.
     """
     tables = Warehouse(spark, data_dir)
-    inbox, output = open_inbox(tables, inbox_dir), tables.output(output_dir)
+    inbox, output = tables.inbox(inbox_dir), tables.output(output_dir)
 
     def run(feed: Feed) -> DataFrame:
         if not output.lake(feed).dates():

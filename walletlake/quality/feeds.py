@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from walletlake.dates import START_DATE, DateLike, as_date, delivered_between
 from walletlake.functions.cells import is_unreadable
+from walletlake.functions.filters import computed_once, filled
 from walletlake.records.transactions import succeeded
 from walletlake.schemas import (
     CAMPAIGNS,
@@ -20,7 +21,7 @@ from walletlake.schemas import (
     Table,
 )
 from walletlake.sources.frames import union_all
-from walletlake.sources.inbox import TableInbox, data_lines, parse_lines
+from walletlake.sources.inbox import data_lines, parse_lines
 from walletlake.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
@@ -55,9 +56,9 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         data_lines(lines)
-        .withColumn("first_bad_cell", by_feed(first_unreadable))
+        .withColumn("first_bad_cell", computed_once(by_feed(first_unreadable)))
         .select(*FEED_LINES.columns, cells.alias("cells"), problem.alias("problem"), "first_bad_cell")
-        .dropna(subset="problem")
+        .where(filled("problem"))
     )
 
 
@@ -159,7 +160,7 @@ def unlisted_codes(tables: Warehouse, feed: Feed) -> DataFrame:
     return (
         tables.read(feed)
         .unpivot("batch_date", list(lookups), "column_name", "code")
-        .dropna(subset="code")
+        .where(filled("code"))
         .groupBy("column_name", "code")
         .agg(
             F.count("*").alias("row_count"),
@@ -187,10 +188,17 @@ def delivery_difference(feed: Feed, landed: DataFrame, delivered: DataFrame) ->
     )
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set aside every delivered line that doesn't fit its feed's layout, in the table `quarantine`."""
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, inbox_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Set aside every delivered line that doesn't fit its feed's layout, in the table `quarantine`.
+
+    Each line comes with its file and number, its count of `cells`, the position of the first cell that can't
+    be read, and the `problem`: too few cells, too many, or else an unreadable one.
+    """
     tables = Warehouse(spark, data_dir)
-    return tables.output(output_dir).write_edition("quarantine", faulty_lines(tables.read(FEED_LINES)), "feed", "batch_date")
+    faults = faulty_lines(tables.inbox(inbox_dir).lines)
+    return tables.output(output_dir).write_edition("quarantine", faults, "feed", "batch_date")
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -226,16 +234,17 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(unlisted_codes(tables, feed) for feed in FEEDS)
 
 
-def redelivery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivery_preview(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> DataFrame:
     """How many landed rows each waiting delivery would keep, drop and add, without landing anything.
 
     Loads never take back what a row once put into a store, so dropped rows call for a look before landing.
     """
     tables = Warehouse(spark, data_dir)
-    inbox = TableInbox(tables.read(FEED_LINES))
-    return union_all(
-        delivery_difference(
-            feed, tables.read(feed).where(F.col("batch_date").isin(inbox.dates(feed))), parse_lines(inbox.lines, feed)
-        )
-        for feed in FEEDS
-    )
+    inbox = tables.inbox(inbox_dir)
+    lines = inbox.lines
+
+    def difference(feed: Feed) -> DataFrame:
+        landed = tables.read(feed).where(F.col("batch_date").isin(inbox.dates(feed)))
+        return delivery_difference(feed, landed, parse_lines(lines, feed))
+
+    return union_all(map(difference, FEEDS))

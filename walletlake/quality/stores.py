@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
+from walletlake.operators.skew import salted_join
 from walletlake.records.promotion import GIVEN, USED
 from walletlake.schemas import ACTIVITY, CAMPAIGNS, DEMOGRAPHIC, PROFILE_LEVELS, PROMOTION
 from walletlake.sources.frames import union_all
@@ -20,7 +22,7 @@ def _issues(records: DataFrame, store: str, key: str, **checks: Column) -> DataF
     failed = F.array(*(F.when(check, name) for name, check in checks.items()))
     return records.select(
         F.lit(store).alias("store"), F.col(key).cast("string").alias("record_key"), F.explode(failed).alias("issue")
-    ).dropna(subset="issue")
+    ).where(filled("issue"))
 
 
 def demographic_issues(profiles: DataFrame, levels: DataFrame) -> DataFrame:
@@ -47,13 +49,12 @@ def activity_issues(activity: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def promotion_issues(vouchers: DataFrame, profiles: DataFrame, campaigns: DataFrame) -> DataFrame:
     marked = _mark(vouchers, "campaign_id", campaigns.select("campaign_id"), "unknown_campaign")
-    # Nothing after this join needs its partitioning, so adaptive execution may split a crowded customer.
-    marked = _mark(marked, "customer_id", profiles.select("user_id"), "no_profile")
+    customers = profiles.select(F.col("user_id").alias("customer_id"), F.lit(True).alias("has_profile"))
     return _issues(
-        marked,
+        salted_join(marked, customers, ["customer_id"], spread_by="voucher_code"),
         "promotion",
         "voucher_code",
-        no_profile=F.col("no_profile"),
+        no_profile=F.col("has_profile").isNull(),
         unknown_campaign=F.col("unknown_campaign"),
         odd_status=~F.col("status").isin(GIVEN, USED).eqNullSafe(True),
     )

@@ -1,10 +1,14 @@
 """Activity records: when a user was first and last active and paid, and in which apps and channels."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from walletlake.functions.sets import collect_ids, id_set
-from walletlake.operators.merge import Update, differs, packed
+from walletlake.functions.filters import computed_once, filled
+from walletlake.functions.sets import adds_ids, collect_ids, id_set
+from walletlake.operators.merge import Record, Update, differs
 from walletlake.records.transactions import counted
 from walletlake.schemas import ACTIVITY, TRANS_TYPES, TRANSACTIONS
 from walletlake.sources.warehouse import Warehouse
@@ -14,45 +18,48 @@ NEWEST = ("batch_date", "transaction_time", "trans_type", "app_id")
 SETS = ("pmc_ids", "app_ids")
 
 
-def _roll_up(transactions: DataFrame, types: DataFrame, *keys: str) -> DataFrame:
-    """The activity record of each group, with its `newest` row and `newest_payment`.
+def _if_paid(value: Column) -> Column:
+    return F.when(F.col("is_payment"), value)
+
+
+def _roll_up(transactions: DataFrame, types: DataFrame, keys: list[str], *also: Column) -> DataFrame:
+    """Per group of counted rows: the `newest` one, the `newest_payment`, both sets and the aggregates `also`.
 
     All of it is one aggregate, so a busy account is reduced in every task before the shuffle. The sets hold
     catalogue codes and don't grow with the number of transactions.
     """
-    is_payment = F.col("is_payment")
+    row = F.struct(*(name for name in NEWEST if name not in keys))
     return (
         counted(transactions, types)
         .groupBy(*keys)
         .agg(
-            F.min("batch_date").alias("first_active_date"),
-            F.min(F.when(is_payment, F.col("batch_date"))).alias("first_pay_date"),
-            F.max(F.struct(*NEWEST)).alias("newest"),
-            F.max(F.when(is_payment, F.struct(*NEWEST))).alias("newest_payment"),
-            collect_ids(F.when(is_payment, F.col("pmc_id"))).alias("pmc_ids"),
+            F.max(row).alias("newest"),
+            F.max(_if_paid(row)).alias("newest_payment"),
+            collect_ids(_if_paid(F.col("pmc_id"))).alias("pmc_ids"),
             collect_ids("app_id").alias("app_ids"),
+            *also,
         )
-        .withColumns(
-            {
-                "last_active_date": F.col("newest.batch_date"),
-                "last_pay_date": F.col("newest_payment.batch_date"),
-                "last_trans_type": F.col("newest.trans_type"),
-                "last_pay_app_id": F.col("newest_payment.app_id"),
-            }
-        )
+        .withColumns({"last_trans_type": F.col("newest.trans_type"), "last_pay_app_id": F.col("newest_payment.app_id")})
     )
 
 
 def day_records(transactions: DataFrame, types: DataFrame) -> DataFrame:
     """One record per user and batch date. Apps come from all counted rows, channels from payments only."""
-    return _roll_up(transactions, types, "user_id", "batch_date").select(
-        "user_id", "batch_date", F.col("last_pay_date").alias("pay_date"), "last_trans_type", "last_pay_app_id", *SETS
+    pay_date = F.when(filled("newest_payment"), F.col("batch_date"))
+    return _roll_up(transactions, types, ["user_id", "batch_date"]).select(
+        "user_id", "batch_date", pay_date.alias("pay_date"), "last_trans_type", "last_pay_app_id", *SETS
     )
 
 
 def summarise(transactions: DataFrame, types: DataFrame) -> DataFrame:
     """Per user, the activity record of all given dates together."""
-    return _roll_up(transactions, types, "user_id")
+    first_dates = (
+        F.min("batch_date").alias("first_active_date"),
+        F.min(_if_paid(F.col("batch_date"))).alias("first_pay_date"),
+    )
+    return _roll_up(transactions, types, ["user_id"], *first_dates).withColumns(
+        {"last_active_date": F.col("newest.batch_date"), "last_pay_date": F.col("newest_payment.batch_date")}
+    )
 
 
 def reaches(value: Column, stored_value: Column) -> Column:
@@ -60,7 +67,7 @@ def reaches(value: Column, stored_value: Column) -> Column:
     return value.isNotNull() & (stored_value.isNull() | (value >= stored_value))
 
 
-def _dated_values(stored: Column, incoming: Column) -> dict[str, Column]:
+def _dated_values(stored: Record, incoming: Record) -> dict[str, Column]:
     """The dates widen, and the last type and pay app follow the later of their dates."""
 
     def as_of(date: str, name: str) -> Column:
@@ -74,25 +81,25 @@ def _dated_values(stored: Column, incoming: Column) -> dict[str, Column]:
     }
 
 
-def combined_values(stored: Column, incoming: Column) -> dict[str, Column]:
+def combined_values(stored: Record, incoming: Record) -> dict[str, Column]:
     """The record that covers the dates of both."""
     return _dated_values(stored, incoming) | {name: id_set(stored[name], incoming[name]) for name in SETS}
 
 
-def changes_record(stored: Column, values: dict[str, Column]) -> Column:
-    """Whether `values` differ from the stored ones. Putting a stored set in order is no change."""
-    before = [id_set(stored[name]) if name in SETS else stored[name] for name in values]
-    return differs(before, list(values.values()))
+def changes_record(stored: Record, incoming: Record, values: Record) -> Column:
+    """Whether `values` differ from the stored ones. A set changes only by gaining an id, not by being put in order."""
+    single_values = {name: value for name, value in values.items() if name not in SETS}
+    return reduce(or_, (adds_ids(stored[name], incoming[name]) for name in SETS), differs(stored, single_values))
 
 
-def accumulate(stored: Column, incoming: Column) -> Update:
+def accumulate(stored: Record, incoming: Record) -> Update:
     """The merge rule. Dates may be loaded in any order and any number of times with the same result."""
     values = combined_values(stored, incoming)
     notes = {
-        "first_date": incoming.first_active_date,
-        "advanced": ~values["last_active_date"].eqNullSafe(stored.last_active_date),
+        "first_date": incoming["first_active_date"],
+        "advanced": ~values["last_active_date"].eqNullSafe(stored["last_active_date"]),
     }
-    return Update(values, changes_record(stored, values), notes)
+    return Update(values, changes_record(stored, incoming, values), notes)
 
 
 def tidy(records: DataFrame) -> DataFrame:
@@ -102,53 +109,64 @@ def tidy(records: DataFrame) -> DataFrame:
 
 def _dates_of_new_ids(transactions: DataFrame, types: DataFrame, stored: DataFrame) -> DataFrame:
     """Per user and set, the dates on which an id that isn't stored shows up for the first time."""
-    sightings = (
+    ids = {"pmc_ids": _if_paid(F.col("pmc_id")), "app_ids": F.col("app_id")}
+    first_seen = (
         counted(transactions, types)
-        .withColumns({"app_ids": F.col("app_id"), "pmc_ids": F.when(F.col("is_payment"), F.col("pmc_id"))})
-        .unpivot(["user_id", "batch_date"], list(SETS), "set", "id")
-        .dropna(subset="id")
-        .groupBy("user_id", "set", "id")
+        .select("user_id", "batch_date", F.posexplode(F.array(*ids.values())).alias("set_no", "id"))
+        .where(filled("id"))
+        .groupBy("user_id", "set_no", "id")
         .agg(F.min("batch_date").alias("batch_date"))
-        .join(stored.select("user_id", *SETS), "user_id", "left")
     )
-
-    def adds_to(name: str) -> Column:
-        return (F.col("set") == name) & ~F.array_contains(name, F.col("id")).eqNullSafe(True)
-
-    return sightings.groupBy("user_id").agg(
-        *(F.collect_set(F.when(adds_to(name), F.col("batch_date"))).alias(f"new_{name}") for name in SETS)
+    is_stored = F.array_contains(F.array(*ids)[F.col("set_no")], F.col("id")).eqNullSafe(True)
+    dates = (
+        F.collect_set(F.when(F.col("set_no") == number, F.col("batch_date"))).alias(f"new_{name}")
+        for number, name in enumerate(ids)
     )
+    return first_seen.join(stored, "user_id", "left").where(~is_stored).groupBy("user_id").agg(*dates)
 
 
 def change_log(transactions: DataFrame, types: DataFrame, stored: DataFrame) -> DataFrame:
     """Which fields each date changes when all dates are loaded in order, without running the loads.
 
-    Running aggregates, over at most one row per date of the calendar, give the summary of a user's dates so
-    far. The merge rule turns that into the record after each date, which is compared with the one before.
-    The sets aren't rebuilt for every date: they change exactly when an id is seen for the first time.
+    A window, over at most one row per date of the calendar, sums up a user's earlier dates. The merge rule
+    turns that into the record before each date, and then into the record after it. The sets aren't rebuilt
+    for every date: they change exactly when an id is seen for the first time.
     """
-    in_order = Window.partitionBy("user_id").orderBy("batch_date")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    summary = F.struct(
-        F.min("batch_date").over(so_far).alias("first_active_date"),
-        F.min("pay_date").over(so_far).alias("first_pay_date"),
-        F.col("batch_date").alias("last_active_date"),
-        F.max("pay_date").over(so_far).alias("last_pay_date"),
-        "last_trans_type",
-        F.max_by("last_pay_app_id", "pay_date").over(so_far).alias("last_pay_app_id"),
-    )
-    merged = _dated_values(F.col("stored"), F.col("summary"))
-    changes = {name: ~F.col("before")[name].eqNullSafe(F.col("after")[name]) for name in merged}
-    changes |= {name: F.array_contains(f"new_{name}", F.col("batch_date")) for name in SETS}
+    date, pay_date = F.col("batch_date"), F.col("pay_date")
+    today = {
+        "first_active_date": date,
+        "first_pay_date": pay_date,
+        "last_active_date": date,
+        "last_pay_date": pay_date,
+        "last_trans_type": F.col("day.last_trans_type"),
+        "last_pay_app_id": F.col("day.last_pay_app_id"),
+    }
+    summary = {
+        "first_active_date": F.min(date),
+        "first_pay_date": F.min(pay_date),
+        "last_active_date": F.max(date),
+        "last_pay_date": F.max(pay_date),
+        "last_trans_type": F.last(today["last_trans_type"]),
+        "last_pay_app_id": F.max_by(today["last_pay_app_id"], pay_date),
+    }
+
+    def record(prefix: str) -> Record:
+        return {name: F.col(prefix + name) for name in today}
+
+    earlier = Window.partitionBy("user_id").orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    before, after = _dated_values(record("stored."), record("earlier_")), _dated_values(record("before_"), today)
+    changes = {name: ~F.col(f"before_{name}").eqNullSafe(value) for name, value in after.items()}
+    changes |= {name: F.array_contains(f"new_{name}", date) for name in SETS}
     changed = F.concat_ws(",", *(F.when(changes[name], name) for name in sorted(changes)))
+    is_new = F.col("is_stored").isNull() & F.col("earlier_last_active_date").isNull()
     return (
         day_records(transactions, types)
-        .select("user_id", "batch_date", summary.alias("summary"))
-        .join(packed(stored.select("user_id", *merged), ACTIVITY.key, "stored"), "user_id", "left")
-        .withColumn("after", F.struct(*(value.alias(name) for name, value in merged.items())))
-        .withColumn("before", F.coalesce(F.lag("after").over(in_order), "stored"))
+        .alias("day")
+        .withColumns({f"earlier_{name}": value.over(earlier) for name, value in summary.items()})
+        .join(stored.withColumn("is_stored", F.lit(True)).alias("stored"), "user_id", "left")
         .join(_dates_of_new_ids(transactions, types, stored), "user_id", "left")
-        .select("user_id", "batch_date", F.col("before").isNull().alias("is_new"), changed.alias("changed"))
+        .withColumns({f"before_{name}": value for name, value in before.items()})
+        .select("user_id", "batch_date", is_new.alias("is_new"), computed_once(changed).alias("changed"))
         .where(F.col("changed") != "")
     )
 
@@ -156,7 +174,7 @@ def change_log(transactions: DataFrame, types: DataFrame, stored: DataFrame) ->
 def hidden_pay_apps(transactions: DataFrame, types: DataFrame) -> DataFrame:
     """The user-days whose last payment is followed by a transaction of another kind."""
     return (
-        _roll_up(transactions, types, "user_id", "batch_date")
+        _roll_up(transactions, types, ["user_id", "batch_date"])
         .where(F.col("newest") > F.col("newest_payment"))
         .select(
             "user_id",

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.times import latest_batch_date
 from walletlake.operators.latest import greatest_per_key
-from walletlake.operators.merge import Update, packed
+from walletlake.operators.merge import Record, Update
 from walletlake.schemas import DEMOGRAPHIC, GENDERS, USERS
 from walletlake.sources.warehouse import Warehouse
 
@@ -24,7 +25,7 @@ def day_records(updates: DataFrame, genders: DataFrame) -> DataFrame:
     The newest row is chosen before its gender is decoded. If that gender is unknown the user has no record
     that date, because an older row would bring back a profile that the user has since replaced.
     """
-    newest = greatest_per_key(updates.dropna(subset="user_id"), ["user_id", "batch_date"], NEWEST)
+    newest = greatest_per_key(updates.where(filled("user_id")), ["user_id", "batch_date"], NEWEST)
     return newest.join(genders, "gender").select(
         "user_id",
         "batch_date",
@@ -56,15 +57,16 @@ def supersedes(time: Column, stored_time: Column) -> Column:
     return stored_time.isNull() | (stored_time < time)
 
 
-def newer_wins(stored: Column, incoming: Column) -> Update:
-    newer = supersedes(incoming.updated_time, stored.updated_time)
+def newer_wins(stored: Record, incoming: Record) -> Update:
+    """The merge rule: a newer profile replaces the whole record, nulls included."""
+    newer = supersedes(incoming["updated_time"], stored["updated_time"])
     values = {name: incoming[name] for name in DEMOGRAPHIC.values}
-    return Update(values, newer, notes={"first_date": incoming.first_date, "advanced": newer})
+    return Update(values, newer, notes={"first_date": incoming["first_date"], "advanced": newer})
 
 
 def current_ages(updates: DataFrame) -> DataFrame:
     """Each user's age in the feed's latest year, from the newest row that has a birthdate."""
-    dated = updates.dropna(subset=["user_id", "birthdate"])
+    dated = updates.where(filled("user_id", "birthdate"))
     newest = greatest_per_key(dated, ["user_id"], ["updated_time", "birthdate"])
     return newest.select("user_id", age_on(latest_batch_date(updates)).alias("age"))
 
@@ -76,13 +78,14 @@ def change_log(days: DataFrame, stored: DataFrame) -> DataFrame:
     holds at most one row per date of the calendar, however many updates a user sends.
     """
     earlier = Window.partitionBy("user_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = stored.select("user_id", F.lit(True).alias("is_stored"), F.col("updated_time").alias("stored_time"))
     return (
-        days.join(packed(stored.select("user_id", "updated_time"), ["user_id"], "stored"), "user_id", "left")
+        days.join(known, "user_id", "left")
         .select(
             "user_id",
             "batch_date",
-            (F.col("stored").isNull() & (F.count("*").over(earlier) == 0)).alias("is_new"),
-            F.greatest("stored.updated_time", F.max("updated_time").over(earlier)).alias("previous_updated_time"),
+            (F.col("is_stored").isNull() & (F.count("*").over(earlier) == 0)).alias("is_new"),
+            F.greatest("stored_time", F.max("updated_time").over(earlier)).alias("previous_updated_time"),
             *DEMOGRAPHIC.values,
         )
         .where(supersedes(F.col("updated_time"), F.col("previous_updated_time")))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.functions.times import floor_to_second
+from walletlake.functions.filters import filled
+from walletlake.functions.times import epoch_seconds, from_epoch_seconds
 from walletlake.operators.latest import greatest_per_key
-from walletlake.operators.merge import Update, packed
+from walletlake.operators.merge import Record, Update
 from walletlake.schemas import CAMPAIGNS, PROMOTION, PROMOTIONS
 from walletlake.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def is_use() -> Column:
 
 
 def _end_of_duration(given: Column) -> Column:
-    return F.timestamp_add("SECOND", F.col("expire_time"), floor_to_second(given))
+    return from_epoch_seconds(epoch_seconds(given) + F.col("expire_time"))
 
 
 def _ends_with_campaign(end_of_duration: Column) -> Column:
@@ -78,29 +79,33 @@ def summarise(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def _gets_used(stored: Column, first: Column, first_use: Column) -> Column:
+def _gets_used(is_new: Column, stored_status: Column, summary: Record) -> Column:
     """Whether a use follows while the voucher stands as given, be that stored or just inserted."""
-    status = F.when(stored.isNull(), first.status).otherwise(stored.status)
-    return (status == GIVEN) & first_use.isNotNull()
+    status = F.when(is_new, summary["first"]["status"]).otherwise(stored_status)
+    return (status == GIVEN) & summary["first_use"].isNotNull()
 
 
-def given_to_used(stored: Column, incoming: Column) -> Update:
-    used = _gets_used(stored, incoming["first"], incoming.first_use)
-    record = F.when(used, incoming.first_use).otherwise(incoming["first"])
-    notes = {"first_date": incoming["first"].batch_date, "advanced": used}
-    return Update({name: record[name] for name in PROMOTION.values}, used, notes)
+def given_to_used(stored: Record, incoming: Record) -> Update:
+    """The merge rule: a new voucher is taken as it comes, and a stored one changes only from given to used."""
+    used = _gets_used(stored["voucher_code"].isNull(), stored["status"], incoming)
+    first, first_use = incoming["first"], incoming["first_use"]
+    values = {name: F.when(used, first_use[name]).otherwise(first[name]) for name in PROMOTION.values}
+    return Update(values, used, notes={"first_date": first["batch_date"], "advanced": used})
 
 
 def change_log(summary: DataFrame, stored: DataFrame) -> DataFrame:
     """The records that loading all dates in order would write: at most an insert and a use per voucher."""
-    before, first, first_use = F.col("stored"), F.col("first"), F.col("first_use")
+    known = stored.select("voucher_code", F.lit(True).alias("is_stored"), F.col("status").alias("stored_status"))
+    is_new, records = F.col("is_stored").isNull(), {name: F.col(name) for name in ("first", "first_use")}
+    used = _gets_used(is_new, F.col("stored_status"), records)
     writes = F.array(
-        F.when(before.isNull(), first.withField("is_new", F.lit(True))),
-        F.when(_gets_used(before, first, first_use), first_use.withField("is_new", F.lit(False))),
+        F.when(is_new, records["first"].withField("is_new", F.lit(True))),
+        F.when(used, records["first_use"].withField("is_new", F.lit(False))),
     )
     return (
-        summary.join(packed(stored.select("voucher_code", "status"), PROMOTION.key, "stored"), "voucher_code", "left")
-        .select("voucher_code", F.inline(F.array_compact(writes)))
+        summary.join(known, "voucher_code", "left")
+        .select("voucher_code", F.inline(writes))
+        .where(filled("is_new"))
         .select("voucher_code", "batch_date", "is_new", *PROMOTION.values)
     )
 

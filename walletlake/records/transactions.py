@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.operators.latest import greatest_per_key
 from walletlake.schemas import TRANSACTIONS
 from walletlake.sources.warehouse import Warehouse
@@ -56,7 +57,7 @@ def final_records(transactions: DataFrame) -> DataFrame:
         "pmc_id",
     ]
     return greatest_per_key(
-        transactions.dropna(subset="trans_id"),
+        transactions.where(filled("trans_id")),
         ["trans_id"],
         order,
         F.count("*").alias("copies"),

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.operators.components import connected_components
+from walletlake.operators.skew import salted_join
 from walletlake.records.promotion import GIVEN, is_grant, is_use
 from walletlake.schemas import CAMPAIGNS, PROMOTION, PROMOTIONS
 from walletlake.sources.frames import materialize, union_all
@@ -20,12 +22,9 @@ def misuse_flags(events: DataFrame, campaigns: DataFrame, stored: DataFrame) ->
     join. A public code is thus spread over its customers.
     """
     is_late = is_use() & (F.col("event_time") > F.col("expire_date"))
-    rows = union_all(
-        [
-            events.where(F.col("voucher_code").isNotNull() & (is_grant() | is_use())).join(campaigns, "campaign_id", "left"),
-            stored.select("voucher_code", "customer_id", F.lit(GIVEN).alias("status")),
-        ]
-    )
+    grants_and_uses = events.where(filled("voucher_code") & (is_grant() | is_use()))
+    stored_grants = stored.select("voucher_code", "customer_id", F.lit(GIVEN).alias("status"))
+    rows = union_all([grants_and_uses.join(campaigns, "campaign_id", "left"), stored_grants])
     holds, is_named = F.col("holds"), F.col("customer_id").isNotNull()
     flags = {
         "used_twice": F.sum("uses") > 1,
@@ -57,8 +56,8 @@ def sharing_rings(events: DataFrame, max_handlers: int = MAX_PERSONAL_HANDLERS)
     """
     by_code = Window.partitionBy("voucher_code")
     links = materialize(
-        events.select("voucher_code", "customer_id")
-        .dropna()
+        events.where(filled("voucher_code", "customer_id"))
+        .select("voucher_code", "customer_id")
         .distinct()
         .withColumn("place", F.row_number().over(by_code.orderBy("customer_id")))
         .where(F.col("place") <= max_handlers + 1)
@@ -72,7 +71,9 @@ def sharing_rings(events: DataFrame, max_handlers: int = MAX_PERSONAL_HANDLERS)
     rings = members.groupBy("component").agg(
         F.min("node").alias("ring_id"), F.count("*").alias("ring_size"), F.sum("codes").alias("ring_codes")
     )
-    return members.join(rings, "component").select(F.col("node").alias("customer_id"), *rings.columns[1:])
+    return salted_join(members, rings, ["component"], spread_by="node").select(
+        F.col("node").alias("customer_id"), "ring_id", "ring_size", "ring_codes"
+    )
 
 
 def voucher_misuse(spark: SparkSession, data_dir: str) -> DataFrame:

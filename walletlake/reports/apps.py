@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.sets import id_set
 from walletlake.operators.baskets import count_pairs, frequent_sets
 from walletlake.records.transactions import payments
@@ -17,7 +18,7 @@ from walletlake.sources.warehouse import Warehouse
 def shared_payers(transactions: DataFrame, types: DataFrame) -> DataFrame:
     """For every two apps with a common payer, the exact overlap as a Jaccard index and as lift over chance."""
     baskets = materialize(
-        payments(transactions, types).dropna(subset="app_id").groupBy("user_id").agg(F.collect_set("app_id").alias("items"))
+        payments(transactions, types).where(filled("app_id")).groupBy("user_id").agg(F.collect_set("app_id").alias("items"))
     )
     counts = materialize(count_pairs(baskets))
     payers = counts.where(F.col("item_a") == F.col("item_b")).select("item_a", "baskets")

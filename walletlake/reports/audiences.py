@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.dates import START_DATE, DateLike, as_date
+from walletlake.functions.filters import filled
 from walletlake.functions.sets import id_set
 from walletlake.functions.times import start_of
 from walletlake.operators.latest import least_per_key
@@ -33,7 +34,7 @@ def customer_overview(spark: SparkSession, data_dir: str, as_of: DateLike = STAR
     activity = tables.records(ACTIVITY).withColumn("app_count", F.size(id_set(F.col("app_ids"))))
     vouchers = (
         tables.records(PROMOTION)
-        .dropna(subset="customer_id")
+        .where(filled("customer_id"))
         .groupBy(F.col("customer_id").alias("user_id"))
         .agg(F.count_if(is_use()).alias("used_vouchers"), F.count_if(_is_live(as_of)).alias("live_vouchers"))
     )
@@ -71,7 +72,7 @@ def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ["gender", "age_band", "profile_level"]
     return (
         tables.records(DEMOGRAPHIC)
-        .join(tables.records(ACTIVITY).dropna(subset="last_pay_date"), "user_id", "left")
+        .join(tables.records(ACTIVITY).where(filled("last_pay_date")), "user_id", "left")
         .withColumn("age_band", F.when(age.between(0, MAX_PLAUSIBLE_AGE), age - age % 10))
         .groupBy(*dimensions)
         .agg(F.count("*").alias("users"), F.count("last_pay_date").alias("payers"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.times import batch_date_bounds, latest_batch_date
 from walletlake.functions.totals import total
 from walletlake.operators.asof import asof_join_within
@@ -63,7 +64,7 @@ def open_liability(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     closed = F.when(F.col("closes") < F.col("opens"), F.col("opens")).otherwise(F.col("closes"))
     steps = (
         voucher_lives(events, campaigns)
-        .dropna(subset="given")
+        .where(filled("given"))
         .groupBy("campaign_id", opens.alias("opens"), closes.alias("closes"))
         .count()
         .select("campaign_id", F.stack(F.lit(2), "opens", "count", closed, -F.col("count")).alias("as_of", "step"))
@@ -87,7 +88,7 @@ def open_liability(events: DataFrame, campaigns: DataFrame) -> DataFrame:
 def attribute_uses(events: DataFrame, transactions: DataFrame, types: DataFrame, within: timedelta) -> DataFrame:
     """Each voucher use with the customer's last payment in the time `within` before it, if there is one."""
     use = ["voucher_code", "customer_id", "event_time"]
-    uses = events.where(is_use()).dropna(subset=use).groupBy(*use).agg(F.max("campaign_id").alias("campaign_id"))
+    uses = events.where(is_use()).where(filled(*use)).groupBy(*use).agg(F.max("campaign_id").alias("campaign_id"))
     paid = payments(transactions, types).withColumnsRenamed(
         {"user_id": "customer_id", "transaction_time": "payment_time"}
     )
@@ -106,7 +107,7 @@ def spend_around_grants(events: DataFrame, transactions: DataFrame, types: DataF
     bounds, granted = batch_date_bounds(transactions), F.col("granted")
     recipients = (
         events.where(is_grant())
-        .dropna(subset=["campaign_id", "customer_id"])
+        .where(filled("campaign_id", "customer_id"))
         .groupBy("campaign_id", F.col("customer_id").alias("user_id"))
         .agg(F.min("batch_date").alias("granted"))
         .where(granted.between(F.date_add(bounds.oldest, days), F.date_sub(bounds.newest, days - 1)))

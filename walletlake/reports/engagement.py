@@ -7,6 +7,7 @@ bounded by the calendar, even for a business account that makes a third of all t
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.times import calendar, latest_batch_date
 from walletlake.functions.totals import total
 from walletlake.records.transactions import counted
@@ -31,7 +32,7 @@ def assign_lifecycle(transactions: DataFrame, types: DataFrame, stored: DataFram
         .otherwise("active")
     )
     return (
-        seen.union(remembered.dropna(subset="day"))
+        seen.union(remembered.where(filled("day")))
         .groupBy("user_id")
         .agg(F.min("day").alias("first_seen"), F.max("day").alias("last_seen"))
         .withColumn("idle_days", F.datediff(today, "last_seen"))
@@ -117,7 +118,7 @@ def payment_conversion(activity: DataFrame) -> DataFrame:
     waited = F.datediff("first_pay_date", "first_active_date")
     delay, users = F.col("delay"), F.col("count")
     return (
-        activity.dropna(subset="first_active_date")
+        activity.where(filled("first_active_date"))
         .groupBy(
             F.trunc("first_active_date", "month").alias("cohort_month"),
             F.when(waited < 0, 0).otherwise(waited).alias("delay"),

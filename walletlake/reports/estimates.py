@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.dates import DateLike, delivered_between
+from walletlake.functions.filters import filled
 from walletlake.operators.merge import set_columns
-from walletlake.operators.split_window import frequent_keys
+from walletlake.operators.skew import frequent_keys
 from walletlake.records.promotion import is_grant
 from walletlake.records.transactions import counted, payments
 from walletlake.schemas import CAMPAIGNS, PROMOTIONS, TRANS_TYPES, TRANSACTIONS, Table
@@ -59,7 +60,7 @@ def heavy_users(transactions: DataFrame, share: float) -> DataFrame:
     A frequent-items summary names a few hundred candidates and can't miss such a user. A second scan counts
     only those, with everyone else as one group, so no task holds or shuffles a count for every user.
     """
-    users = transactions.select("user_id").dropna()
+    users = transactions.where(filled("user_id"))
     candidate = F.when(frequent_keys(users, "user_id", share / 2), F.col("user_id"))
     return (
         users.groupBy(candidate.alias("user_id"))
@@ -123,7 +124,7 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         payments(tables.read(TRANSACTIONS), tables.lookup(TRANS_TYPES))
-        .dropna(subset=["app_id", "amount"])
+        .where(filled("app_id", "amount"))
         .groupBy("app_id")
         .agg(F.count("*").alias("payments"), *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES)))
     )

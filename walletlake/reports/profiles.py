@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.totals import total
 from walletlake.operators.asof import asof_join
 from walletlake.operators.latest import greatest_per_key
-from walletlake.operators.split_window import following, hot_key_pieces, previous, split_window, sum_before
+from walletlake.operators.skew import hot_key_pieces
+from walletlake.operators.split_window import following, previous, split_window, sum_before
 from walletlake.records.transactions import first_deliveries, payments
 from walletlake.schemas import PROFILE_LEVELS, TRANS_TYPES, TRANSACTIONS, USERS
 from walletlake.sources.warehouse import Warehouse
@@ -19,7 +21,7 @@ def profile_versions(updates: DataFrame) -> DataFrame:
 
     `valid_to` is exclusive and null for the current version. Going back to earlier values is a new version.
     """
-    dated = updates.dropna(subset=_INSTANT)
+    dated = updates.where(filled(*_INSTANT))
     piece = hot_key_pieces(dated, "user_id")(F.col("updated_time"))
     states = greatest_per_key(dated, _INSTANT, ["gender", "profile_level", "birthdate"])
     values = F.struct("birthdate", "profile_level", "gender")
@@ -46,7 +48,7 @@ def profile_versions(updates: DataFrame) -> DataFrame:
 
 def _levels_over_time(updates: DataFrame) -> DataFrame:
     """One level per user and instant: the highest of those sent for it."""
-    return updates.dropna(subset=_INSTANT).groupBy(*_INSTANT).agg(F.max("profile_level").alias("profile_level"))
+    return updates.where(filled(*_INSTANT)).groupBy(*_INSTANT).agg(F.max("profile_level").alias("profile_level"))
 
 
 def level_moves(updates: DataFrame, levels: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def level_moves(updates: DataFrame, levels: DataFrame) -> DataFrame:
 
 def payments_by_level(transactions: DataFrame, types: DataFrame, updates: DataFrame) -> DataFrame:
     """Daily payments by the level in the payer's newest profile at that moment, null if there was none."""
-    paid = payments(transactions, types).dropna(subset="transaction_time")
+    paid = payments(transactions, types).where(filled("transaction_time"))
     pieces = hot_key_pieces(paid.select("user_id").union(updates.select("user_id")), "user_id")
     instants = (
         first_deliveries(paid)

@@ -2,40 +2,51 @@
 
 Cells bind to columns by position, because header names differ between senders. Nothing is quoted or
 trimmed. A cell that can't be read becomes null and no line is dropped for its content, so the lake holds
-one row for every line that was delivered.
+one row for every delivered line that is neither the header nor blank.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake.dates import DATE_SHAPE, as_date
 from walletlake.functions.cells import read_cell
-from walletlake.schemas import FEEDS, Feed
+from walletlake.functions.filters import computed_once
+from walletlake.operators.split_window import split_window, sum_before
+from walletlake.schemas import FEED_LINES, FEEDS, Feed
 from walletlake.session import scratch_folder
 from walletlake.sources.files import Location
+from walletlake.sources.frames import empty_frame, union_all
 
 SEPARATOR = "\t"
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 # Spark turns quoting "off" by making NUL the quote, but damaged files do hold NULs. U+FFFF is no character.
-_TEXT_OPTIONS = {"header": True, "sep": SEPARATOR, "quote": "\uffff", "maxColumns": 100_000}
+_TEXT_OPTIONS = {"header": True, "sep": SEPARATOR, "quote": "￿", "maxColumns": 100_000}
 
+_ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
-def read_delimited(
-    spark: SparkSession, paths: Sequence[str], columns: dict[str, str], *extra: Column, **options: str | None
-) -> DataFrame:
-    """Read tab-separated files with a header into the typed `columns`, plus any `extra` expressions."""
-    text = (
-        spark.read.schema(", ".join(f"{name} string" for name in columns))
-        .options(**_TEXT_OPTIONS)
-        .csv(list(paths), recursiveFileLookup=True, **options)
-    )
-    return text.select(*(read_cell(F.col(name), kind).alias(name) for name, kind in columns.items()), *extra)
+
+def _as_text(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
+def _typed(columns: dict[str, str]) -> list[Column]:
+    return [read_cell(F.col(name), kind).alias(name) for name, kind in columns.items()]
+
+
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & F.col("line").rlike("[^ \t]")
+
+
+def read_delimited(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read a tab-separated file with a header into the typed `columns`."""
+    return spark.read.schema(_as_text(columns)).options(**_TEXT_OPTIONS).csv(path).select(*_typed(columns))
 
 
 @dataclass(frozen=True)
@@ -46,6 +57,14 @@ class FileInbox:
     prefix: str = "{feed}/"
     line_break: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "FileInbox":
+        """The inbox at `path`, laid out as `<feed>/<yyyy-MM-dd>/<files>`. A mistyped path is not an empty inbox."""
+        root = Location(spark, path)
+        if not root.is_folder():
+            raise FileNotFoundError(f"there is no inbox at {root}")
+        return cls(root)
+
     def dates(self, feed: Feed) -> list[date]:
         """The dates for which the feed has a folder, ascending."""
         parent, _, start = self.prefix.format(feed=feed.label).rpartition("/")
@@ -57,11 +76,45 @@ class FileInbox:
 
     def read(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         """The typed rows of the feed's folders for `dates`, in one scan."""
-        before_date = "/" + self.prefix.format(feed=feed.label)
-        from_date_on = F.substring_index("_metadata.file_path", before_date, -1)
-        batch_date = F.substring(from_date_on, 1, len("yyyy-MM-dd")).cast("date").alias("batch_date")
-        folders = [f"{self.root}{before_date}{day}" for day in dates]
-        return read_delimited(self.root.spark, folders, feed.cells, batch_date, lineSep=self.line_break)
+        reader = self.root.spark.read.schema(_as_text(feed.cells)).options(**_TEXT_OPTIONS)
+        cells = reader.csv(self._folders(feed, dates), recursiveFileLookup=True, lineSep=self.line_break)
+        return cells.select(*_typed(feed.cells), self._batch_date(feed))
+
+    def stream(self, feed: Feed, **options: str | int) -> DataFrame:
+        """The typed rows of the feed's files as a stream, those that arrive later included."""
+        reader = self.root.spark.readStream.schema(_as_text(feed.cells)).options(**_TEXT_OPTIONS, **options)
+        cells = reader.csv(*self._folders(feed, [_ANY_DATE]), recursiveFileLookup=True, lineSep=self.line_break)
+        return cells.select(*_typed(feed.cells), self._batch_date(feed))
+
+    @property
+    def lines(self) -> DataFrame:
+        """Every delivered line with its file and number, in the layout of an inbox table."""
+        numbered = (self._numbered_lines(feed, dates) for feed in FEEDS if (dates := self.dates(feed)))
+        return union_all([empty_frame(self.root.spark, FEED_LINES), *numbered])
+
+    def _numbered_lines(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """A long file is read in blocks by many tasks, and is numbered block by block as well."""
+        reader = self.root.spark.read
+        text = reader.text(self._folders(feed, dates), recursiveFileLookup=True, lineSep=self.line_break).select(
+            F.lit(feed.label).alias("feed"),
+            self._batch_date(feed),
+            F.substr(self._from_date_on(feed), F.lit(len("yyyy-MM-dd/") + 1)).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+        file = ["batch_date", "file_name"]
+        counted = split_window(text, file, F.col("block"), ["position"], before=sum_before(F.lit(1)))
+        return counted.withColumn("line_no", F.col("before") + 1).select(*FEED_LINES.columns)
+
+    def _folders(self, feed: Feed, dates: Sequence[date | str]) -> list[str]:
+        return [f"{self.root}/{self.prefix.format(feed=feed.label)}{day}" for day in dates]
+
+    def _from_date_on(self, feed: Feed) -> Column:
+        return F.substring_index("_metadata.file_path", "/" + self.prefix.format(feed=feed.label), -1)
+
+    def _batch_date(self, feed: Feed) -> Column:
+        return F.substring(self._from_date_on(feed), 1, len("yyyy-MM-dd")).cast("date").alias("batch_date")
 
 
 class TableInbox:
@@ -69,18 +122,23 @@ class TableInbox:
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        self.folders = lines.select("feed", "batch_date").distinct().collect()
 
     def dates(self, feed: Feed) -> list[date]:
-        return sorted(day for label, day in self.folders if label == feed.label)
+        return sorted(day for label, day in self._folders if label == feed.label)
 
     def latest_date(self) -> date | None:
-        return max((day for _, day in self.folders), default=None)
+        return max((day for _, day in self._folders), default=None)
 
     def read(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         wanted = self.lines.where(F.col("batch_date").isin(list(dates)))
         return unpack(wanted, feed, scratch_folder(self.lines.sparkSession)).read(feed, dates)
 
+    @cached_property
+    def _folders(self) -> list[Row]:
+        """At most four rows per calendar date, as all unknown feeds count as one."""
+        label = F.when(F.col("feed").isin([feed.label for feed in FEEDS]), F.col("feed"))
+        return self.lines.select(label, "batch_date").distinct().collect()
+
 
 Inbox = FileInbox | TableInbox
 
@@ -91,13 +149,17 @@ def unpack(lines: DataFrame, feed: Feed, root: Location) -> FileInbox:
     Long files are cut into pieces, so no task has to hold a whole delivery. Each piece starts with the
     feed's column names as its header.
     """
-    file = ["batch_date", "piece"]
+    file, line = ["batch_date", "piece"], F.col("line")
     is_first = F.row_number().over(Window.partitionBy(*file).orderBy("line_no")) == 1
     header = F.when(is_first, SEPARATOR.join(feed.cells))
+    # Spark's reader takes a line of nothing but control characters for blank. An extra cell keeps it.
+    visible = F.when(line.rlike(r"[^\x00-\x20]"), line).otherwise(
+        F.concat(line, F.lit(SEPARATOR * len(feed.cells) + "-"))
+    )
     (
         lines.where(F.col("feed") == feed.label)
         .withColumn("piece", F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_FILE)))
-        .withColumn("text", F.concat_ws("\n", header, F.when(F.col("line_no") > 1, F.col("line"))))
+        .withColumn("text", F.concat_ws("\n", header, F.when(_is_data_line(), visible)))
         .sortWithinPartitions(*file, "line_no")
         .select(*file, "text")
         .write.partitionBy(*file)
@@ -109,9 +171,7 @@ def unpack(lines: DataFrame, feed: Feed, root: Location) -> FileInbox:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The rows of an inbox table that are neither a header nor blank, with their split `cells`."""
-    is_data = (F.col("line_no") > 1) & F.col("line").rlike("[^ \t]")
-    # Behind a generator the line is split once. Otherwise a later filter would repeat the split for each cell.
-    return lines.where(is_data).withColumn("cells", F.explode(F.array(F.split("line", SEPARATOR))))
+    return lines.where(_is_data_line()).withColumn("cells", computed_once(F.split("line", SEPARATOR)))
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:

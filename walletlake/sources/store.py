@@ -4,10 +4,11 @@ A load writes only the records it changes, as a new folder. It then publishes a
 lists the full snapshot and the change sets on top of it. Readers follow the newest version file, so they
 never see a half-written load, and a load that dies leaves the store as it was.
 
-Large snapshots are bucketed by key. A load then shuffles only its own rows, never the store.
+Large snapshots are bucketed by key. A load then shuffles its own rows and the recent changes, never the snapshot.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
@@ -17,15 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.operators.latest import greatest_per_key
-from walletlake.operators.merge import KEPT, Rule, merge, packed, resolve
+from walletlake.operators.merge import Rule, changed_records, merge
 from walletlake.schemas import Table
 from walletlake.sources.buckets import read_bucketed, write_bucketed
 from walletlake.sources.files import Location
 from walletlake.sources.frames import empty_frame, union_all
 
+log = logging.getLogger(__name__)
+
 Progress = dict[str, str | int]
 
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 2**16
+
+# Change sets are folded into the snapshot once they make up this share of the store's bytes.
 _FOLD_SHARE = 0.2
 
 
@@ -48,7 +53,8 @@ class Version:
         return [self.snapshot, *self.changes] if self.snapshot else self.changes
 
     def with_paths(self, convert: Callable[[str], str]) -> "Version":
-        return replace(self, snapshot=self.snapshot and convert(self.snapshot), changes=list(map(convert, self.changes)))
+        snapshot = convert(self.snapshot) if self.snapshot else None
+        return replace(self, snapshot=snapshot, changes=[convert(path) for path in self.changes])
 
 
 @dataclass(frozen=True)
@@ -78,6 +84,14 @@ class KeyedStore:
         changed = self._changed(version)
         return snapshot.join(changed, list(self.table.key), "left_anti").unionByName(changed)
 
+    def preview(self, incoming: DataFrame, rule: Rule, version: Version | None = None) -> DataFrame:
+        """The records that `upsert` would write, with their `outcome` and the rule's notes. Nothing is written."""
+        version = version or self.version()
+        layers = [self._snapshot(version)] if version.snapshot else []
+        if version.changes:
+            layers.append(self._changed(version))
+        return changed_records(layers, incoming, self.table, rule)
+
     def upsert(self, incoming: DataFrame, rule: Rule, progress: Progress | None = None) -> DataFrame:
         """Merge one row per key into the store, writing only the records that change.
 
@@ -85,7 +99,7 @@ class KeyedStore:
         together with them, so a restarted job can tell exactly what has been applied.
         """
         version = self._kept_in_shape(self.version())
-        changes = resolve(self._pair(incoming, version), self.table, rule).where(F.col("outcome") != KEPT)
+        changes = self.preview(incoming, rule, version)
         folder = self._write_changes(changes)
         written = self.location.spark.read.schema(changes.schema).parquet(folder)
         if not written.isEmpty():
@@ -99,24 +113,33 @@ class KeyedStore:
         version = self.version()
         self._replace_snapshot(version, merge(self.read(version), incoming, self.table, rule), progress)
 
+    def size(self, folders: list[str]) -> int:
+        """The bytes in some of the store's folders."""
+        return sum(Location(self.location.spark, folder).size() for folder in folders)
+
     def superseded(self, keep_versions: int = 1) -> list[str]:
-        """The store's own folders that only older versions use. Removing them is left to the operator."""
-        numbers = range(self._newest_number(), 0, -1)
-        kept, old = (
-            {folder for number in part for folder in self.version(number).folders}
-            for part in (numbers[: max(keep_versions, 1)], numbers)
-        )
-        return sorted(folder for folder in old - kept if folder.startswith(f"{self.location}/"))
+        """The store's own folders that its newest versions don't use, those left by failed loads included.
+
+        Removing them is left to the operator, at a time when no load is writing a new one.
+        """
+        newest = range(self._newest_number(), 0, -1)[: max(keep_versions, 1)]
+        used = {folder for number in newest for folder in self.version(number).folders}
+        data = self.location / "data"
+        return [folder for name in data.names() if (folder := f"{data}/{name}") not in used]
 
     def _version_file(self, number: int) -> Location:
         return self.location / f"versions/{number:012d}.json"
 
     def _newest_number(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last of the many that a stream leaves."""
+
+        def is_free(number: int) -> bool:
+            return not self._version_file(number).exists()
+
         beyond = 1
-        while self._version_file(beyond).exists():
+        while not is_free(beyond):
             beyond *= 2
-        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self._version_file(number).exists())
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_free)
 
     def _kept_in_shape(self, version: Version) -> Version:
         """Before a load, bucket a snapshot that has grown large and fold change sets that have piled up.
@@ -126,39 +149,23 @@ class KeyedStore:
         """
         is_piled_up = len(version.changes) >= self.max_change_sets
         lacks_buckets = not version.buckets and self._buckets_for(version) > 0
-        if lacks_buckets or (is_piled_up and self._size(version.changes) > _FOLD_SHARE * self._size(version.folders)):
+        if lacks_buckets or (is_piled_up and self.size(version.changes) > _FOLD_SHARE * self.size(version.folders)):
             return self._replace_snapshot(version, self.read(version), None)
         if is_piled_up:
             return self._publish(version, None, changes=[self._write_changes(self._changed(version))])
         return version
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(Location(self.location.spark, folder).size() for folder in folders)
-
     def _buckets_for(self, version: Version) -> int:
         """A power of two, so that stores of similar size join bucket by bucket; 0 for a small store."""
-        needed = self._size(version.folders) // self.bucket_bytes
+        needed = self.size(version.folders) // self.bucket_bytes
         return min(2 ** needed.bit_length(), _MAX_BUCKETS) if needed >= _MIN_BUCKETS else 0
 
-    def _pair(self, incoming: DataFrame, version: Version) -> DataFrame:
-        """Put each incoming row beside its stored record. Both joins share one shuffle on the key."""
-        key = list(self.table.key)
-        pairs = packed(incoming, key, "incoming").join(
-            packed(self._snapshot(version), key, "stored"), key, "left"
-        )
-        if not version.changes:
-            return pairs
-        return pairs.join(packed(self._changed(version), key, "changed"), key, "left").withColumn(
-            "stored", F.coalesce("changed", "stored")
-        )
-
     def _changed(self, version: Version) -> DataFrame:
         """The newest record of every key that changed since the snapshot."""
         if len(version.changes) == 1:
             return self._scan(version.changes[0])
         sets = union_all(
-            self._scan(folder).withColumn("change_set", F.lit(number))
-            for number, folder in enumerate(version.changes)
+            self._scan(folder).withColumn("change_set", F.lit(number)) for number, folder in enumerate(version.changes)
         )
         return greatest_per_key(sets, self.table.key, ["change_set", *self.table.values]).drop("change_set")
 
@@ -192,4 +199,5 @@ class KeyedStore:
             self._version_file(version.number).publish(json.dumps(asdict(portable)))
         except FileExistsError as error:
             raise ConcurrentLoad(f"{self.location} changed during the load") from error
+        log.info("published version %d of %s", version.number, self.location)
         return version

@@ -12,10 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.schemas import Table
+from walletlake.schemas import FEED_LINES, Table
 from walletlake.session import scratch_folder
 from walletlake.sources.files import Location
-from walletlake.sources.inbox import read_delimited
+from walletlake.sources.inbox import FileInbox, Inbox, TableInbox, read_delimited
 from walletlake.sources.lake import DatedTable
 from walletlake.sources.store import KeyedStore, Version
 
@@ -48,13 +48,17 @@ class Warehouse:
         source = path if Location(self.spark, path).is_folder() else f"{self.root}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.ddl).options(**options).parquet(source)
 
+    def inbox(self, inbox_dir: str | None) -> Inbox:
+        """The delivered files under `inbox_dir`, or without one this warehouse's table of delivered lines."""
+        return TableInbox(self.read(FEED_LINES)) if inbox_dir is None else FileInbox.open(self.spark, inbox_dir)
+
     def lookup(self, table: Table) -> DataFrame:
         """A lookup table, marked for broadcast if its files are small and left to the planner if not."""
         files = Location(self.spark, self.path(table))
         if files.exists():
             rows = self.read(table)
         elif (files := self.root / f"{table.name}.tsv").exists():
-            rows = read_delimited(self.spark, [str(files)], table.columns)
+            rows = read_delimited(self.spark, str(files), table.columns)
         else:
             raise FileNotFoundError(f"{self.root} holds neither {table.name}.parquet nor {table.name}.tsv")
         return F.broadcast(rows) if files.size() <= MAX_BROADCAST_BYTES else rows

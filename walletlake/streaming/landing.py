@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from walletlake.schemas import FEED_LINES, FEEDS, Feed
 from walletlake.sources.frames import union_all
-from walletlake.sources.inbox import parse_lines
+from walletlake.sources.inbox import FileInbox, parse_lines
 from walletlake.sources.warehouse import Warehouse
 from walletlake.streaming.runner import Pace, into_table
 
@@ -21,10 +21,23 @@ def landed_dates(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def stream_landing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    inbox_dir: str | None = None,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Append every arriving line of the inbox table to the lake exactly once, and sum up each landed date."""
+    """Append every arriving line of the three feeds to the lake exactly once, and sum up each landed date.
+
+    A stream only ever adds: a second delivery of a date lands beside the first instead of replacing it.
+    """
     tables = Warehouse(spark, data_dir)
-    output, lines = tables.output(output_dir), pace.read(tables, FEED_LINES)
-    pace.run(spark, [into_table(parse_lines(lines, feed), output, feed).partitionBy("batch_date") for feed in FEEDS])
+    output = tables.output(output_dir)
+
+    def arrivals(feed: Feed) -> DataFrame:
+        if inbox_dir is None:
+            return parse_lines(pace.read(tables, FEED_LINES), feed)
+        return FileInbox.open(spark, inbox_dir).stream(feed, **pace.source_options)
+
+    pace.run(spark, [into_table(arrivals(feed), output, feed).partitionBy("batch_date") for feed in FEEDS])
     return union_all(landed_dates(feed, output.read(feed)) for feed in FEEDS)

@@ -36,9 +36,12 @@ class Pace:
     every: str | None = None
     files_per_batch: int | None = None
 
+    @property
+    def source_options(self) -> dict[str, int]:
+        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+
     def read(self, tables: Warehouse, table: Table) -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return tables.stream(table, **limit)
+        return tables.stream(table, **self.source_options)
 
     def run(self, spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
         """Run the streams together to their end. If one fails, stop the others and raise its error."""

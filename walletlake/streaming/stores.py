@@ -7,11 +7,12 @@ without a rank didn't come from the stream. The store is the only state, and no
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.operators.latest import greatest_per_key, least_per_key
-from walletlake.operators.merge import Update
+from walletlake.operators.merge import Record, Update
 from walletlake.plans.loads import ACTIVITY_LOAD, DEMOGRAPHIC_LOAD, PROMOTION_LOAD, Load
 from walletlake.records import activity, demographic, promotion
 from walletlake.records.promotion import GIVEN, USED, is_grant, is_use
@@ -29,7 +30,7 @@ def _rank_type(feed: Feed, names: tuple[str, ...]) -> str:
 
 def newest_profiles(updates: DataFrame, genders: DataFrame) -> DataFrame:
     """Each user's newest usable row. Unlike in the daily load, an unusable row hides no other."""
-    usable = updates.dropna(subset=["user_id", "updated_time"]).join(genders, "gender")
+    usable = updates.where(filled("user_id", "updated_time")).join(genders, "gender")
     return greatest_per_key(usable, ["user_id"], [*_PROFILE_RANK, "gender_name"]).select(
         "user_id",
         demographic.age_on(F.col("batch_date")).alias("age"),
@@ -40,12 +41,14 @@ def newest_profiles(updates: DataFrame, genders: DataFrame) -> DataFrame:
     )
 
 
-def higher_profile_wins(stored: Column, incoming: Column) -> Update:
-    wins = demographic.supersedes(incoming.updated_time, stored.updated_time) | (incoming.rank > stored.rank)
-    return Update({name: incoming[name] for name in (*DEMOGRAPHIC.values, "rank")}, wins)
+def higher_profile_wins(stored: Record, incoming: Record) -> Update:
+    """Like the daily rule, but of two streamed profiles with one time the higher rank wins, whichever came first."""
+    is_newer = demographic.supersedes(incoming["updated_time"], stored["updated_time"])
+    values = {name: incoming[name] for name in (*DEMOGRAPHIC.values, "rank")}
+    return Update(values, is_newer | (incoming["rank"] > stored["rank"]))
 
 
-def accumulate_by_rank(stored: Column, incoming: Column) -> Update:
+def accumulate_by_rank(stored: Record, incoming: Record) -> Update:
     """Like the daily rule, but within one date the later transaction wins rather than the later load."""
     values = activity.combined_values(stored, incoming)
     for date, rank, value in (
@@ -54,19 +57,21 @@ def accumulate_by_rank(stored: Column, incoming: Column) -> Update:
     ):
         wins = activity.reaches(incoming[date], stored[date]) & activity.reaches(incoming[rank], stored[rank])
         values |= {name: F.when(wins, incoming[name]).otherwise(stored[name]) for name in (rank, value)}
-    return Update(values, activity.changes_record(stored, values))
+    return Update(values, activity.changes_record(stored, incoming, values))
 
 
 def decisive_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each voucher's earliest use or, if it has none, its earliest grant."""
     usable = promotion.known_events(events.where(F.col("event_time").isNotNull() & (is_grant() | is_use())), campaigns)
     earliest = least_per_key(usable, ["voucher_code"], [is_grant().alias("is_grant"), *_EVENT_RANK, "status"])
-    return promotion.with_valid_date(earliest, campaigns).select(*PROMOTION.columns, F.struct(*_EVENT_RANK).alias("rank"))
+    rank = F.struct(*_EVENT_RANK).alias("rank")
+    return promotion.with_valid_date(earliest, campaigns).select(*PROMOTION.columns, rank)
 
 
-def earliest_use_wins(stored: Column, incoming: Column) -> Update:
-    gets_used = (stored.status == GIVEN) & (incoming.status == USED)
-    is_earlier = (stored.status == incoming.status) & (incoming.rank < stored.rank)
+def earliest_use_wins(stored: Record, incoming: Record) -> Update:
+    """Like the daily rule, but a streamed event also gives way to an earlier one of its kind that arrives late."""
+    gets_used = (stored["status"] == GIVEN) & (incoming["status"] == USED)
+    is_earlier = (stored["status"] == incoming["status"]) & (incoming["rank"] < stored["rank"])
     return Update({name: incoming[name] for name in (*PROMOTION.values, "rank")}, gets_used | is_earlier)
 
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.times import floor_to_hour
 from walletlake.functions.totals import total
 from walletlake.operators.merge import set_columns
@@ -70,7 +71,7 @@ def session_changes(batch: DataFrame, sessions: DataFrame, gap: timedelta) -> Da
     """
     totals = ["attempts", "successes"]
     fragments = session_fragments(
-        batch.dropna(subset=["user_id", "transaction_time"]),
+        batch.where(filled("user_id", "transaction_time")),
         "user_id",
         "transaction_time",
         gap,

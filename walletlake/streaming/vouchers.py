@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.times import seconds_between
 from walletlake.records.promotion import is_grant, is_use
 from walletlake.schemas import PROMOTIONS, Table
@@ -31,7 +32,7 @@ def redemptions(events: DataFrame, within: timedelta) -> DataFrame:
     which spreads a public code over all tasks. Either side may arrive first, however late.
     """
     owner = ["voucher_code", "customer_id"]
-    complete = events.dropna(subset=[*owner, "event_time"])
+    complete = events.where(filled(*owner, "event_time"))
     grants = first_sightings(complete.where(is_grant()).select(*owner, F.col("event_time").alias("given_time")))
     uses = first_sightings(complete.where(is_use()).select(*owner, F.col("event_time").alias("used_time")))
     given, used = F.col("given_time"), F.col("used_time")
