@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.times import time_slot
 from walletlake.operators.split_window import previous, split_window
 
@@ -27,8 +28,8 @@ def asof_join(
     `facts` has one row per key and time. `pieces` turns a time into the piece of a split window.
     """
     timeline = _timeline(rows, facts, key, time, fact_time)
-    filled = split_window(timeline, [key], pieces(F.col("_time")), _ORDER, fact=previous(F.col("_fact")))
-    return filled.where("_is_row").select(*rows.columns, "fact")
+    matched = split_window(timeline, [key], pieces(F.col("_time")), _ORDER, fact=previous(F.col("_fact")))
+    return matched.where("_is_row").select(*rows.columns, "fact")
 
 
 def asof_join_within(
