@@ -9,11 +9,11 @@ import pytest
 from tests.support import LOOKUP_ROWS, assert_same, at, day, rows_of, run_sql
 from walletlake.plans import landing, loads, resume, sql
 from walletlake.plans.daily import MissingFeed, catch_up_run, daily_run
+from walletlake.plans.upkeep import superseded_folders
 from walletlake.quality.feeds import quarantine_bad_lines, rejected_rows
 from walletlake.records import activity
 from walletlake.reports.audiences import customer_overview
 from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, PROMOTION, TRANSACTIONS, USERS
-from walletlake.sources import inbox
 from walletlake.sources.store import KeyedStore
 from walletlake.sources.warehouse import Warehouse
 
@@ -130,9 +130,25 @@ def test_compressed_files_and_windows_line_breaks_land(site):
     assert site.run(landing.land_users, "2021-12-24") == [(4, None, None, None, at("2021-12-24 10:00"), day("2021-12-24"))]
 
 
-def test_cutting_long_files_loses_and_adds_no_line(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(inbox, "LINES_PER_FILE", 17)
-    assert_same(landing.land_promotions(spark, awkward_dir), run_sql(awkward_dir, sql.LAND_PROMOTIONS))
+def test_a_run_that_another_overtakes_merges_again(spark, site, monkeypatch):
+    site.deliver("2021-11-02", transactions=["c\t1\t7\t2021-11-02 01:00:00\t13\t6\t5\t"])
+    site.run(landing.land_transactions)
+    publish = KeyedStore._publish
+
+    def overtaken_once(store, *args, **layout):
+        if store.table == ACTIVITY:
+            monkeypatch.setattr(KeyedStore, "_publish", publish)
+            loads.activity_daily_load(spark, str(site.home), "2021-11-02", str(site.home))
+        return publish(store, *args, **layout)
+
+    monkeypatch.setattr(KeyedStore, "_publish", overtaken_once)
+    site.run(daily_run)
+    first, second = day("2021-11-01"), day("2021-11-02")
+    assert contents(spark, site.home)[1] == [(7, first, first, second, first, 6, 10, [2], [10, 11, 13])]
+    assert versions(spark, site.home) == [1, 2, 1]
+    [(store, folder, size)] = rows_of(superseded_folders(spark, str(site.home)))
+    assert store == ACTIVITY.name and size > 0
+    assert folder not in Warehouse(spark, str(site.home)).store(ACTIVITY).version().folders
 
 
 def test_landing_the_same_folders_again_changes_nothing(spark, awkward_dir, tmp_path):

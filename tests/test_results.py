@@ -7,6 +7,9 @@ from walletlake.catalog import JOBS
 
 EXACT = [name for name in JOBS if sql_of(name)]
 
+# These refuse to run without a delivery, which their own tests check.
+NEED_INPUT = {"daily_run", "import_documents"}
+
 # What a cluster may do differently: a zone with daylight saving, shuffle joins, and many small partitions.
 UNFRIENDLY = {
     "spark.sql.session.timeZone": "America/New_York",
@@ -31,7 +34,7 @@ def test_awkward_rows(spark, awkward_dir, name):
         assert_same(JOBS[name](spark, awkward_dir), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "daily_run"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_INPUT])
 def test_no_rows(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in EXACT:

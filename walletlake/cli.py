@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from walletlake.catalog import JOBS, purpose
@@ -13,6 +14,8 @@ _HELP = {
     "output_dir": "folder for the tables that the job writes; give DATA_DIR to update it in place."
     " Without it the job is a trial run in a scratch folder",
     "inbox_dir": "folder of deliveries as <feed>/<yyyy-MM-dd>/<files>; default: the table feed_lines",
+    "documents_dir": "folder of JSON documents as <store>/<files>; default: DATA_DIR/documents",
+    "definitions_file": "JSON file of segment names and SQL conditions; default: the standard segments",
 }
 
 
@@ -29,6 +32,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for `walletlake JOB DATA_DIR [options]`."""
     parser = argparse.ArgumentParser(prog="walletlake", description="Customer records and analytics for an e-wallet.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -41,6 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and save its result or show the first rows."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("walletlake").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(argv))
     name, target = options.pop("job"), options.pop("save")
     if "every" in options:

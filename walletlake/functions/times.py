@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from walletlake.dates import DateLike, as_date
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # The seconds from the start of the year 1, the earliest time that Spark supports, to the start of 1970.
 _SECONDS_BEFORE_EPOCH = 62_135_596_800
 
@@ -27,7 +29,13 @@ def epoch_seconds(time: Column) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
+    """The time that many seconds after the start of 1970."""
+    return F.expr(_EPOCH) + seconds.cast("interval second")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The time that many microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
 def time_slot(time: Column, length: timedelta) -> Column:
@@ -36,6 +44,7 @@ def time_slot(time: Column, length: timedelta) -> Column:
 
 
 def floor_to_hour(time: Column) -> Column:
+    """The start of the hour that holds `time`."""
     return from_epoch_seconds(time_slot(time, timedelta(hours=1)) * 3600)
 
 

@@ -4,7 +4,7 @@ Every side of a merge holds at most one row per key and no null key, so its join
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
@@ -51,6 +51,16 @@ def set_columns(*names: str) -> Rule:
     return rule
 
 
+def only_if_different(rule: Rule) -> Rule:
+    """The same rule, except that writing a record with the values it already has counts as keeping it."""
+
+    def stricter(stored: Record, incoming: Record) -> Update:
+        update = rule(stored, incoming)
+        return replace(update, condition=update.condition & differs(stored, update.values))
+
+    return stricter
+
+
 def changed_records(layers: Sequence[DataFrame], incoming: DataFrame, table: Table, rule: Rule) -> DataFrame:
     """Only the records that `incoming` inserts or updates, with that `outcome` and the rule's notes.
 

@@ -4,19 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.dates import START_DATE, DateLike, as_date, date_range, delivered_between
 from walletlake.functions.times import date_array
-from walletlake.functions.totals import total
 from walletlake.operators.merge import INSERTED, UPDATED
 from walletlake.plans.landing import land
 from walletlake.plans.loads import LOADS, Load
 from walletlake.schemas import FEEDS
 from walletlake.session import side_by_side
-from walletlake.sources.frames import listed, union_all
+from walletlake.sources.frames import count_by, listed, union_all
 from walletlake.sources.inbox import Inbox
+from walletlake.sources.store import retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 
@@ -26,30 +26,14 @@ class MissingFeed(FileNotFoundError):
 
 @dataclass(frozen=True)
 class StoreRun:
-    """What a run did for one store: the rows landed, their summary, the records written and the result."""
+    """What a run did for one store, as the rows behind each figure of its report."""
 
     name: str
-    landed: DataFrame
-    summary: DataFrame
-    written: DataFrame
-    records: DataFrame
-
-    def report(self) -> DataFrame:
-        def size(rows: DataFrame) -> Column:
-            return rows.agg(F.count("*")).scalar()
-
-        outcome = F.col("outcome")
-        return self.written.agg(
-            F.count_if(outcome == INSERTED).alias("inserted"),
-            F.count_if((outcome == UPDATED) & F.col("advanced")).alias("advanced"),
-        ).select(
-            F.lit(self.name).alias("store"),
-            size(self.landed).alias("landed_rows"),
-            size(self.summary).alias("day_keys"),
-            "inserted",
-            "advanced",
-            size(self.records).alias("stored_rows"),
-        )
+    landed_rows: DataFrame
+    day_keys: DataFrame
+    inserted: DataFrame
+    advanced: DataFrame
+    stored_rows: DataFrame
 
 
 def run_dates(tables: Warehouse, inbox: Inbox, output: Warehouse, dates: Sequence[date]) -> list[StoreRun]:
@@ -61,12 +45,53 @@ def run_dates(tables: Warehouse, inbox: Inbox, output: Warehouse, dates: Sequenc
         landed = land(inbox, output, load.feed, dates)
         summary = load.summarise(delivered_between(landed, first, last), lookups[load.name])
         store = output.store(load.table)
-        written = store.upsert(summary, load.rule)
-        return StoreRun(load.name, landed, summary, written, store.read())
+        written = retry_if_overtaken(lambda: store.upsert(summary, load.rule))
+        return StoreRun(
+            load.name,
+            landed_rows=landed,
+            day_keys=summary,
+            inserted=written.where(F.col("outcome") == INSERTED),
+            advanced=written.where((F.col("outcome") == UPDATED) & F.col("advanced")),
+            stored_rows=store.read(),
+        )
 
     return side_by_side(tables.spark, run, LOADS)
 
 
+def run_day(tables: Warehouse, inbox: Inbox, output: Warehouse, run_date: DateLike) -> DataFrame:
+    """Run one date and count what each store received. Nothing is written if a feed has no folder for it."""
+    day = as_date(run_date)
+    missing = [feed.label for feed in FEEDS if day not in inbox.dates(feed)]
+    if missing:
+        raise MissingFeed(f"{day} has no delivery of: {', '.join(missing)}")
+    runs = run_dates(tables, inbox, output, [day])
+    figures = {
+        figure: union_all(getattr(run, figure).select(F.lit(run.name).alias("store")) for run in runs)
+        for figure in ("landed_rows", "day_keys", "inserted", "advanced", "stored_rows")
+    }
+    return count_by(listed(tables.spark, F.lit([run.name for run in runs]), "store"), **figures)
+
+
+def catch_up(
+    tables: Warehouse, inbox: Inbox, output: Warehouse, first_date: DateLike, last_date: DateLike | None
+) -> DataFrame:
+    """Run all complete dates of a range in one pass, and list every date of the range with what it added."""
+    start, end = date_range(as_date(first_date), last_date)
+    if last_date is None:
+        end = inbox.latest_date() or date.min
+    due = [date.fromordinal(number) for number in range(start.toordinal(), end.toordinal() + 1)]
+    complete = sorted(set(due).intersection(*(inbox.dates(feed) for feed in FEEDS)))
+
+    runs = run_dates(tables, inbox, output, complete)
+    figures = {
+        "landed_rows": union_all(run.landed_rows.select(F.col("batch_date").alias("run_date")) for run in runs),
+        **{f"new_{run.name}": run.inserted.select(F.col("first_date").alias("run_date")) for run in runs},
+    }
+    status = F.when(F.array_contains(date_array(complete), F.col("run_date")), "done").otherwise("missing_feed")
+    counts = count_by(listed(tables.spark, date_array(due), "run_date"), **figures)
+    return counts.select("run_date", status.alias("status"), *figures)
+
+
 def daily_run(
     spark: SparkSession,
     data_dir: str,
@@ -79,13 +104,8 @@ def daily_run(
     Nothing is written unless all three feeds have a folder for the date. `advanced` counts the
     stored records that moved on: to a newer profile, a later active date, or from given to used.
     """
-    day = as_date(run_date)
     tables = Warehouse(spark, data_dir)
-    inbox = tables.inbox(inbox_dir)
-    missing = [feed.label for feed in FEEDS if day not in inbox.dates(feed)]
-    if missing:
-        raise MissingFeed(f"{day} has no delivery of: {', '.join(missing)}")
-    return union_all(run.report() for run in run_dates(tables, inbox, tables.output(output_dir), [day]))
+    return run_day(tables, tables.inbox(inbox_dir), tables.output(output_dir), run_date)
 
 
 def catch_up_run(
@@ -101,25 +121,5 @@ def catch_up_run(
     A date that lacks a feed is reported and skipped; it doesn't hold up later ones. All other dates are
     landed and merged together, which leaves the stores as daily runs in date order would.
     """
-    start, end = date_range(as_date(first_date), last_date)
     tables = Warehouse(spark, data_dir)
-    inbox = tables.inbox(inbox_dir)
-    delivered = [{day for day in inbox.dates(feed) if start <= day <= end} for feed in FEEDS]
-    complete = sorted(set.intersection(*delivered))
-    if last_date is None:
-        end = inbox.latest_date() or date.min
-    due = [date.fromordinal(number) for number in range(start.toordinal(), end.toordinal() + 1)]
-
-    tallies = [listed(spark, date_array(due), "run_date")]
-    for run in run_dates(tables, inbox, tables.output(output_dir), complete):
-        inserted = run.written.where(F.col("outcome") == INSERTED)
-        tallies.append(run.landed.select(F.col("batch_date").alias("run_date"), F.lit(1).alias("landed_rows")))
-        tallies.append(inserted.select(F.col("first_date").alias("run_date"), F.lit(1).alias(f"new_{run.name}")))
-    is_done = F.array_contains(date_array(complete), F.col("run_date"))
-    counts = ["landed_rows", *(f"new_{load.name}" for load in LOADS)]
-    return (
-        union_all(tallies)
-        .groupBy("run_date")
-        .agg(*(total(name).alias(name) for name in counts))
-        .select("run_date", F.when(is_done, "done").otherwise("missing_feed").alias("status"), *counts)
-    )
+    return catch_up(tables, tables.inbox(inbox_dir), tables.output(output_dir), first_date, last_date)

@@ -31,18 +31,12 @@ def land(inbox: Inbox, output: Warehouse, feed: Feed, dates: Sequence[date]) ->
     return lake.read(dates)
 
 
-def land_feed(
-    tables: Warehouse,
-    feed: Feed,
-    first: DateLike | None,
-    last: DateLike | None,
-    inbox_dir: str | None,
-    output_dir: str | None,
+def land_range(
+    inbox: Inbox, output: Warehouse, feed: Feed, first: DateLike | None = None, last: DateLike | None = None
 ) -> DataFrame:
-    """Land all folders of one feed within a range of dates."""
+    """Land all folders of one feed within a range of dates, by default every one."""
     start, end = date_range(first, last)
-    inbox = tables.inbox(inbox_dir)
-    return land(inbox, tables.output(output_dir), feed, [day for day in inbox.dates(feed) if start <= day <= end])
+    return land(inbox, output, feed, [day for day in inbox.dates(feed) if start <= day <= end])
 
 
 def land_users(
@@ -54,7 +48,8 @@ def land_users(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Land the delivered profile updates in the lake, by date."""
-    return land_feed(Warehouse(spark, data_dir), USERS, first_date, last_date, inbox_dir, output_dir)
+    tables = Warehouse(spark, data_dir)
+    return land_range(tables.inbox(inbox_dir), tables.output(output_dir), USERS, first_date, last_date)
 
 
 def land_transactions(
@@ -66,7 +61,8 @@ def land_transactions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Land the delivered transactions in the lake, by date."""
-    return land_feed(Warehouse(spark, data_dir), TRANSACTIONS, first_date, last_date, inbox_dir, output_dir)
+    tables = Warehouse(spark, data_dir)
+    return land_range(tables.inbox(inbox_dir), tables.output(output_dir), TRANSACTIONS, first_date, last_date)
 
 
 def land_promotions(
@@ -78,7 +74,8 @@ def land_promotions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Land the delivered voucher events in the lake, by date."""
-    return land_feed(Warehouse(spark, data_dir), PROMOTIONS, first_date, last_date, inbox_dir, output_dir)
+    tables = Warehouse(spark, data_dir)
+    return land_range(tables.inbox(inbox_dir), tables.output(output_dir), PROMOTIONS, first_date, last_date)
 
 
 def reland(inbox: Inbox, output: Warehouse, feed: Feed) -> DataFrame:

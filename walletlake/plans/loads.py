@@ -8,10 +8,11 @@ A backfill of a year is therefore one scan of the feed and one join with the sto
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.dates import START_DATE, DateLike, as_date, delivered_between
-from walletlake.operators.merge import KEPT, Rule, set_columns
+from walletlake.operators.merge import KEPT, Rule, only_if_different, set_columns
 from walletlake.records import activity, demographic, promotion
 from walletlake.schemas import (
     ACTIVITY,
@@ -26,13 +27,18 @@ from walletlake.schemas import (
     Feed,
     Table,
 )
-from walletlake.sources.store import KeyedStore, Progress
+from walletlake.sources.frames import union_all
+from walletlake.sources.store import KeyedStore, Progress, retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Load:
-    """How one feed reaches one store."""
+    """How one feed reaches one store.
+
+    `summarise` reduces feed rows, with the help of the `lookup` table, to one row per key of the store
+    `table`. `rule` then decides what that row does to the stored record.
+    """
 
     name: str
     feed: Feed
@@ -41,15 +47,20 @@ class Load:
     summarise: Callable[[DataFrame, DataFrame], DataFrame]
     rule: Rule
 
+    def labels(self) -> list[Column]:
+        """`store` and `record_key`, which identify a record in a list that covers all three stores."""
+        return [F.lit(self.name).alias("store"), F.col(*self.table.key).cast("string").alias("record_key")]
+
     def summary(self, tables: Warehouse, first: DateLike | None, last: DateLike | None) -> DataFrame:
+        """One row per key for a range of landed dates."""
         rows = delivered_between(tables.read(self.feed), first, last)
         return self.summarise(rows, tables.lookup(self.lookup))
 
     def run_date(self, tables: Warehouse, output: Warehouse, run_date: DateLike) -> DataFrame:
         """Upsert one date, and return the whole store with each record's outcome."""
         day = as_date(run_date)
-        store = output.store(self.table)
-        return with_outcomes(store, store.upsert(self.summary(tables, day, day), self.rule))
+        store, summary = output.store(self.table), self.summary(tables, day, day)
+        return with_outcomes(store, retry_if_overtaken(lambda: store.upsert(summary, self.rule)))
 
     def backfill(
         self,
@@ -60,8 +71,8 @@ class Load:
         progress: Progress | None = None,
     ) -> DataFrame:
         """Merge a range of dates into a new snapshot, and return the whole store."""
-        store = output.store(self.table)
-        store.rewrite(self.summary(tables, first, last), self.rule, progress)
+        store, summary = output.store(self.table), self.summary(tables, first, last)
+        retry_if_overtaken(lambda: store.rewrite(summary, self.rule, progress))
         return store.read()
 
 
@@ -158,3 +169,19 @@ def partial_upsert_ages(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = Warehouse(spark, data_dir)
     store = tables.output(output_dir).store(DEMOGRAPHIC)
     return with_outcomes(store, store.upsert(demographic.current_ages(tables.read(USERS)), set_columns("age")))
+
+
+def pending_changes(
+    spark: SparkSession, data_dir: str, first_date: DateLike | None = None, last_date: DateLike | None = None
+) -> DataFrame:
+    """The records that loading a range of landed dates would insert or update, without writing anything.
+
+    Stores that are up to date give no rows, so this also finds what a skipped or failed run has left out.
+    """
+    tables = Warehouse(spark, data_dir)
+    return union_all(
+        tables.store(load.table)
+        .preview(load.summary(tables, first_date, last_date), only_if_different(load.rule))
+        .select(*load.labels(), "outcome")
+        for load in LOADS
+    )

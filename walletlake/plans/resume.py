@@ -44,12 +44,7 @@ def load_history(
 def store_marks(output: Warehouse) -> DataFrame:
     """Every key of the three stores, with the one field that shows how far its record has come."""
     marks = ((DEMOGRAPHIC_LOAD, "updated_time"), (ACTIVITY_LOAD, "last_active_date"), (PROMOTION_LOAD, "status"))
-    return union_all(
-        output.store(load.table)
-        .read()
-        .select(F.lit(load.name).alias("store"), F.col(*load.table.key).cast("string").alias("record_key"), mark)
-        for load, mark in marks
-    )
+    return union_all(output.store(load.table).read().select(*load.labels(), mark) for load, mark in marks)
 
 
 def resume_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

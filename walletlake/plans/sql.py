@@ -12,6 +12,7 @@ from walletlake.records.sql import (
     PROMOTION_CHANGE_LOG,
     PROMOTION_DAY,
 )
+from walletlake.reports.sql import CUSTOMER_OVERVIEW
 from walletlake.sources.sql import (
     DATA_LINES,
     FEED_ROWS,
@@ -151,3 +152,36 @@ SELECT run_date, CASE WHEN run_date IN (FROM done) THEN 'done' ELSE 'missing_fee
        {_new_keys("promotion", PROMOTION_DAY, "voucher_code")}
 FROM due
 """
+
+
+def _pending(store: str, loaded: str, stored: str, key: str) -> str:
+    return f"""
+SELECT '{store}' AS store, {key}::VARCHAR AS record_key,
+       CASE WHEN {key} IN (SELECT {key} FROM stored_{store}) THEN 'updated' ELSE 'inserted' END AS outcome
+FROM (({loaded}) EXCEPT ({stored}))
+"""
+
+
+_TIDY_ACTIVITY = f"SELECT * EXCLUDE (step, batch_date, is_stored) FROM ({ACTIVITY_REPLAY}) WHERE step = 0 AND is_stored"
+
+PENDING_CHANGES = f"""
+{_pending("demographic", DEMOGRAPHIC_BACKFILL, "FROM stored_demographic", "user_id")}
+UNION ALL {_pending("activity", ACTIVITY_BACKFILL, _TIDY_ACTIVITY, "user_id")}
+UNION ALL {_pending("promotion", PROMOTION_BACKFILL, "FROM stored_promotion", "voucher_code")}
+"""
+
+# The first refresh, in which everyone enters.
+REFRESH_SEGMENTS = f"""
+SELECT user_id, segment, 'entered' AS change
+FROM (
+    SELECT user_id,
+           age BETWEEN 18 AND 24 AND last_pay_date > DATE '2021-10-02' AS young_payers,
+           last_active_date > DATE '2021-10-02' AND last_pay_date IS NULL AS active_non_payers,
+           last_pay_date BETWEEN DATE '2021-05-05' AND DATE '2021-10-02' AS lapsed_payers,
+           app_count >= 5 AS explorers,
+           used_vouchers >= 2 AS voucher_regulars,
+           live_vouchers > 0 AND last_active_date <= DATE '2021-10-02' AS idle_voucher_holders
+    FROM ({CUSTOMER_OVERVIEW})
+) UNPIVOT (belongs FOR segment IN (COLUMNS(* EXCLUDE (user_id))))
+WHERE belongs
+"""

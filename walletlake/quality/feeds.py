@@ -38,25 +38,18 @@ def _label(feed: Feed) -> Column:
     return F.lit(feed.label).alias("feed")
 
 
-def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of an inbox table that would land with lost or shifted values, and what is wrong."""
-
-    def by_feed(value) -> Column:
-        return F.coalesce(*(F.when(F.col("feed") == feed.label, value(feed)) for feed in FEEDS))
-
-    def first_unreadable(feed: Feed) -> Column:
-        kinds = enumerate(feed.cells.values())
-        return F.coalesce(*(F.when(is_unreadable(F.get("cells", at), kind), at + 1) for at, kind in kinds))
-
-    expected, cells = by_feed(lambda feed: len(feed.cells)), F.size("cells")
+def faulty_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's data lines in an inbox table that would land with lost or shifted values, and what is wrong."""
+    unreadable = (F.when(is_unreadable(F.get("cells", at), kind), at + 1) for at, kind in enumerate(feed.cells.values()))
+    cells = F.size("cells")
     problem = (
-        F.when(cells < expected, "too_few_cells")
-        .when(cells > expected, "too_many_cells")
-        .when(F.col("first_bad_cell").isNotNull(), "unreadable_cell")
+        F.when(cells < len(feed.cells), "too_few_cells")
+        .when(cells > len(feed.cells), "too_many_cells")
+        .when(filled("first_bad_cell"), "unreadable_cell")
     )
     return (
-        data_lines(lines)
-        .withColumn("first_bad_cell", computed_once(by_feed(first_unreadable)))
+        data_lines(lines, feed)
+        .withColumn("first_bad_cell", computed_once(F.coalesce(*unreadable)))
         .select(*FEED_LINES.columns, cells.alias("cells"), problem.alias("problem"), "first_bad_cell")
         .where(filled("problem"))
     )
@@ -197,7 +190,8 @@ def quarantine_bad_lines(
     be read, and the `problem`: too few cells, too many, or else an unreadable one.
     """
     tables = Warehouse(spark, data_dir)
-    faults = faulty_lines(tables.inbox(inbox_dir).lines)
+    lines = tables.inbox(inbox_dir).lines
+    faults = union_all(faulty_lines(lines, feed) for feed in FEEDS)
     return tables.output(output_dir).write_edition("quarantine", faults, "feed", "batch_date")
 
 

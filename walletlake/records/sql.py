@@ -14,6 +14,12 @@ PAYMENTS = f"SELECT * EXCLUDE (is_payment) FROM ({COUNTED_ROWS}) WHERE is_paymen
 
 DISTINCT_PAYMENTS = f"SELECT * EXCLUDE (batch_date), min(batch_date) AS batch_date FROM ({PAYMENTS}) GROUP BY ALL"
 
+DECODED_TRANSACTIONS = """
+SELECT t.*, type_name, app_name
+FROM wallet_transactions t JOIN trans_types USING (trans_type) LEFT JOIN apps USING (app_id)
+WHERE trans_status = 1
+"""
+
 DEDUP_TRANSACTIONS = """
 SELECT *, count(*) OVER id AS copies, min(batch_date) OVER id AS first_batch_date
 FROM wallet_transactions

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.filters import filled
 from walletlake.operators.latest import greatest_per_key
-from walletlake.schemas import TRANSACTIONS
+from walletlake.schemas import APPS, TRANS_TYPES, TRANSACTIONS
 from walletlake.sources.warehouse import Warehouse
 
 # The status of a transaction that went through, and the exact type name of a payment.
@@ -14,6 +14,7 @@ PAYMENT = "Payment"
 
 
 def succeeded() -> Column:
+    """Whether a transaction went through; false for a missing status."""
     return F.col("trans_status").eqNullSafe(SUCCESS)
 
 
@@ -68,3 +69,15 @@ def final_records(transactions: DataFrame) -> DataFrame:
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final record of every transaction id, with how often and since when it was delivered."""
     return final_records(Warehouse(spark, data_dir).read(TRANSACTIONS))
+
+
+def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successful transactions of known types, with the names of type and app, for ad hoc analysis."""
+    tables = Warehouse(spark, data_dir)
+    return (
+        tables.read(TRANSACTIONS)
+        .where(succeeded())
+        .join(tables.lookup(TRANS_TYPES), "trans_type")
+        .join(tables.lookup(APPS), "app_id", "left")
+        .select(*TRANSACTIONS.columns, "type_name", "app_name")
+    )

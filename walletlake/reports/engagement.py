@@ -70,6 +70,35 @@ def weekly_retention(transactions: DataFrame, types: DataFrame, stored: DataFram
     )
 
 
+def weekly_growth(transactions: DataFrame, types: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each week's active users by where they came from, and the users lost since the week before.
+
+    A user is `retained` if also active the week before, `new` in their first week unless the store knew them
+    already, and otherwise `returned`. So active users grow by new plus returned minus `lost`.
+    """
+    week, in_order = F.col("week"), Window.partitionBy("user_id").orderBy("week")
+    earlier, later, next_week = F.lag(week).over(in_order), F.lead(week).over(in_order), F.date_add(week, 7)
+    origin = (
+        F.when(earlier == F.date_sub(week, 7), "retained")
+        .when(earlier.isNotNull() | (F.col("first_active_date") < week), "returned")
+        .otherwise("new")
+    )
+    moves = (
+        counted(transactions, types)
+        .select("user_id", F.trunc("batch_date", "week").alias("week"))
+        .distinct()
+        .join(stored, "user_id", "left")
+        .select(week, origin.alias("origin"), F.when(~later.eqNullSafe(next_week), "lost").alias("fate"))
+        .select(F.stack(F.lit(2), week, "origin", next_week, "fate").alias("week", "move"))
+    )
+    return (
+        moves.groupBy("week")
+        .agg(*(F.count_if(F.col("move") == name).alias(name) for name in ("new", "retained", "returned", "lost")))
+        .where(week <= latest_batch_date(transactions))
+        .withColumn("active_users", F.col("new") + F.col("retained") + F.col("returned"))
+    )
+
+
 def trailing_users(transactions: DataFrame, types: DataFrame) -> DataFrame:
     """Exact distinct users of the trailing periods that end on each calendar date.
 
@@ -174,6 +203,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_retention(tables.read(TRANSACTIONS), tables.lookup(TRANS_TYPES), tables.records(ACTIVITY))
 
 
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returned and lost users, which explain the change in active users."""
+    tables = Warehouse(spark, data_dir)
+    return weekly_growth(tables.read(TRANSACTIONS), tables.lookup(TRANS_TYPES), tables.records(ACTIVITY))
+
+
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active users, and monthly payers, for every date."""
     tables = Warehouse(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.functions.times import latest_batch_date
 from walletlake.functions.totals import total
 from walletlake.operators.split_window import key_total, split_window, sum_before
@@ -49,9 +50,8 @@ def score_payers(transactions: DataFrame, types: DataFrame) -> DataFrame:
         distinct_payments(transactions, types)
         .groupBy("user_id")
         .agg(F.max("batch_date").alias("last_paid"), F.count("*").alias("payments"), total("amount").alias("spend"))
-        .select(
-            "user_id", F.datediff(latest_batch_date(transactions), "last_paid").alias("recency_days"), "payments", "spend"
-        )
+        .withColumn("recency_days", F.datediff(latest_batch_date(transactions), "last_paid"))
+        .select("user_id", "recency_days", "payments", "spend")
     )
     measures = {"r_score": -F.col("recency_days"), "f_score": F.col("payments"), "m_score": F.col("spend")}
     return with_quantile_scores(materialize(payers), measures)
@@ -88,22 +88,20 @@ def monthly_app_payments(transactions: DataFrame, types: DataFrame, apps: DataFr
 def rank_payers(transactions: DataFrame, types: DataFrame, places: int) -> DataFrame:
     """The `places` highest spenders of each app, ties to the lower id, with their share of its takings.
 
-    The filter on the rank lets every task keep only its own leaders before the shuffle by app. The app's
-    total is a separate aggregate, since a window would pull all of an app's payers into one task.
+    Each app's total is one more row, without a user, that ranks ahead of its spenders. The filter on the rank
+    lets every task keep only its own leaders before the shuffle by app, so no task sees all payers of an app.
     """
-    spenders = (
-        distinct_payments(transactions.where(F.col("app_id").isNotNull()), types)
-        .groupBy("app_id", "user_id")
-        .agg(F.count("*").alias("payments"), total("amount").alias("spend"))
-    )
-    takings = spenders.groupBy("app_id").agg(F.sum("spend").alias("takings"))
-    place = F.row_number().over(Window.partitionBy("app_id").orderBy(F.desc("spend"), "user_id"))
-    share = F.when(F.col("takings") > 0, F.col("spend") / F.col("takings"))
+    in_order = Window.partitionBy("app_id").orderBy(filled("user_id"), F.desc("spend"), "user_id")
+    takings = F.first("spend").over(in_order)
     return (
-        spenders.withColumn("place", place)
-        .where(F.col("place") <= places)
-        .join(takings, "app_id")
-        .select("app_id", "place", "user_id", "payments", "spend", share.alias("spend_share"))
+        distinct_payments(transactions.where(filled("app_id")), types)
+        .groupingSets([["app_id", "user_id"], ["app_id"]], "app_id", "user_id")
+        .agg(F.count("*").alias("payments"), total("amount").alias("spend"))
+        .withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") <= places + 1)
+        .withColumn("spend_share", F.when(takings > 0, F.col("spend") / takings))
+        .where(filled("user_id"))
+        .select("app_id", (F.col("rank") - 1).alias("place"), "user_id", "payments", "spend", "spend_share")
     )
 
 
@@ -111,7 +109,7 @@ def main_channels(transactions: DataFrame, types: DataFrame) -> DataFrame:
     """The channel of most of each user's payments, ties to the lower id."""
     main = F.min(F.struct(-F.col("count"), "pmc_id")).pmc_id
     return (
-        distinct_payments(transactions.where(F.col("pmc_id").isNotNull()), types)
+        distinct_payments(transactions.where(filled("pmc_id")), types)
         .groupBy("user_id", "pmc_id")
         .count()
         .groupBy("user_id")

@@ -149,6 +149,21 @@ FROM grid g LEFT JOIN weeks w ON w.cohort_week = g.cohort_week AND w.week = g.co
 GROUP BY g.cohort_week, week_no, cohort_size
 """
 
+GROWTH_ACCOUNTING = f"""
+WITH active AS (
+    SELECT DISTINCT user_id, date_trunc('week', batch_date)::DATE AS week,
+           least(min(batch_date) OVER (PARTITION BY user_id), first_active_date) AS first_seen
+    FROM ({COUNTED_ROWS}) LEFT JOIN stored_activity USING (user_id)
+)
+SELECT week, count(*) FILTER (first_seen >= week) AS new,
+       count(*) FILTER (first_seen < week AND was_active) AS retained,
+       count(*) FILTER (first_seen < week AND was_active IS NULL) AS returned,
+       count(*) FILTER (first_seen IS NULL) AS lost, count(first_seen) AS active_users
+FROM active FULL JOIN (SELECT user_id, week + 7 AS week, true AS was_active FROM active) USING (user_id, week)
+WHERE week <= {_TODAY}
+GROUP BY week
+"""
+
 ACTIVE_USERS_ROLLING = f"""
 SELECT as_of, count(DISTINCT user_id) FILTER (batch_date = as_of) AS users_1d,
        count(DISTINCT user_id) FILTER (batch_date > as_of - 7) AS users_7d,

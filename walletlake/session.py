@@ -23,6 +23,8 @@ def build_session(name: str = "walletlake", local_cores: int | None = None) -> S
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Recording the Python line behind every column expression costs several calls into the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local_cores:
         builder = (

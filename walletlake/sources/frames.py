@@ -26,6 +26,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def count_by(groups: DataFrame, **counted: DataFrame) -> DataFrame:
+    """For each row of `groups`, how many rows of each named frame have its values; 0 for none.
+
+    All counts share one aggregate, so the frames are scanned side by side and nothing is joined.
+    """
+    labelled = (rows.select(*groups.columns, F.lit(name).alias("counted_as")) for name, rows in counted.items())
+    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in counted)
+    return union_all([groups, *labelled]).groupBy(*groups.columns).agg(*counts)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and read it back.
 

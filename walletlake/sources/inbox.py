@@ -19,15 +19,13 @@ from walletlake.functions.cells import read_cell
 from walletlake.functions.filters import computed_once
 from walletlake.operators.split_window import split_window, sum_before
 from walletlake.schemas import FEED_LINES, FEEDS, Feed
-from walletlake.session import scratch_folder
 from walletlake.sources.files import Location
 from walletlake.sources.frames import empty_frame, union_all
 
 SEPARATOR = "\t"
-LINES_PER_FILE = 100_000
 
 # Spark turns quoting "off" by making NUL the quote, but damaged files do hold NULs. U+FFFF is no character.
-_TEXT_OPTIONS = {"header": True, "sep": SEPARATOR, "quote": "￿", "maxColumns": 100_000}
+_TEXT_OPTIONS = {"header": True, "sep": SEPARATOR, "quote": "\uffff", "maxColumns": 100_000}
 
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
@@ -40,10 +38,6 @@ def _typed(columns: dict[str, str]) -> list[Column]:
     return [read_cell(F.col(name), kind).alias(name) for name, kind in columns.items()]
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_no") > 1) & F.col("line").rlike("[^ \t]")
-
-
 def read_delimited(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """Read a tab-separated file with a header into the typed `columns`."""
     return spark.read.schema(_as_text(columns)).options(**_TEXT_OPTIONS).csv(path).select(*_typed(columns))
@@ -51,7 +45,11 @@ def read_delimited(spark: SparkSession, path: str, columns: dict[str, str]) -> D
 
 @dataclass(frozen=True)
 class FileInbox:
-    """Delivered files under `root`. A date's folder is `prefix`, with the feed filled in, and then the date."""
+    """Delivered files under `root`.
+
+    A date's folder is `prefix`, with the feed filled in, and then the date. Lines end in CR, LF or both unless
+    `line_break` names the one that the senders use.
+    """
 
     root: Location
     prefix: str = "{feed}/"
@@ -72,6 +70,7 @@ class FileInbox:
         return [as_date(match[1]) for match in matches if match]
 
     def latest_date(self) -> date | None:
+        """The newest date of any feed's folder; none for an empty inbox."""
         return max((day for feed in FEEDS for day in self.dates(feed)), default=None)
 
     def read(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
@@ -98,7 +97,7 @@ class FileInbox:
         text = reader.text(self._folders(feed, dates), recursiveFileLookup=True, lineSep=self.line_break).select(
             F.lit(feed.label).alias("feed"),
             self._batch_date(feed),
-            F.substr(self._from_date_on(feed), F.lit(len("yyyy-MM-dd/") + 1)).alias("file_name"),
+            self._file_name(feed),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
@@ -113,25 +112,32 @@ class FileInbox:
     def _from_date_on(self, feed: Feed) -> Column:
         return F.substring_index("_metadata.file_path", "/" + self.prefix.format(feed=feed.label), -1)
 
+    def _file_name(self, feed: Feed) -> Column:
+        """The path below the date's folder. Spark gives it escaped as in a URI, in which a plus is no space."""
+        escaped = F.substr(self._from_date_on(feed), F.lit(len("yyyy-MM-dd/") + 1))
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
     def _batch_date(self, feed: Feed) -> Column:
         return F.substring(self._from_date_on(feed), 1, len("yyyy-MM-dd")).cast("date").alias("batch_date")
 
 
 class TableInbox:
-    """Deliveries kept as a table with a row per line. They are restored to files and read like any others."""
+    """Deliveries that were collected into a table with one row per line."""
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
     def dates(self, feed: Feed) -> list[date]:
+        """The dates for which the feed has a line, even just a header, ascending."""
         return sorted(day for label, day in self._folders if label == feed.label)
 
     def latest_date(self) -> date | None:
+        """The newest date of any line; none for an empty table."""
         return max((day for _, day in self._folders), default=None)
 
     def read(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
-        wanted = self.lines.where(F.col("batch_date").isin(list(dates)))
-        return unpack(wanted, feed, scratch_folder(self.lines.sparkSession)).read(feed, dates)
+        """The typed rows of the feed's lines for `dates`."""
+        return parse_lines(self.lines.where(F.col("batch_date").isin(list(dates))), feed)
 
     @cached_property
     def _folders(self) -> list[Row]:
@@ -143,35 +149,10 @@ class TableInbox:
 Inbox = FileInbox | TableInbox
 
 
-def unpack(lines: DataFrame, feed: Feed, root: Location) -> FileInbox:
-    """Restore one feed of an inbox table to files under `root`.
-
-    Long files are cut into pieces, so no task has to hold a whole delivery. Each piece starts with the
-    feed's column names as its header.
-    """
-    file, line = ["batch_date", "piece"], F.col("line")
-    is_first = F.row_number().over(Window.partitionBy(*file).orderBy("line_no")) == 1
-    header = F.when(is_first, SEPARATOR.join(feed.cells))
-    # Spark's reader takes a line of nothing but control characters for blank. An extra cell keeps it.
-    visible = F.when(line.rlike(r"[^\x00-\x20]"), line).otherwise(
-        F.concat(line, F.lit(SEPARATOR * len(feed.cells) + "-"))
-    )
-    (
-        lines.where(F.col("feed") == feed.label)
-        .withColumn("piece", F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_FILE)))
-        .withColumn("text", F.concat_ws("\n", header, F.when(_is_data_line(), visible)))
-        .sortWithinPartitions(*file, "line_no")
-        .select(*file, "text")
-        .write.partitionBy(*file)
-        .option("maxRecordsPerFile", 0)
-        .text(f"{root}/{feed.label}")
-    )
-    return FileInbox(root, "{feed}/batch_date=", line_break="\n")
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The rows of an inbox table that are neither a header nor blank, with their split `cells`."""
-    return lines.where(_is_data_line()).withColumn("cells", computed_once(F.split("line", SEPARATOR)))
+def data_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's rows of an inbox table that are neither a header nor blank, with their split `cells`."""
+    is_data = (F.col("feed") == feed.label) & (F.col("line_no") > 1) & F.col("line").rlike("[^ \t]")
+    return lines.where(is_data).withColumn("cells", computed_once(F.split("line", SEPARATOR)))
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -180,4 +161,4 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         read_cell(F.get("cells", position), kind).alias(name)
         for position, (name, kind) in enumerate(feed.cells.items())
     )
-    return data_lines(lines.where(F.col("feed") == feed.label)).select(*values, "batch_date")
+    return data_lines(lines, feed).select(*values, "batch_date")

@@ -12,13 +12,14 @@ import logging
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.operators.latest import greatest_per_key
-from walletlake.operators.merge import Rule, changed_records, merge
+from walletlake.operators.merge import Rule, changed_records, merge, set_columns
 from walletlake.schemas import Table
 from walletlake.sources.buckets import read_bucketed, write_bucketed
 from walletlake.sources.files import Location
@@ -26,6 +27,7 @@ from walletlake.sources.frames import empty_frame, union_all
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
 Progress = dict[str, str | int]
 
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 2**16
@@ -38,6 +40,16 @@ class ConcurrentLoad(RuntimeError):
     """Another load reached the store first. Nothing was changed, and this load can be run again."""
 
 
+def retry_if_overtaken(load: Callable[[], T], attempts: int = 16) -> T:
+    """Repeat a load until no other one overtakes it. Its input must not have been derived from the store."""
+    for _ in range(attempts - 1):
+        try:
+            return load()
+        except ConcurrentLoad as error:
+            log.warning("%s; merging again", error)
+    return load()
+
+
 @dataclass(frozen=True)
 class Version:
     """The folders that make up the store at one moment, and how far its loads had come by then."""
@@ -50,9 +62,11 @@ class Version:
 
     @property
     def folders(self) -> list[str]:
+        """The snapshot and then the change sets, oldest first."""
         return [self.snapshot, *self.changes] if self.snapshot else self.changes
 
     def with_paths(self, convert: Callable[[str], str]) -> "Version":
+        """The same version with every folder's path converted."""
         snapshot = convert(self.snapshot) if self.snapshot else None
         return replace(self, snapshot=snapshot, changes=[convert(path) for path in self.changes])
 
@@ -84,6 +98,15 @@ class KeyedStore:
         changed = self._changed(version)
         return snapshot.join(changed, list(self.table.key), "left_anti").unionByName(changed)
 
+    def changed_between(self, earlier: Version, later: Version) -> DataFrame:
+        """The records of `later` that `earlier` lacks or holds with other values.
+
+        While both stand on one snapshot, only the change sets in between are candidates.
+        """
+        if later.snapshot == earlier.snapshot:
+            later = Version(changes=[folder for folder in later.changes if folder not in earlier.changes])
+        return self.preview(self.read(later), set_columns(*self.table.values), earlier).drop("outcome")
+
     def preview(self, incoming: DataFrame, rule: Rule, version: Version | None = None) -> DataFrame:
         """The records that `upsert` would write, with their `outcome` and the rule's notes. Nothing is written."""
         version = version or self.version()

@@ -64,12 +64,15 @@ class Warehouse:
         return F.broadcast(rows) if files.size() <= MAX_BROADCAST_BYTES else rows
 
     def records(self, table: Table) -> DataFrame:
-        """The current records of a store, which must exist: a mistyped folder is not an empty store."""
+        """The current records of a store."""
+        return self.existing_store(table).read()
+
+    def existing_store(self, table: Table) -> KeyedStore:
+        """A store for reading, which must exist: a mistyped folder is not an empty store."""
         store = self.store(table)
-        version = store.version()
-        if version == Version() and not store.location.exists():
+        if store.initial == Version() and not store.location.exists():
             raise FileNotFoundError(f"{self.root} holds neither {table.name}.store nor {table.name}.parquet")
-        return store.read(version)
+        return store
 
     def store(self, table: Table) -> KeyedStore:
         """A store for loading. If there is nothing to start from, it starts empty."""

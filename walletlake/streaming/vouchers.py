@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.functions.filters import filled
-from walletlake.functions.times import seconds_between
+from walletlake.functions.times import seconds_between, time_slot
 from walletlake.records.promotion import is_grant, is_use
 from walletlake.schemas import PROMOTIONS, Table
 from walletlake.sources.warehouse import Warehouse
@@ -29,17 +29,21 @@ def redemptions(events: DataFrame, within: timedelta) -> DataFrame:
     """Every grant with each use of the same code by the same customer in the time `within` after it.
 
     Repeats are dropped before the join, so each pair comes out once. The customer is part of the join key,
-    which spreads a public code over all tasks. Either side may arrive first, however late.
+    which spreads a public code over all tasks. So is the grant's time slot: a use looks only into the two slots
+    that can hold its grants, not into the code's whole history. Either side may arrive first, however late.
     """
     owner = ["voucher_code", "customer_id"]
     complete = events.where(filled(*owner, "event_time"))
     grants = first_sightings(complete.where(is_grant()).select(*owner, F.col("event_time").alias("given_time")))
     uses = first_sightings(complete.where(is_use()).select(*owner, F.col("event_time").alias("used_time")))
     given, used = F.col("given_time"), F.col("used_time")
+    length = max(within, timedelta(seconds=1))
+    reachable = F.sequence(time_slot(used - F.lit(within), length), time_slot(used, length))
     return (
-        grants.join(uses, owner)
+        grants.withColumn("slot", time_slot(given, length))
+        .join(uses.withColumn("slot", F.explode(reachable)), [*owner, "slot"])
         .where(used.between(given, given + F.lit(within)))
-        .withColumn("wait_seconds", seconds_between(given, used))
+        .select(*owner, given, used, seconds_between(given, used).alias("wait_seconds"))
     )
 
 
