@@ -15,7 +15,7 @@ from walletlake.operators import baskets
 from walletlake.operators.asof import asof_join, asof_join_within
 from walletlake.operators.components import connected_components
 from walletlake.operators.numbering import assign_batches
-from walletlake.operators.skew import hot_key_pieces
+from walletlake.operators.skew import hot_key_pieces, hot_values, salted_join
 from walletlake.operators.split_window import following, key_total, previous, split_window, sum_before
 
 EPOCH = at("1970-01-01")
@@ -44,10 +44,28 @@ def test_a_hot_key_is_cut_into_many_small_pieces(spark):
         "if(id % 3 = 0, -9223372036854775808L, id) AS user_id",
         "timestampadd(SECOND, id * 10, TIMESTAMP_NTZ '2021-11-01 00:00:00') AS time",
     )
-    sizes = rows.groupBy("user_id", hot_key_pieces(rows, "user_id")(F.col("time"))).count()
+    sizes = rows.groupBy("user_id", hot_key_pieces(rows, "user_id", "time")(F.col("time"))).count()
     assert sizes.agg(F.max("count")).first()[0] == 20
 
 
+def test_a_burst_within_one_slot_is_cut_too_and_in_order(spark):
+    rows = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, -7, id) AS user_id",
+        "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2021-11-01 00:00:00') AS time",
+    )
+    piece = hot_key_pieces(rows, "user_id", "time")(F.col("time"))
+    pieces = rows_of(rows.where("user_id = -7").groupBy(piece).agg(F.min("time"), F.max("time"), F.count("*")))
+    assert max(size for *_, size in pieces) < 300_000 / 32
+    assert all(earlier[2] < later[1] for earlier, later in zip(pieces, pieces[1:]))
+
+
+def test_a_salted_join_equals_a_plain_one(spark):
+    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    details = spark.range(1, 30_000, 2).selectExpr("id AS key", "-id AS detail")
+    assert hot_values(rows, "key", "id") == [[7], []]
+    assert_same(salted_join(rows, details, ["key"], spread_by="id"), rows.join(details, "key", "left"))
+
+
 @pytest.mark.parametrize("tolerance", [None, timedelta(0), timedelta(seconds=40)])
 def test_as_of_joins_find_the_newest_earlier_fact(spark, tolerance):
     draw = random.Random(4)

@@ -1,34 +1,25 @@
 """Gapless numbering of keys, and batches of a fixed size, without sorting in one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.filters import filled
+from walletlake.operators.skew import with_key_range
 from walletlake.operators.split_window import split_window, sum_before
-from walletlake.session import shuffle_partitions
-
-# Ranges are hashed to shuffle partitions; several per partition even out the collisions.
-_RANGES_PER_PARTITION = 4
 
 
 def number_keys(frame: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """The distinct values of a numeric `key` with `key_no`, from 1 ascending in each `within` group.
 
-    Rows with a null key or group are left out. The keys are cut at approximate quantiles into ranges of about
-    equal size, which are numbered in parallel. The cuts are fixed before the plan runs, so a retried task
-    numbers its keys the same way.
+    Rows with a null key or group are left out. The keys are cut into ranges of about equal size, which are
+    numbered in parallel and then shifted by the sizes of the ranges before them.
     """
     keys = frame.where(filled(*within, key)).select(*within, key)
-    ranges = shuffle_partitions(frame.sparkSession) * _RANGES_PER_PARTITION
-    cuts = keys.approxQuantile(key, [step / ranges for step in range(1, ranges)], 0.5 / ranges)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=key, outputCol="key_range").transform(keys.distinct())
+    ranged = with_key_range(keys.distinct(), key, like=keys)
     # Once the planner knows that the piece is never null, both halves of the window share one scan.
-    piece = F.coalesce(F.col("key_range").cast("int"), F.lit(0))
+    piece = F.zeroifnull(F.col("key_range").cast("int"))
     counted = split_window(ranged, within, piece, [key], before=sum_before(F.lit(1)))
     return counted.select(*within, key, (F.col("before") + 1).alias("key_no"))
 

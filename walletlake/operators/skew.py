@@ -1,56 +1,81 @@
 """Finding the keys that would crowd a single task, and spreading their rows.
 
-Which keys are taken for hot affects only speed, never a result.
+Hot keys and range boundaries are estimated from a sample before a plan is built, and go into it as constants.
+They decide only which task gets a row, never a result, and a retried task repeats its choices.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.functions.filters import filled
-from walletlake.functions.times import time_slot
+from walletlake.functions.times import epoch_seconds, time_slot
 from walletlake.session import shuffle_partitions
 
 HOT_KEY_SLOT = timedelta(minutes=10)
 
-# The smallest share that Spark's frequent-items summary accepts; it then returns at most 10,000 keys.
-_MIN_HOT_SHARE = 1e-4
+# Pieces are hashed to shuffle partitions; several per partition even out the collisions.
+_PIECES_PER_PARTITION = 4
+_MAX_PIECES = 8192
 
-_MAX_SALTS = 2048
+# A value that shows up in the sample less often than this is too rare to matter.
+_SAMPLE_SHARE = 0.01
+_MIN_SIGHTINGS = 20
 
 
-def frequent_keys(frame: DataFrame, key: str, share: float) -> Column:
-    """A test that holds for every integer key with over `share` of the rows, and for at most 1 / share keys.
+def piece_count(frame: DataFrame) -> int:
+    """Into how many even pieces the rows should be cut to keep all tasks busy."""
+    return min(shuffle_partitions(frame.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
 
-    The keys are found at once, by one scan of the key column that keeps a fixed-size summary per task.
+
+def hot_values(frame: DataFrame, *columns: Column | str) -> list[list[int]]:
+    """For each integer column, the values that have more rows than an even piece: at most `piece_count` of them."""
+    counts = _sample(frame).select(F.posexplode(F.array(*columns))).groupBy("pos", "col").count()
+    even_piece = counts.agg(F.sum("count")).scalar() / len(columns) / piece_count(frame)
+    found = counts.where(F.col("count") >= F.greatest(even_piece, F.lit(_MIN_SIGHTINGS))).collect()
+    return [[row.col for row in found if row.pos == at and row.col is not None] for at in range(len(columns))]
+
+
+def hot_key_pieces(frame: DataFrame, key: str, time: str) -> Callable[[Column], Column]:
+    """Turn a time into the piece of a split window; null unless the row's key is hot.
+
+    A hot key is cut into short slots, and a slot that holds a burst of rows into single seconds.
     """
-    found = frame.where(filled(key)).freqItems([key], share).first()[0]
-    return F.expr(f"{key} IN ({', '.join(map(str, found))})") if found else F.lit(False)
+    keys, bursts = hot_values(frame, key, time_slot(F.col(time), HOT_KEY_SLOT))
 
+    def piece(moment: Column) -> Column:
+        slot = time_slot(moment, HOT_KEY_SLOT)
+        start = F.when(slot.isin(bursts), epoch_seconds(moment)).otherwise(slot * HOT_KEY_SLOT.seconds)
+        return F.when(F.col(key).isin(keys), start)
 
-def hot_keys(frame: DataFrame, key: str) -> Column:
-    """A test that holds for every integer key with more rows than a quarter of an even shuffle partition."""
-    return frequent_keys(frame, key, max(0.25 / shuffle_partitions(frame.sparkSession), _MIN_HOT_SHARE))
+    return piece
 
 
-def hot_key_pieces(frame: DataFrame, key: str) -> Callable[[Column], Column]:
-    """Turn a time into the piece of a split window: a short slot for hot keys, and null for all others."""
-    is_hot = hot_keys(frame, key)
-    return lambda time: F.when(is_hot, time_slot(time, HOT_KEY_SLOT))
+def with_key_range(frame: DataFrame, key: str, like: DataFrame) -> DataFrame:
+    """Add `key_range`, which rises with the numeric `key` and cuts the distinct keys of `like` into even pieces."""
+    pieces = piece_count(frame)
+    seen = _sample(like.select(key)).distinct()
+    cuts = seen.approxQuantile(key, [step / pieces for step in range(1, pieces)], 0.5 / pieces)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    return Bucketizer(splits=splits, inputCol=key, outputCol="key_range").transform(frame)
 
 
 def salted_join(rows: DataFrame, details: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join `details`, which are unique in `on`, when the first of these columns may be hot or often null.
 
-    The rows of such a key are spread by a hash of the column `spread_by`, so a retried task repeats its
-    choice, and only that key's details are copied. Adaptive execution can't do this for a join whose
-    other side is bucketed or comes straight from an aggregate.
+    The rows of such a key are spread by a hash of the column `spread_by`, and only that key's details are copied.
+    Adaptive execution can't do this for a join whose other side is bucketed or comes straight from an aggregate.
     """
-    key = on[0]
-    most = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salts = F.when(F.col(key).isNull() | hot_keys(rows, key), most).otherwise(1)
+    key = F.col(on[0])
+    [hot] = hot_values(rows, key)
+    salts = F.when(key.isNull() | key.isin(hot), piece_count(rows) // _PIECES_PER_PARTITION).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
+
+
+def _sample(frame: DataFrame) -> DataFrame:
+    return frame.sample(_SAMPLE_SHARE, seed=0)

@@ -10,10 +10,10 @@ from walletlake.functions.filters import filled
 from walletlake.functions.sets import id_set
 from walletlake.functions.times import start_of
 from walletlake.operators.latest import least_per_key
+from walletlake.operators.skew import piece_count
 from walletlake.operators.split_window import key_total, split_window, sum_before
 from walletlake.records.promotion import is_grant, is_use
 from walletlake.schemas import ACTIVITY, APPS, DEMOGRAPHIC, PROFILE_LEVELS, PROMOTION, TRANS_TYPES
-from walletlake.session import shuffle_partitions
 from walletlake.sources.warehouse import Warehouse
 
 ADULT_AGE = 18
@@ -77,7 +77,11 @@ def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*dimensions)
         .agg(F.count("*").alias("users"), F.count("last_pay_date").alias("payers"))
         .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("users").alias("users"), F.sum("payers").alias("payers"))
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("users").alias("users"),
+            F.sum("payers").alias("payers"),
+        )
         .select("rolled_up", *dimensions, "users", "payers", (F.col("payers") / F.col("users")).alias("payer_share"))
     )
 
@@ -127,7 +131,7 @@ def draw_control_group(users: DataFrame, strata: list[str], percent: int, seed:
     """
     if not 0 <= percent <= 100:
         raise ValueError(f"percent must lie between 0 and 100, got {percent}")
-    piece_bits = (4 * shuffle_partitions(users.sparkSession)).bit_length()
+    piece_bits = piece_count(users).bit_length()
     ranked = split_window(
         users.withColumns({"stratum": F.struct(*strata), "lot": F.xxhash64(F.lit(seed), "user_id")}),
         ["stratum"],

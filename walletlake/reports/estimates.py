@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from walletlake.dates import DateLike, delivered_between
 from walletlake.functions.filters import filled
 from walletlake.operators.merge import set_columns
-from walletlake.operators.skew import frequent_keys
 from walletlake.records.promotion import is_grant
 from walletlake.records.transactions import counted, payments
 from walletlake.schemas import CAMPAIGNS, PROMOTIONS, TRANS_TYPES, TRANSACTIONS, Table
@@ -61,7 +60,8 @@ def heavy_users(transactions: DataFrame, share: float) -> DataFrame:
     only those, with everyone else as one group, so no task holds or shuffles a count for every user.
     """
     users = transactions.where(filled("user_id"))
-    candidate = F.when(frequent_keys(users, "user_id", share / 2), F.col("user_id"))
+    candidates = users.freqItems(["user_id"], share / 2).first()[0]
+    candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
     return (
         users.groupBy(candidate.alias("user_id"))
         .agg(F.count("*").alias("rows_estimate"))

@@ -22,7 +22,7 @@ def profile_versions(updates: DataFrame) -> DataFrame:
     `valid_to` is exclusive and null for the current version. Going back to earlier values is a new version.
     """
     dated = updates.where(filled(*_INSTANT))
-    piece = hot_key_pieces(dated, "user_id")(F.col("updated_time"))
+    piece = hot_key_pieces(dated, *_INSTANT)(F.col("updated_time"))
     states = greatest_per_key(dated, _INSTANT, ["gender", "profile_level", "birthdate"])
     values = F.struct("birthdate", "profile_level", "gender")
     compared = split_window(states, ["user_id"], piece, ["updated_time"], before=previous(values))
@@ -54,7 +54,7 @@ def _levels_over_time(updates: DataFrame) -> DataFrame:
 def level_moves(updates: DataFrame, levels: DataFrame) -> DataFrame:
     """Changes between known levels, counted by month. A user's first level is no move."""
     known = updates.join(levels, "profile_level", "left_semi")
-    piece = hot_key_pieces(updates, "user_id")(F.col("updated_time"))
+    piece = hot_key_pieces(updates, *_INSTANT)(F.col("updated_time"))
     steps = split_window(
         _levels_over_time(known), ["user_id"], piece, ["updated_time"], from_level=previous(F.col("profile_level"))
     )
@@ -72,7 +72,7 @@ def level_moves(updates: DataFrame, levels: DataFrame) -> DataFrame:
 def payments_by_level(transactions: DataFrame, types: DataFrame, updates: DataFrame) -> DataFrame:
     """Daily payments by the level in the payer's newest profile at that moment, null if there was none."""
     paid = payments(transactions, types).where(filled("transaction_time"))
-    pieces = hot_key_pieces(paid.select("user_id").union(updates.select("user_id")), "user_id")
+    pieces = hot_key_pieces(updates.select(*_INSTANT).union(paid.select("user_id", "transaction_time")), *_INSTANT)
     instants = (
         first_deliveries(paid)
         .groupBy("user_id", "transaction_time")
