@@ -76,8 +76,8 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list[tuple]]:
         cells = ["" if value is None else str(value) for value in row()]
         if draw.random() < 0.4:
             cells[draw.randrange(len(cells))] = draw.choice(BROKEN_CELLS)
-        shapes = [cells] * 12 + [cells[:-1], cells[:1], [*cells, ""], [*cells, "a", "b"], [";".join(cells)], [" ", ""], []]
-        return "\t".join(draw.choice(shapes))
+        misshapen = [cells[:-1], cells[:1], [*cells, ""], [*cells, "a", "b"], [";".join(cells)], [" ", ""], []]
+        return "\t".join(draw.choice([cells] * 12 + misshapen))
 
     lines = []
     for layout, row in zip(FEEDS, (update, transaction, event)):

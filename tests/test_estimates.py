@@ -30,7 +30,8 @@ def test_active_users_are_close(spark, data_dir):
         f" FROM ({COUNTED_ROWS}) GROUP BY ALL"
         for grain in ("day", "week", "month")
     )
-    for got, wanted in zip(rows_of(approx_active_users(spark, data_dir)), rows_of(run_sql(data_dir, exact)), strict=True):
+    estimates = rows_of(approx_active_users(spark, data_dir))
+    for got, wanted in zip(estimates, rows_of(run_sql(data_dir, exact)), strict=True):
         assert got[:3] == wanted[:3]
         assert got[3] == pytest.approx(wanted[3], rel=0.05, abs=2)
 
@@ -43,7 +44,10 @@ def test_periods_are_answered_from_sketches_of_earlier_runs(spark, sample_dir, t
 
 def test_sketches_stay_close_for_many_users(spark):
     transactions = spark.range(900_000).selectExpr(
-        "id % 500000 AS user_id", "1 AS trans_status", "3L AS trans_type", "DATE '2021-11-01' + int(id % 3) AS batch_date"
+        "id % 500000 AS user_id",
+        "1 AS trans_status",
+        "3L AS trans_type",
+        "DATE '2021-11-01' + int(id % 3) AS batch_date",
     )
     periods = estimate_periods(sketch_dates(transactions, frame(spark, TRANS_TYPES))).collect()
     for period in periods:

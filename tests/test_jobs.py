@@ -66,7 +66,8 @@ def site(spark, tmp_path):
 
 
 def test_two_days_from_files_to_reports(spark, site):
-    assert site.run(daily_run) == [("activity", 2, 1, 1, 0, 1), ("demographic", 2, 1, 1, 0, 1), ("promotion", 1, 1, 1, 0, 1)]
+    report = site.run(daily_run)
+    assert report == [("activity", 2, 1, 1, 0, 1), ("demographic", 2, 1, 1, 0, 1), ("promotion", 1, 1, 1, 0, 1)]
     site.deliver(
         "2021-11-02",
         users=[],
@@ -100,7 +101,9 @@ def test_a_missing_feed_stops_the_run_before_any_write(site):
     assert sorted(site.home.rglob("*")) == before
 
 
-@pytest.mark.parametrize("date", ["", " ", None, "2021-02-30", "20211101", "2021-11-1", "2021-11-01/..", at("2021-11-01")])
+@pytest.mark.parametrize(
+    "date", ["", " ", None, "2021-02-30", "20211101", "2021-11-1", "2021-11-01/..", at("2021-11-01")]
+)
 def test_a_bad_run_date_is_refused(site, date):
     with pytest.raises(ValueError):
         site.run(daily_run, date)
@@ -127,7 +130,8 @@ def test_compressed_files_and_windows_line_breaks_land(site):
     folder = site.inbox / "users" / "2021-12-24"
     folder.mkdir()
     (folder / "export.tsv.gz").write_bytes(gzip.compress(b"id\r\n4\t\t\t\t2021-12-24 10:00:00\r\n\r\n"))
-    assert site.run(landing.land_users, "2021-12-24") == [(4, None, None, None, at("2021-12-24 10:00"), day("2021-12-24"))]
+    landed = site.run(landing.land_users, "2021-12-24")
+    assert landed == [(4, None, None, None, at("2021-12-24 10:00"), day("2021-12-24"))]
 
 
 def test_a_run_that_another_overtakes_merges_again(spark, site, monkeypatch):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, day, frame, run_sql, write_tables
+from tests.support import assert_same, at, day, frame, rows_of, run_sql, write_tables
 from walletlake.models.churn import churn_scores
 from walletlake.models.clusters import FEATURES, behaviour_clusters, cluster_users
 from walletlake.models.lookalikes import customer_traits, lookalike_audience, rank_lookalikes
@@ -155,6 +155,18 @@ def test_held_out_weeks_do_not_move_the_scores(spark, sample_dir, tmp_path, mode
     assert_same(model(spark, str(tmp_path)).select(columns), model(spark, sample_dir).select(columns))
 
 
+@pytest.mark.parametrize(("model", "outcome"), [(churn_scores, "churned"), (spend_forecast, "actual_spend")])
+def test_a_forecast_equals_the_later_backtest(spark, sample_dir, tmp_path, model, outcome):
+    [(cutoff,)] = rows_of(run_sql(sample_dir, f"SELECT {CUTOFF}"))
+    for name, where in (("trans_types", "true"), ("wallet_transactions", f"batch_date <= {CUTOFF}")):
+        pq.write_table(run_sql(sample_dir, f"FROM {name} WHERE {where}"), tmp_path / f"{name}.parquet")
+    forecast = model(spark, str(tmp_path), as_of=cutoff).toArrow()
+    assert forecast[outcome].null_count == len(forecast)
+    assert_same(forecast.drop_columns(outcome), model(spark, sample_dir).drop(outcome))
+    with pytest.raises(ValueError):
+        model(spark, str(tmp_path), as_of=cutoff + timedelta(1))
+
+
 def test_short_history_falls_back_to_a_rule(spark, tmp_path):
     rows = [
         (f"t{user}", 1, user, at("2021-11-01"), 10, 3, 100, 1, day("2021-11-01") + timedelta(offset))
@@ -200,9 +212,22 @@ def test_uplift_finds_a_planted_effect_despite_targeting(spark):
     got_voucher = draw.random(20_000) < 1 / (1 + np.exp(-1.5 * wealth))
     spend = 500 + 100 * wealth + 40 * (got_voucher & is_keen) + draw.normal(scale=30, size=20_000)
     assert spend[got_voucher].mean() - spend[~got_voucher].mean() > 100
-    customers = spark.createDataFrame(
-        pd.DataFrame({"wealth": wealth, "is_keen": is_keen, "got_voucher": got_voucher, "spend": spend})
-    )
+    table = pd.DataFrame({"wealth": wealth, "is_keen": is_keen, "got_voucher": got_voucher, "spend": spend})
+    customers = spark.createDataFrame(table.reset_index(names="user_id"))
     effects = estimate_effects(customers, [F.col("wealth"), F.col("is_keen")], F.col("spend"))
     means = dict(effects.groupBy("is_keen").avg("uplift").collect())
     assert means == pytest.approx({True: 40, False: 0}, abs=3)
+
+
+def test_uplift_does_not_sell_noise_as_differences_between_customers(spark):
+    draw = np.random.default_rng(6)
+    table = pd.DataFrame(draw.normal(size=(4000, 12))).add_prefix("trait_")
+    features = [F.col(name) for name in table]
+    table["got_voucher"] = draw.random(4000) < 0.5
+    table["spend"] = 500 + 50 * table.got_voucher + draw.normal(scale=200, size=4000)
+    customers = spark.createDataFrame(table.reset_index(names="user_id"))
+    uplift = estimate_effects(customers, features, F.col("spend")).toPandas().uplift
+    # Each of the twelve useless coefficients has this standard error, and so has the average effect.
+    error = 2 * 200 / np.sqrt(4000)
+    assert uplift.mean() == pytest.approx(50, abs=3 * error)
+    assert uplift.std() < 0.5 * error * np.sqrt(12)

@@ -71,9 +71,13 @@ def test_as_of_joins_find_the_newest_earlier_fact(spark, tolerance):
     draw = random.Random(4)
 
     def moments(count):
-        return [(draw.choice([1, 1, 1, 2, 3]), EPOCH + timedelta(seconds=draw.randrange(-2000, 2000, 10))) for _ in range(count)]
+        return [
+            (draw.choice([1, 1, 1, 2, 3]), EPOCH + timedelta(seconds=draw.randrange(-2000, 2000, 10)))
+            for _ in range(count)
+        ]
 
-    asked, known = [*moments(300), (None, EPOCH), (1, None)], {moment: draw.choice([1, 2, None]) for moment in moments(150)}
+    asked = [*moments(300), (None, EPOCH), (1, None)]
+    known = {moment: draw.choice([1, 2, None]) for moment in moments(150)}
     expected = []
     for key, time in asked:
         seen = [since for owner, since in known if owner == key and time is not None and since <= time]
@@ -158,5 +162,7 @@ def test_best_matches_are_exact_on_both_paths(spark, held, small_blocks, per, ma
     for row in sorted(scores, key=lambda row: (-row[2], row[1 - side])):
         places[row[side]] += 1
         expected += [(*row, places[row[side]])] if places[row[side]] <= 3 else []
-    table = spark.createDataFrame([(*key, value) for key, value in weights.items()], "item long, target long, weight long")
-    assert rows_of(baskets.best_matches(basket_frame(spark, held), table, 3, per, max_shared_weights)) == sorted(expected)
+    rows = [(*key, value) for key, value in weights.items()]
+    table = spark.createDataFrame(rows, "item long, target long, weight long")
+    matches = baskets.best_matches(basket_frame(spark, held), table, 3, per, max_shared_weights)
+    assert rows_of(matches) == sorted(expected)

@@ -86,7 +86,8 @@ def test_an_overtaken_load_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("bucket_bytes", [2**27, 200])
 def test_many_loads_behave_like_a_dictionary(spark, tmp_path, bucket_bytes):
-    store, expected, draw = store_at(spark, tmp_path, max_change_sets=2, bucket_bytes=bucket_bytes), {}, random.Random(3)
+    store = store_at(spark, tmp_path, max_change_sets=2, bucket_bytes=bucket_bytes)
+    expected, draw = {}, random.Random(3)
     for _ in range(6):
         rows = {key: (key, draw.choice(["a", None]), draw.choice([1, None])) for key in draw.sample(range(12), 5)}
         store.upsert(people(spark, *rows.values()), REPLACE)

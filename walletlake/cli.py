@@ -27,7 +27,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         return
     is_date = name == "as_of" or name.endswith("_date")
     kind = as_date if is_date else str if default is None else type(default)
-    hint = _HELP.get(name, "default: no limit" if default is None else f"default: {default}")
+    hint = _HELP.get(name, "optional" if default is None else f"default: {default}")
     parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=hint)
 
 

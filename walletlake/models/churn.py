@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.dates import DateLike
 from walletlake.functions.totals import total
 from walletlake.models.fitting import HORIZON_DAYS, Backtest, fit_probability
 from walletlake.records.transactions import counted
@@ -11,14 +12,13 @@ from walletlake.sources.frames import materialize
 from walletlake.sources.warehouse import Warehouse
 
 
-def predict_churn(transactions: DataFrame, types: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def predict_churn(transactions: DataFrame, types: DataFrame, backtest: Backtest) -> DataFrame:
     """Score the users who were active in the horizon before the cutoff, beside what they really did.
 
     Silence means more for a daily user than for a monthly one, so the model sees idle days both as they are
     and as the number of visits that the user would normally have made in that time.
     """
-    backtest = Backtest(transactions, horizon)
-    age, idle = F.col("age"), F.col("idle_days")
+    age, idle, horizon = F.col("age"), F.col("idle_days"), backtest.horizon
     is_past = age >= 0
     days = counted(transactions, types).groupBy("user_id", "batch_date").agg(
         F.count("*").alias("rows"), F.count_if("is_payment").alias("payments")
@@ -49,10 +49,18 @@ def predict_churn(transactions: DataFrame, types: DataFrame, horizon: int = HORI
         F.col("payments") / F.col("rows"),
     ]
     probability = fit_probability(backtest.training(users), features, F.col("churned"), (idle + 1) / (2 * horizon))
-    return backtest.scoring(users).select("user_id", "idle_days", "churned", probability.alias("churn_probability"))
+    return backtest.scoring(users).select(
+        "user_id", "idle_days", backtest.observed("churned"), probability.alias("churn_probability")
+    )
+
 
+def churn_scores(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, as_of: DateLike | None = None
+) -> DataFrame:
+    """Each recent user's chance of staying away for four weeks, checked against the feed's last four.
 
-def churn_scores(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each recent user's chance of staying away for four weeks, checked against the feed's last four."""
+    To score the weeks ahead instead, give the feed's latest date as `as_of`. `churned` is then null.
+    """
     tables = Warehouse(spark, data_dir)
-    return predict_churn(tables.read(TRANSACTIONS), tables.lookup(TRANS_TYPES), horizon)
+    transactions = tables.read(TRANSACTIONS)
+    return predict_churn(transactions, tables.lookup(TRANS_TYPES), Backtest(transactions, horizon, as_of))

@@ -35,7 +35,7 @@ def cluster_users(users: DataFrame, clusters: int, seed: int) -> DataFrame:
     if not scaled:
         return users.withColumn("cluster_no", F.lit(0))
     points = users.withColumn("features", as_vector(scaled))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.dates import START_DATE
+from walletlake.dates import START_DATE, DateLike, as_date
 from walletlake.functions.times import date_array
 
 HORIZON_DAYS = 28
@@ -22,17 +22,25 @@ _RIDGE = 1e-3
 
 
 class Backtest:
-    """Two cutoffs, one horizon apart, before the feed's latest date.
+    """Two cutoffs, one horizon apart.
 
-    A model learns to predict the horizon after the first cutoff from what was known at it. It then scores
-    from the second cutoff, so the last horizon of the feed is unseen and shows how good the model is.
+    A model learns to predict the horizon after the first cutoff from what was known at it, and then scores from
+    the second, `as_of`. By default that lies one horizon before the feed's latest date, so that the unseen rest
+    shows how good the model is. The latest date itself gives a real forecast.
     """
 
-    def __init__(self, feed: DataFrame, horizon: int = HORIZON_DAYS):
-        latest: date = feed.agg(F.max("batch_date")).first()[0] or START_DATE
+    def __init__(self, feed: DataFrame, horizon: int = HORIZON_DAYS, as_of: DateLike | None = None):
+        self.latest: date = feed.agg(F.max("batch_date")).first()[0] or START_DATE
         self.horizon = horizon
-        self.scoring_cutoff = latest - timedelta(horizon)
+        self.scoring_cutoff = self.latest - timedelta(horizon) if as_of is None else as_date(as_of)
         self.training_cutoff = self.scoring_cutoff - timedelta(horizon)
+        if self.scoring_cutoff > self.latest:
+            raise ValueError(f"can't score as of {self.scoring_cutoff}: the feed ends on {self.latest}")
+
+    def observed(self, outcome: str) -> Column:
+        """An outcome column of the scored rows; null unless the feed covers their whole horizon."""
+        is_covered = self.scoring_cutoff + timedelta(self.horizon) <= self.latest
+        return F.when(F.lit(is_covered), F.col(outcome)).alias(outcome)
 
     def views(self, rows: DataFrame) -> DataFrame:
         """Each row once per `cutoff`, with its `age` in days at it: negative in the horizon that follows."""
@@ -43,13 +51,16 @@ class Backtest:
         )
 
     def training(self, examples: DataFrame) -> DataFrame:
+        """The examples to learn from."""
         return examples.where(F.col("cutoff") == self.training_cutoff)
 
     def scoring(self, examples: DataFrame) -> DataFrame:
+        """The examples to predict."""
         return examples.where(F.col("cutoff") == self.scoring_cutoff)
 
 
 def as_vector(features: Sequence[Column]) -> Column:
+    """Numeric or boolean columns as one MLlib vector."""
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
@@ -69,7 +80,7 @@ def fit_mean(
 
 
 def _fit(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column, **settings) -> Column | None:
-    data = examples.select(as_vector(features).alias("features"), label.cast("double").alias("label"), weight.alias("weight"))
+    data = examples.select(as_vector(features), label.cast("double"), weight).toDF("features", "label", "weight")
     lowest, highest = data.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return None

@@ -64,7 +64,7 @@ def trait_weights(customers: DataFrame) -> DataFrame:
             ).alias("by_campaign"),
         )
     )
-    sizes = traits.where(F.col("item") == _everyone()).select(F.struct("customers", "redeemers", "by_campaign")).scalar()
+    sizes = traits.where(F.col("item") == _everyone()).select(F.struct("customers", "redeemers", "by_campaign"))
 
     def share(holders: Column, size: Column, wider: Column) -> Column:
         return (F.zeroifnull(holders) + PRIOR_CUSTOMERS * wider) / (size + PRIOR_CUSTOMERS)
@@ -73,7 +73,7 @@ def trait_weights(customers: DataFrame) -> DataFrame:
     among_redeemers = share(F.col("redeemers"), F.col("sizes.redeemers"), overall)
     in_campaign = share(F.col("by_campaign")[F.col("target")], F.col("seeds"), among_redeemers)
     return (
-        traits.withColumn("sizes", sizes)
+        traits.withColumn("sizes", sizes.scalar())
         .select("*", F.explode("sizes.by_campaign").alias("target", "seeds"))
         .select("item", "target", (F.log(in_campaign / overall) * _WEIGHT_UNIT).cast("bigint").alias("weight"))
     )

@@ -39,9 +39,12 @@ def recommend_apps(paid: DataFrame, apps: DataFrame, places: int) -> DataFrame:
         .groupBy(F.col("user_id").alias("owner"))
         .agg(F.collect_set("app_id").alias("items"))
     )
-    matches = best_matches(baskets.withColumn("barred", F.col("items")), app_weights(baskets, apps), places, per="owner")
-    return matches.select(
-        F.col("owner").alias("user_id"), "place", F.col("target").alias("app_id"), (F.col("score") / _WEIGHT_UNIT).alias("score")
+    payers = baskets.withColumn("barred", F.col("items"))
+    return best_matches(payers, app_weights(baskets, apps), places, per="owner").select(
+        F.col("owner").alias("user_id"),
+        "place",
+        F.col("target").alias("app_id"),
+        (F.col("score") / _WEIGHT_UNIT).alias("score"),
     )
 
 

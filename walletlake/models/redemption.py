@@ -92,8 +92,7 @@ def predict_redemption(
 
 
 def redemption_propensity(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The chance that each voucher given in the feed's last four weeks is used, judged from earlier data."""
+    """The chance that each voucher given in the feed's last four weeks is used, going by earlier data."""
     tables = Warehouse(spark, data_dir)
-    return predict_redemption(
-        tables.read(PROMOTIONS), tables.lookup(CAMPAIGNS), tables.read(TRANSACTIONS), tables.lookup(TRANS_TYPES), horizon
-    )
+    events, transactions = tables.read(PROMOTIONS), tables.read(TRANSACTIONS)
+    return predict_redemption(events, tables.lookup(CAMPAIGNS), transactions, tables.lookup(TRANS_TYPES), horizon)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.dates import DateLike
 from walletlake.functions.totals import total
 from walletlake.models.fitting import HORIZON_DAYS, Backtest, fit_mean
 from walletlake.records.transactions import distinct_payments
@@ -23,14 +24,13 @@ def daily_spend(transactions: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
-def predict_spend(transactions: DataFrame, types: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def predict_spend(transactions: DataFrame, types: DataFrame, backtest: Backtest) -> DataFrame:
     """Forecast the spend of the users who paid in the horizon before the cutoff, beside their real spend.
 
     The model works on the logarithm, so it aims at a user's typical spend and a few huge accounts can't
     dominate it. Its forecasts rank users well, but their sum is below the expected total.
     """
-    backtest = Backtest(transactions, horizon)
-    age, idle = F.col("age"), F.col("idle_days")
+    age, idle, horizon = F.col("age"), F.col("idle_days"), backtest.horizon
     is_past, is_recent = age >= 0, age.between(0, horizon - 1)
     payers = materialize(
         backtest.views(daily_spend(transactions, types))
@@ -57,10 +57,18 @@ def predict_spend(transactions: DataFrame, types: DataFrame, horizon: int = HORI
     ]
     log_spend = fit_mean(backtest.training(payers), features, F.log1p("actual_spend"), F.log1p("past_spend"))
     forecast = F.expm1(F.least(F.greatest(log_spend, F.lit(0.0)), F.lit(_MAX_LOG_SPEND)))
-    return backtest.scoring(payers).select("user_id", "past_spend", "actual_spend", forecast.alias("predicted_spend"))
+    return backtest.scoring(payers).select(
+        "user_id", "past_spend", backtest.observed("actual_spend"), forecast.alias("predicted_spend")
+    )
+
 
+def spend_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, as_of: DateLike | None = None
+) -> DataFrame:
+    """Each recent payer's predicted spend over four weeks, checked against the feed's last four.
 
-def spend_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each recent payer's predicted spend over four weeks, checked against the feed's last four."""
+    To forecast the weeks ahead instead, give the feed's latest date as `as_of`. `actual_spend` is then null.
+    """
     tables = Warehouse(spark, data_dir)
-    return predict_spend(tables.read(TRANSACTIONS), tables.lookup(TRANS_TYPES), horizon)
+    transactions = tables.read(TRANSACTIONS)
+    return predict_spend(transactions, tables.lookup(TRANS_TYPES), Backtest(transactions, horizon, as_of))

@@ -26,7 +26,12 @@ _PLAUSIBLE_AGES, _TYPICAL_AGE = (10, 100), 30
 
 
 def study_population(
-    events: DataFrame, campaigns: DataFrame, transactions: DataFrame, types: DataFrame, profiles: DataFrame, horizon: int
+    events: DataFrame,
+    campaigns: DataFrame,
+    transactions: DataFrame,
+    types: DataFrame,
+    profiles: DataFrame,
+    horizon: int,
 ) -> DataFrame:
     """Every customer known at the cutoff, with their past, and their spend in the horizon after it.
 
@@ -66,32 +71,64 @@ def study_population(
     )
 
 
-def estimate_effects(customers: DataFrame, features: list[Column], outcome: Column) -> DataFrame:
-    """Add `voucher_probability`, the expected `baseline_spend` without a voucher, and the `uplift` with one."""
-    treated = F.col("got_voucher").cast("double")
-    chance = fit_probability(customers, features, F.col("got_voucher"), fallback=treated)
-    explained = customers.withColumns(
-        {"voucher_probability": chance, "expected": fit_mean(customers, features, outcome, fallback=outcome)}
+def _held_out_effects(residuals: DataFrame, features: list[Column]) -> Column:
+    """Each customer's effect by a model of the other half of the customers, so their own luck plays no part."""
+    surprise = F.col("surprise")
+    in_first_half = F.xxhash64("user_id") < 0
+
+    def fit(half: Column) -> Column:
+        examples = residuals.where(half & (surprise != 0))
+        return fit_mean(examples, features, F.col("excess") / surprise, F.lit(0.0), weight=surprise * surprise)
+
+    return F.when(in_first_half, fit(~in_first_half)).otherwise(fit(in_first_half))
+
+
+def _shrink_to_confirmed(residuals: DataFrame, effect: Column) -> Column:
+    """The average effect, plus the share of a held-out effect's distance from it that the data bear out.
+
+    That share is the slope of the observed effects on the predicted ones (the best linear predictor of
+    Chernozhukov, Demirer, Duflo and Fernandez-Val, 2018). If the predicted differences are noise it is near 0,
+    and everyone gets the average.
+    """
+    weight, evidence = F.col("surprise") ** 2, F.col("surprise") * F.col("excess")
+    sums = (evidence, evidence * effect, weight * effect, weight * effect**2)
+    means = residuals.agg(*(F.zeroifnull(F.try_divide(F.sum(term), F.sum(weight))) for term in sums)).first()
+    observed, product, predicted, square = means
+    covariance, variance = product - observed * predicted, square - predicted**2
+    confirmed = min(max(covariance / variance, 0.0), 1.0) if variance > 0 else 0.0
+    return observed + confirmed * (effect - predicted)
+
+
+def estimate_effects(
+    customers: DataFrame, features: list[Column], outcome: Column, size: Column | float = 1.0
+) -> DataFrame:
+    """Add `voucher_probability`, the expected `baseline_spend` without a voucher, and the `uplift` with one.
+
+    Effects are learned relative to each customer's positive `size`, so the noise of large ones doesn't drown the rest.
+    """
+    treated, chance = F.col("got_voucher").cast("double"), F.col("voucher_probability")
+    explained = {
+        "voucher_probability": fit_probability(customers, features, F.col("got_voucher"), fallback=treated),
+        "expected": fit_mean(customers, features, outcome, fallback=outcome, weight=F.pow(F.lit(size), -2)),
+    }
+    residuals = customers.withColumns(explained).withColumns(
+        {"surprise": treated - chance, "excess": (outcome - F.col("expected")) / size}
     )
-    surprise = treated - F.col("voucher_probability")
-    uplift = fit_mean(
-        explained.where(surprise != 0),
-        features,
-        (outcome - F.col("expected")) / surprise,
-        fallback=F.lit(0.0),
-        weight=surprise * surprise,
+    scored = residuals.withColumn("effect", _held_out_effects(residuals, features))
+    baseline = F.greatest(F.col("expected") - chance * F.col("uplift"), F.lit(0.0))
+    return scored.withColumn("uplift", _shrink_to_confirmed(scored, F.col("effect")) * size).select(
+        *customers.columns, chance, baseline.alias("baseline_spend"), "uplift"
     )
-    baseline = F.greatest(F.col("expected") - F.col("voucher_probability") * F.col("uplift"), F.lit(0.0))
-    return explained.withColumn("uplift", uplift).withColumn("baseline_spend", baseline).drop("expected")
 
 
 def predict_uplift(customers: DataFrame) -> DataFrame:
     """The effect of a voucher on each customer of a study population, in the currency's smallest unit."""
     spenders = customers.where(F.col("actual_spend") > 0)
-    ceiling = F.lit(spenders.agg(F.percentile_approx("actual_spend", SPEND_QUANTILE)).first()[0] or 0)
+    typical, ceiling = spenders.approxQuantile("actual_spend", [0.5, SPEND_QUANTILE], 0.001) or (1.0, 1.0)
+    older, past, actual = (F.least(name, F.lit(ceiling)) for name in ("older_spend", "past_spend", "actual_spend"))
     features = [
-        F.least("past_spend", ceiling),
-        F.least("older_spend", ceiling),
+        past,
+        older,
         F.log1p("pay_days"),
         F.col("freshness"),
         F.log1p("past_grants"),
@@ -99,7 +136,7 @@ def predict_uplift(customers: DataFrame) -> DataFrame:
         F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.col("age")).otherwise(_TYPICAL_AGE),
         F.col("profile_level"),
     ]
-    return estimate_effects(customers, features, F.least("actual_spend", ceiling)).select(
+    return estimate_effects(customers, features, actual, size=typical + (past + older) / 2).select(
         "user_id", "got_voucher", "voucher_probability", "actual_spend", "baseline_spend", "uplift"
     )
 

@@ -56,7 +56,8 @@ def count_pairs(baskets: DataFrame) -> DataFrame:
             for start in range(0, len(items), strip):
                 together = np.triu(held[:, start : start + strip].T @ held[:, start:]).astype(np.int64)
                 a, b = np.nonzero(together)
-                yield pa.record_batch({"item_a": items[start + a], "item_b": items[start + b], "baskets": together[a, b]})
+                pairs = {"item_a": items[start + a], "item_b": items[start + b], "baskets": together[a, b]}
+                yield pa.record_batch(pairs)
 
     return (
         baskets.select("items")
@@ -118,6 +119,7 @@ def _count_extensions(baskets: DataFrame, pairs: np.ndarray) -> DataFrame:
 
 
 def _mine_by_projection(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The same sets by MLlib's distributed miner, for when the frequent pairs are too many to send to every task."""
     miner = PrefixSpan(minSupport=(min_baskets - 0.5) / baskets.count(), maxPatternLength=4)
     patterns = miner.findFrequentSequentialPatterns(baskets.select(F.array("items").alias("sequence")))
     found = patterns.select(F.sort_array(F.flatten("sequence")).alias("items"), F.col("freq").alias("baskets"))

@@ -84,8 +84,8 @@ LOADS = (DEMOGRAPHIC_LOAD, ACTIVITY_LOAD, PROMOTION_LOAD)
 
 def with_outcomes(store: KeyedStore, written: DataFrame) -> DataFrame:
     """The store's records, each marked 'inserted', 'updated' or 'kept' by the upsert that wrote `written`."""
-    key = list(store.table.key)
-    return store.read().join(written.select(*key, "outcome"), key, "left").fillna({"outcome": KEPT})
+    kept = store.read().join(written, list(store.table.key), "left_anti").withColumn("outcome", F.lit(KEPT))
+    return kept.unionByName(written.select(*kept.columns))
 
 
 def demographic_daily_load(

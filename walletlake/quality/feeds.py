@@ -40,8 +40,8 @@ def _label(feed: Feed) -> Column:
 
 def faulty_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The feed's data lines in an inbox table that would land with lost or shifted values, and what is wrong."""
-    unreadable = (F.when(is_unreadable(F.get("cells", at), kind), at + 1) for at, kind in enumerate(feed.cells.values()))
-    cells = F.size("cells")
+    cells, kinds = F.size("cells"), feed.cells.values()
+    unreadable = (F.when(is_unreadable(F.get("cells", at), kind), at + 1) for at, kind in enumerate(kinds))
     problem = (
         F.when(cells < len(feed.cells), "too_few_cells")
         .when(cells > len(feed.cells), "too_many_cells")
@@ -58,7 +58,7 @@ def faulty_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def with_reasons(tables: Warehouse) -> FeedRows:
     """Every feed row with `reason`: the first thing that keeps it from its store, or 'accepted'."""
 
-    def judge(feed: Feed, reasons: Column, lookup: Table, unknown: str) -> tuple[Feed, DataFrame]:
+    def classify(feed: Feed, reasons: Column, lookup: Table, unknown: str) -> tuple[Feed, DataFrame]:
         codes = tables.lookup(lookup).select(*lookup.key, F.lit(True).alias("is_known"))
         reason = reasons.when(F.col("is_known").isNull(), unknown).otherwise(ACCEPTED)
         rows = tables.read(feed).join(codes, list(lookup.key), "left")
@@ -68,9 +68,9 @@ def with_reasons(tables: Warehouse) -> FeedRows:
         return F.when(F.col(key).isNull(), "null_key")
 
     return [
-        judge(USERS, lacks("user_id"), GENDERS, "unknown_gender"),
-        judge(TRANSACTIONS, lacks("user_id").when(~succeeded(), "not_successful"), TRANS_TYPES, "unknown_type"),
-        judge(PROMOTIONS, lacks("voucher_code"), CAMPAIGNS, "unknown_campaign"),
+        classify(USERS, lacks("user_id"), GENDERS, "unknown_gender"),
+        classify(TRANSACTIONS, lacks("user_id").when(~succeeded(), "not_successful"), TRANS_TYPES, "unknown_type"),
+        classify(PROMOTIONS, lacks("voucher_code"), CAMPAIGNS, "unknown_campaign"),
     ]
 
 
@@ -198,10 +198,10 @@ def quarantine_bad_lines(
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count per date why feed rows never reach a store, and keep those rows in the table `rejects`."""
     tables = Warehouse(spark, data_dir)
-    judged = union_all(rows.select(_label(feed), "*") for feed, rows in with_reasons(tables))
-    tables.output(output_dir).write_edition("rejects", judged.where(F.col("reason") != ACCEPTED), "feed")
+    classified = union_all(rows.select(_label(feed), "*") for feed, rows in with_reasons(tables))
+    tables.output(output_dir).write_edition("rejects", classified.where(F.col("reason") != ACCEPTED), "feed")
     return (
-        judged.groupBy("feed", "batch_date", "reason")
+        classified.groupBy("feed", "batch_date", "reason")
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("feed", "batch_date")))
     )

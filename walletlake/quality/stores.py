@@ -26,11 +26,14 @@ def _issues(records: DataFrame, store: str, key: str, **checks: Column) -> DataF
 
 
 def demographic_issues(profiles: DataFrame, levels: DataFrame) -> DataFrame:
+    """Profiles whose level is missing or unknown."""
     marked = _mark(profiles, "profile_level", levels.select("profile_level"), "unknown_level")
     return _issues(marked, "demographic", "user_id", unknown_level=F.col("unknown_level"))
 
 
 def activity_issues(activity: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Activity records without a profile, or whose dates and apps contradict each other."""
+
     def half_of(kind: str) -> Column:
         return F.col(f"first_{kind}_date").isNull() != F.col(f"last_{kind}_date").isNull()
 
@@ -48,6 +51,7 @@ def activity_issues(activity: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def promotion_issues(vouchers: DataFrame, profiles: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Vouchers of an unknown customer or campaign, or with a status that no load can ever move on."""
     marked = _mark(vouchers, "campaign_id", campaigns.select("campaign_id"), "unknown_campaign")
     customers = profiles.select(F.col("user_id").alias("customer_id"), F.lit(True).alias("has_profile"))
     return _issues(

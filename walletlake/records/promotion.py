@@ -20,10 +20,12 @@ NEWEST = ("event_time", "status", "campaign_id", "customer_id")
 
 
 def is_grant() -> Column:
+    """Whether an event or a stored voucher has the status of being given."""
     return F.col("status") == GIVEN
 
 
 def is_use() -> Column:
+    """Whether an event or a stored voucher has the status of being used."""
     return F.col("status") == USED
 
 

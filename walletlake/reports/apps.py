@@ -17,9 +17,8 @@ from walletlake.sources.warehouse import Warehouse
 
 def shared_payers(transactions: DataFrame, types: DataFrame) -> DataFrame:
     """For every two apps with a common payer, the exact overlap as a Jaccard index and as lift over chance."""
-    baskets = materialize(
-        payments(transactions, types).where(filled("app_id")).groupBy("user_id").agg(F.collect_set("app_id").alias("items"))
-    )
+    paid = payments(transactions, types).where(filled("app_id"))
+    baskets = materialize(paid.groupBy("user_id").agg(F.collect_set("app_id").alias("items")))
     counts = materialize(count_pairs(baskets))
     payers = counts.where(F.col("item_a") == F.col("item_b")).select("item_a", "baskets")
     all_payers = baskets.agg(F.count("*")).scalar()

@@ -123,7 +123,8 @@ def spend_around_grants(events: DataFrame, transactions: DataFrame, types: DataF
     def spend(first: int, last: int) -> Column:
         """The spend from `first` to `last` days after the grant; null without any payment."""
         entries = F.filter("diary", lambda entry: F.datediff(entry.batch_date, granted).between(first, last))
-        return F.aggregate(entries, F.lit(None).cast("bigint"), lambda so_far, entry: F.zeroifnull(so_far) + entry.spend)
+        nothing = F.lit(None).cast("bigint")
+        return F.aggregate(entries, nothing, lambda so_far, entry: F.zeroifnull(so_far) + entry.spend)
 
     return (
         recipients.join(diaries, "user_id", "left")

@@ -13,6 +13,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string for Spark's readers."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     @property

@@ -37,6 +37,7 @@ def build_session(name: str = "walletlake", local_cores: int | None = None) -> S
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, taken as the measure of the cluster's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

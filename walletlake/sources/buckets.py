@@ -30,6 +30,7 @@ def write_bucketed(rows: DataFrame, folder: str, table: Table, buckets: int) ->
 
 
 def read_bucketed(spark: SparkSession, folder: str, table: Table, buckets: int) -> DataFrame:
+    """Read a folder that `write_bucketed` wrote with this number of buckets."""
     key = ", ".join(table.key)
     layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets:d} BUCKETS"
     with _passing_name(spark) as name:

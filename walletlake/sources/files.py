@@ -22,9 +22,11 @@ class Location:
         return Location(self.spark, f"{self}/{child}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder here."""
         return self._fs.isDirectory(self._path)
 
     def size(self) -> int:
@@ -43,6 +45,7 @@ class Location:
         return (self / "_spark_metadata").exists()
 
     def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -28,6 +28,7 @@ def cell_value(position: int, kind: str) -> str:
 
 
 def parsed(feed: Feed) -> str:
+    """The typed rows of one feed's data lines."""
     values = (f"{cell_value(at, kind)} AS {name}" for at, (name, kind) in enumerate(feed.cells.items(), 1))
     return f"SELECT {', '.join(values)}, batch_date FROM ({DATA_LINES}) WHERE feed = '{feed.label}'"
 

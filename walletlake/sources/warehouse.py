@@ -35,6 +35,7 @@ class Warehouse:
         return Warehouse(self.spark, str(scratch_folder(self.spark)) if root is None else root, origin=self)
 
     def path(self, table: Table) -> str:
+        """Where the table's Parquet data lies, or would lie."""
         return f"{self.root}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:

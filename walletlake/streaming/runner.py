@@ -38,9 +38,11 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, int]:
+        """The options that make a file source keep this pace."""
         return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
 
     def read(self, tables: Warehouse, table: Table) -> DataFrame:
+        """A table's files as a stream at this pace."""
         return tables.stream(table, **self.source_options)
 
     def run(self, spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:

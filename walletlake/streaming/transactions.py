@@ -90,10 +90,11 @@ def session_changes(batch: DataFrame, sessions: DataFrame, gap: timedelta) -> Da
         sessions.join(reach, in_reach, "left_semi").withColumn("is_stored", F.lit(True))
     )
     opens = F.col("session_start") == F.col("session.session_start")
+    values = (F.when(opens, F.col("session")[name]).alias(name) for name in USER_SESSIONS.values)
     return (
         link_spans(spans, "user_id", gap, totals)
         .where(opens | F.col("is_stored"))
-        .select(*USER_SESSIONS.key, *(F.when(opens, F.col("session")[name]).alias(name) for name in USER_SESSIONS.values))
+        .select(*USER_SESSIONS.key, *values)
         .distinct()
     )
 
