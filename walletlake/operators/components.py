@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.sources.frames import materialize
@@ -12,22 +12,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`source`, `target`) with one member of its `component`.
 
     In every step each node joins the neighbour with the lowest hash, or stays alone if that is itself, and
-    the graph shrinks to the edges between those groups. A fresh hash per step removes a constant share of
-    the nodes whatever the graph's shape, so even a long chain needs only logarithmically many steps. No
-    step gathers a node's neighbours, and each is written to the shared folder. Self-loops are ignored.
+    the graph shrinks to the edges between those groups. A fresh hash removes a constant share of the nodes
+    whatever the graph's shape, so even a long chain needs only logarithmically many steps. Each hash serves
+    for two steps: a hub takes on its lowest neighbour's in the first, and so draws in all others in the second.
+
+    No step gathers a node's neighbours, and each is written to the shared folder. `edges` is read twice, and
+    its self-loops are ignored.
     """
-    source, target = F.col("source"), F.col("target")
     steps = []
-    remaining = materialize(_simplified(edges))
+    remaining = edges.where(F.col("source") != F.col("target"))
     for step in count():
-        ends = remaining.select(
-            F.explode(F.array(source, target)).alias("node"),
-            F.when(F.xxhash64(source, F.lit(step)) <= F.xxhash64(target, F.lit(step)), source)
-            .otherwise(target)
-            .alias("component"),
-        )
-        lowest = F.min_by("component", F.xxhash64("component", F.lit(step)))
-        groups = materialize(ends.groupBy("node").agg(lowest.alias("component")))
+        groups = materialize(_lowest_neighbours(remaining, seed=step // 2))
         steps.append(groups)
         remaining = materialize(_simplified(_relabel(_relabel(remaining, "source", groups), "target", groups)))
         if remaining.isEmpty():
@@ -39,6 +34,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the one among itself and its neighbours that has the lowest hash, as its `component`."""
+
+    def rank(name: str) -> Column:
+        return F.xxhash64(name, F.lit(seed))
+
+    lower_end = F.when(rank("source") <= rank("target"), F.col("source")).otherwise(F.col("target"))
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("component"))
+    return ends.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()

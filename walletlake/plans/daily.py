@@ -79,8 +79,9 @@ def catch_up(
     start, end = date_range(as_date(first_date), last_date)
     if last_date is None:
         end = inbox.latest_date() or date.min
-    due = [date.fromordinal(number) for number in range(start.toordinal(), end.toordinal() + 1)]
-    complete = sorted(set(due).intersection(*(inbox.dates(feed) for feed in FEEDS)))
+    delivered = set.intersection(*(set(inbox.dates(feed)) for feed in FEEDS))
+    complete = sorted(day for day in delivered if start <= day <= end)
+    due = F.sequence(F.lit(start), F.lit(end)) if start <= end else date_array([])
 
     runs = run_dates(tables, inbox, output, complete)
     figures = {
@@ -88,7 +89,7 @@ def catch_up(
         **{f"new_{run.name}": run.inserted.select(F.col("first_date").alias("run_date")) for run in runs},
     }
     status = F.when(F.array_contains(date_array(complete), F.col("run_date")), "done").otherwise("missing_feed")
-    counts = count_by(listed(tables.spark, date_array(due), "run_date"), **figures)
+    counts = count_by(listed(tables.spark, due, "run_date"), **figures)
     return counts.select("run_date", status.alias("status"), *figures)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from walletlake.dates import START_DATE, DateLike, as_date, delivered_between
 from walletlake.functions.cells import is_unreadable
 from walletlake.functions.filters import computed_once, filled
+from walletlake.functions.totals import total
 from walletlake.records.transactions import succeeded
 from walletlake.schemas import (
     CAMPAIGNS,
@@ -26,6 +27,9 @@ from walletlake.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
 
+# The types in which the column profile holds values, each with the column types that fit into it without loss.
+_VALUE_SLOTS = {"bigint": ("int", "bigint"), "timestamp_ntz": ("date", "timestamp_ntz"), "string": ("string",)}
+
 # Each feed's description beside its rows.
 FeedRows = list[tuple[Feed, DataFrame]]
 
@@ -128,19 +132,27 @@ def delivery_lags(feeds: FeedRows) -> DataFrame:
 def column_profile(feed: Feed, rows: DataFrame) -> DataFrame:
     """Nulls and exact distinct values of every column and date, from one scan.
 
-    Distinct values are shuffled by value, so a very large date is spread over all tasks.
+    Every cell becomes a narrow row, which takes half the work of one distinct count per column. Cells are
+    shuffled by value, so a very large date is spread over all tasks.
     """
-    profiles = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+
+    def cell(position: int, name: str) -> Column:
+        values = (F.col(name) if feed.cells[name] in kinds else F.lit(None) for kinds in _VALUE_SLOTS.values())
+        slots = (value.cast(slot).alias(slot) for slot, value in zip(_VALUE_SLOTS, values))
+        return F.struct(F.lit(position).alias("position"), *slots)
+
+    has_value = F.greatest(*map(filled, _VALUE_SLOTS))
+    return (
+        rows.select("batch_date", F.inline(F.array(*(cell(at, name) for at, name in enumerate(feed.cells)))))
+        .groupBy("batch_date", "position", *_VALUE_SLOTS)
+        .count()
+        .groupBy(_label(feed), "batch_date", F.lit(list(feed.cells))[F.col("position")].alias("column_name"))
+        .agg(
+            total("count").alias("row_count"),
+            total("count", ~has_value).alias("null_count"),
+            F.count_if(has_value).alias("distinct_count"),
         )
-        for name in feed.cells
     )
-    dates = rows.groupBy("batch_date").agg(F.array(*profiles).alias("profiles"))
-    return dates.select(_label(feed), "batch_date", F.inline("profiles"))
 
 
 def unlisted_codes(tables: Warehouse, feed: Feed) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from walletlake.operators.merge import Rule
 from walletlake.schemas import Table
+from walletlake.session import is_local
 from walletlake.sources.files import Location
 from walletlake.sources.store import KeyedStore
 from walletlake.sources.warehouse import Warehouse
@@ -22,8 +23,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # In this format a join keeps one database per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# A long backlog is worked off in steps of this size, so that a stop loses at most one of them.
+_MAX_BATCH_BYTES = 2**40
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,7 +45,9 @@ class Pace:
     @property
     def source_options(self) -> dict[str, int]:
         """The options that make a file source keep this pace."""
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": _MAX_BATCH_BYTES}
 
     def read(self, tables: Warehouse, table: Table) -> DataFrame:
         """A table's files as a stream at this pace."""
@@ -50,7 +58,7 @@ class Pace:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         queries = []
         try:
-            with _defaults(spark, _STATE_SETTINGS):
+            with _defaults(spark, _state_settings(spark)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             while not all([query.awaitTermination(1) for query in queries]):
@@ -60,6 +68,12 @@ class Pace:
                 query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, so on a single machine Spark's default of 200 gives way to the cores."""
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | cores if is_local(spark) else _STATE_SETTINGS
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies the session when it starts."""
