@@ -88,20 +88,20 @@ def monthly_app_payments(transactions: DataFrame, types: DataFrame, apps: DataFr
 def rank_payers(transactions: DataFrame, types: DataFrame, places: int) -> DataFrame:
     """The `places` highest spenders of each app, ties to the lower id, with their share of its takings.
 
-    Each app's total is one more row, without a user, that ranks ahead of its spenders. The filter on the rank
+    Each app's total comes out of the same aggregate, as one more row without a user. The filter on the rank
     lets every task keep only its own leaders before the shuffle by app, so no task sees all payers of an app.
     """
-    in_order = Window.partitionBy("app_id").orderBy(filled("user_id"), F.desc("spend"), "user_id")
-    takings = F.first("spend").over(in_order)
+    is_total = F.col("user_id").isNull()
+    place = F.row_number().over(Window.partitionBy("app_id", is_total).orderBy(F.desc("spend"), "user_id"))
+    takings = F.max(F.when(is_total & (F.col("spend") > 0), F.col("spend"))).over(Window.partitionBy("app_id"))
     return (
         distinct_payments(transactions.where(filled("app_id")), types)
         .groupingSets([["app_id", "user_id"], ["app_id"]], "app_id", "user_id")
         .agg(F.count("*").alias("payments"), total("amount").alias("spend"))
-        .withColumn("rank", F.row_number().over(in_order))
-        .where(F.col("rank") <= places + 1)
-        .withColumn("spend_share", F.when(takings > 0, F.col("spend") / takings))
-        .where(filled("user_id"))
-        .select("app_id", (F.col("rank") - 1).alias("place"), "user_id", "payments", "spend", "spend_share")
+        .withColumn("place", place)
+        .where(F.col("place") <= places)
+        .select("app_id", "place", "user_id", "payments", "spend", (F.col("spend") / takings).alias("spend_share"))
+        .where(~is_total)
     )
 
 
