@@ -15,7 +15,10 @@ _ANCHORS = ["2021-11-01", "2021-11-02", "2021-11-08", "2021-12-01", "2021-12-05
 _ANCHORS += ["2021-11-07 01:30:00", "2022-03-13 02:10:00"]
 _OFFSETS = [0, 0, 0, -0.000001, 0.75, 600, 600.000001, 1800, 1800.000001, 3600, -1800.5]
 
-ODD_CODES = ["v1", "V1 ", 'V"1', "V,1\\", "Vé", "Vé", "\U0001f600", "Ａ", "", "#V", "'V' OR 1", "x" * 1000]
+ODD_CODES = [
+    *("v1", "V1 ", 'V"1', "V,1\\", "V\N{LATIN SMALL LETTER E WITH ACUTE}", "Ve\N{COMBINING ACUTE ACCENT}"),
+    *("\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "", "#V", "'V' OR 1", "x" * 1000),
+]
 BROKEN_CELLS = [
     *(" 1", "1 ", "+7", "-0", "007", "1.0", "1e3", "١", "2147483648", "9223372036854775808", "NULL", '"5"', "-"),
     *("2021-02-30", "2021-1-1", "2021", "0000-01-01", "0001-01-01", "2020-02-29", "2021-11-01T10:00:00"),

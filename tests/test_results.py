@@ -1,8 +1,10 @@
 """Every job against its SQL statement: on sample data, on awkward rows and on no rows at all."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same, run_sql, settings, sql_of
+from tests.support import assert_same, plan_of, run_sql, settings, sql_of
 from walletlake.catalog import JOBS
 
 EXACT = [name for name in JOBS if sql_of(name)]
@@ -23,7 +25,9 @@ UNFRIENDLY = {
 def test_sample_data(spark, sample_dir, name):
     expected = run_sql(sample_dir, sql_of(name))
     assert len(expected) > 0
-    assert_same(JOBS[name](spark, sample_dir), expected)
+    result = JOBS[name](spark, sample_dir)
+    assert_same(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", EXACT)

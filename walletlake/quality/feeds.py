@@ -22,7 +22,7 @@ from walletlake.schemas import (
     Table,
 )
 from walletlake.sources.frames import union_all
-from walletlake.sources.inbox import data_lines, parse_lines
+from walletlake.sources.inbox import data_lines
 from walletlake.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
@@ -247,10 +247,10 @@ def redelivery_preview(spark: SparkSession, data_dir: str, inbox_dir: str | None
     """
     tables = Warehouse(spark, data_dir)
     inbox = tables.inbox(inbox_dir)
-    lines = inbox.lines
 
     def difference(feed: Feed) -> DataFrame:
-        landed = tables.read(feed).where(F.col("batch_date").isin(inbox.dates(feed)))
-        return delivery_difference(feed, landed, parse_lines(lines, feed))
+        dates = inbox.dates(feed)
+        landed = tables.read(feed).where(F.col("batch_date").isin(dates))
+        return delivery_difference(feed, landed, inbox.read(feed, dates))
 
     return union_all(map(difference, FEEDS))

@@ -25,6 +25,8 @@ def build_session(name: str = "walletlake", local_cores: int | None = None) -> S
         .config("spark.ui.enabled", "false")
         # Recording the Python line behind every column expression costs several calls into the JVM each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Jobs with many stages, and streams that repeat theirs, then reuse their generated code.
+        .config("spark.sql.codegen.cache.maxEntries", 1000)
     )
     if local_cores:
         builder = (

@@ -75,6 +75,8 @@ class FileInbox:
 
     def read(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         """The typed rows of the feed's folders for `dates`, in one scan."""
+        if not dates:
+            return empty_frame(self.root.spark, feed)
         reader = self.root.spark.read.schema(_as_text(feed.cells)).options(**_TEXT_OPTIONS)
         cells = reader.csv(self._folders(feed, dates), recursiveFileLookup=True, lineSep=self.line_break)
         return cells.select(*_typed(feed.cells), self._batch_date(feed))
