@@ -14,6 +14,7 @@ from walletlake.quality.feeds import quarantine_bad_lines, rejected_rows
 from walletlake.records import activity
 from walletlake.reports.audiences import customer_overview
 from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, PROMOTION, TRANSACTIONS, USERS
+from walletlake.session import side_by_side
 from walletlake.sources.store import KeyedStore
 from walletlake.sources.warehouse import Warehouse
 
@@ -155,6 +156,16 @@ def test_a_run_that_another_overtakes_merges_again(spark, site, monkeypatch):
     assert folder not in Warehouse(spark, str(site.home)).store(ACTIVITY).version().folders
 
 
+def test_dates_that_run_at_the_same_time_all_arrive(spark, site):
+    dates = [f"2021-12-0{number}" for number in (1, 2, 3)]
+    for app, date in enumerate(dates, 10):
+        site.deliver(date, users=[], transactions=[f"t\t1\t7\t{date} 01:00:00\t{app}\t3\t5\t1"], promotions=[])
+    side_by_side(spark, lambda date: site.run(daily_run, date), dates)
+    first, last = day(dates[0]), day(dates[-1])
+    assert contents(spark, site.home)[1] == [(7, first, first, last, last, 3, 12, [1], [10, 11, 12])]
+    assert [str(row[-1]) for row in site.landed(TRANSACTIONS)] == dates
+
+
 def test_landing_the_same_folders_again_changes_nothing(spark, awkward_dir, tmp_path):
     after = ["feed", "batch_date", "rows_after", "users_after"]
     first = rows_of(landing.reland_dates(spark, awkward_dir, output_dir=str(tmp_path)).select(after))

@@ -3,6 +3,7 @@
 import random
 import shutil
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of, settings
 from walletlake.operators.merge import set_columns
 from walletlake.schemas import ACTIVITY, GENDERS, Table
+from walletlake.session import side_by_side
 from walletlake.sources import warehouse
 from walletlake.sources.files import Location
 from walletlake.sources.store import ConcurrentLoad, KeyedStore
@@ -84,6 +86,24 @@ def test_an_overtaken_load_is_refused(spark, tmp_path):
     assert rows_of(store.read()) == [(1, "first", 1)]
 
 
+def test_of_loads_that_finish_at_the_same_moment_exactly_one_wins(spark, tmp_path):
+    store, loads = store_at(spark, tmp_path), range(8)
+    together = Barrier(len(loads))
+
+    def finish(load: int) -> bool:
+        base = store.version()
+        together.wait(timeout=60)
+        try:
+            store._publish(base, {"winner": load})
+        except ConcurrentLoad:
+            return False
+        return True
+
+    for _ in range(20):
+        won = side_by_side(spark, finish, loads)
+        assert [load for load in loads if won[load]] == [store.version().progress["winner"]]
+
+
 @pytest.mark.parametrize("bucket_bytes", [2**27, 200])
 def test_many_loads_behave_like_a_dictionary(spark, tmp_path, bucket_bytes):
     store = store_at(spark, tmp_path, max_change_sets=2, bucket_bytes=bucket_bytes)

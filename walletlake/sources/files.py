@@ -52,15 +52,19 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, text: str) -> None:
-        """Create this small file. It appears whole or not at all, and never replaces another."""
-        draft = Location(self.spark, f"{self}.draft-{uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
+    def publish(self, name: str, text: str) -> None:
+        """Create this folder with one small file in it. It appears whole or not at all, and never replaces another.
+
+        Renaming a file may overwrite its target, but a folder that is renamed to a taken name ends up inside it.
+        """
+        draft_name = f"_draft-{uuid4().hex}"
+        draft = Location(self.spark, f"{self._path.getParent()}/{draft_name}")
+        stream = self._fs.create((draft / name)._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft._path, self._path) or (self / draft_name).exists():
             raise FileExistsError(str(self))
 
     def make_temporary(self) -> None:

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 Progress = dict[str, str | int]
 
+_VERSION_FILE = "version.json"
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 2**16
 
 # Change sets are folded into the snapshot once they make up this share of the store's bytes.
@@ -86,7 +87,7 @@ class KeyedStore:
         number = self._newest_number() if number is None else number
         if number == 0:
             return self.initial
-        version = Version(**json.loads(self._version_file(number).read_text()))
+        version = Version(**json.loads((self._version_folder(number) / _VERSION_FILE).read_text()))
         return version.with_paths(lambda path: f"{self.location}/{path}" if path.startswith("data/") else path)
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -150,14 +151,14 @@ class KeyedStore:
         data = self.location / "data"
         return [folder for name in data.names() if (folder := f"{data}/{name}") not in used]
 
-    def _version_file(self, number: int) -> Location:
-        return self.location / f"versions/{number:012d}.json"
+    def _version_folder(self, number: int) -> Location:
+        return self.location / f"versions/{number:012d}"
 
     def _newest_number(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last of the many that a stream leaves."""
 
         def is_free(number: int) -> bool:
-            return not self._version_file(number).exists()
+            return not self._version_folder(number).exists()
 
         beyond = 1
         while not is_free(beyond):
@@ -219,7 +220,7 @@ class KeyedStore:
         # The store's own folders are named relative to it, so a store can be copied or moved as a whole.
         portable = version.with_paths(lambda path: path.removeprefix(f"{self.location}/"))
         try:
-            self._version_file(version.number).publish(json.dumps(asdict(portable)))
+            self._version_folder(version.number).publish(_VERSION_FILE, json.dumps(asdict(portable)))
         except FileExistsError as error:
             raise ConcurrentLoad(f"{self.location} changed during the load") from error
         log.info("published version %d of %s", version.number, self.location)
