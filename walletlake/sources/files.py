@@ -44,11 +44,23 @@ class Location:
         """Whether a stream appends to this folder. Readers then see only the files in that stream's log."""
         return (self / "_spark_metadata").exists()
 
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         """The content of this small UTF-8 file."""
-        stream = self._fs.open(self._path)
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this small file, which must be new."""
+        stream = self._fs.create(self._path, False)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.write(content)
         finally:
             stream.close()
 
@@ -59,11 +71,7 @@ class Location:
         """
         draft_name = f"_draft-{uuid4().hex}"
         draft = Location(self.spark, f"{self._path.getParent()}/{draft_name}")
-        stream = self._fs.create((draft / name)._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        (draft / name).write_bytes(text.encode())
         if self.exists() or not self._fs.rename(draft._path, self._path) or (self / draft_name).exists():
             raise FileExistsError(str(self))
 
