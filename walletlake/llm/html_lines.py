@@ -111,6 +111,9 @@ class LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
+        # A comment or tag that is never closed is markup to the end. Some Python versions would pass it on as text.
+        if re.match("<[!/?a-zA-Z]", self.rawdata):
+            self.reset()
         super().close()
         self._end_line()
         for element in self._open:
