@@ -17,7 +17,6 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +76,8 @@ class PieceCodec:
         self._ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == NORMAL}
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
         self._byte_ids = {piece.byte: number for number, piece in enumerate(model.pieces) if piece.kind == BYTE}
-        self._surfaces = pa.array([self._surface(piece) for piece in model.pieces], pa.binary())
+        self._surfaces = np.array([self._surface(piece) for piece in model.pieces], object)
+        self._kinds = np.array([piece.kind for piece in model.pieces], np.int8)
         self._segments = _segment_pattern(self._ids)
 
         # A piece that merging doesn't even make of its own text can't be part of any encoding.
@@ -106,15 +106,9 @@ class PieceCodec:
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids."""
-        numbers = ids.flatten()
-        is_known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(self._surfaces)))
-        offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
-        surfaces = self._surfaces.take(pc.if_else(is_known, numbers, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), surfaces), b"").to_pylist()
-        return [
-            self._text(content, row.values) if row.is_valid and content is not None else None
-            for content, row in zip(joined, ids)
-        ]
+        numbers = ids.flatten().fill_null(-1).to_numpy()
+        bounds = pairwise([0, *np.cumsum(ids.value_lengths().fill_null(0))])
+        return [self._decode(numbers[start:end]) if row.is_valid else None for row, (start, end) in zip(ids, bounds)]
 
     def _encode_segment(self, segment: str) -> bytes:
         if segment[0] in self._ids:
@@ -167,14 +161,22 @@ class PieceCodec:
             return bytes([piece.byte])
         return {NORMAL: piece.text.encode(), CONTROL: b""}.get(piece.kind, self._model.unknown_surface)
 
-    def _text(self, content: bytes, ids: pa.Array) -> str:
-        kinds = (self._model.pieces[number.as_py()].kind for number in ids)
-        if next((kind for kind in kinds if kind != CONTROL), None) == NORMAL:
-            content = content.removeprefix(self._model.prefix.encode())
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", content.decode(errors="surrogateescape"))
+    def _decode(self, ids: np.ndarray) -> str | None:
+        if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(self._kinds):
+            return None
+        kinds = self._kinds[ids]
+        # Bytes don't combine into a character across a control id.
+        runs = np.split(ids, np.flatnonzero(kinds == CONTROL))
+        text = "".join(_characters(b"".join(self._surfaces[run].tolist())) for run in runs)
+        starts_with_piece = NORMAL in kinds[kinds != CONTROL][:1]
+        return text.removeprefix(self._model.prefix) if starts_with_piece else text
+
+
+def _characters(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", content.decode(errors="surrogateescape"))
 
 
 def _segment_pattern(pieces: Collection[str]) -> re.Pattern:
