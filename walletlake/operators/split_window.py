@@ -41,17 +41,26 @@ def sum_before(value: Column) -> Scan:
     )
 
 
-def key_total(value: Column) -> Scan:
-    """The sum over all rows of the key."""
+def _whole_key(value: Column, aggregate: Callable[[Column], Column]) -> Scan:
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Scan(
         value,
-        summarise=lambda values, order: F.sum(values),
-        over=lambda values, window: F.sum(values).over(window.rowsBetween(*whole)),
+        summarise=lambda values, order: aggregate(values),
+        over=lambda values, window: aggregate(values).over(window.rowsBetween(*whole)),
         combine=lambda inside, outside: F.coalesce(outside, inside),
     )
 
 
+def key_total(value: Column) -> Scan:
+    """The sum over all rows of the key."""
+    return _whole_key(value, F.sum)
+
+
+def key_minimum(value: Column) -> Scan:
+    """The least value of all rows of the key."""
+    return _whole_key(value, F.min)
+
+
 def previous(value: Column) -> Scan:
     """The nearest non-null value on an earlier row. Wrap a value in a struct to carry its nulls too."""
     return Scan(
