@@ -82,9 +82,9 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     known = broadcast_if_small(labels.where(~held_out), labels.count() * 32)
-    machine = toxicity.fit(toxicity.label_sentences(docs.join(known, "doc_id")))
+    classifier = toxicity.fit_documents(docs.join(known, "doc_id"))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return toxicity.score(docs, machine).select(
+    return toxicity.score(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "worst_word"
     )
 

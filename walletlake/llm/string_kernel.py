@@ -95,6 +95,10 @@ class KernelMachine:
             sums.append(np.bincount(word, weight * self._normal[feature], len(some)))
         return np.concatenate(sums) + self.bias
 
+    def __reduce__(self):
+        """Travel to the tasks without the large table that `margins` builds."""
+        return KernelMachine, (self.landmarks, self.coefficients, self.bias)
+
     @cached_property
     def _normal(self) -> np.ndarray:
         normal = np.zeros(2**_FEATURE_BITS, np.float32)

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.session import settings
 from walletlake.sources.files import Location
 from walletlake.sources.frames import materialize
 
@@ -43,10 +44,5 @@ def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:
 
 def settle(frame: DataFrame) -> DataFrame:
     """`materialize`, and have Spark free the shuffle files behind the frame at once instead of at some later time."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
-    try:
+    with settings(frame.sparkSession, {_RELEASE_SHUFFLES: "true"}):
         return materialize(frame)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

@@ -1,17 +1,18 @@
 """Toxicity scores from a subsequence string-kernel support vector machine, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence. So every word of a clean sentence must
-fall on the clean side, but only one of a toxic sentence on the other (Andrews et al., NIPS 2002). The kernel
-tolerates inserted and missing characters, and words that were spelled out or broken up are also read joined.
+A sentence is as toxic as its worst word. So every word of a clean sentence must fall on the clean side, but only one of
+a toxic sentence on the other (Andrews et al., NIPS 2002). The kernel tolerates inserted and missing characters, and
+words that were spelled out or broken up are also read joined.
 
 The machine is fitted on a bounded sample. Scoring covers every word of every text, without a shuffle.
 """
 
+import heapq
 import json
 import math
 import re
 from collections import Counter
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import lru_cache
 from itertools import chain
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from walletlake.llm.string_kernel import KernelMachine
 from walletlake.llm.tables import broadcast_if_small, texts
 from walletlake.llm.tasks import map_blocks
+from walletlake.llm.text import bind, windows, words
 from walletlake.sources.files import Location
 from walletlake.sources.frames import materialize, union_all
 
@@ -30,14 +32,14 @@ _SPELLED_OUT = re.compile(r" \w(?:\W{1,3}\w(?!\w)){3,}")
 _LETTERS = re.compile(r"[^\W_]+")
 _LONGEST_WORD = 32
 
-# How many times more often an insult is taken to occur in toxic rows, and the evidence that makes a word suspect.
+# How many times more often an insult is taken to occur in toxic rows than in clean ones.
 _INSULT_LIFT = 50
-_MIN_EVIDENCE = 7
+# The evidence that makes a word suspect if its document has no far worse one, and that which does so in any case.
+_MIN_EVIDENCE, _SURE_EVIDENCE = 7, 15
 
 _SUSPECTS_PER_SENTENCE = 3
 _REFINEMENTS = 3
 _HARD_WORDS = 1500
-_SCORE_SLOPE = 4
 _REMEMBERED_WORDS = 600_000
 
 
@@ -52,6 +54,26 @@ class Training:
     cost: float = 10.0
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A machine, and the `scaling` of a text's margins into log odds: an offset, and factors for the two highest."""
+
+    machine: KernelMachine = KernelMachine()
+    scaling: tuple[float, float, float] = (0.0, 4.0, 0.0)
+
+
+def fit_documents(labelled: DataFrame, training: Training = Training()) -> Classifier:
+    """`fit` on the `label_sentences` of documents, with the scores scaled to the documents' own labels.
+
+    A long text may well hold one doubtful word. How much a second one has to confirm it is learned here.
+    """
+    sample = _sample(labelled, training.documents_per_label)
+    classifier = fit(_sentences(sample, training), training)
+    scored = _margins(sample, classifier, "label").where(F.col("worst_word").isNotNull())
+    examples = np.column_stack(scored.select("label", "worst", "second").toArrow().columns)
+    return replace(classifier, scaling=_platt_scaling(examples[np.lexsort(examples.T)], classifier.scaling))
+
+
 def label_sentences(labelled: DataFrame, training: Training = Training()) -> DataFrame:
     """Sentences (`text`, `label`) from documents with a `text` and a `label` of 1 for toxic or 0 for clean.
 
@@ -59,7 +81,10 @@ def label_sentences(labelled: DataFrame, training: Training = Training()) -> Dat
     words best tell toxic documents from clean ones. At most `documents_per_label` distinct texts of each label are
     used, chosen by a hash of the text. Rows with a null text or any other label are left out.
     """
-    sample = materialize(_sample(labelled, training.documents_per_label))
+    return _sentences(_sample(labelled, training.documents_per_label), training)
+
+
+def _sentences(sample: DataFrame, training: Training) -> DataFrame:
     evidence = _evidence(*_word_counts(sample, training.words))
     suspects = {word: weight for word, weight in evidence.items() if weight >= _MIN_EVIDENCE}
 
@@ -69,7 +94,7 @@ def label_sentences(labelled: DataFrame, training: Training = Training()) -> Dat
             sentences = _SENTENCE_END.split(text)
             if label:
                 weights = [max((suspects.get(word, 0) for word in _words(one)), default=0) for one in sentences]
-                enough = max(max(weights) / 2, _MIN_EVIDENCE)
+                enough = min(max(max(weights) / 2, _MIN_EVIDENCE), _SURE_EVIDENCE)
                 sentences = [sentence for sentence, weight in zip(sentences, weights) if weight >= enough]
             found += sentences
             labels += [label] * len(sentences)
@@ -78,7 +103,7 @@ def label_sentences(labelled: DataFrame, training: Training = Training()) -> Dat
     return map_blocks(sample, split, "text string, label int")
 
 
-def fit(sentences: DataFrame, training: Training = Training()) -> KernelMachine:
+def fit(sentences: DataFrame, training: Training = Training()) -> Classifier:
     """Train on sentences with a `text` and a `label` of 1 for toxic or 0 for clean; other rows are left out.
 
     All sentences count towards the frequencies of words. The `words` most frequent of those and at most
@@ -97,60 +122,74 @@ def fit(sentences: DataFrame, training: Training = Training()) -> KernelMachine:
     drawn = sentences.where("label = 1").withColumn("lot", F.xxhash64("text"))
     listed = map_blocks(drawn, list_suspects, "lot long, suspects array<string>").where(F.size("suspects") > 0)
     bags = [row.suspects for row in listed.orderBy("lot").take(training.toxic_sentences)]
-    return _train(bags, clean, training) if bags else KernelMachine()
+    return Classifier(_train(bags, clean, training)) if bags else Classifier()
 
 
-def score(docs: DataFrame, machine: KernelMachine) -> DataFrame:
-    """For each row its `doc_id`, its `score` from 0 to 1, and the `worst_word` of its whole text that earned it.
+def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """For each row its `doc_id`, its `score` from 0 to 1, and the `worst_word` of its whole text.
 
-    Scores from 0.5 on lie on the machine's toxic side. A text that is null or has no word scores 0. Each row is scored
-    alone, so null or repeated ids pass through. Other columns are ignored.
+    Scores from 0.5 on mean toxic. A text that is null or has no word scores 0. Each row is scored alone, so null or
+    repeated ids pass through. Other columns are ignored.
     """
-    saved = json.dumps(asdict(machine))
+    offset, per_worst, per_second = classifier.scaling
+    log_odds = offset + per_worst * F.col("worst") + per_second * F.col("second")
+    return _margins(texts(docs), classifier, "doc_id").select(
+        "doc_id", F.zeroifnull(1 / (1 + F.exp(-log_odds))).alias("score"), "worst_word"
+    )
 
-    def work(block):
-        worker_machine, margins = _scorer(saved)
-        documents = [_words(text) for text in block["text"].to_pylist()]
-        if len(margins) > _REMEMBERED_WORDS:
-            margins.clear()
-        unseen = list(set().union(*documents).difference(margins))
-        margins.update(zip(unseen, worker_machine.margins(unseen).tolist()))
-        worst = [max(zip(map(margins.__getitem__, words), words), default=(-math.inf, None)) for words in documents]
-        scores = [(1 + math.tanh(_SCORE_SLOPE * margin / 2)) / 2 for margin, _ in worst]
-        return block["doc_id"], scores, [word for _, word in worst]
 
-    return map_blocks(texts(docs), work, "doc_id long, score double, worst_word string")
+def save_classifier(spark: SparkSession, classifier: Classifier, path: str) -> None:
+    """Write a trained classifier to a new JSON file."""
+    Location(spark, path).write_bytes(json.dumps(asdict(classifier)).encode())
+
 
+def load_classifier(spark: SparkSession, path: str) -> Classifier:
+    """Read what `save_classifier` wrote."""
+    saved = json.loads(Location(spark, path).read_text())
+    landmarks, coefficients, bias = saved["machine"].values()
+    return Classifier(KernelMachine(tuple(landmarks), tuple(coefficients), bias), tuple(saved["scaling"]))
 
-def save_machine(spark: SparkSession, machine: KernelMachine, path: str) -> None:
-    """Write a trained machine to a new JSON file."""
-    Location(spark, path).write_bytes(json.dumps(asdict(machine)).encode())
 
+def _margins(rows: DataFrame, classifier: Classifier, key: str) -> DataFrame:
+    """Each row's `key` with the `worst` and `second` worst margin of the words of its text, and the `worst_word`."""
+
+    def work(block):
+        machine, margins = _scorer(classifier.machine)
+        contents = block["text"].to_pylist()
+        documents = list(map(_words, contents))
+        if len(margins) > _REMEMBERED_WORDS:
+            margins.clear()
+        unseen = list(set().union(*documents).difference(margins))
+        margins.update(zip(unseen, machine.margins(unseen).tolist()))
+        return block[key], *zip(*(_two_worst(text, found, margins) for text, found in zip(contents, documents)))
 
-def load_machine(spark: SparkSession, path: str) -> KernelMachine:
-    """Read what `save_machine` wrote."""
-    return _parse(Location(spark, path).read_text())
+    keyed = rows.select(F.col(key).cast("long"), "text")
+    return map_blocks(keyed, work, f"{key} long, worst double, second double, worst_word string")
 
 
-def _parse(saved: str) -> KernelMachine:
-    fields = json.loads(saved)
-    return KernelMachine(tuple(fields["landmarks"]), tuple(fields["coefficients"]), fields["bias"])
+def _two_worst(text: str, found: set[str], margins: dict[str, float]) -> tuple[float | None, float | None, str | None]:
+    """A word that occurs twice is also the second worst. Beyond the margin of -1, all words are equally clean."""
+    if not found:
+        return None, None, None
+    (worst, word), *runner_up = heapq.nlargest(2, zip(map(margins.__getitem__, found), found))
+    second = worst if text.lower().count(word) > 1 else runner_up[0][0] if runner_up else -1.0
+    return max(worst, -1.0), max(second, -1.0), word
 
 
 @lru_cache(maxsize=1)
-def _scorer(saved: str) -> tuple[KernelMachine, dict[str, float]]:
-    """One machine per worker process, with the margins of the words that it has seen."""
-    return _parse(saved), {}
+def _scorer(machine: KernelMachine) -> tuple[KernelMachine, dict[str, float]]:
+    """One copy of a machine per worker process, with the margins of the words that it has seen."""
+    return machine, {}
 
 
 def _words(text: str) -> set[str]:
     """The distinct lower-case words of a text. "i d i o t" and "id.iot" also give "idiot"."""
     text = f" {text.lower()}"
-    words = {*text.split(), *_SPELLED_OUT.findall(text.replace("\n", " "))}
-    irregular = [chunk for chunk in words if not chunk.isalnum() or len(chunk) > _LONGEST_WORD]
-    words.difference_update(irregular)
-    words.update(chain.from_iterable(map(_readings, irregular)))
-    return words
+    found = {*text.split(), *_SPELLED_OUT.findall(text.replace("\n", " "))}
+    irregular = [chunk for chunk in found if not chunk.isalnum() or len(chunk) > _LONGEST_WORD]
+    found.difference_update(irregular)
+    found.update(chain.from_iterable(map(_readings, irregular)))
+    return found
 
 
 def _readings(chunk: str) -> list[str]:
@@ -169,12 +208,17 @@ def _usable(labelled: DataFrame) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, per_label: int) -> DataFrame:
-    """Draw by lot first and fetch the texts afterwards, so that no task has to hold them all."""
+    """Draw by lot first and fetch the texts afterwards, so that no task has to hold them all.
+
+    Of texts with the same MinHash only one stays, or every word of a much-copied toxic text would look like an insult.
+    """
     drawn = _usable(labelled).withColumn("lot", F.xxhash64("text", "label"))
     lots = materialize(drawn.select("label", "lot").distinct())
     winners = union_all(lots.where(F.col("label") == label).orderBy("lot").limit(per_label) for label in (0, 1))
     chosen = drawn.join(broadcast_if_small(winners, 2 * per_label * 32), "lot", "left_semi")
-    return chosen.select("text", "label").distinct()
+    min_hash = F.array_min(bind(words(F.col("text")), lambda bound: windows(bound, 5, F.xxhash64)))
+    alike = chosen.groupBy("label", F.coalesce(min_hash, "lot"))
+    return materialize(alike.agg(F.min("text").alias("text")).select("text", "label"))
 
 
 def _word_counts(labelled: DataFrame, limit: int) -> tuple[dict[str, int], dict[str, int]]:
@@ -248,3 +292,15 @@ def _train(bags: list[list[str]], clean: dict[str, int], training: Training) ->
         margins = dict(zip(suspects, machine.margins(suspects)))
         witnesses = Counter(max(bag, key=margins.get) for bag in bags)
     return machine
+
+
+def _platt_scaling(examples: np.ndarray, default: tuple[float, ...]) -> tuple[float, ...]:
+    """Logistic regression of rows (label, margin, margin), drawn towards `default` where they leave it open."""
+    labels, features = examples[:, 0], np.column_stack([np.ones(len(examples)), examples[:, 1:]])
+    # The curvature of the loss never exceeds this, so no step can overshoot.
+    curvature = features.T @ features / 4 + np.eye(len(default))
+    scaling = np.array(default)
+    for _ in range(500):
+        errors = 1 / (1 + np.exp(-features @ scaling)) - labels
+        scaling -= np.linalg.solve(curvature, features.T @ errors + scaling - default)
+    return tuple(scaling.tolist())
