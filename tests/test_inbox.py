@@ -5,9 +5,12 @@ from itertools import groupby
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same, run_sql, settings, sql_of, write_tables
+from tests.support import assert_same, at, rows_of, run_sql, sql_of, write_tables
 from walletlake.catalog import JOBS
 from walletlake.plans.landing import land_users
+from walletlake.schemas import PROMOTIONS
+from walletlake.session import settings
+from walletlake.sources.warehouse import Warehouse
 
 READERS = ["land_users", "land_transactions", "land_promotions", "catch_up_run", "stream_landing"]
 READERS += ["quarantine_bad_lines", "redelivery_preview"]
@@ -15,12 +18,11 @@ READERS += ["quarantine_bad_lines", "redelivery_preview"]
 
 @pytest.fixture(scope="module")
 def home(tmp_path_factory):
-    """A warehouse whose `feed_lines` also lie in its folder `inbox`, as files with a header and one row per line."""
+    """A warehouse whose `feed_lines` also lie in its folder `inbox`. In a file, a carriage return would end a line."""
     folder, tables = tmp_path_factory.mktemp("home"), awkward_tables(seed=5)
     lines = sorted(
-        (feed, date, "a.tsv" if name == "a.tsv" else "late/b 2.tsv", number, "id" if number == 1 else text)
+        (feed, date, "a.tsv" if name == "a.tsv" else "late/b 2.tsv", number, line.replace("\r", ""))
         for feed, date, name, number, line in tables["feed_lines"]
-        for text in [line.replace("\r", "").replace("\x00\x00", "\x00?")]
     )
     for (feed, date, name), rows in groupby(lines, key=lambda row: row[:3]):
         path = folder / "inbox" / feed / str(date) / name
@@ -38,3 +40,26 @@ def test_files_that_are_read_in_several_blocks(spark, home, name):
 def test_a_mistyped_inbox_is_not_an_empty_one(spark, home):
     with pytest.raises(FileNotFoundError):
         land_users(spark, home, inbox_dir=f"{home}/inbx")
+
+
+@pytest.mark.parametrize("name", ["land_promotions", "stream_landing"])
+def test_no_line_is_lost_for_its_content(spark, tmp_path, name):
+    # The damaged files are made up for the test.
+    files = {
+        "blank header": "\n1\tV1\n2\tV2\n",
+        "control characters": "id\n\x00\x00\n\x01\t\x02\n \t\n",
+        "wide": "id\n3\tV3\tUSED\t4\t2021-11-01 08:00:00" + "\t" * 100_001,
+        "empty": "",
+    }
+    for feed in ("users", "transactions", "promotions"):
+        (tmp_path / feed / "2021-11-01").mkdir(parents=True)
+    for file, content in files.items():
+        (tmp_path / "promotions" / "2021-11-01" / file).write_text(content)
+    JOBS[name](spark, str(tmp_path), inbox_dir=str(tmp_path), output_dir=str(tmp_path))
+    assert rows_of(Warehouse(spark, str(tmp_path)).read(PROMOTIONS).drop("batch_date")) == [
+        (None, None, None, None, None),
+        (None, "\x02", None, None, None),
+        (1, "V1", None, None, None),
+        (2, "V2", None, None, None),
+        (3, "V3", "USED", 4, at("2021-11-01 08:00")),
+    ]

@@ -40,6 +40,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_content(self) -> bool:
+        """Whether Spark would find anything to read: a file here, or anywhere below, that isn't empty or hidden."""
+        return any((self / name).has_content() for name in self.names()) if self.is_folder() else self.size() > 0
+
     def is_stream_output(self) -> bool:
         """Whether a stream appends to this folder. Readers then see only the files in that stream's log."""
         return (self / "_spark_metadata").exists()
@@ -82,5 +86,9 @@ class Location:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove this folder at once. Only for one that the caller has just written itself."""
+        self._fs.delete(self._path, True)
+
     def _java(self, name: str):
         return getattr(self.spark._jvm, name)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,23 +25,42 @@ from walletlake.sources.frames import empty_frame, union_all
 
 SEPARATOR = "\t"
 
-# Spark turns quoting "off" by making NUL the quote, but damaged files do hold NULs. U+FFFF is no character.
-_TEXT_OPTIONS = {"header": True, "sep": SEPARATOR, "quote": "\uffff", "maxColumns": 100_000}
-
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
-def _as_text(columns: dict[str, str]) -> str:
-    return ", ".join(f"{name} string" for name in columns)
+def read_delimited(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read a tab-separated file with a header into the typed `columns`."""
+    return _with_cells(_below_headers(spark.read.text(path))).select(*_typed(columns))
 
 
-def _typed(columns: dict[str, str]) -> list[Column]:
-    return [read_cell(F.col(name), kind).alias(name) for name, kind in columns.items()]
+def _below_headers(text: DataFrame, *others: Column) -> DataFrame:
+    """Every `line` of a scan of text files but the first of each file, with the columns `others`.
 
+    Spark's CSV reader won't do: it drops lines that it takes for blank, even before it looks for the header. A task
+    reads each block of a file in order, so a header is wherever the first block of another file begins. That needs
+    no shuffle and holds in a stream as well.
+    """
 
-def read_delimited(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read a tab-separated file with a header into the typed `columns`."""
-    return spark.read.schema(_as_text(columns)).options(**_TEXT_OPTIONS).csv(path).select(*_typed(columns))
+    def drop_headers(batches):
+        previous = 0
+        for batch in filter(len, batches):
+            files = batch["opening_file"].to_numpy()
+            is_header = (files != 0) & (files != np.append(previous, files[:-1]))
+            previous = files[-1]
+            yield batch.filter(~is_header)
+
+    file_id = F.xxhash64("_metadata.file_path").bitwiseOR(1)
+    opening_file = F.when(F.col("_metadata.file_block_start") == 0, file_id).otherwise(0).alias("opening_file")
+    lines = text.select(F.col("value").alias("line"), *others, opening_file)
+    return lines.mapInArrow(drop_headers, lines.schema).drop("opening_file")
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line").rlike("[^ \t]")).withColumn("cells", computed_once(F.split("line", SEPARATOR)))
+
+
+def _typed(columns: dict[str, str]) -> list[Column]:
+    return [read_cell(F.get("cells", at), kind).alias(name) for at, (name, kind) in enumerate(columns.items())]
 
 
 @dataclass(frozen=True)
@@ -64,10 +84,10 @@ class FileInbox:
         return cls(root)
 
     def dates(self, feed: Feed) -> list[date]:
-        """The dates for which the feed has a folder, ascending."""
+        """The dates for which the feed has a line, ascending. A folder that an upload has only just made has none."""
         parent, _, start = self.prefix.format(feed=feed.label).rpartition("/")
         matches = (re.fullmatch(f"{re.escape(start)}({DATE_SHAPE})", name) for name in (self.root / parent).names())
-        return [as_date(match[1]) for match in matches if match]
+        return [as_date(match[1]) for match in matches if match and (self.root / parent / match[0]).has_content()]
 
     def latest_date(self) -> date | None:
         """The newest date of any feed's folder; none for an empty inbox."""
@@ -77,15 +97,12 @@ class FileInbox:
         """The typed rows of the feed's folders for `dates`, in one scan."""
         if not dates:
             return empty_frame(self.root.spark, feed)
-        reader = self.root.spark.read.schema(_as_text(feed.cells)).options(**_TEXT_OPTIONS)
-        cells = reader.csv(self._folders(feed, dates), recursiveFileLookup=True, lineSep=self.line_break)
-        return cells.select(*_typed(feed.cells), self._batch_date(feed))
+        return self._rows(self._text(feed, dates), feed)
 
     def stream(self, feed: Feed, **options: str | int) -> DataFrame:
         """The typed rows of the feed's files as a stream, those that arrive later included."""
-        reader = self.root.spark.readStream.schema(_as_text(feed.cells)).options(**_TEXT_OPTIONS, **options)
-        cells = reader.csv(*self._folders(feed, [_ANY_DATE]), recursiveFileLookup=True, lineSep=self.line_break)
-        return cells.select(*_typed(feed.cells), self._batch_date(feed))
+        reader, [folders] = self.root.spark.readStream.options(**options), self._folders(feed, [_ANY_DATE])
+        return self._rows(reader.text(folders, recursiveFileLookup=True, lineSep=self.line_break), feed)
 
     @property
     def lines(self) -> DataFrame:
@@ -95,8 +112,7 @@ class FileInbox:
 
     def _numbered_lines(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         """A long file is read in blocks by many tasks, and is numbered block by block as well."""
-        reader = self.root.spark.read
-        text = reader.text(self._folders(feed, dates), recursiveFileLookup=True, lineSep=self.line_break).select(
+        text = self._text(feed, dates).select(
             F.lit(feed.label).alias("feed"),
             self._batch_date(feed),
             self._file_name(feed),
@@ -108,6 +124,12 @@ class FileInbox:
         counted = split_window(text, file, F.col("block"), ["position"], before=sum_before(F.lit(1)))
         return counted.withColumn("line_no", F.col("before") + 1).select(*FEED_LINES.columns)
 
+    def _text(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        return self.root.spark.read.text(self._folders(feed, dates), recursiveFileLookup=True, lineSep=self.line_break)
+
+    def _rows(self, text: DataFrame, feed: Feed) -> DataFrame:
+        return _with_cells(_below_headers(text, self._batch_date(feed))).select(*_typed(feed.cells), "batch_date")
+
     def _folders(self, feed: Feed, dates: Sequence[date | str]) -> list[str]:
         return [f"{self.root}/{self.prefix.format(feed=feed.label)}{day}" for day in dates]
 
@@ -153,14 +175,9 @@ Inbox = FileInbox | TableInbox
 
 def data_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The feed's rows of an inbox table that are neither a header nor blank, with their split `cells`."""
-    is_data = (F.col("feed") == feed.label) & (F.col("line_no") > 1) & F.col("line").rlike("[^ \t]")
-    return lines.where(is_data).withColumn("cells", computed_once(F.split("line", SEPARATOR)))
+    return _with_cells(lines.where((F.col("feed") == feed.label) & (F.col("line_no") > 1)))
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows of one feed of an inbox table, which may be a stream."""
-    values = (
-        read_cell(F.get("cells", position), kind).alias(name)
-        for position, (name, kind) in enumerate(feed.cells.items())
-    )
-    return data_lines(lines, feed).select(*values, "batch_date")
+    return data_lines(lines, feed).select(*_typed(feed.cells), "batch_date")
