@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from walletlake.dates import START_DATE, DateLike, as_date
 from walletlake.functions.sets import id_set
-from walletlake.operators.baskets import best_matches
+from walletlake.operators.baskets import score_targets
+from walletlake.operators.skew import with_key_range
+from walletlake.operators.split_window import split_window, sum_before
 from walletlake.records.promotion import is_use
 from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, PROMOTIONS
 from walletlake.sources.frames import materialize
@@ -14,6 +16,7 @@ from walletlake.sources.warehouse import Warehouse
 # A group is mixed with this many members of the next wider one, so a few redeemers can't define a profile.
 PRIOR_CUSTOMERS = 100
 _WEIGHT_UNIT = 10**6
+_LOTS = 2**16
 
 
 def _trait(name: str, value: Column) -> Column:
@@ -79,29 +82,31 @@ def trait_weights(customers: DataFrame) -> DataFrame:
     )
 
 
-def rank_lookalikes(events: DataFrame, traits: DataFrame, audience_size: int) -> DataFrame:
-    """Per campaign with a stored redeemer, the best-scoring customers who have no event of that campaign.
+def rank_lookalikes(events: DataFrame, traits: DataFrame) -> DataFrame:
+    """Per campaign with a stored redeemer, all customers who have no event of that campaign, best first.
 
     The score is a naive Bayes log lift: 0 for an average customer, and higher the more typical their traits
-    are of the campaign's redeemers. Every customer is scored for every campaign.
+    are of the campaign's redeemers. Equal scores are ordered by a fixed lot. Places are numbered within ranges of
+    scores, so no campaign is sorted in one task.
     """
     contacts = events.groupBy(F.col("customer_id").alias("owner")).agg(
         F.collect_set("campaign_id").alias("barred"),
         F.collect_set(F.when(is_use(), F.col("campaign_id"))).alias("redeemed"),
     )
     customers = materialize(traits.join(contacts, "owner", "left"))
-    return best_matches(customers, trait_weights(customers), audience_size, per="target").select(
+    lot = F.pmod(F.xxhash64("owner"), F.lit(_LOTS)) / _LOTS
+    scores = materialize(score_targets(customers, trait_weights(customers))).withColumn("rank", lot - F.col("score"))
+    ranged, piece = with_key_range(scores, "rank", like=scores), F.zeroifnull(F.col("key_range").cast("int"))
+    return split_window(ranged, ["target"], piece, ["rank", "owner"], ahead=sum_before(F.lit(1))).select(
         F.col("target").alias("campaign_id"),
-        "place",
+        (F.col("ahead") + 1).alias("place"),
         F.col("owner").alias("user_id"),
         (F.col("score") / _WEIGHT_UNIT).alias("score"),
     )
 
 
-def lookalike_audience(
-    spark: SparkSession, data_dir: str, audience_size: int = 1000, as_of: DateLike = START_DATE
-) -> DataFrame:
-    """For each campaign, the customers without its voucher who most resemble those who redeemed one."""
+def lookalike_audience(spark: SparkSession, data_dir: str, as_of: DateLike = START_DATE) -> DataFrame:
+    """For each campaign, rank all customers without its voucher by how much they resemble those who redeemed one."""
     tables = Warehouse(spark, data_dir)
     traits = customer_traits(tables.records(DEMOGRAPHIC), tables.records(ACTIVITY), as_of)
-    return rank_lookalikes(tables.read(PROMOTIONS), traits, audience_size)
+    return rank_lookalikes(tables.read(PROMOTIONS), traits)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.models.fitting import HORIZON_DAYS, Backtest
-from walletlake.operators.baskets import best_matches, count_pairs
+from walletlake.operators.baskets import count_pairs, score_targets
 from walletlake.records.transactions import payments
 from walletlake.schemas import APPS, TRANS_TYPES, TRANSACTIONS
 from walletlake.sources.frames import materialize
@@ -40,7 +40,7 @@ def recommend_apps(paid: DataFrame, apps: DataFrame, places: int) -> DataFrame:
         .agg(F.collect_set("app_id").alias("items"))
     )
     payers = baskets.withColumn("barred", F.col("items"))
-    return best_matches(payers, app_weights(baskets, apps), places, per="owner").select(
+    return score_targets(payers, app_weights(baskets, apps), places).select(
         F.col("owner").alias("user_id"),
         "place",
         F.col("target").alias("app_id"),

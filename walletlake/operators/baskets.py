@@ -1,7 +1,8 @@
 """Counting and scoring over baskets: rows whose array `items` holds distinct, non-null integer codes.
 
 Within a task a block of baskets becomes a 0/1 matrix, and one matrix product counts or scores all of them.
-No row is ever made for a pair of items in a basket, and only per-task totals or winners are shuffled.
+No row is ever made for a pair of items in a basket, and only per-task totals are shuffled. What goes to every task
+has at most one entry per two catalogue codes, however many baskets there are.
 """
 
 import sys
@@ -10,8 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.sources.frames import materialize
@@ -22,10 +22,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BLOCK_ROWS = 10_000
 _BLOCK_CELLS = 2**24
 
-# What may be sent to every task. Beyond these sizes the work is done by shuffles instead.
-MAX_SHARED_PAIRS = 10_000
-MAX_SHARED_WEIGHTS = 2**21
-
 
 def _blocks(batches: Iterable[pa.RecordBatch], width: int = 1) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a matrix with a row per basket stays small, however many items they hold."""
@@ -67,7 +63,7 @@ def count_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sets(baskets: DataFrame, min_baskets: int, max_shared_pairs: int = MAX_SHARED_PAIRS) -> DataFrame:
+def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every ascending set of two to four `items` that at least `min_baskets` hold, with its exact count.
 
     It takes two scans: one for the frequent pairs, and one for the larger sets made only of such pairs.
@@ -75,10 +71,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_shared_pairs: int =
     """
     is_frequent = F.col("baskets") >= min_baskets
     pairs = materialize(count_pairs(baskets).where(is_frequent & (F.col("item_a") < F.col("item_b"))))
-    known = pairs.select("item_a", "item_b").take(max_shared_pairs + 1)
-    if len(known) > max_shared_pairs:
-        return _mine_by_projection(baskets, min_baskets)
-    larger = _count_extensions(baskets, np.array(known, dtype=np.int64).reshape(-1, 2))
+    larger = _count_extensions(baskets, np.column_stack(pairs.select("item_a", "item_b").toArrow().columns))
     return pairs.select(F.array("item_a", "item_b").alias("items"), "baskets").union(larger.where(is_frequent))
 
 
@@ -90,24 +83,24 @@ def _count_extensions(baskets: DataFrame, pairs: np.ndarray) -> DataFrame:
     """
     items = np.unique(pairs)
     partners = {int(a): np.sort(np.searchsorted(items, pairs[pairs[:, 0] == items[a], 1])) for a in range(len(items))}
+    candidates = {
+        a: {b: common for b in later if len(common := np.intersect1d(later, partners[b], assume_unique=True))}
+        for a, later in partners.items()
+    }
 
     def extend(batches):
         totals = {}
         for block in _blocks(batches, len(items)):
             held = _indicator(block["items"], items)
-            for a, later in partners.items():
+            for a, extensions in candidates.items():
                 with_a = held[held[:, a]]
-                for b in later:
-                    common = np.intersect1d(later, partners[b], assume_unique=True)
+                for b, common in extensions.items():
                     with_both = with_a[with_a[:, b]][:, common].astype(np.float32)
-                    _, before = totals.get((a, b), (common, 0))
-                    totals[a, b] = common, before + (with_both.T @ with_both).astype(np.int64)
-        found = [np.empty((0, 5), dtype=np.int64)]
-        for (a, b), (common, together) in totals.items():
+                    totals[a, b] = totals.get((a, b), 0) + (with_both.T @ with_both).astype(np.int64)
+        for (a, b), together in totals.items():
             c, d = np.nonzero(np.triu(together))
-            members = items[np.column_stack(np.broadcast_arrays(a, b, common[c], common[d]))]
-            found.append(np.column_stack([members, together[c, d]]))
-        yield pa.record_batch(list(np.concatenate(found).T), names=["a", "b", "c", "d", "baskets"])
+            members = np.broadcast_arrays(a, b, candidates[a][b][c], candidates[a][b][d])
+            yield pa.record_batch([*items[np.array(members)], together[c, d]], names=["a", "b", "c", "d", "baskets"])
 
     return (
         baskets.select("items")
@@ -118,41 +111,15 @@ def _count_extensions(baskets: DataFrame, pairs: np.ndarray) -> DataFrame:
     )
 
 
-def _mine_by_projection(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """The same sets by MLlib's distributed miner, for when the frequent pairs are too many to send to every task."""
-    miner = PrefixSpan(minSupport=(min_baskets - 0.5) / baskets.count(), maxPatternLength=4)
-    patterns = miner.findFrequentSequentialPatterns(baskets.select(F.array("items").alias("sequence")))
-    found = patterns.select(F.sort_array(F.flatten("sequence")).alias("items"), F.col("freq").alias("baskets"))
-    return found.where(F.size("items") > 1)
-
-
-def best_matches(
-    baskets: DataFrame, weights: DataFrame, places: int, per: str, max_shared_weights: int = MAX_SHARED_WEIGHTS
-) -> DataFrame:
-    """The `places` highest scores `per` "owner" or `per` "target", ties to the lower id.
+def score_targets(baskets: DataFrame, weights: DataFrame, places: int | None = None) -> DataFrame:
+    """Each `owner`'s `score` for every `target` that is open to them, or only for their best `places`.
 
-    `baskets` has `owner`, `items` and the array `barred` of targets that the owner must not get. `weights`
-    has an integer `weight` for every `item` and `target`. A `score` is the sum over the owner's items, and
-    being an integer it doesn't depend on the order of adding. Owners without a weighted item get nothing.
+    `baskets` has one row per `owner`, with `items` and the array `barred` of targets that the owner must not get.
+    `weights` has an integer `weight` for every `item` and `target`. A score is the sum over the owner's items, and
+    being an integer it doesn't depend on the order of adding. `place` ranks an owner's targets from 1, ties to the
+    lower id. Owners without a weighted item get nothing.
     """
-    other = {"owner": "target", "target": "owner"}[per]
-    table = weights.select("item", "target", "weight").limit(max_shared_weights + 1).toArrow()
-    if 0 < len(table) <= max_shared_weights:
-        scores = _score_by_product(baskets, table, places, axis=1 if per == "owner" else 0)
-    else:
-        scores = (
-            baskets.withColumn("item", F.explode("items"))
-            .join(weights, "item")
-            .where(~F.array_contains("barred", F.col("target")).eqNullSafe(True))
-            .groupBy("owner", "target")
-            .agg(F.sum("weight").alias("score"))
-        )
-    place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("score"), other))
-    return scores.withColumn("place", place).where(F.col("place") <= places)
-
-
-def _score_by_product(baskets: DataFrame, table: pa.Table, places: int, axis: int) -> DataFrame:
-    """Each block's own best scores along `axis`, which include every overall winner."""
+    table = weights.select("item", "target", "weight").toArrow()
     items, rows = np.unique(table["item"].to_numpy(), return_inverse=True)
     targets, columns = np.unique(table["target"].to_numpy(), return_inverse=True)
     matrix = np.zeros((len(items), len(targets)))
@@ -160,17 +127,20 @@ def _score_by_product(baskets: DataFrame, table: pa.Table, places: int, axis: in
 
     def score(batches):
         for block in _blocks(batches, max(matrix.shape)):
-            block = block.sort_by("owner")
             held = _indicator(block["items"], items)
             is_open = ~_indicator(block["barred"], targets) & held.any(axis=1, keepdims=True)
             scores = np.where(is_open, held @ matrix, -np.inf)
-            leaders = np.argsort(-scores, axis=axis, kind="stable").take(range(min(places, scores.shape[axis])), axis)
-            leads = np.zeros_like(is_open)
-            np.put_along_axis(leads, leaders, True, axis)
-            owner, target = np.nonzero(leads & is_open)
+            ranked = np.argsort(-scores, axis=1, kind="stable")[:, :places]
+            owner, rank = np.nonzero(np.take_along_axis(is_open, ranked, axis=1))
+            target = ranked[owner, rank]
             yield pa.record_batch(
-                [block["owner"].take(owner), targets[target], scores[owner, target].astype(np.int64)],
-                names=["owner", "target", "score"],
+                {
+                    "owner": block["owner"].take(owner),
+                    "target": targets[target],
+                    "score": scores[owner, target].astype(np.int64),
+                    "place": (rank + 1).astype(np.int32),
+                }
             )
 
-    return baskets.select("owner", "items", "barred").mapInArrow(score, "owner bigint, target bigint, score bigint")
+    schema = "owner bigint, target bigint, score bigint, place int"
+    return baskets.select("owner", "items", "barred").mapInArrow(score, schema)
