@@ -167,6 +167,16 @@ def test_a_forecast_equals_the_later_backtest(spark, sample_dir, tmp_path, model
         model(spark, str(tmp_path), as_of=cutoff + timedelta(1))
 
 
+def test_todays_vouchers_are_scored_on_all_that_was_known_yesterday(spark, sample_dir):
+    [(yesterday,)] = rows_of(run_sql(sample_dir, "SELECT max(batch_date) - 1 FROM voucher_events"))
+    newest = f"""
+        SELECT voucher_code FROM voucher_events WHERE status = 'GIVEN' AND voucher_code IS NOT NULL
+        GROUP BY ALL HAVING min(batch_date) > DATE '{yesterday}'"""
+    scores = redemption_propensity(spark, sample_dir, as_of=yesterday).toArrow()
+    assert_same(scores.select(["voucher_code"]), run_sql(sample_dir, newest))
+    assert scores["redeemed"].null_count == len(scores) > 0 and scores.to_pandas().use_probability.between(0, 1).all()
+
+
 def test_short_history_falls_back_to_a_rule(spark, tmp_path):
     rows = [
         (f"t{user}", 1, user, at("2021-11-01"), 10, 3, 100, 1, day("2021-11-01") + timedelta(offset))
@@ -178,12 +188,18 @@ def test_short_history_falls_back_to_a_rule(spark, tmp_path):
     assert [row.predicted_spend for row in spend_forecast(spark, folder).collect()] == pytest.approx([100, 100])
 
 
-def test_lookalikes_are_new_to_the_campaign_and_ranked(spark, data_dir):
-    result = lookalike_audience(spark, data_dir, audience_size=20).toArrow()
-    reached = "FROM audience a JOIN voucher_events e ON e.customer_id = a.user_id AND e.campaign_id = a.campaign_id"
-    assert len(result) > 0 and len(run_sql(data_dir, reached, audience=result)) == 0
-    for _, rows in result.to_pandas().sort_values("place").groupby("campaign_id"):
-        assert list(rows.place) == list(range(1, len(rows) + 1)) and len(rows) <= 20
+def test_everyone_who_is_new_to_a_campaign_is_ranked(spark, data_dir):
+    result = lookalike_audience(spark, data_dir).toPandas().sort_values("place")
+    eligible = """
+        WITH customers AS (SELECT user_id FROM stored_demographic UNION SELECT user_id FROM stored_activity)
+        SELECT campaign_id, user_id FROM customers, (
+            SELECT DISTINCT campaign_id FROM voucher_events
+            WHERE status = 'USED' AND campaign_id IS NOT NULL AND customer_id IN (FROM customers))
+        EXCEPT SELECT campaign_id, customer_id FROM voucher_events"""
+    expected = run_sql(data_dir, eligible).to_pandas()
+    assert len(result) == len(expected) == len(result.merge(expected)) > 0
+    for _, rows in result.groupby("campaign_id"):
+        assert list(rows.place) == list(range(1, len(rows) + 1))
         assert rows.user_id.is_unique and rows.score.is_monotonic_decreasing
 
 
@@ -193,7 +209,7 @@ def test_lookalikes_share_the_taste_of_each_campaigns_redeemers(spark):
     activity = frame(spark, ACTIVITY, [(user, *[None] * 6, [1], [10 + user % 4, 20 + user % 3]) for user in users])
     uses = [(user, f"V{user}", "USED", 1 + user % 4, None, day("2021-11-01")) for user in range(120) if user % 4 < 2]
     traits = customer_traits(profiles, activity, "2021-11-01")
-    audience = rank_lookalikes(frame(spark, PROMOTIONS, uses), traits, 70).collect()
+    audience = rank_lookalikes(frame(spark, PROMOTIONS, uses), traits).where("place <= 70").collect()
     assert len(audience) == 140
     assert all(row.user_id >= 120 and 1 + row.user_id % 4 == row.campaign_id for row in audience)
 
@@ -219,6 +235,29 @@ def test_uplift_finds_a_planted_effect_despite_targeting(spark):
     assert means == pytest.approx({True: 40, False: 0}, abs=3)
 
 
+def test_the_uplift_job_predicts_a_planted_effect_for_today_beside_a_huge_account(spark, tmp_path):
+    draw, start, users = np.random.default_rng(7), day("2021-11-01"), range(4000)
+    wealth = np.append(10**8, draw.uniform(500, 1500, len(users) - 1))
+    got_voucher = draw.random(len(users)) < np.where(wealth > 1000, 0.7, 0.3)
+    effect = 200 * (got_voucher & (np.array(users) % 2 == 1))
+    payments = [
+        ("t", 1, user, None, period, 3, int(amount), 1, start + timedelta(27 + 28 * period))
+        for period in range(3)
+        for user, amount in enumerate(wealth + draw.normal(scale=30, size=len(users)) + effect * (period == 2))
+    ]
+    folder = write_tables(
+        tmp_path,
+        wallet_transactions=payments,
+        voucher_events=[(n, f"V{n}", "GIVEN", 7, None, start + timedelta(60)) for n in users if got_voucher[n]],
+        stored_demographic=[(user, 30, 1 + user % 2, "man", None) for user in users],
+    )
+    today = campaign_uplift(spark, folder, as_of=start + timedelta(83)).toPandas().set_index("user_id")
+    assert len(today) == len(users) and today.actual_spend.isna().all()
+    assert today.baseline_spend[0] == pytest.approx(10**8, rel=0.3)
+    consumers = today.drop(0)
+    assert list(consumers.groupby(consumers.index % 2).uplift.mean()) == pytest.approx([0, 200], abs=25)
+
+
 def test_uplift_does_not_sell_noise_as_differences_between_customers(spark):
     draw = np.random.default_rng(6)
     table = pd.DataFrame(draw.normal(size=(4000, 12))).add_prefix("trait_")

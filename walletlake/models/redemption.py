@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.dates import DateLike
 from walletlake.functions.filters import filled
 from walletlake.models.fitting import HORIZON_DAYS, Backtest, fit_probability
 from walletlake.operators.skew import salted_join
@@ -31,14 +32,14 @@ def _log_odds(used: str, given: str, prior: float) -> Column:
 
 
 def predict_redemption(
-    events: DataFrame, campaigns: DataFrame, transactions: DataFrame, types: DataFrame, horizon: int = HORIZON_DAYS
+    events: DataFrame, campaigns: DataFrame, transactions: DataFrame, types: DataFrame, backtest: Backtest
 ) -> DataFrame:
     """Score the vouchers given after the cutoff, beside whether they were really used.
 
     The model knows how often the customer and the campaign had led to a use by the cutoff, how much the
     customer had been paying, and how many days the voucher has until it or the horizon ends.
     """
-    backtest = Backtest(events, horizon)
+    horizon = backtest.horizon
     age, cutoff, used_on = F.col("age"), F.col("cutoff"), F.col("used_on")
     was_used = (used_on <= cutoff).eqNullSafe(True)
     grants = backtest.views(materialize(first_grants(events))).withColumn("was_used", was_used)
@@ -87,12 +88,23 @@ def predict_redemption(
     own_rate = 1 / (1 + F.exp(-features[0]))
     probability = fit_probability(backtest.training(vouchers), features, F.col("redeemed"), own_rate)
     return backtest.scoring(vouchers).select(
-        "voucher_code", "customer_id", "campaign_id", "redeemed", probability.alias("use_probability")
+        "voucher_code",
+        "customer_id",
+        "campaign_id",
+        backtest.observed("redeemed"),
+        probability.alias("use_probability"),
     )
 
 
-def redemption_propensity(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The chance that each voucher given in the feed's last four weeks is used, going by earlier data."""
+def redemption_propensity(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, as_of: DateLike | None = None
+) -> DataFrame:
+    """The chance that each newly given voucher is used, going by the data up to `as_of`.
+
+    New are those given after that date, by default in the feed's last four weeks. Yesterday's date scores today's
+    vouchers on all that is known; `redeemed` is then null, as their four weeks are still to come.
+    """
     tables = Warehouse(spark, data_dir)
     events, transactions = tables.read(PROMOTIONS), tables.read(TRANSACTIONS)
-    return predict_redemption(events, tables.lookup(CAMPAIGNS), transactions, tables.lookup(TRANS_TYPES), horizon)
+    backtest = Backtest(events, horizon, as_of)
+    return predict_redemption(events, tables.lookup(CAMPAIGNS), transactions, tables.lookup(TRANS_TYPES), backtest)

@@ -6,9 +6,12 @@ relates only what is left of the two (the R-learner of Nie and Wager, Biometrika
 reasons that the data doesn't show, so confirm large decisions with a control group.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.dates import DateLike
 from walletlake.functions.filters import filled
 from walletlake.functions.totals import total
 from walletlake.models.fitting import HORIZON_DAYS, Backtest, fit_mean, fit_probability
@@ -18,9 +21,6 @@ from walletlake.schemas import CAMPAIGNS, DEMOGRAPHIC, PROMOTIONS, TRANS_TYPES,
 from walletlake.sources.frames import materialize
 from walletlake.sources.warehouse import Warehouse
 
-# Spend above this quantile is learned from as if it were at it, so business accounts don't set the effect.
-SPEND_QUANTILE = 0.99
-
 # Ages outside this range are entry errors, and are treated like the typical one.
 _PLAUSIBLE_AGES, _TYPICAL_AGE = (10, 100), 30
 
@@ -31,20 +31,21 @@ def study_population(
     transactions: DataFrame,
     types: DataFrame,
     profiles: DataFrame,
+    cutoff: date,
     horizon: int,
 ) -> DataFrame:
     """Every customer known at the cutoff, with their past, and their spend in the horizon after it.
 
     `got_voucher` means a grant in the first half of the horizon, which leaves it time to take effect.
     """
-    age = F.datediff(F.lit(Backtest(transactions, horizon).scoring_cutoff), "batch_date")
+    age = F.datediff(F.lit(cutoff), "batch_date")
     is_past = age >= 0
     spending = (
         daily_spend(transactions, types)
         .groupBy("user_id")
         .agg(
             total("spend", age.between(0, horizon - 1)).alias("past_spend"),
-            total("spend", age >= horizon).alias("older_spend"),
+            total("spend", age.between(horizon, 2 * horizon - 1)).alias("older_spend"),
             F.count_if(is_past).alias("pay_days"),
             F.greatest(horizon - F.min(F.when(is_past, age)), F.lit(0)).alias("freshness"),
             total("spend", ~is_past).alias("actual_spend"),
@@ -100,35 +101,34 @@ def _shrink_to_confirmed(residuals: DataFrame, effect: Column) -> Column:
 
 
 def estimate_effects(
-    customers: DataFrame, features: list[Column], outcome: Column, size: Column | float = 1.0
+    customers: DataFrame, features: list[Column], outcome: Column, scored: DataFrame | None = None
 ) -> DataFrame:
-    """Add `voucher_probability`, the expected `baseline_spend` without a voucher, and the `uplift` with one.
+    """Learn from `customers`, and add three columns to `scored`, by default to themselves.
 
-    Effects are learned relative to each customer's positive `size`, so the noise of large ones doesn't drown the rest.
+    They are `voucher_probability`, the expected `baseline` outcome without a voucher, and the `uplift` with one.
     """
-    treated, chance = F.col("got_voucher").cast("double"), F.col("voucher_probability")
-    explained = {
-        "voucher_probability": fit_probability(customers, features, F.col("got_voucher"), fallback=treated),
-        "expected": fit_mean(customers, features, outcome, fallback=outcome, weight=F.pow(F.lit(size), -2)),
-    }
-    residuals = customers.withColumns(explained).withColumns(
-        {"surprise": treated - chance, "excess": (outcome - F.col("expected")) / size}
-    )
-    scored = residuals.withColumn("effect", _held_out_effects(residuals, features))
-    baseline = F.greatest(F.col("expected") - chance * F.col("uplift"), F.lit(0.0))
-    return scored.withColumn("uplift", _shrink_to_confirmed(scored, F.col("effect")) * size).select(
-        *customers.columns, chance, baseline.alias("baseline_spend"), "uplift"
-    )
-
-
-def predict_uplift(customers: DataFrame) -> DataFrame:
-    """The effect of a voucher on each customer of a study population, in the currency's smallest unit."""
-    spenders = customers.where(F.col("actual_spend") > 0)
-    typical, ceiling = spenders.approxQuantile("actual_spend", [0.5, SPEND_QUANTILE], 0.001) or (1.0, 1.0)
-    older, past, actual = (F.least(name, F.lit(ceiling)) for name in ("older_spend", "past_spend", "actual_spend"))
+    treated = F.col("got_voucher").cast("double")
+    share_treated, mean_outcome = customers.agg(F.zeroifnull(F.avg(treated)), F.zeroifnull(F.avg(outcome))).first()
+    chance = fit_probability(customers, features, F.col("got_voucher"), fallback=F.lit(share_treated))
+    expected = fit_mean(customers, features, outcome, fallback=F.lit(mean_outcome))
+    residuals = customers.withColumns({"surprise": treated - chance, "excess": outcome - expected})
+    uplift = _shrink_to_confirmed(residuals, _held_out_effects(residuals, features))
+    estimates = (customers if scored is None else scored).withColumns({"voucher_probability": chance, "uplift": uplift})
+    return estimates.withColumn("baseline", expected - F.col("voucher_probability") * F.col("uplift"))
+
+
+def predict_uplift(customers: DataFrame, scored: DataFrame) -> DataFrame:
+    """The effect of a voucher on each of `scored`, in the currency's smallest unit, learned from a study population.
+
+    Spend is learned as log(1 + spend / size), where the size is the customer's own past spend plus a typical one.
+    So a business account or a freak amount weighs little more than anyone else, and nothing is clipped. Turned back
+    into money, the estimates describe a typical four weeks of that customer, not a mean that rare huge payments drive.
+    """
+    [typical] = customers.where(F.col("actual_spend") > 0).approxQuantile("actual_spend", [0.5], 0.001) or [1.0]
+    size = typical + (F.col("past_spend") + F.col("older_spend")) / 2
     features = [
-        past,
-        older,
+        F.col("past_spend") / size,
+        F.col("older_spend") / size,
         F.log1p("pay_days"),
         F.col("freshness"),
         F.log1p("past_grants"),
@@ -136,20 +136,33 @@ def predict_uplift(customers: DataFrame) -> DataFrame:
         F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.col("age")).otherwise(_TYPICAL_AGE),
         F.col("profile_level"),
     ]
-    return estimate_effects(customers, features, actual, size=typical + (past + older) / 2).select(
-        "user_id", "got_voucher", "voucher_probability", "actual_spend", "baseline_spend", "uplift"
+    baseline = size * F.expm1(F.greatest("baseline", F.lit(0.0)))
+    return estimate_effects(customers, features, F.log1p(F.col("actual_spend") / size), scored).select(
+        "user_id",
+        "got_voucher",
+        "voucher_probability",
+        "actual_spend",
+        baseline.alias("baseline_spend"),
+        ((size + baseline) * F.expm1("uplift")).alias("uplift"),
     )
 
 
-def campaign_uplift(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer's estimated extra spend over four weeks if given a voucher, to target the persuadable."""
+def campaign_uplift(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, as_of: DateLike | None = None
+) -> DataFrame:
+    """Each customer's estimated extra spend over four weeks if given a voucher, to target the persuadable.
+
+    With `as_of`, effects are learned from the four weeks up to that date and predicted for the four after it. Without,
+    the feed's last four weeks are studied in hindsight.
+    """
     tables = Warehouse(spark, data_dir)
-    customers = study_population(
-        tables.read(PROMOTIONS),
-        tables.lookup(CAMPAIGNS),
-        tables.read(TRANSACTIONS),
-        tables.lookup(TRANS_TYPES),
-        tables.records(DEMOGRAPHIC),
-        horizon,
-    )
-    return predict_uplift(materialize(customers))
+    transactions = tables.read(TRANSACTIONS)
+    backtest = Backtest(transactions, horizon, as_of)
+    sources = tables.read(PROMOTIONS), tables.lookup(CAMPAIGNS), transactions, tables.lookup(TRANS_TYPES)
+
+    def population(cutoff: date) -> DataFrame:
+        return materialize(study_population(*sources, tables.records(DEMOGRAPHIC), cutoff, horizon))
+
+    scored = population(backtest.scoring_cutoff)
+    estimates = predict_uplift(scored if as_of is None else population(backtest.training_cutoff), scored)
+    return estimates.withColumns({name: backtest.observed(name) for name in ("got_voucher", "actual_spend")})
