@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import combinations, combinations_with_replacement
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, at, rows_of
 from walletlake.functions.times import epoch_seconds, floor_to_hour, from_epoch_seconds, time_slot
 from walletlake.operators import baskets
-from walletlake.operators.asof import asof_join, asof_join_within
+from walletlake.operators.asof import asof_join
 from walletlake.operators.components import connected_components
 from walletlake.operators.numbering import assign_batches
 from walletlake.operators.skew import hot_key_pieces, hot_values, salted_join
@@ -89,10 +90,7 @@ def test_as_of_joins_find_the_newest_earlier_fact(spark, tolerance):
     facts = spark.createDataFrame(
         [*((*moment, value) for moment, value in known.items()), *undated], "key int, since timestamp_ntz, value int"
     )
-    if tolerance is None:
-        joined = asof_join(rows, facts, "key", "time", "since", lambda time: time_slot(time, timedelta(seconds=30)))
-    else:
-        joined = asof_join_within(rows, facts, "key", "time", "since", tolerance)
+    joined = asof_join(rows, facts, "key", "time", "since", partial(time_slot, length=timedelta(seconds=30)), tolerance)
     assert Counter(rows_of(joined.select("key", "time", "fact.*"))) == Counter(expected)
 
 
@@ -139,17 +137,15 @@ def test_pairs_are_counted_exactly(spark, held, small_blocks):
     assert {(a, b): count for a, b, count in rows_of(baskets.count_pairs(basket_frame(spark, held)))} == expected
 
 
-@pytest.mark.parametrize("max_shared_pairs", [1000, 3])
-def test_frequent_sets_are_exact_on_both_paths(spark, held, small_blocks, max_shared_pairs):
+def test_frequent_sets_are_exact(spark, held, small_blocks):
     counts = Counter(found for items in held for size in (2, 3, 4) for found in combinations(items, size))
     expected = sorted((list(found), count) for found, count in counts.items() if count >= 4)
     assert any(len(found) == 4 for found, _ in expected)
-    assert rows_of(baskets.frequent_sets(basket_frame(spark, held), 4, max_shared_pairs)) == expected
+    assert rows_of(baskets.frequent_sets(basket_frame(spark, held), 4)) == expected
 
 
-@pytest.mark.parametrize("max_shared_weights", [1000, 3])
-@pytest.mark.parametrize("per", ["owner", "target"])
-def test_best_matches_are_exact_on_both_paths(spark, held, small_blocks, per, max_shared_weights):
+@pytest.mark.parametrize("limit", [3, None])
+def test_targets_are_scored_and_ranked_exactly(spark, held, small_blocks, limit):
     draw = random.Random(9)
     weights = {(item, target): draw.randrange(-2, 3) for item in range(6) for target in range(4)}
     scores = [
@@ -158,11 +154,11 @@ def test_best_matches_are_exact_on_both_paths(spark, held, small_blocks, per, ma
         for target in range(4)
         if target not in items[:2] and set(items) & set(range(6))
     ]
-    side, places, expected = ["owner", "target"].index(per), Counter(), []
-    for row in sorted(scores, key=lambda row: (-row[2], row[1 - side])):
-        places[row[side]] += 1
-        expected += [(*row, places[row[side]])] if places[row[side]] <= 3 else []
+    places, expected = Counter(), []
+    for owner, target, score in sorted(scores, key=lambda row: (-row[2], row[1])):
+        places[owner] += 1
+        expected += [(owner, target, score, places[owner])] if limit is None or places[owner] <= limit else []
     rows = [(*key, value) for key, value in weights.items()]
     table = spark.createDataFrame(rows, "item long, target long, weight long")
-    matches = baskets.best_matches(basket_frame(spark, held), table, 3, per, max_shared_weights)
+    matches = baskets.score_targets(basket_frame(spark, held), table, limit)
     assert rows_of(matches) == sorted(expected)

@@ -1,12 +1,16 @@
 """The jobs that treat hot keys differently, on tables in which one account has a third of all rows."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same, run_sql, settings, sql_of
+from tests.support import assert_same, at, day, run_sql, sql_of, write_tables
 from walletlake.catalog import JOBS
 from walletlake.operators.skew import hot_values
 from walletlake.schemas import FEEDS, PROMOTION, TABLES, TRANSACTIONS
+from walletlake.session import settings
 from walletlake.sources.warehouse import Warehouse
 
 HOT_ACCOUNT = 7
@@ -44,3 +48,29 @@ def test_the_account_is_found_in_every_table(spark, skewed_dir):
 def test_results_stay_whole(spark, skewed_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same(JOBS[name](spark, skewed_dir), run_sql(skewed_dir, sql_of(name)))
+
+
+BURST = [at("2021-11-01 10:00") + timedelta(seconds=step / 100) for step in range(12_000)]
+EIGHT_TASKS = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def test_two_minutes_of_one_customers_uses_are_attributed_by_many_tasks(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        wallet_transactions=[("t", 1, HOT_ACCOUNT, time, 10, 3, 5, 1, day("2021-11-01")) for time in BURST[::500]],
+        voucher_events=[(HOT_ACCOUNT, "V", "USED", 1, time, day("2021-11-01")) for time in BURST],
+    )
+    with settings(spark, EIGHT_TASKS):
+        result = JOBS["voucher_payment_attribution"](spark, folder).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same(result.drop_columns("task"), run_sql(folder, sql_of("voucher_payment_attribution")))
+    assert result["task"].to_pandas().value_counts().max() < len(BURST) / 4
+
+
+def test_two_minutes_of_one_codes_grants_are_paired_by_many_tasks(spark, tmp_path):
+    events = [*(("GIVEN", time) for time in BURST), ("USED", BURST[-1])]
+    folder = write_tables(tmp_path, voucher_events=[(7, "V", kind, 1, time, day("2021-11-01")) for kind, time in events])
+    with settings(spark, EIGHT_TASKS):
+        result = JOBS["stream_voucher_redemptions"](spark, folder, salts=64)
+    assert_same(result, run_sql(folder, sql_of("stream_voucher_redemptions")))
+    rows_per_task = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in result.inputFiles()]
+    assert max(rows_per_task) < len(BURST) / 4

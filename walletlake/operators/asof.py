@@ -7,53 +7,34 @@ would compare every row of a key with every fact of that key.
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.filters import filled
-from walletlake.functions.times import time_slot
 from walletlake.operators.split_window import previous, split_window
 
 _ORDER = ("_time", "_is_row")
 
-# Slots this many times as long as the tolerance copy one fact in so many to the next slot.
-_SLOT_FACTOR = 12
-
 
 def asof_join(
-    rows: DataFrame, facts: DataFrame, key: str, time: str, fact_time: str, pieces: Callable[[Column], Column]
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    time: str,
+    fact_time: str,
+    pieces: Callable[[Column], Column],
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
-    """Add the struct `fact`, however old it is; null where the key has no fact yet.
+    """Add the struct `fact`; null where the key has none yet, or only one that is over `tolerance` older than the row.
 
     `facts` has one row per key and time. `pieces` turns a time into the piece of a split window.
     """
     timeline = _timeline(rows, facts, key, time, fact_time)
     matched = split_window(timeline, [key], pieces(F.col("_time")), _ORDER, fact=previous(F.col("_fact")))
-    return matched.where("_is_row").select(*rows.columns, "fact")
-
-
-def asof_join_within(
-    rows: DataFrame, facts: DataFrame, key: str, time: str, fact_time: str, tolerance: timedelta
-) -> DataFrame:
-    """Like `asof_join`, but a fact that is more than `tolerance` older than the row doesn't count.
-
-    Timelines are cut into slots, and facts near the end of a slot are copied into the next. Every slot then
-    stands alone, whatever the size of its key.
-    """
-    length = max(tolerance, timedelta(seconds=1)) * _SLOT_FACTOR
-    moment = F.col("_time")
-    reach = F.when(F.col("_is_row"), moment).otherwise(moment + F.lit(tolerance))
-    slots = F.sequence(time_slot(moment, length), time_slot(F.col("_reach"), length))
-    so_far = Window.partitionBy(key, "_slot").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    is_recent = F.col("fact")[fact_time] >= moment - F.lit(tolerance)
-    return (
-        _timeline(rows, facts, key, time, fact_time)
-        .withColumn("_reach", reach)
-        .withColumn("_slot", F.explode_outer(slots))
-        .withColumn("fact", F.last("_fact", ignorenulls=True).over(so_far))
-        .where("_is_row")
-        .select(*rows.columns, F.when(is_recent, F.col("fact")).alias("fact"))
-    )
+    fact = F.col("fact")
+    if tolerance is not None:
+        fact = F.when(fact[fact_time] >= F.col("_time") - F.lit(tolerance), fact)
+    return matched.where("_is_row").select(*rows.columns, fact.alias("fact"))
 
 
 def _timeline(rows: DataFrame, facts: DataFrame, key: str, time: str, fact_time: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from walletlake.functions.filters import filled
 from walletlake.functions.times import batch_date_bounds, latest_batch_date
 from walletlake.functions.totals import total
-from walletlake.operators.asof import asof_join_within
+from walletlake.operators.asof import asof_join
 from walletlake.operators.latest import greatest_per_key
+from walletlake.operators.skew import hot_key_pieces
 from walletlake.records.promotion import deadline, is_grant, is_use, known_events
 from walletlake.records.transactions import distinct_payments, payments
 from walletlake.schemas import CAMPAIGNS, PROMOTIONS, TRANS_TYPES, TRANSACTIONS
@@ -93,7 +94,9 @@ def attribute_uses(events: DataFrame, transactions: DataFrame, types: DataFrame,
         {"user_id": "customer_id", "transaction_time": "payment_time"}
     )
     largest = greatest_per_key(paid, ["customer_id", "payment_time"], ["amount", "app_id"])
-    return asof_join_within(uses, largest, "customer_id", "event_time", "payment_time", within).select(
+    moment = ["customer_id", "event_time"]
+    moments = events.where(is_use()).select(*moment).union(paid.select("customer_id", "payment_time"))
+    return asof_join(uses, largest, *moment, "payment_time", hot_key_pieces(moments, *moment), within).select(
         *uses.columns, "fact.*"
     )
 

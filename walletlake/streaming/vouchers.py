@@ -25,12 +25,14 @@ REDEMPTIONS = Table(
 )
 
 
-def redemptions(events: DataFrame, within: timedelta) -> DataFrame:
+def redemptions(events: DataFrame, within: timedelta, salts: int) -> DataFrame:
     """Every grant with each use of the same code by the same customer in the time `within` after it.
 
     Repeats are dropped before the join, so each pair comes out once. The customer is part of the join key,
     which spreads a public code over all tasks. So is the grant's time slot: a use looks only into the two slots
     that can hold its grants, not into the code's whole history. Either side may arrive first, however late.
+
+    A burst of one customer with one code is spread too: each grant goes to one of `salts` tasks, each use to all.
     """
     owner = ["voucher_code", "customer_id"]
     complete = events.where(filled(*owner, "event_time"))
@@ -39,19 +41,29 @@ def redemptions(events: DataFrame, within: timedelta) -> DataFrame:
     given, used = F.col("given_time"), F.col("used_time")
     length = max(within, timedelta(seconds=1))
     reachable = F.sequence(time_slot(used - F.lit(within), length), time_slot(used, length))
+    copies = uses.withColumn("slot", F.explode(reachable)).withColumn("salt", F.explode(F.lit(list(range(salts)))))
     return (
-        grants.withColumn("slot", time_slot(given, length))
-        .join(uses.withColumn("slot", F.explode(reachable)), [*owner, "slot"])
+        grants.withColumns({"slot": time_slot(given, length), "salt": F.pmod(F.hash(given), F.lit(salts))})
+        .join(copies, [*owner, "slot", "salt"])
         .where(used.between(given, given + F.lit(within)))
         .select(*owner, given, used, seconds_between(given, used).alias("wait_seconds"))
     )
 
 
 def stream_voucher_redemptions(
-    spark: SparkSession, data_dir: str, days: int = 30, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 30,
+    salts: int = 4,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Pair voucher grants with their uses as they arrive, to report how long customers take to redeem."""
+    """Pair voucher grants with their uses as they arrive, to report how long customers take to redeem.
+
+    More `salts` spread a burst further and keep more copies of each use. A stream must resume with the same number.
+    """
     tables = Warehouse(spark, data_dir)
     output = tables.output(output_dir)
-    pace.run(spark, [into_table(redemptions(pace.read(tables, PROMOTIONS), timedelta(days)), output, REDEMPTIONS)])
+    pairs = redemptions(pace.read(tables, PROMOTIONS), timedelta(days), salts)
+    pace.run(spark, [into_table(pairs, output, REDEMPTIONS)])
     return output.read(REDEMPTIONS)
