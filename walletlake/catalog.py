@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from walletlake.models import churn, clusters, lookalikes, recommendations, redemption, spend, uplift
-from walletlake.plans import daily, exchange, landing, loads, resume, segments, upkeep
+from walletlake.plans import daily, erasure, exchange, landing, loads, repair, resume, segments, upkeep
 from walletlake.quality import feeds, stores
 from walletlake.records import activity, demographic, promotion, transactions
 from walletlake.reports import abuse, apps, audiences, campaigns, engagement, estimates, lookups, payments, profiles
@@ -16,7 +16,7 @@ from walletlake.streaming import transactions as transaction_streams
 from walletlake.streaming import vouchers as voucher_streams
 
 _MODULES = (
-    *(daily, landing, loads, resume, segments, exchange, upkeep),
+    *(daily, landing, loads, resume, repair, erasure, segments, exchange, upkeep),
     *(demographic, activity, promotion, transactions),
     *(feeds, stores),
     *(lookups, audiences, profiles, engagement, payments, apps, campaigns, abuse, estimates),

@@ -14,7 +14,7 @@ _HELP = {
     "output_dir": "folder for the tables that the job writes; give DATA_DIR to update it in place."
     " Without it the job is a trial run in a scratch folder",
     "inbox_dir": "folder of deliveries as <feed>/<yyyy-MM-dd>/<files>; default: the table feed_lines",
-    "documents_dir": "folder of JSON documents as <store>/<files>; default: DATA_DIR/documents",
+    "documents_dir": "folder of JSON documents as <store>/<files>; default: the table store_documents",
     "definitions_file": "JSON file of segment names and SQL conditions; default: the standard segments",
 }
 
@@ -24,6 +24,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if isinstance(default, Pace):
         parser.add_argument("--every", help='keep running with this trigger interval, such as "1 minute"')
         parser.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
+        hint = f"compact the store after so many batches; default: {default.compact_every}"
+        parser.add_argument("--compact-every", type=int, default=default.compact_every, help=hint)
         return
     is_date = name == "as_of" or name.endswith("_date")
     kind = as_date if is_date else str if default is None else type(default)
@@ -51,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, target = options.pop("job"), options.pop("save")
     if "every" in options:
-        options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
+        options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"), options.pop("compact_every"))
     result = JOBS[name](build_session(f"walletlake {name}"), **options)
     if target:
         result.write.parquet(target)

@@ -8,12 +8,13 @@ from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from walletlake.functions.sets import id_set
 from walletlake.schemas import Table
 
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 # One side of a merge, as its columns by name. Where that side lacks the key they are all null, the key too.
 Record = Mapping[str, Column]
@@ -61,11 +62,14 @@ def only_if_different(rule: Rule) -> Rule:
     return stricter
 
 
-def changed_records(layers: Sequence[DataFrame], incoming: DataFrame, table: Table, rule: Rule) -> DataFrame:
+def changed_records(
+    layers: Sequence[DataFrame], incoming: DataFrame, table: Table, rule: Rule, counts: Observation | None = None
+) -> DataFrame:
     """Only the records that `incoming` inserts or updates, with that `outcome` and the rule's notes.
 
-    A key's stored record is the one in the last of `layers` that has the key. All joins share one shuffle
-    of `incoming`, and only the stored columns that the rule looks at are read.
+    A key's stored record is the one in the last of `layers` that has the key, or none if that one's `outcome` says
+    deleted. All joins share one shuffle of `incoming`, and only the stored columns that the rule looks at are read.
+    Computing the result fills `counts` with the numbers of incoming `keys`, `inserted` ones and all that `changed`.
     """
     pairs, new = _side(incoming, "incoming")
     old = {name: F.lit(None).cast(kind) for name, kind in table.columns.items()}
@@ -73,16 +77,22 @@ def changed_records(layers: Sequence[DataFrame], incoming: DataFrame, table: Tab
         rows, found = _side(layer, f"layer_{number}")
         pairs = pairs.join(rows, _same_key(table, new, found), "left")
         has_key = ~_lacks_key(table, found)
+        if "outcome" in found:
+            found = {name: F.when(found["outcome"] != DELETED, found[name]) for name in old}
         old = {name: F.when(has_key, found[name]).otherwise(old[name]) for name in old} if number else found
 
     update, is_new = rule(old, new), _lacks_key(table, old)
+    is_changed = is_new | update.condition
+    if counts is not None:
+        figures = {"keys": F.count("*"), "inserted": F.count_if(is_new), "changed": F.count_if(is_changed)}
+        pairs = pairs.observe(counts, *(figure.alias(name) for name, figure in figures.items()))
     columns = {
         **{name: new[name] for name in table.key},
         **{name: update.values.get(name, old[name]) for name in table.values},
         "outcome": F.when(is_new, INSERTED).otherwise(UPDATED),
         **update.notes,
     }
-    return pairs.where(is_new | update.condition).select(*(value.alias(name) for name, value in columns.items()))
+    return pairs.where(is_changed).select(*(value.alias(name) for name, value in columns.items()))
 
 
 def merge(stored: DataFrame, incoming: DataFrame, table: Table, rule: Rule) -> DataFrame:
@@ -107,6 +117,31 @@ def merge(stored: DataFrame, incoming: DataFrame, table: Table, rule: Rule) -> D
     )
 
 
+def differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """The keys whose records differ, with their values afterwards, the `outcome`, and the columns an update `changed`.
+
+    Null equals null, and arrays compare as sets.
+    """
+    (old_rows, old), (new_rows, new) = _side(before, "before"), _side(after, "after")
+
+    def is_same(name: str) -> Column:
+        is_array = table.columns[name].startswith("array")
+        return id_set(old[name]) == id_set(new[name]) if is_array else old[name].eqNullSafe(new[name])
+
+    changed = F.concat_ws(",", *(F.when(~is_same(name), name) for name in sorted(table.values)))
+    outcome = F.when(_lacks_key(table, old), INSERTED).when(_lacks_key(table, new), DELETED).otherwise(UPDATED)
+    return (
+        old_rows.join(new_rows, _same_key(table, old, new), "full")
+        .select(
+            *(F.coalesce(new[name], old[name]).alias(name) for name in table.key),
+            *(new[name] for name in table.values),
+            outcome.alias("outcome"),
+            F.when(outcome == UPDATED, changed).alias("changed"),
+        )
+        .where(~F.col("changed").eqNullSafe(""))
+    )
+
+
 def _side(frame: DataFrame, alias: str) -> tuple[DataFrame, Record]:
     return frame.alias(alias), {name: F.col(f"{alias}.{name}") for name in frame.columns}
 

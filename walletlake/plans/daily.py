@@ -1,10 +1,10 @@
 """The scheduled job: text files to lake to stores, for one date or for every date that is due."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.dates import START_DATE, DateLike, as_date, date_range, delivered_between
@@ -16,7 +16,7 @@ from walletlake.schemas import FEEDS
 from walletlake.session import side_by_side
 from walletlake.sources.frames import count_by, listed, union_all
 from walletlake.sources.inbox import Inbox
-from walletlake.sources.store import retry_if_overtaken
+from walletlake.sources.store import KeyedStore, Receipt, retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 
@@ -26,14 +26,16 @@ class MissingFeed(FileNotFoundError):
 
 @dataclass(frozen=True)
 class StoreRun:
-    """What a run did for one store, as the rows behind each figure of its report."""
+    """What a run did for one store: the rows that it landed, and the receipt of its upsert."""
 
     name: str
     landed_rows: DataFrame
-    day_keys: DataFrame
-    inserted: DataFrame
-    advanced: DataFrame
-    stored_rows: DataFrame
+    store: KeyedStore
+    receipt: Receipt
+
+    def written(self, outcome: str) -> DataFrame:
+        """The records that the run inserted, or those that it updated."""
+        return self.receipt.written.where(F.col("outcome") == outcome)
 
 
 def run_dates(tables: Warehouse, inbox: Inbox, output: Warehouse, dates: Sequence[date]) -> list[StoreRun]:
@@ -45,31 +47,39 @@ def run_dates(tables: Warehouse, inbox: Inbox, output: Warehouse, dates: Sequenc
         landed = land(inbox, output, load.feed, dates)
         summary = load.summarise(delivered_between(landed, first, last), lookups[load.name])
         store = output.store(load.table)
-        written = retry_if_overtaken(lambda: store.upsert(summary, load.rule))
-        return StoreRun(
-            load.name,
-            landed_rows=landed,
-            day_keys=summary,
-            inserted=written.where(F.col("outcome") == INSERTED),
-            advanced=written.where((F.col("outcome") == UPDATED) & F.col("advanced")),
-            stored_rows=store.read(),
-        )
+        return StoreRun(load.name, landed, store, retry_if_overtaken(lambda: store.upsert(summary, load.rule)))
 
     return side_by_side(tables.spark, run, LOADS)
 
 
 def run_day(tables: Warehouse, inbox: Inbox, output: Warehouse, run_date: DateLike) -> DataFrame:
-    """Run one date and count what each store received. Nothing is written if a feed has no folder for it."""
+    """Run one date and count what each store received. Nothing is written if a feed has no delivery for it."""
     day = as_date(run_date)
     missing = [feed.label for feed in FEEDS if day not in inbox.dates(feed)]
     if missing:
         raise MissingFeed(f"{day} has no delivery of: {', '.join(missing)}")
     runs = run_dates(tables, inbox, output, [day])
-    figures = {
-        figure: union_all(getattr(run, figure).select(F.lit(run.name).alias("store")) for run in runs)
-        for figure in ("landed_rows", "day_keys", "inserted", "advanced", "stored_rows")
-    }
-    return count_by(listed(tables.spark, F.lit([run.name for run in runs]), "store"), **figures)
+
+    def rows(of: Callable[[StoreRun], DataFrame]) -> DataFrame:
+        return union_all(of(run).select(F.lit(run.name).alias("store")) for run in runs)
+
+    def figure(of: Callable[[Receipt], int]) -> Column:
+        return F.coalesce(*(F.when(F.col("store") == run.name, of(run.receipt)) for run in runs)).cast("bigint")
+
+    # The receipts were counted during the writes, and whole Parquet files are counted from their footers.
+    return count_by(
+        listed(tables.spark, F.lit([run.name for run in runs]), "store"),
+        landed_rows=rows(lambda run: run.landed_rows),
+        advanced=rows(lambda run: run.written(UPDATED).where("advanced")),
+        snapshot_rows=rows(lambda run: run.store.snapshot(run.receipt.version)),
+    ).select(
+        "store",
+        "landed_rows",
+        figure(lambda receipt: receipt.keys).alias("day_keys"),
+        figure(lambda receipt: receipt.inserted).alias("inserted"),
+        "advanced",
+        (F.col("snapshot_rows") + figure(lambda receipt: receipt.version.added)).alias("stored_rows"),
+    )
 
 
 def catch_up(
@@ -86,7 +96,7 @@ def catch_up(
     runs = run_dates(tables, inbox, output, complete)
     figures = {
         "landed_rows": union_all(run.landed_rows.select(F.col("batch_date").alias("run_date")) for run in runs),
-        **{f"new_{run.name}": run.inserted.select(F.col("first_date").alias("run_date")) for run in runs},
+        **{f"new_{run.name}": run.written(INSERTED).select(F.col("first_date").alias("run_date")) for run in runs},
     }
     status = F.when(F.array_contains(date_array(complete), F.col("run_date")), "done").otherwise("missing_feed")
     counts = count_by(listed(tables.spark, due, "run_date"), **figures)
@@ -102,7 +112,7 @@ def daily_run(
 ) -> DataFrame:
     """Run one date from its three text feeds to the three stores, and report what each store received.
 
-    Nothing is written unless all three feeds have a folder for the date. `advanced` counts the
+    Nothing is written unless all three feeds have at least a header for the date. `advanced` counts the
     stored records that moved on: to a newer profile, a later active date, or from given to used.
     """
     tables = Warehouse(spark, data_dir)

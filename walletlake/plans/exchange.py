@@ -10,12 +10,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.operators.merge import set_columns
+from walletlake.operators.merge import Record, Rule, Update, differs
 from walletlake.plans.loads import LOADS, Load
-from walletlake.session import side_by_side
-from walletlake.sources.documents import read_documents, to_document
+from walletlake.schemas import STORE_DOCUMENTS, Table
+from walletlake.session import settings, side_by_side
+from walletlake.sources.documents import PARSER_SETTINGS, last_writes, parse_documents, to_document
 from walletlake.sources.files import Location
-from walletlake.sources.frames import union_all
+from walletlake.sources.frames import materialize, union_all
 from walletlake.sources.store import KeyedStore, Version, retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
@@ -53,6 +54,34 @@ def export_documents(
     return union_all(side_by_side(spark, export, LOADS))
 
 
+def _exported_files(source: Location) -> DataFrame:
+    """The lines of all files in the subfolders of `source` that are named after a store, with their order."""
+    names = [load.name for load in LOADS if load.name in source.names()]
+    if not names:
+        raise FileNotFoundError(f"{source} has no folder named after a store")
+    return union_all(
+        source.spark.read.text(str(source / name), recursiveFileLookup=True).select(
+            F.lit(name).alias("store"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("document"),
+        )
+        for name in names
+    )
+
+
+def _set_present_fields(table: Table) -> Rule:
+    def rule(stored: Record, incoming: Record) -> Update:
+        values = {
+            name: F.when(incoming[name].isNull(), stored[name]).otherwise(incoming[name]["value"])
+            for name in table.values
+        }
+        return Update(values, differs(stored, values))
+
+    return rule
+
+
 def import_documents(
     spark: SparkSession,
     data_dir: str,
@@ -60,21 +89,30 @@ def import_documents(
     time_zone: str = "UTC",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Upsert JSON documents into the stores, to take over existing records, and list those that changed.
+    """Rebuild the three stores from JSON documents, in which later ones update only the fields they carry.
 
-    `documents_dir` has one subfolder for each store to be filled: demographic, activity or promotion.
+    The documents are a database's exports in the table `store_documents`, or else the files that `export_documents`
+    wrote to `documents_dir`, whose times may have microseconds. Stores that haven't been loaded yet start empty. A line
+    that isn't a JSON object with a readable `_id` is set aside, unchanged, in the table `rejected_documents`.
     """
     tables = Warehouse(spark, data_dir)
-    source = Location(spark, documents_dir) if documents_dir else tables.root / "documents"
-    loads = [load for load in LOADS if load.name in source.names()]
-    if not loads:
-        raise FileNotFoundError(f"{source} has no folder named after a store")
+    if documents_dir is None:
+        documents, order, digits = tables.read(STORE_DOCUMENTS), ["export_no", "doc_no"], 3
+    else:
+        documents = _exported_files(Location(spark, documents_dir))
+        order, digits = ["file_path", "file_block_start", "position"], 6
     output = tables.output(output_dir)
 
-    def take_over(load: Load) -> DataFrame:
-        records = read_documents(spark, str(source / load.name), load.table, time_zone)
-        store = output.store(load.table)
-        written = retry_if_overtaken(lambda: store.upsert(records, set_columns(*load.table.values)))
-        return written.select(*load.labels(), "outcome")
-
-    return union_all(side_by_side(spark, take_over, loads))
+    def take_over(load: Load) -> tuple[DataFrame, DataFrame]:
+        own = documents.where(F.col("store") == load.name)
+        parsed = parse_documents(own, load.table, time_zone, digits)
+        parsed = materialize(parsed.withColumn("document", F.when(F.col("key").isNull(), F.col("document"))))
+        store = KeyedStore(output.store(load.table).location, load.table)
+        writes = last_writes(parsed, load.table, order)
+        retry_if_overtaken(lambda: store.upsert(writes, _set_present_fields(load.table)))
+        return load.listing(store.read()), parsed.where(F.col("key").isNull()).select(*documents.columns)
+
+    with settings(spark, PARSER_SETTINGS):
+        records, rejected = zip(*side_by_side(spark, take_over, LOADS))
+    output.write_edition("rejected_documents", union_all(rejected))
+    return union_all(records)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from walletlake.dates import DateLike, date_range
 from walletlake.functions.times import date_array
 from walletlake.functions.totals import total
-from walletlake.schemas import FEEDS, PROMOTIONS, TRANSACTIONS, USERS, Feed
+from walletlake.schemas import CAMPAIGNS, FEEDS, LOOKUPS, PROMOTIONS, TRANSACTIONS, USERS, Feed, Table
 from walletlake.session import side_by_side
 from walletlake.sources.frames import listed, materialize, union_all
-from walletlake.sources.inbox import Inbox
+from walletlake.sources.inbox import Inbox, read_delimited
 from walletlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,30 @@ def land_promotions(
     return land_range(tables.inbox(inbox_dir), tables.output(output_dir), PROMOTIONS, first_date, last_date)
 
 
+def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the campaign settings and code names as the jobs read them from the folder's five tab-separated files.
+
+    Run it after editing one of them: a cell that can't be read shows as null. A missing file stops the job.
+    """
+    tables = Warehouse(spark, data_dir)
+    if missing := [str(file) for file in map(tables.text_file, LOOKUPS) if not file.exists()]:
+        raise FileNotFoundError(f"missing lookup files: {', '.join(missing)}")
+
+    def entries(table: Table) -> DataFrame:
+        rows = read_delimited(spark, str(tables.text_file(table)), table.columns)
+        names = table.values if table == CAMPAIGNS else ["name"]
+        return rows.toDF("code", *names).withColumn("lookup", F.lit(table.name))
+
+    return union_all(map(entries, LOOKUPS)).select("lookup", "code", "name", *CAMPAIGNS.values)
+
+
+def start_lake(tables: Warehouse, output: Warehouse, feed: Feed) -> None:
+    """Give an output folder that has no lake of the feed yet a copy of the feed's table, by date."""
+    if not output.lake(feed).dates():
+        # Rebalancing gives each date few files and still spreads a very large date over many tasks.
+        output.lake(feed).replace_dates(tables.read(feed).hint("rebalance", "batch_date"))
+
+
 def reland(inbox: Inbox, output: Warehouse, feed: Feed) -> DataFrame:
     """Land all of the feed's folders over the lake, and report every date before and after."""
     lake, delivered = output.lake(feed), inbox.dates(feed)
@@ -114,9 +138,7 @@ def reland_dates(
     inbox, output = tables.inbox(inbox_dir), tables.output(output_dir)
 
     def run(feed: Feed) -> DataFrame:
-        if not output.lake(feed).dates():
-            # Rebalancing gives each date few files and still spreads a very large date over many tasks.
-            output.lake(feed).replace_dates(tables.read(feed).hint("rebalance", "batch_date"))
+        start_lake(tables, output, feed)
         return reland(inbox, output, feed)
 
     return union_all(side_by_side(spark, run, FEEDS))

@@ -7,6 +7,7 @@ A backfill of a year is therefore one scan of the feed and one join with the sto
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from walletlake.schemas import (
     Table,
 )
 from walletlake.sources.frames import union_all
-from walletlake.sources.store import KeyedStore, Progress, retry_if_overtaken
+from walletlake.sources.store import KeyedStore, retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 
@@ -51,6 +52,10 @@ class Load:
         """`store` and `record_key`, which identify a record in a list that covers all three stores."""
         return [F.lit(self.name).alias("store"), F.col(*self.table.key).cast("string").alias("record_key")]
 
+    def listing(self, records: DataFrame) -> DataFrame:
+        """Records of the store with their `labels` in place of the key."""
+        return records.select(*self.labels(), *self.table.values)
+
     def summary(self, tables: Warehouse, first: DateLike | None, last: DateLike | None) -> DataFrame:
         """One row per key for a range of landed dates."""
         rows = delivered_between(tables.read(self.feed), first, last)
@@ -59,20 +64,14 @@ class Load:
     def run_date(self, tables: Warehouse, output: Warehouse, run_date: DateLike) -> DataFrame:
         """Upsert one date, and return the whole store with each record's outcome."""
         day = as_date(run_date)
-        store, summary = output.store(self.table), self.summary(tables, day, day)
-        return with_outcomes(store, retry_if_overtaken(lambda: store.upsert(summary, self.rule)))
+        return upsert_and_list(output.store(self.table), self.summary(tables, day, day), self.rule)
 
     def backfill(
-        self,
-        tables: Warehouse,
-        output: Warehouse,
-        first: DateLike | None,
-        last: DateLike | None,
-        progress: Progress | None = None,
+        self, tables: Warehouse, output: Warehouse, first: DateLike | None = None, last: DateLike | None = None
     ) -> DataFrame:
         """Merge a range of dates into a new snapshot, and return the whole store."""
         store, summary = output.store(self.table), self.summary(tables, first, last)
-        retry_if_overtaken(lambda: store.rewrite(summary, self.rule, progress))
+        retry_if_overtaken(lambda: store.rewrite(summary, self.rule))
         return store.read()
 
 
@@ -82,9 +81,15 @@ PROMOTION_LOAD = Load("promotion", PROMOTIONS, CAMPAIGNS, PROMOTION, promotion.s
 LOADS = (DEMOGRAPHIC_LOAD, ACTIVITY_LOAD, PROMOTION_LOAD)
 
 
-def with_outcomes(store: KeyedStore, written: DataFrame) -> DataFrame:
-    """The store's records, each marked 'inserted', 'updated' or 'kept' by the upsert that wrote `written`."""
-    kept = store.read().join(written, list(store.table.key), "left_anti").withColumn("outcome", F.lit(KEPT))
+def upsert_and_list(store: KeyedStore, incoming: DataFrame, rule: Rule) -> DataFrame:
+    """Upsert, and return all the store's records, each marked as 'inserted', 'updated' or 'kept'."""
+
+    def load() -> tuple[DataFrame, DataFrame]:
+        base = store.version()
+        return store.read(base), store.upsert(incoming, rule, base=base).written
+
+    before, written = retry_if_overtaken(load)
+    kept = before.join(written, list(store.table.key), "left_anti").withColumn("outcome", F.lit(KEPT))
     return kept.unionByName(written.select(*kept.columns))
 
 
@@ -160,7 +165,7 @@ def activity_rebuild_any_order(
     tables = Warehouse(spark, data_dir)
     store = KeyedStore(tables.output(output_dir).store(ACTIVITY).location, ACTIVITY)
     for first, last in ((day, None), (None, day)):
-        store.rewrite(ACTIVITY_LOAD.summary(tables, first, last), ACTIVITY_LOAD.rule)
+        retry_if_overtaken(partial(store.rewrite, ACTIVITY_LOAD.summary(tables, first, last), ACTIVITY_LOAD.rule))
     return store.read()
 
 
@@ -168,7 +173,7 @@ def partial_upsert_ages(spark: SparkSession, data_dir: str, output_dir: str | No
     """Refresh the ages in the demographic store for the current year, leaving all other fields alone."""
     tables = Warehouse(spark, data_dir)
     store = tables.output(output_dir).store(DEMOGRAPHIC)
-    return with_outcomes(store, store.upsert(demographic.current_ages(tables.read(USERS)), set_columns("age")))
+    return upsert_and_list(store, demographic.current_ages(tables.read(USERS)), set_columns("age"))
 
 
 def pending_changes(

@@ -1,44 +1,59 @@
 """Long loads that can stop anywhere and carry on from what is on disk.
 
 The three stores are written one after another, so a crash can leave them at different dates. Each store
-publishes the last date it has reached together with its records. A restart reads that and nothing else.
+publishes the dates it has loaded together with its records. A restart reads that and nothing else, and so also
+finds a date that landed after later ones had been loaded.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.dates import DateLike, as_date, delivered_between
+from walletlake.functions.times import date_array
 from walletlake.plans.loads import ACTIVITY_LOAD, DEMOGRAPHIC_LOAD, LOADS, PROMOTION_LOAD, Load
 from walletlake.session import side_by_side
-from walletlake.sources.frames import union_all
+from walletlake.sources.frames import listed, union_all
+from walletlake.sources.store import KeyedStore, retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
-_LOADED_THROUGH = "loaded_through"
+_LOADED_DATES = "loaded_dates"
 
 
-def loaded_through(output: Warehouse, load: Load) -> date | None:
-    """The last date that `load_history` has merged into the store."""
-    reached = output.store(load.table).version().progress.get(_LOADED_THROUGH)
-    return as_date(reached) if reached else None
+def unloaded_dates(tables: Warehouse, store: KeyedStore, load: Load, last_date: DateLike | None = None) -> list[date]:
+    """The landed dates with rows, up to `last_date`, that `load_dates` hasn't merged into the store, ascending."""
+    landed = delivered_between(tables.read(load.feed), None, last_date).agg(F.collect_set("batch_date")).first()[0]
+    return sorted(set(landed) - set(map(as_date, store.version().progress.get(_LOADED_DATES, []))))
+
+
+def load_dates(tables: Warehouse, store: KeyedStore, load: Load, dates: Sequence[date]) -> None:
+    """Upsert some landed dates in one load, and note them as loaded in the same version."""
+    rows = tables.read(load.feed).where(F.col("batch_date").isin(list(dates)))
+    summary = load.summarise(rows, tables.lookup(load.lookup))
+
+    def upsert() -> None:
+        base = store.version()
+        loaded = sorted({*base.progress.get(_LOADED_DATES, []), *map(str, dates)})
+        store.upsert(summary, load.rule, {_LOADED_DATES: loaded}, base)
+
+    retry_if_overtaken(upsert)
 
 
 def load_history(
     tables: Warehouse, output: Warehouse, last_date: DateLike | None = None, loads: Sequence[Load] = LOADS
-) -> None:
-    """Take each store from the date it has reached to its feed's newest date, or to `last_date` at most."""
+) -> DataFrame:
+    """Give each store the dates that it lacks, up to `last_date` at most, and list them."""
 
-    def advance(load: Load) -> None:
-        newest = delivered_between(tables.read(load.feed), None, last_date).agg(F.max("batch_date")).first()[0]
-        reached = loaded_through(output, load)
-        if newest is None or (reached is not None and reached >= newest):
-            return
-        first = None if reached is None else reached + timedelta(days=1)
-        load.backfill(tables, output, first, newest, {_LOADED_THROUGH: newest.isoformat()})
+    def advance(load: Load) -> DataFrame:
+        store = output.store(load.table)
+        if dates := unloaded_dates(tables, store, load, last_date):
+            load_dates(tables, store, load, dates)
+        loaded = listed(tables.spark, date_array(dates), "batch_date")
+        return loaded.select(F.lit(load.name).alias("store"), "batch_date")
 
-    side_by_side(tables.spark, advance, loads)
+    return union_all(side_by_side(tables.spark, advance, loads))
 
 
 def store_marks(output: Warehouse) -> DataFrame:
@@ -48,11 +63,9 @@ def store_marks(output: Warehouse) -> DataFrame:
 
 
 def resume_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all landed dates that the stores in `output_dir` haven't reached yet, and list their keys."""
+    """Load every landed date that a store in `output_dir` lacks, however late it came, and list those dates."""
     tables = Warehouse(spark, data_dir)
-    output = tables.output(output_dir)
-    load_history(tables, output)
-    return store_marks(output)
+    return load_history(tables, tables.output(output_dir))
 
 
 def resume_after_stop(
@@ -66,4 +79,5 @@ def resume_after_stop(
     tables = Warehouse(spark, data_dir)
     output = tables.output(output_dir)
     load_history(tables, output, as_date(stop_date), [DEMOGRAPHIC_LOAD])
-    return resume_load(spark, data_dir, str(output.root))
+    resume_load(spark, data_dir, str(output.root))
+    return store_marks(output)

@@ -11,6 +11,7 @@ from walletlake.operators.merge import Record, Update
 from walletlake.reports.audiences import customer_overview
 from walletlake.schemas import Table
 from walletlake.sources.files import Location
+from walletlake.sources.store import retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 CUSTOMER_SEGMENTS = Table("customer_segments", {"user_id": "bigint", "segments": "array<string>"}, key=("user_id",))
@@ -56,10 +57,15 @@ def refresh_segments(
     definitions = json.loads(Location(spark, definitions_file).read_text()) if definitions_file else STANDARD_SEGMENTS
     store = Warehouse(spark, data_dir).output(output_dir).store(CUSTOMER_SEGMENTS)
     members = assign_segments(customer_overview(spark, data_dir, as_of), definitions, as_of)
-    # Someone who was known only as the holder of a voucher can drop out of the overview, and must leave too.
-    everyone = members.join(store.read().select("user_id"), "user_id", "full")
+
+    def refresh() -> DataFrame:
+        base = store.version()
+        # Someone who was known only as the holder of a voucher can drop out of the overview, and must leave too.
+        everyone = members.join(store.read(base).select("user_id"), "user_id", "full")
+        return store.upsert(everyone, move_between_segments, base=base).written
+
     return (
-        store.upsert(everyone, move_between_segments)
+        retry_if_overtaken(refresh)
         .unpivot("user_id", ["entered", "left"], "change", "names")
         .select("user_id", F.explode("names").alias("segment"), "change")
     )

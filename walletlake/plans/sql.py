@@ -13,6 +13,7 @@ from walletlake.records.sql import (
     PROMOTION_DAY,
 )
 from walletlake.reports.sql import CUSTOMER_OVERVIEW
+from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, FEEDS, PROMOTION, Table
 from walletlake.sources.sql import (
     DATA_LINES,
     FEED_ROWS,
@@ -20,6 +21,7 @@ from walletlake.sources.sql import (
     PARSED_ROWS,
     PARSED_TRANSACTIONS,
     PARSED_USERS,
+    parsed,
 )
 
 LAND_USERS, LAND_TRANSACTIONS, LAND_PROMOTIONS = PARSED_USERS, PARSED_TRANSACTIONS, PARSED_PROMOTIONS
@@ -90,7 +92,13 @@ SELECT user_id, coalesce(a.age, s.age) AS age, profile_level, gender, updated_ti
 FROM stored_demographic s FULL JOIN ages a USING (user_id)
 """
 
-RESUME_LOAD = RESUME_AFTER_STOP = f"""
+RESUME_LOAD = """
+SELECT 'demographic' AS store, batch_date FROM user_updates
+UNION SELECT 'activity', batch_date FROM wallet_transactions
+UNION SELECT 'promotion', batch_date FROM voucher_events
+"""
+
+RESUME_AFTER_STOP = f"""
 SELECT 'demographic' AS store, user_id::VARCHAR AS record_key, updated_time FROM ({DEMOGRAPHIC_BACKFILL})
 UNION ALL BY NAME
 SELECT 'activity' AS store, user_id::VARCHAR AS record_key, last_active_date FROM ({ACTIVITY_BACKFILL})
@@ -185,3 +193,71 @@ FROM (
 ) UNPIVOT (belongs FOR segment IN (COLUMNS(* EXCLUDE (user_id))))
 WHERE belongs
 """
+
+
+def _compacted(store: str, days: str, log: str, key: str, advanced: str) -> str:
+    return f"""
+SELECT '{store}' AS store,
+       (SELECT count(*) FROM (SELECT {key} FROM stored_{store} UNION SELECT {key} FROM ({days}))) AS records,
+       (SELECT count(DISTINCT {key}) FROM ({days}) d JOIN stored_{store} s USING ({key}) WHERE {advanced}) AS advanced,
+       (SELECT count(*) FROM stored_{store})
+           + (SELECT count(DISTINCT ({key}, date_trunc('month', batch_date))) FROM ({log})) AS rows_before
+"""
+
+
+_DATED_AND_NEWER = f"d.updated_time IS NOT NULL AND ({_NEWER_PROFILE})"
+
+COMPACT_STORES = f"""
+SELECT *, records AS rows_after FROM (
+    {_compacted("demographic", DEMOGRAPHIC_DAY, DEMOGRAPHIC_CHANGE_LOG, "user_id", _DATED_AND_NEWER)}
+    UNION ALL {_compacted("activity", DAILY_ACTIVITY, ACTIVITY_CHANGE_LOG, "user_id", _LATER_ACTIVITY)}
+    UNION ALL {_compacted("promotion", PROMOTION_DAY, PROMOTION_CHANGE_LOG, "voucher_code", _NOW_USED)}
+)
+"""
+
+
+def _erased(table: str, customer: str, is_feed: bool) -> str:
+    return f"""
+SELECT '{table}' AS table_name, {"batch_date" if is_feed else "NULL::DATE"} AS batch_date, count(*) AS rows_before,
+       count(*) FILTER (asked) AS rows_erased, count(*) FILTER (NOT asked) AS rows_after,
+       count(DISTINCT {customer}) FILTER (asked) AS customers_erased,
+       count(DISTINCT {customer}) FILTER (NOT asked) AS customers_after
+FROM (SELECT *, EXISTS (FROM erasure_requests r WHERE r.user_id = t.{customer}) AS asked FROM {table} t)
+{"GROUP BY batch_date" if is_feed else ""}
+"""
+
+
+ERASE_CUSTOMERS = " UNION ALL ".join(
+    [
+        *(_erased(feed.name, feed.user_column, is_feed=True) for feed in FEEDS),
+        _erased("stored_demographic", "user_id", is_feed=False),
+        _erased("stored_activity", "user_id", is_feed=False),
+        _erased("stored_promotion", "customer_id", is_feed=False),
+    ]
+)
+
+_RELANDED_FEEDS = ", ".join(
+    f"""{feed.name} AS (
+    FROM {feed.name} WHERE batch_date NOT IN (SELECT batch_date FROM feed_lines WHERE feed = '{feed.label}')
+    UNION ALL {parsed(feed)})"""
+    for feed in FEEDS
+)
+
+
+def _repaired(store: str, table: Table, backfill: str) -> str:
+    [key] = table.key
+    names = (f"CASE WHEN old.{name} IS DISTINCT FROM new.{name} THEN '{name}' END" for name in sorted(table.values))
+    return f"""
+SELECT '{store}' AS store, {key}::VARCHAR AS record_key,
+       CASE WHEN old.{key} IS NULL THEN 'inserted' WHEN new.{key} IS NULL THEN 'deleted' ELSE 'updated' END AS outcome,
+       CASE WHEN outcome = 'updated' THEN concat_ws(',', {", ".join(names)}) END AS changed
+FROM ({backfill}) old FULL JOIN (WITH {_RELANDED_FEEDS} SELECT * FROM ({backfill})) new USING ({key})
+WHERE changed IS DISTINCT FROM ''
+"""
+
+
+REPAIR_AFTER_REDELIVERY = f"""
+{_repaired("demographic", DEMOGRAPHIC, DEMOGRAPHIC_BACKFILL)}
+UNION ALL {_repaired("activity", ACTIVITY, ACTIVITY_BACKFILL)}
+UNION ALL {_repaired("promotion", PROMOTION, PROMOTION_BACKFILL)}
+"""

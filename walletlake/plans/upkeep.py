@@ -1,11 +1,69 @@
-"""Finding the space that the stores no longer need. Loads never delete, so that readers are never cut off."""
+"""Keeping the stores small and quick to read. Loads neither compact nor delete, so readers are never cut off."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import groupby
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from walletlake.plans.loads import ACTIVITY_LOAD, LOADS, PROMOTION_LOAD, Load
+from walletlake.plans.resume import load_dates, unloaded_dates
+from walletlake.records.promotion import GIVEN, USED
 from walletlake.schemas import Table
+from walletlake.session import side_by_side
+from walletlake.sources.frames import count_by, listed, union_all
+from walletlake.sources.store import KeyedStore, retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 
+def compact_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the changes in the warehouse's three stores into one row per record, and count rows before and after.
+
+    No value changes, and loads and readers may run meanwhile. Schedule it about once a week.
+    """
+    tables = Warehouse(spark, data_dir)
+    return union_all(
+        side_by_side(spark, lambda load: _report(spark, load, **_compact(tables.existing_store(load.table))), LOADS)
+    )
+
+
+def compact_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the dates that the three stores lack, a month at a time, then compact them and report on each.
+
+    `advanced` counts the starting records that have moved on: to a newer profile, a later active date, or from given
+    to used. `rows_before` and `rows_after` count the rows in the current version's files, superseded ones included.
+    """
+    tables = Warehouse(spark, data_dir)
+    output = tables.output(output_dir)
+
+    def run(load: Load) -> DataFrame:
+        store = output.store(load.table)
+        for _, month in groupby(unloaded_dates(tables, store, load), key=lambda day: (day.year, day.month)):
+            load_dates(tables, store, load, list(month))
+        rows = _compact(store)
+        both = store.read(store.initial).alias("old").join(store.read().alias("new"), list(load.table.key))
+        return _report(spark, load, records=store.read(), advanced=both.where(_has_advanced(load)), **rows)
+
+    return union_all(side_by_side(spark, run, LOADS))
+
+
+def _compact(store: KeyedStore) -> dict[str, DataFrame]:
+    before = store.version()
+    retry_if_overtaken(store.compact)
+    return {"rows_before": store.rows_in(before.folders), "rows_after": store.rows_in(store.version().folders)}
+
+
+def _has_advanced(load: Load) -> Column:
+    if load == PROMOTION_LOAD:
+        return (F.col("old.status") == GIVEN) & (F.col("new.status") == USED)
+    mark = "last_active_date" if load == ACTIVITY_LOAD else "updated_time"
+    return ~F.col(f"old.{mark}").eqNullSafe(F.col(f"new.{mark}"))
+
+
+def _report(spark: SparkSession, load: Load, **counted: DataFrame) -> DataFrame:
+    labelled = {name: rows.select(F.lit(load.name).alias("store")) for name, rows in counted.items()}
+    return count_by(listed(spark, F.lit([load.name]), "store"), **labelled)
+
+
 def superseded_folders(spark: SparkSession, data_dir: str, keep_versions: int = 7) -> DataFrame:
     """The folders of every store that its newest versions don't use, with their size.
 

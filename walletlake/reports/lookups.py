@@ -3,41 +3,86 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.dates import START_DATE, DateLike, as_date, delivered_between
 from walletlake.operators.lookup import lookup
 from walletlake.operators.numbering import assign_batches
+from walletlake.plans.loads import LOADS, Load
 from walletlake.records.transactions import succeeded
 from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, PROMOTION, PROMOTIONS, TRANSACTIONS, USERS
+from walletlake.session import side_by_side
+from walletlake.sources.frames import union_all
+from walletlake.sources.store import retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 BATCH_SIZE = 1000
 
 
-def lookup_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored activity records, unchanged, of all users with a successful transaction in the feed."""
+def fetch_day_records(
+    spark: SparkSession, data_dir: str, run_date: DateLike = START_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """The records of all three stores, exactly as stored, that one date's run has to merge with.
+
+    Only that date of each feed is read, and only the buckets of each store that its keys fall into. A store that
+    isn't bucketed yet is first written so in `output_dir`.
+    """
+    day, tables = as_date(run_date), Warehouse(spark, data_dir)
+    output = tables.output(output_dir)
+
+    def fetch(load: Load) -> DataFrame:
+        store = output.store(load.table)
+        if not store.version().buckets:
+            retry_if_overtaken(store.lay_out)
+        keys = load.summary(tables, day, day).select(*load.table.key)
+        return load.listing(lookup(store.read(around=keys), keys, *load.table.key))
+
+    return union_all(side_by_side(spark, fetch, LOADS))
+
+
+def lookup_stored_users(
+    spark: SparkSession, data_dir: str, first_date: DateLike | None = None, last_date: DateLike | None = None
+) -> DataFrame:
+    """The stored activity records, unchanged, of the users with a successful transaction on some or all dates."""
     tables = Warehouse(spark, data_dir)
-    users = tables.read(TRANSACTIONS).where(succeeded()).select("user_id")
-    return lookup(tables.records(ACTIVITY), users, "user_id")
+    users = delivered_between(tables.read(TRANSACTIONS), first_date, last_date).where(succeeded()).select("user_id")
+    return lookup(tables.records(ACTIVITY, around=users), users, "user_id")
 
 
-def lookup_stored_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each date, the stored records of the voucher codes that its events mention."""
+def lookup_stored_vouchers(
+    spark: SparkSession, data_dir: str, first_date: DateLike | None = None, last_date: DateLike | None = None
+) -> DataFrame:
+    """For each of some or all dates, the stored records of the voucher codes that its events mention."""
     tables = Warehouse(spark, data_dir)
-    codes = tables.read(PROMOTIONS).select("batch_date", "voucher_code")
-    return lookup(tables.records(PROMOTION), codes, "voucher_code").select("batch_date", *PROMOTION.columns)
+    codes = delivered_between(tables.read(PROMOTIONS), first_date, last_date).select("batch_date", "voucher_code")
+    stored = tables.records(PROMOTION, around=codes)
+    return lookup(stored, codes, "voucher_code").select("batch_date", *PROMOTION.columns)
 
 
-def batched_key_lookup(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """The stored profiles of the feed's users, each with its key's number and batch.
+def batched_key_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    batch_size: int = BATCH_SIZE,
+    first_date: DateLike | None = None,
+    last_date: DateLike | None = None,
+) -> DataFrame:
+    """The stored profiles of the users of some or all dates, each with its key's number and batch.
 
     All batches are answered by one join. A key that isn't stored still uses up its number.
     """
     tables = Warehouse(spark, data_dir)
-    return assign_batches(tables.read(USERS), "user_id", batch_size).join(tables.records(DEMOGRAPHIC), "user_id")
+    users = delivered_between(tables.read(USERS), first_date, last_date)
+    return assign_batches(users, "user_id", batch_size).join(tables.records(DEMOGRAPHIC, around=users), "user_id")
 
 
-def key_batch_lists(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def key_batch_lists(
+    spark: SparkSession,
+    data_dir: str,
+    batch_size: int = BATCH_SIZE,
+    first_date: DateLike | None = None,
+    last_date: DateLike | None = None,
+) -> DataFrame:
     """Each date's active users as ascending comma-separated lists, one per request to an outside system."""
-    active = Warehouse(spark, data_dir).read(TRANSACTIONS).where(succeeded())
+    transactions = Warehouse(spark, data_dir).read(TRANSACTIONS)
+    active = delivered_between(transactions, first_date, last_date).where(succeeded())
     keys = F.sort_array(F.collect_list("user_id")).cast("array<string>")
     return (
         assign_batches(active, "user_id", batch_size, within=["batch_date"])

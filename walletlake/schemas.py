@@ -144,4 +144,11 @@ PROFILE_LEVELS = Table(
 APPS = Table("apps", {"app_id": "bigint", "app_name": "string"}, key=("app_id",))
 LOOKUPS = (CAMPAIGNS, TRANS_TYPES, GENDERS, PROFILE_LEVELS, APPS)
 
-TABLES = (*FEEDS, FEED_LINES, DEMOGRAPHIC, ACTIVITY, PROMOTION, *LOOKUPS)
+ERASURE_REQUESTS = Table("erasure_requests", {"user_id": "bigint", "request_date": "date"})
+STORE_DOCUMENTS = Table(
+    "store_documents",
+    {"doc_no": "bigint", "store": "string", "export_no": "int", "document": "string"},
+    key=("doc_no",),
+)
+
+TABLES = (*FEEDS, FEED_LINES, DEMOGRAPHIC, ACTIVITY, PROMOTION, *LOOKUPS, ERASURE_REQUESTS, STORE_DOCUMENTS)

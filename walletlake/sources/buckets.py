@@ -1,14 +1,15 @@
-"""Parquet folders bucketed by a table's key, which join on that key without being shuffled.
+"""Parquet folders bucketed by the first column of a table's key. They join unshuffled, and can be read in part.
 
 Spark knows about buckets only through its catalog. Each folder is therefore registered for a moment as an
 external table with a unique name. Dropping such a table leaves its files alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.schemas import Table
 
@@ -25,14 +26,26 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 def write_bucketed(rows: DataFrame, folder: str, table: Table, buckets: int) -> None:
     """Write one sorted file per bucket into a new folder."""
     with _passing_name(rows.sparkSession) as name:
-        writer = rows.repartition(buckets, *table.key).write.bucketBy(buckets, *table.key).sortBy(*table.key)
+        writer = rows.repartition(buckets, table.key[0]).write.bucketBy(buckets, table.key[0]).sortBy(*table.key)
         writer.saveAsTable(name, format="parquet", path=folder)
 
 
-def read_bucketed(spark: SparkSession, folder: str, table: Table, buckets: int) -> DataFrame:
-    """Read a folder that `write_bucketed` wrote with this number of buckets."""
-    key = ", ".join(table.key)
-    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets:d} BUCKETS"
+def buckets_of(keys: DataFrame, table: Table, buckets: int) -> list[int]:
+    """The numbers of the buckets that can hold any of `keys`. Only these are collected, never a key."""
+    name = table.key[0]
+    number = F.pmod(F.hash(F.col(name).cast(table.columns[name])), F.lit(buckets))
+    return keys.agg(F.collect_set(number)).first()[0]
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, table: Table, buckets: int, only: Collection[int] | None = None
+) -> DataFrame:
+    """Read a folder that `write_bucketed` wrote with this number of buckets, or `only` the files of some of them."""
+    layout = f"CLUSTERED BY ({table.key[0]}) SORTED BY ({', '.join(table.key)}) INTO {buckets:d} BUCKETS"
     with _passing_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout} LOCATION ?", [folder])
-        return spark.table(name)
+        rows = spark.table(name)
+    if only is None or len(only) == buckets:
+        return rows
+    # Spark ends the stem of a file's name with its bucket, and tests conditions on names before it opens any file.
+    return rows.where(F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).try_cast("int").isin(list(only)))

@@ -5,11 +5,14 @@ is `_id`, and a date or time is an instant, written `{"$date": "2021-11-01T09:30
 times have no zone, so both directions are told the `time_zone` in which they are meant.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletlake.functions.cells import read_cell
+from walletlake.functions.filters import computed_once, filled
 from walletlake.functions.times import from_epoch_micros
-from walletlake.operators.latest import greatest_per_key
 from walletlake.schemas import Table
 
 # The documents' field names, where they differ from the column names.
@@ -28,8 +31,14 @@ FIELD_NAMES = {
     "campaign_id": "campaignID",
 }
 
+# Without this setting, Spark's parser refuses an object that names a member twice.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _TIME_TYPES = ("date", "timestamp_ntz")
 
+# The first millisecond of the year 1 and the last of the year 9999.
+_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
 
 def to_document(table: Table, time_zone: str = "UTC") -> Column:
     """A record of `table` as one line of JSON. Nulls are written out, so that an upsert clears those fields."""
@@ -40,26 +49,38 @@ def to_document(table: Table, time_zone: str = "UTC") -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def read_documents(spark: SparkSession, folder: str, table: Table, time_zone: str = "UTC") -> DataFrame:
-    """The documents in all files below `folder`, as one record of `table` per key.
+def parse_documents(documents: DataFrame, table: Table, time_zone: str = "UTC", digits: int = 3) -> DataFrame:
+    """Add to each `document` its `key` in `table`, and the struct `fields` with what it says about the other columns.
 
-    A missing field is null and an unknown one is ignored, but a line that can't be read or has no key fails the
-    job. Of several documents for one key, the one whose file comes last by path wins.
+    The key is null unless the line is one JSON object with a readable `_id`. A field that the document lacks is null.
+    One that it has is a struct around its `value`, which is null if it is null or doesn't fit the column's type.
+    Unknown fields are ignored, and times may have so many `digits` of a second.
     """
-    layout = ", ".join(
-        f"{_field(table, name)} {'struct<`$date`: string>' if kind in _TIME_TYPES else kind}"
-        for name, kind in table.columns.items()
-    )
+    members = F.col("members")
 
     def value(name: str) -> Column:
-        field, kind = F.col(_field(table, name)), table.columns[name]
-        if name in table.key:
-            return F.coalesce(field, F.raise_error(f"a document below {folder} has no _id"))
-        return _from_instant(field, time_zone).cast(kind) if kind in _TIME_TYPES else field
+        member, kind = members[_field(table, name)], table.columns[name]
+        if kind in _TIME_TYPES:
+            return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), _instant(member, digits)).cast(kind)
+        return _text(member) if kind == "string" else _ids(member) if "array" in kind else _integer(member, kind)
+
+    fields = (
+        F.when(F.map_contains_key(members, _field(table, name)), F.struct(value(name).alias("value"))).alias(name)
+        for name in table.values
+    )
+    return documents.withColumn("members", computed_once(_whole_object(F.col("document")))).select(
+        *documents.columns, value(*table.key).alias("key"), F.struct(*fields).alias("fields")
+    )
+
+
+def last_writes(parsed: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """Per key of parsed documents, each field as the last document that has it left it; null if none has."""
 
-    documents = spark.read.json(folder, schema=layout, mode="FAILFAST", recursiveFileLookup=True)
-    records = documents.select(*(value(name).alias(name) for name in table.columns), "_metadata.file_path")
-    return greatest_per_key(records, table.key, ["file_path", *table.values]).drop("file_path")
+    def last(name: str) -> Column:
+        field = F.col("fields")[name]
+        return F.max(F.when(field.isNotNull(), F.struct(*order, field["value"].alias("value")))).alias(name)
+
+    return parsed.where(filled("key")).groupBy(F.col("key").alias(*table.key)).agg(*map(last, table.values))
 
 
 def _field(table: Table, name: str) -> str:
@@ -72,9 +93,49 @@ def _to_instant(time: Column, time_zone: str) -> Column:
     return F.when(time.isNotNull(), F.struct(text.alias("$date")))
 
 
-def _from_instant(instant: Column, time_zone: str) -> Column:
-    """Instants before 1970 come as `{"$numberLong": "<milliseconds>"}` instead of as text."""
-    text = instant["$date"]
-    millis = F.get_json_object(text, "$['$numberLong']").cast("bigint")
-    micros = F.when(text.startswith("{"), millis * 1000).otherwise(F.unix_micros(text.cast("timestamp_ltz")))
-    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_epoch_micros(micros))
+def _whole_object(line: Column) -> Column:
+    """The members of a line that is one JSON object and nothing else.
+
+    Spark's parser stops after the first value. So the line is parsed as the first of two, with its digest as second.
+    """
+    digest = F.md5(line)
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), digest, F.lit('"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(pair), lambda both: (F.size(both) == 2) & (_text(F.get(both, 1)) == digest))
+    return _members(F.get(whole, 0)[0])
+
+
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string, variant>")
+
+
+def _only(value: Column, name: str) -> Column:
+    """The member `name` of an object that has no other."""
+    return F.when(F.size(_members(value)) == 1, _members(value)[name])
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def _spelled_integer(value: Column) -> Column:
+    return F.when(_text(value).rlike(r"\A-?[0-9]+\z"), _text(value).try_cast("bigint"))
+
+
+def _integer(value: Column, kind: str = "bigint") -> Column:
+    wrapped = _spelled_integer(F.coalesce(_only(value, "$numberLong"), _only(value, "$numberInt")))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).otherwise(wrapped).try_cast(kind)
+
+
+def _ids(value: Column) -> Column:
+    """An array of integers and nulls. Any other element spoils all of it."""
+    elements = value.try_cast("array<variant>")
+    fits = F.forall(elements, lambda one: one.isNull() | F.is_variant_null(one) | _integer(one).isNotNull())
+    return F.when(fits, F.transform(elements, lambda one: _integer(one)))
+
+
+def _instant(value: Column, digits: int) -> Column:
+    """A time in UTC, written as text or as `{"$numberLong": "<milliseconds since 1970>"}`."""
+    text, millis = _text(_only(value, "$date")), _spelled_integer(_only(_only(value, "$date"), "$numberLong"))
+    shape = rf"\A([0-9-]{{10}}T[0-9:]{{8}}(?:\.[0-9]{{1,{digits:d}}})?)Z\z"
+    written = read_cell(F.translate(F.regexp_extract(text, shape, 1), "T", " "), "timestamp_ntz")
+    return F.when(millis.between(*_MILLIS_RANGE), from_epoch_micros(millis * 1000)).otherwise(written)

@@ -4,7 +4,8 @@ A load writes only the records it changes, as a new folder. It then publishes a
 lists the full snapshot and the change sets on top of it. Readers follow the newest version file, so they
 never see a half-written load, and a load that dies leaves the store as it was.
 
-Large snapshots are bucketed by key. A load then shuffles its own rows and the recent changes, never the snapshot.
+A load never rewrites what it doesn't change, so change sets pile up until `compact` folds them into a new snapshot.
+That is bucketed by key. Later loads and lookups open only the buckets of their keys, and never shuffle the snapshot.
 """
 
 import json
@@ -15,34 +16,31 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import TypeVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from walletlake.operators.latest import greatest_per_key
-from walletlake.operators.merge import Rule, changed_records, merge, set_columns
+from walletlake.operators.merge import DELETED, INSERTED, Rule, changed_records, differences, merge, set_columns
 from walletlake.schemas import Table
-from walletlake.sources.buckets import read_bucketed, write_bucketed
+from walletlake.sources.buckets import buckets_of, read_bucketed, write_bucketed
 from walletlake.sources.files import Location
 from walletlake.sources.frames import empty_frame, union_all
 
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
-Progress = dict[str, str | int]
+Progress = dict[str, int | list[str]]
 
 _VERSION_FILE = "version.json"
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 2**16
 
-# Change sets are folded into the snapshot once they make up this share of the store's bytes.
-_FOLD_SHARE = 0.2
-
 
 class ConcurrentLoad(RuntimeError):
     """Another load reached the store first. Nothing was changed, and this load can be run again."""
 
 
 def retry_if_overtaken(load: Callable[[], T], attempts: int = 16) -> T:
-    """Repeat a load until no other one overtakes it. Its input must not have been derived from the store."""
+    """Repeat a load until no other one overtakes it. Whatever it takes from the store, it must read anew."""
     for _ in range(attempts - 1):
         try:
             return load()
@@ -53,13 +51,18 @@ def retry_if_overtaken(load: Callable[[], T], attempts: int = 16) -> T:
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up the store at one moment, and how far its loads had come by then."""
+    """The folders that make up the store at one moment, and how far its loads had come by then.
+
+    `columns` are those of all its writers so far, and `added` is how many more records it has than its snapshot.
+    """
 
     number: int = 0
     snapshot: str | None = None
     buckets: int = 0
     changes: list[str] = field(default_factory=list)
     progress: Progress = field(default_factory=dict)
+    columns: dict[str, str] = field(default_factory=dict)
+    added: int = 0
 
     @property
     def folders(self) -> list[str]:
@@ -72,14 +75,26 @@ class Version:
         return replace(self, snapshot=snapshot, changes=[convert(path) for path in self.changes])
 
 
+@dataclass(frozen=True)
+class Receipt:
+    """What an upsert did: the records as `written`, the numbers of `keys` and `inserted` ones, and its `version`."""
+
+    written: DataFrame
+    keys: int
+    inserted: int
+    version: Version
+
+
 @dataclass(frozen=True)
 class KeyedStore:
-    """The store at `location`. Until its first load it holds `initial`, by default nothing."""
+    """The store at `location`. Until its first load it holds `initial`, by default nothing.
+
+    Writers may know more columns than `table`. Every write carries those along unchanged.
+    """
 
     location: Location
     table: Table
     initial: Version = field(default_factory=Version)
-    max_change_sets: int = 8
     bucket_bytes: int = 128 * 2**20
 
     def version(self, number: int | None = None) -> Version:
@@ -90,14 +105,27 @@ class KeyedStore:
         version = Version(**json.loads((self._version_folder(number) / _VERSION_FILE).read_text()))
         return version.with_paths(lambda path: f"{self.location}/{path}" if path.startswith("data/") else path)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The records now, or at an earlier `version`. Later loads don't affect the returned frame."""
-        version = version or self.version()
-        snapshot = self._snapshot(version)
-        if not version.changes:
-            return snapshot
-        changed = self._changed(version)
-        return snapshot.join(changed, list(self.table.key), "left_anti").unionByName(changed)
+    def read(self, version: Version | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The records now, or at an earlier `version`. Later loads don't affect the returned frame.
+
+        With `around`, the parts of the store that can hold none of that frame's keys are skipped.
+        """
+        return self._records(version or self.version(), around).select(*self.table.columns)
+
+    def snapshot(self, version: Version, around: DataFrame | None = None) -> DataFrame:
+        """The records of a version's snapshot, without the changes since."""
+        spark, layout = self.location.spark, self._layout(version)
+        if version.buckets:
+            only = None if around is None else buckets_of(around, layout, version.buckets)
+            return read_bucketed(spark, version.snapshot, layout, version.buckets, only)
+        if version.snapshot:
+            return spark.read.schema(layout.ddl).parquet(version.snapshot)
+        return empty_frame(spark, layout)
+
+    def rows_in(self, folders: list[str]) -> DataFrame:
+        """Every row in some of the store's folders, superseded ones included."""
+        spark = self.location.spark
+        return spark.read.schema(self.table.ddl).parquet(*folders) if folders else empty_frame(spark, self.table)
 
     def changed_between(self, earlier: Version, later: Version) -> DataFrame:
         """The records of `later` that `earlier` lacks or holds with other values.
@@ -110,32 +138,73 @@ class KeyedStore:
 
     def preview(self, incoming: DataFrame, rule: Rule, version: Version | None = None) -> DataFrame:
         """The records that `upsert` would write, with their `outcome` and the rule's notes. Nothing is written."""
-        version = version or self.version()
-        layers = [self._snapshot(version)] if version.snapshot else []
-        if version.changes:
-            layers.append(self._changed(version))
-        return changed_records(layers, incoming, self.table, rule)
+        return changed_records(self._layers(version or self.version(), incoming), incoming, self.table, rule)
 
-    def upsert(self, incoming: DataFrame, rule: Rule, progress: Progress | None = None) -> DataFrame:
+    def upsert(
+        self, incoming: DataFrame, rule: Rule, progress: Progress | None = None, base: Version | None = None
+    ) -> Receipt:
         """Merge one row per key into the store, writing only the records that change.
 
-        Returns those records as written, with their `outcome` and the rule's notes. `progress` is published
-        together with them, so a restarted job can tell exactly what has been applied.
+        These come back with their `outcome` and the rule's notes. `progress` is published together with them, so a
+        restarted job can tell exactly what has been applied. If `incoming` was derived from the store, name the
+        version as `base`, so that a load in between is noticed.
         """
-        version = self._kept_in_shape(self.version())
-        changes = self.preview(incoming, rule, version)
-        folder = self._write_changes(changes)
-        written = self.location.spark.read.schema(changes.schema).parquet(folder)
-        if not written.isEmpty():
-            self._publish(version, progress, changes=[*version.changes, folder])
+        version, counts = base or self.version(), Observation()
+        layout = self._layout(version)
+        if version.buckets:
+            # The rows are needed twice: to choose the buckets, and to be merged with them.
+            incoming.persist()
+        try:
+            changes = changed_records(self._layers(version, incoming), incoming, layout, rule, counts)
+            folder = self._write_changes(changes)
+        finally:
+            if version.buckets:
+                incoming.unpersist()
+        keys, inserted, changed = map(counts.get.get, ("keys", "inserted", "changed"))
+        if changed:
+            added = version.added + inserted
+            version = self._publish(version, progress, changes=[*version.changes, folder], added=added)
         elif progress:
-            self._publish(version, progress)
-        return written
+            version = self._publish(version, progress)
+        written = self.location.spark.read.schema(changes.schema).parquet(folder)
+        return Receipt(written.drop(*layout.columns.keys() - self.table.columns.keys()), keys, inserted, version)
 
     def rewrite(self, incoming: DataFrame, rule: Rule, progress: Progress | None = None) -> None:
         """Merge like `upsert`, but write a whole new snapshot: cheaper when a load touches most keys."""
         version = self.version()
-        self._replace_snapshot(version, merge(self.read(version), incoming, self.table, rule), progress)
+        merged = merge(self._records(version), incoming, self._layout(version), rule)
+        self._replace_snapshot(version, merged, self._buckets_for(version), progress)
+
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Replace all records by what `change` makes of them, as a whole new snapshot."""
+        version = self.version()
+        return self._replace_snapshot(version, change(self._records(version)), self._buckets_for(version))
+
+    def reconcile(self, wanted: DataFrame, base: Version) -> Version:
+        """Take the store from `base` to holding exactly `wanted`, writing only the records that differ or go."""
+        counts, outcome = Observation(), F.col("outcome")
+        growth = F.count_if(outcome == INSERTED) - F.count_if(outcome == DELETED)
+        changes = differences(self.read(base), wanted, self.table)
+        folder = self._write_changes(changes.observe(counts, F.count("*").alias("changed"), growth.alias("growth")))
+        if not counts.get["changed"]:
+            return base
+        return self._publish(base, None, changes=[*base.changes, folder], added=base.added + counts.get["growth"])
+
+    def compact(self) -> None:
+        """Fold the change sets into the snapshot, leaving one row per record. Without any, nothing is written."""
+        if self.version().changes:
+            self.lay_out()
+
+    def lay_out(self) -> None:
+        """Write the records as they are into a new snapshot, bucketed by key."""
+        version = self.version()
+        self._replace_snapshot(version, self._records(version), max(self._buckets_for(version), _MIN_BUCKETS))
+
+    def fold_changes(self) -> None:
+        """Unite the change sets into one: far cheaper than `compact`, as the snapshot stays."""
+        version = self.version()
+        if len(version.changes) > 1:
+            self._publish(version, None, changes=[self._write_changes(self._changed(version))])
 
     def size(self, folders: list[str]) -> int:
         """The bytes in some of the store's folders."""
@@ -165,58 +234,54 @@ class KeyedStore:
             beyond *= 2
         return bisect_left(range(1, beyond), True, beyond // 2, key=is_free)
 
-    def _kept_in_shape(self, version: Version) -> Version:
-        """Before a load, bucket a snapshot that has grown large and fold change sets that have piled up.
-
-        They are folded into the snapshot only once they are a fair share of it, so that frequent small loads
-        don't rewrite a large store over and over. No value changes.
-        """
-        is_piled_up = len(version.changes) >= self.max_change_sets
-        lacks_buckets = not version.buckets and self._buckets_for(version) > 0
-        if lacks_buckets or (is_piled_up and self.size(version.changes) > _FOLD_SHARE * self.size(version.folders)):
-            return self._replace_snapshot(version, self.read(version), None)
-        if is_piled_up:
-            return self._publish(version, None, changes=[self._write_changes(self._changed(version))])
-        return version
+    def _layout(self, version: Version) -> Table:
+        return self.table.with_columns(**version.columns | self.table.columns)
 
     def _buckets_for(self, version: Version) -> int:
-        """A power of two, so that stores of similar size join bucket by bucket; 0 for a small store."""
+        """A power of two, so that stores of similar size join bucket by bucket; 0 for a small, unbucketed store."""
         needed = self.size(version.folders) // self.bucket_bytes
-        return min(2 ** needed.bit_length(), _MAX_BUCKETS) if needed >= _MIN_BUCKETS else 0
+        return max(min(2 ** needed.bit_length(), _MAX_BUCKETS) if needed >= _MIN_BUCKETS else 0, version.buckets)
 
-    def _changed(self, version: Version) -> DataFrame:
-        """The newest record of every key that changed since the snapshot."""
-        if len(version.changes) == 1:
-            return self._scan(version.changes[0])
-        sets = union_all(
-            self._scan(folder).withColumn("change_set", F.lit(number)) for number, folder in enumerate(version.changes)
-        )
-        return greatest_per_key(sets, self.table.key, ["change_set", *self.table.values]).drop("change_set")
-
-    def _snapshot(self, version: Version) -> DataFrame:
-        if version.buckets:
-            return read_bucketed(self.location.spark, version.snapshot, self.table, version.buckets)
-        return self._scan(version.snapshot) if version.snapshot else empty_frame(self.location.spark, self.table)
+    def _records(self, version: Version, around: DataFrame | None = None) -> DataFrame:
+        snapshot = self.snapshot(version, around)
+        if not version.changes:
+            return snapshot
+        changed = self._changed(version)
+        live = changed.where(F.col("outcome") != DELETED).drop("outcome")
+        return snapshot.join(changed, list(self.table.key), "left_anti").unionByName(live)
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.location.spark.read.schema(self.table.ddl).parquet(folder)
+    def _layers(self, version: Version, around: DataFrame) -> list[DataFrame]:
+        layers = [self.snapshot(version, around)] if version.snapshot else []
+        return [*layers, self._changed(version)] if version.changes else layers
+
+    def _changed(self, version: Version) -> DataFrame:
+        """The newest record of every key that changed since the snapshot, with its `outcome`."""
+        layout = self._layout(version).with_columns(outcome="string")
+        sets = [self.location.spark.read.schema(layout.ddl).parquet(folder) for folder in version.changes]
+        if len(sets) == 1:
+            return sets[0]
+        numbered = union_all(rows.withColumn("change_set", F.lit(number)) for number, rows in enumerate(sets))
+        return greatest_per_key(numbered, layout.key, ["change_set", *layout.values]).drop("change_set")
 
     def _write_changes(self, records: DataFrame) -> str:
         folder = f"{self.location}/data/changes-{uuid4().hex}"
         records.write.parquet(folder)
         return folder
 
-    def _replace_snapshot(self, version: Version, records: DataFrame, progress: Progress | None) -> Version:
-        folder, buckets = f"{self.location}/data/snapshot-{uuid4().hex}", self._buckets_for(version)
-        records = records.select(*self.table.columns)
+    def _replace_snapshot(
+        self, version: Version, records: DataFrame, buckets: int, progress: Progress | None = None
+    ) -> Version:
+        folder, layout = f"{self.location}/data/snapshot-{uuid4().hex}", self._layout(version)
+        records = records.select(*layout.columns)
         if buckets:
-            write_bucketed(records, folder, self.table, buckets)
+            write_bucketed(records, folder, layout, buckets)
         else:
             records.write.parquet(folder)
-        return self._publish(version, progress, snapshot=folder, buckets=buckets, changes=[])
+        return self._publish(version, progress, snapshot=folder, buckets=buckets, changes=[], added=0)
 
-    def _publish(self, base: Version, progress: Progress | None, **layout) -> Version:
-        version = replace(base, number=base.number + 1, progress=base.progress | (progress or {}), **layout)
+    def _publish(self, base: Version, progress: Progress | None, **parts) -> Version:
+        progress, columns = base.progress | (progress or {}), self._layout(base).columns
+        version = replace(base, number=base.number + 1, progress=progress, columns=columns, **parts)
         # The store's own folders are named relative to it, so a store can be copied or moved as a whole.
         portable = version.with_paths(lambda path: path.removeprefix(f"{self.location}/"))
         try:

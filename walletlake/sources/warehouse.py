@@ -38,6 +38,10 @@ class Warehouse:
         """Where the table's Parquet data lies, or would lie."""
         return f"{self.root}/{table.name}.parquet"
 
+    def text_file(self, table: Table) -> Location:
+        """Where a lookup table lies if it is kept as text."""
+        return self.root / f"{table.name}.tsv"
+
     def read(self, table: Table) -> DataFrame:
         """A feed or any other plain table."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
@@ -58,15 +62,15 @@ class Warehouse:
         files = Location(self.spark, self.path(table))
         if files.exists():
             rows = self.read(table)
-        elif (files := self.root / f"{table.name}.tsv").exists():
+        elif (files := self.text_file(table)).exists():
             rows = read_delimited(self.spark, str(files), table.columns)
         else:
             raise FileNotFoundError(f"{self.root} holds neither {table.name}.parquet nor {table.name}.tsv")
         return F.broadcast(rows) if files.size() <= MAX_BROADCAST_BYTES else rows
 
-    def records(self, table: Table) -> DataFrame:
-        """The current records of a store."""
-        return self.existing_store(table).read()
+    def records(self, table: Table, around: DataFrame | None = None) -> DataFrame:
+        """The current records of a store; with `around`, only of the parts that can hold that frame's keys."""
+        return self.existing_store(table).read(around=around)
 
     def existing_store(self, table: Table) -> KeyedStore:
         """A store for reading, which must exist: a mistyped folder is not an empty store."""

@@ -1,7 +1,6 @@
 """Starting streams so that they can be stopped and resumed without losing or doubling rows."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from walletlake.operators.merge import Rule
 from walletlake.schemas import Table
-from walletlake.session import is_local
+from walletlake.session import is_local, settings
 from walletlake.sources.files import Location
-from walletlake.sources.store import KeyedStore
+from walletlake.sources.store import KeyedStore, retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 _APPLIED_BATCH = "stream_batch"
@@ -30,17 +29,22 @@ _STATE_SETTINGS = {
 # A long backlog is worked off in steps of this size, so that a stop loses at most one of them.
 _MAX_BATCH_BYTES = 2**40
 
+# Between compactions, a stream unites its change sets after so many batches.
+_FOLD_EVERY = 8
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is cut and how long it runs. No result depends on it.
 
     With `every`, such as "1 minute", the stream runs until it is stopped; without, it ends when it has
-    caught up. `files_per_batch` bounds the work of one batch.
+    caught up. `files_per_batch` bounds the work of one batch. A stream that feeds a store compacts it after
+    each `compact_every` batches.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    compact_every: int = 240
 
     @property
     def source_options(self) -> dict[str, int]:
@@ -58,7 +62,7 @@ class Pace:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         queries = []
         try:
-            with _defaults(spark, _state_settings(spark)):
+            with settings(spark, _state_settings(spark)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             while not all([query.awaitTermination(1) for query in queries]):
@@ -69,22 +73,13 @@ class Pace:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State partitions are never coalesced, so on a single machine Spark's default of 200 gives way to the cores."""
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _STATE_SETTINGS | cores if is_local(spark) else _STATE_SETTINGS
-
+    """Values for the settings that the session leaves open. A stream copies the session when it starts.
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies the session when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+    State partitions are never coalesced, so on a single machine Spark's default of 200 gives way to the cores.
+    """
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STATE_SETTINGS | cores if is_local(spark) else _STATE_SETTINGS
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def into_table(rows: DataFrame, output: Warehouse, table: Table) -> DataStreamWriter:
@@ -98,19 +93,28 @@ def into_table(rows: DataFrame, output: Warehouse, table: Table) -> DataStreamWr
 
 
 def into_store(
-    rows: DataFrame, store: KeyedStore, rule: Rule, summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rows: DataFrame,
+    store: KeyedStore,
+    rule: Rule,
+    pace: Pace,
+    summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """Upsert each batch into a store, after `summarise` has reduced it to one row per key.
 
     The batch number is published together with its records. If Spark repeats a batch after a crash, the
-    store already knows it and the batch is skipped, so even rules that add up are applied exactly once.
+    store already knows it and the batch is skipped, so even rules that add up are applied exactly once. A batch that
+    another load overtakes is merged again.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         if store.version().progress.get(_APPLIED_BATCH) == number:
             # Stateful operators commit their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-        else:
-            store.upsert(summarise(batch), rule, {_APPLIED_BATCH: number})
+            return
+        retry_if_overtaken(lambda: store.upsert(summarise(batch), rule, {_APPLIED_BATCH: number}))
+        if (number + 1) % pace.compact_every == 0:
+            retry_if_overtaken(store.compact)
+        elif (number + 1) % _FOLD_EVERY == 0:
+            retry_if_overtaken(store.fold_changes)
 
     return rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.location}/checkpoint")

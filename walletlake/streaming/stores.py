@@ -1,8 +1,8 @@
 """Keeping the three stores current from streams whose rows may arrive in any order.
 
 A batch no longer holds a whole date, so ties must be settled across batches. Records therefore also keep
-the rank of the row they came from, in columns that other readers and the daily loads don't see. A record
-without a rank didn't come from the stream. The store is the only state, and no row is too late.
+the rank of the last streamed row that set them, in columns that readers don't see and batch loads carry along.
+A record without a rank didn't come from the stream. The store is the only state, and no row is too late.
 """
 
 from dataclasses import replace
@@ -16,15 +16,15 @@ from walletlake.operators.merge import Record, Update
 from walletlake.plans.loads import ACTIVITY_LOAD, DEMOGRAPHIC_LOAD, PROMOTION_LOAD, Load
 from walletlake.records import activity, demographic, promotion
 from walletlake.records.promotion import GIVEN, USED, is_grant, is_use
-from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, PROMOTION, PROMOTIONS, TRANSACTIONS, USERS, Feed
+from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, PROMOTION, PROMOTIONS, TRANSACTIONS, USERS, Table
 from walletlake.sources.warehouse import Warehouse
 from walletlake.streaming.runner import Pace, into_store
 
 _PROFILE_RANK = ("updated_time", "batch_date", "gender", "profile_level", "birthdate")
-_EVENT_RANK = ("event_time", "campaign_id", "customer_id")
+_EVENT_RANK = ("is_grant", "event_time", "campaign_id", "customer_id")
 
 
-def _rank_type(feed: Feed, names: tuple[str, ...]) -> str:
+def _rank_type(feed: Table, names: tuple[str, ...]) -> str:
     return f"struct<{', '.join(f'{name}: {feed.columns[name]}' for name in names)}>"
 
 
@@ -45,7 +45,8 @@ def higher_profile_wins(stored: Record, incoming: Record) -> Update:
     """Like the daily rule, but of two streamed profiles with one time the higher rank wins, whichever came first."""
     is_newer = demographic.supersedes(incoming["updated_time"], stored["updated_time"])
     values = {name: incoming[name] for name in (*DEMOGRAPHIC.values, "rank")}
-    return Update(values, is_newer | (incoming["rank"] > stored["rank"]))
+    wins_tie = (incoming["updated_time"] == stored["updated_time"]) & (incoming["rank"] > stored["rank"])
+    return Update(values, is_newer | wins_tie)
 
 
 def accumulate_by_rank(stored: Record, incoming: Record) -> Update:
@@ -63,7 +64,7 @@ def accumulate_by_rank(stored: Record, incoming: Record) -> Update:
 def decisive_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each voucher's earliest use or, if it has none, its earliest grant."""
     usable = promotion.known_events(events.where(F.col("event_time").isNotNull() & (is_grant() | is_use())), campaigns)
-    earliest = least_per_key(usable, ["voucher_code"], [is_grant().alias("is_grant"), *_EVENT_RANK, "status"])
+    earliest = least_per_key(usable.withColumn("is_grant", is_grant()), ["voucher_code"], [*_EVENT_RANK, "status"])
     rank = F.struct(*_EVENT_RANK).alias("rank")
     return promotion.with_valid_date(earliest, campaigns).select(*PROMOTION.columns, rank)
 
@@ -88,7 +89,7 @@ ACTIVITY_STREAM = replace(
 )
 PROMOTION_STREAM = replace(
     PROMOTION_LOAD,
-    table=PROMOTION.with_columns(rank=_rank_type(PROMOTIONS, _EVENT_RANK)),
+    table=PROMOTION.with_columns(rank=_rank_type(PROMOTIONS.with_columns(is_grant="boolean"), _EVENT_RANK)),
     summarise=decisive_events,
     rule=earliest_use_wins,
 )
@@ -100,7 +101,8 @@ def follow_feed(tables: Warehouse, output: Warehouse, load: Load, pace: Pace) ->
     def summarise(batch: DataFrame) -> DataFrame:
         return load.summarise(batch, tables.lookup(load.lookup))
 
-    pace.run(tables.spark, [into_store(pace.read(tables, load.feed), output.store(load.table), load.rule, summarise)])
+    rows, store = pace.read(tables, load.feed), output.store(load.table)
+    pace.run(tables.spark, [into_store(rows, store, load.rule, pace, summarise)])
 
 
 def stream_demographic_upsert(

@@ -108,7 +108,7 @@ def stream_hourly_payments(
     totals = hourly_payments(pace.read(tables, TRANSACTIONS), tables.lookup(TRANS_TYPES)).select(
         F.struct("hour_start", "app_id").alias("slot"), *HOURLY_PAYMENTS.values
     )
-    pace.run(spark, [into_store(totals, store, set_columns(*HOURLY_PAYMENTS.values)).outputMode("update")])
+    pace.run(spark, [into_store(totals, store, set_columns(*HOURLY_PAYMENTS.values), pace).outputMode("update")])
     return store.read().select("slot.*", *HOURLY_PAYMENTS.values)
 
 
@@ -131,8 +131,11 @@ def stream_user_sessions(
     store = tables.output(output_dir).store(USER_SESSIONS)
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return session_changes(batch, live_sessions(store.read()), timedelta(minutes=gap_minutes))
+        gap = timedelta(minutes=gap_minutes)
+        # Only the buckets of the batch's users are opened, and sessions that ended before it stay in the scan.
+        since = batch.agg(F.min("transaction_time") - F.lit(gap)).scalar()
+        return session_changes(batch, store.read(around=batch).where(F.col("session_end") >= since), gap)
 
     rule = set_columns(*USER_SESSIONS.values)
-    pace.run(spark, [into_store(pace.read(tables, TRANSACTIONS), store, rule, summarise)])
+    pace.run(spark, [into_store(pace.read(tables, TRANSACTIONS), store, rule, pace, summarise)])
     return live_sessions(store.read())
