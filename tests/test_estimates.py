@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import assert_same, day, frame, rows_of, run_sql, write_tables
 from walletlake.records.sql import COUNTED_ROWS, PAYMENTS
 from walletlake.reports.audiences import campaign_holdout_split, draw_control_group
 from walletlake.reports.estimates import (
@@ -42,6 +42,13 @@ def test_periods_are_answered_from_sketches_of_earlier_runs(spark, sample_dir, t
     assert_same(continued, approx_active_users(spark, sample_dir))
 
 
+def test_a_date_that_was_redelivered_empty_loses_its_sketch(spark, tmp_path):
+    rows = [("t", 1, number, None, 10, 3, 5, 1, day(f"2021-11-0{number}")) for number in (1, 2)]
+    approx_active_users(spark, write_tables(tmp_path / "old", wallet_transactions=rows), output_dir=str(tmp_path))
+    rerun = approx_active_users(spark, write_tables(tmp_path / "new"), "2021-11-02", output_dir=str(tmp_path))
+    assert rows_of(rerun) == [(grain, day("2021-11-01"), 1, 1) for grain in ("day", "month", "week")]
+
+
 def test_sketches_stay_close_for_many_users(spark):
     transactions = spark.range(900_000).selectExpr(
         "id % 500000 AS user_id",

@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PAY, REVERSAL, TOP_UP, at, day, frame, rows_of
+from tests.support import PAY, REVERSAL, TOP_UP, at, day, frame, rows_of, write_tables
 from walletlake.functions.cells import read_cell
 from walletlake.operators.merge import merge
 from walletlake.plans.loads import ACTIVITY_LOAD, DEMOGRAPHIC_LOAD, PROMOTION_LOAD
+from walletlake.quality.feeds import unknown_codes
 from walletlake.records import activity, demographic, promotion
-from walletlake.schemas import CAMPAIGNS, GENDERS, PROMOTIONS, TRANS_TYPES, TRANSACTIONS, USERS
+from walletlake.records.transactions import decoded_transactions
+from walletlake.reports.engagement import weekly_growth
+from walletlake.schemas import ACTIVITY, CAMPAIGNS, GENDERS, PROMOTIONS, TRANS_TYPES, TRANSACTIONS, USERS
 
 EARLIER, TODAY, LATER = day("2021-10-20"), day("2021-11-01"), day("2021-11-16")
 MORNING, NOON, EVENING = at("2021-11-01 09:00"), at("2021-11-01 12:00"), at("2021-11-01 17:00")
@@ -110,3 +113,39 @@ def test_a_voucher_only_moves_from_given_to_used(spark):
         *((*record, "kept") for record in stored[1:]),
         ("E", NOON, 1, 2, "USED", "inserted"),
     ]
+
+
+def test_growth_takes_every_stored_date_as_evidence_and_admits_what_it_cannot_know(spark):
+    last_week, next_week = day("2021-10-27"), day("2021-11-08")
+    visits = [(1, TODAY), (2, TODAY), (3, TODAY), (4, TODAY), (1, next_week), (5, next_week)]
+    transactions = frame(spark, TRANSACTIONS, [("t", 1, user, None, 10, PAY, 5, 1, date) for user, date in visits])
+    known = [
+        (1, EARLIER, None, last_week, None),
+        (2, None, None, EARLIER, None),
+        (3, None, None, None, last_week),
+        (5, last_week, None, last_week, None),
+    ]
+
+    def growth(*more: tuple) -> list[tuple]:
+        stored = frame(spark, ACTIVITY, [(*dates, None, None, None, None) for dates in (*known, *more)])
+        return rows_of(weekly_growth(transactions, frame(spark, TRANS_TYPES), stored))
+
+    assert growth() == [(TODAY, 1, 2, 1, 1, 4), (next_week, 0, 1, 1, 3, 2)]
+    assert growth((4, EARLIER, None, LATER, None))[0] == (TODAY, 0, None, None, 1, 4)
+    assert growth((6, EARLIER, None, LATER, None))[0] == (TODAY, 1, 2, 1, None, 4)
+
+
+def test_transactions_are_decoded_and_unknown_codes_listed(spark, tmp_path):
+    rows = [
+        ("paid", 1, 7, NOON, 10, PAY, 5, 1, TODAY),
+        ("strange app", 1, None, NOON, 99, TOP_UP, 5, 1, TODAY),
+        ("failed", 0, 7, NOON, 99, PAY, 5, 1, LATER),
+        ("strange type", 1, 7, NOON, None, 9, 5, 1, EARLIER),
+    ]
+    folder = write_tables(tmp_path, wallet_transactions=rows, user_updates=[(7, None, 1, 8, NOON, TODAY)])
+    assert rows_of(decoded_transactions(spark, folder)) == [(*rows[0], "Payment", " app 3"), (*rows[1], "Top-up", None)]
+    assert rows_of(unknown_codes(spark, folder)) == [
+        ("transactions", "app_id", 99, 2, TODAY, LATER),
+        ("transactions", "trans_type", 9, 1, EARLIER, EARLIER),
+        ("users", "gender", 8, 1, TODAY, TODAY),
+    ]

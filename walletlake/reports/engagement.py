@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.filters import filled
-from walletlake.functions.times import calendar, latest_batch_date
+from walletlake.functions.times import batch_date_bounds, calendar, latest_batch_date
 from walletlake.functions.totals import total
 from walletlake.records.transactions import counted
 from walletlake.schemas import ACTIVITY, TRANS_TYPES, TRANSACTIONS
@@ -73,29 +73,48 @@ def weekly_retention(transactions: DataFrame, types: DataFrame, stored: DataFram
 def weekly_growth(transactions: DataFrame, types: DataFrame, stored: DataFrame) -> DataFrame:
     """Each week's active users by where they came from, and the users lost since the week before.
 
-    A user is `retained` if also active the week before, `new` in their first week unless the store knew them
-    already, and otherwise `returned`. So active users grow by new plus returned minus `lost`.
+    Activity is that of the feed plus all four dates of a stored record. A user is `new` in their first such week,
+    `retained` if also active the week before, and otherwise `returned`.
+
+    The feed doesn't cover the week before its first. The store settles that week for a user who has a date in it,
+    or whose last activity lies before it. If it leaves any user open, the first week's figures that depend on them are
+    null.
     """
     week, in_order = F.col("week"), Window.partitionBy("user_id").orderBy("week")
     earlier, later, next_week = F.lag(week).over(in_order), F.lead(week).over(in_order), F.date_add(week, 7)
+    first_week = F.trunc(F.col("covered.oldest"), "week")
+    stored_dates = F.array("first_active_date", "first_pay_date", "last_active_date", "last_pay_date")
+    is_open = F.col("last_active_date").isNull() | (F.array_max(stored_dates) >= first_week)
     origin = (
-        F.when(earlier == F.date_sub(week, 7), "retained")
-        .when(earlier.isNotNull() | (F.col("first_active_date") < week), "returned")
-        .otherwise("new")
+        F.when(earlier.isNull(), "new")
+        .when(earlier == F.date_sub(week, 7), "retained")
+        .when((week == first_week) & is_open, "retained or returned")
+        .otherwise("returned")
     )
+    fate = F.when(~later.eqNullSafe(next_week), "lost")
+    doubt = F.when((next_week < first_week) & (later.isNull() | (later > first_week)) & is_open, "perhaps lost")
     moves = (
         counted(transactions, types)
+        .select("user_id", "batch_date")
+        .union(stored.select("user_id", F.explode(F.array_compact(stored_dates))))
         .select("user_id", F.trunc("batch_date", "week").alias("week"))
         .distinct()
         .join(stored, "user_id", "left")
-        .select(week, origin.alias("origin"), F.when(~later.eqNullSafe(next_week), "lost").alias("fate"))
-        .select(F.stack(F.lit(2), week, "origin", next_week, "fate").alias("week", "move"))
+        .withColumn("covered", batch_date_bounds(transactions))
+        .withColumns({"origin": origin, "fate": fate, "doubt": doubt})
+        .select("covered", F.stack(F.lit(3), week, "origin", next_week, "fate", first_week, "doubt"))
+        .toDF("covered", "week", "move")
+        .where(filled("move") & week.between(first_week, F.col("covered.newest")))
     )
-    return (
-        moves.groupBy("week")
-        .agg(*(F.count_if(F.col("move") == name).alias(name) for name in ("new", "retained", "returned", "lost")))
-        .where(week <= latest_batch_date(transactions))
-        .withColumn("active_users", F.col("new") + F.col("retained") + F.col("returned"))
+
+    def users(*names: str) -> Column:
+        return F.count_if(F.col("move").isin(*names))
+
+    return moves.groupBy("week").agg(
+        users("new").alias("new"),
+        *(F.when(users("retained or returned") == 0, users(name)).alias(name) for name in ("retained", "returned")),
+        F.when(users("perhaps lost") == 0, users("lost")).alias("lost"),
+        users("new", "retained", "returned", "retained or returned").alias("active_users"),
     )
 
 

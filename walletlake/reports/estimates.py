@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.dates import DateLike, delivered_between
+from walletlake.dates import DateLike, date_range, delivered_between
 from walletlake.functions.filters import filled
-from walletlake.operators.merge import set_columns
 from walletlake.records.promotion import is_grant
 from walletlake.records.transactions import counted, payments
 from walletlake.schemas import CAMPAIGNS, PROMOTIONS, TRANS_TYPES, TRANSACTIONS, Table
+from walletlake.sources.store import retry_if_overtaken
 from walletlake.sources.warehouse import Warehouse
 
 USER_SKETCHES = Table(
@@ -109,12 +109,15 @@ def approx_active_users(
 ) -> DataFrame:
     """Estimated active users per day, week and month, from one stored sketch per date.
 
-    Only the given dates are read and sketched. Dates that earlier runs stored in `output_dir` are reused.
+    Only the given dates are read and sketched, and they replace all sketches of that range, also of dates that have
+    no rows any more. Other dates that earlier runs stored in `output_dir` are reused.
     """
     tables = Warehouse(spark, data_dir)
     transactions = delivered_between(tables.read(TRANSACTIONS), first_date, last_date)
     store = tables.output(output_dir).store(USER_SKETCHES)
-    store.rewrite(sketch_dates(transactions, tables.lookup(TRANS_TYPES)), set_columns(*USER_SKETCHES.values))
+    fresh = sketch_dates(transactions, tables.lookup(TRANS_TYPES))
+    is_replaced = F.col("batch_date").between(*map(str, date_range(first_date, last_date)))
+    retry_if_overtaken(lambda: store.revise(lambda stored: stored.where(~is_replaced).unionByName(fresh)))
     return estimate_periods(store.read())
 
 

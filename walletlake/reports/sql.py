@@ -3,12 +3,31 @@
 These statements take the most direct route, with range joins and whole-table sorts, and suit small data only.
 """
 
-from walletlake.records.sql import COUNTED_ROWS, DEADLINE, DISTINCT_PAYMENTS, PAYMENTS
+from walletlake.records.sql import (
+    COUNTED_ROWS,
+    DEADLINE,
+    DEMOGRAPHIC_DAY,
+    DISTINCT_PAYMENTS,
+    PAYMENTS,
+    PROMOTION_DAY,
+)
 
 _TODAY = "(SELECT max(batch_date) FROM wallet_transactions)"
 _ALL_DATES = "unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE"
 _IS_LIVE = "status = 'GIVEN' AND valid_date >= TIMESTAMP '2021-11-01'"
 
+FETCH_DAY_RECORDS = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{store}' AS store, {key}::VARCHAR AS record_key, * EXCLUDE ({key}) FROM stored_{store}
+    WHERE {key} IN (SELECT {key} FROM ({days}) WHERE batch_date = DATE '2021-11-01')
+    """
+    for store, key, days in (
+        ("demographic", "user_id", DEMOGRAPHIC_DAY),
+        ("activity", "user_id", COUNTED_ROWS),
+        ("promotion", "voucher_code", PROMOTION_DAY),
+    )
+)
+
 LOOKUP_STORED_USERS = """
 SELECT * FROM stored_activity WHERE user_id IN (SELECT user_id FROM wallet_transactions WHERE trans_status = 1)
 """
@@ -150,17 +169,29 @@ GROUP BY g.cohort_week, week_no, cohort_size
 """
 
 GROWTH_ACCOUNTING = f"""
-WITH active AS (
-    SELECT DISTINCT user_id, date_trunc('week', batch_date)::DATE AS week,
-           least(min(batch_date) OVER (PARTITION BY user_id), first_active_date) AS first_seen
-    FROM ({COUNTED_ROWS}) LEFT JOIN stored_activity USING (user_id)
+WITH remembered AS (
+    SELECT user_id, unnest([first_active_date, first_pay_date, last_active_date, last_pay_date]) AS seen
+    FROM stored_activity
+), users AS (
+    SELECT user_id, list(DISTINCT date_trunc('week', seen)::DATE) AS weeks
+    FROM (FROM remembered WHERE seen IS NOT NULL UNION ALL SELECT user_id, batch_date FROM ({COUNTED_ROWS}))
+    GROUP BY user_id
+), calendar AS (
+    SELECT DISTINCT date_trunc('week', day)::DATE AS week FROM (SELECT {_ALL_DATES} AS day FROM wallet_transactions)
+), grid AS (
+    SELECT week, list_contains(weeks, week) AS now, list_contains(weeks, week - 7) AS before,
+           list_min(weeks) < week AS known,
+           known AND NOT before AND week = (SELECT min(week) FROM calendar) AND (
+               last_active_date IS NULL
+               OR greatest(first_active_date, first_pay_date, last_active_date, last_pay_date) >= week) AS unsure
+    FROM users LEFT JOIN stored_activity USING (user_id), calendar
 )
-SELECT week, count(*) FILTER (first_seen >= week) AS new,
-       count(*) FILTER (first_seen < week AND was_active) AS retained,
-       count(*) FILTER (first_seen < week AND was_active IS NULL) AS returned,
-       count(*) FILTER (first_seen IS NULL) AS lost, count(first_seen) AS active_users
-FROM active FULL JOIN (SELECT user_id, week + 7 AS week, true AS was_active FROM active) USING (user_id, week)
-WHERE week <= {_TODAY}
+SELECT week, count(*) FILTER (now AND NOT known) AS new,
+       CASE WHEN NOT bool_or(now AND unsure) THEN count(*) FILTER (now AND before) END AS retained,
+       CASE WHEN NOT bool_or(now AND unsure) THEN count(*) FILTER (now AND known AND NOT before) END AS returned,
+       CASE WHEN NOT bool_or(unsure AND NOT now) THEN count(*) FILTER (before AND NOT now) END AS lost,
+       count(*) FILTER (now) AS active_users
+FROM grid WHERE now OR before OR unsure
 GROUP BY week
 """
 
