@@ -110,4 +110,5 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list[tuple]]:
         "stored_promotion": [
             (key, time(), maybe(1, 2, 9), user(), status()) for key in draw.sample([*codes, "OLD"], 70)
         ],
+        "erasure_requests": [(key, draw.choice(DATES)) for key in (7, 7, 8, 21, 901, -3, 12345, None)],
     }

@@ -1,7 +1,6 @@
 """Building small warehouses, and comparing Spark results with DuckDB's."""
 
 import math
-from contextlib import contextmanager
 from datetime import date, datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -98,20 +97,5 @@ def assert_same(actual, expected) -> None:
     assert len(got) == len(wanted)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

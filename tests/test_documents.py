@@ -1,16 +1,19 @@
 """Exchanging the stores as JSON documents: exact round trips, increments, and files written by other tools."""
 
 import json
+import re
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
-from tests.support import at, day, rows_of, settings, write_tables
+from tests.support import at, day, rows_of, write_tables
 from walletlake.plans import loads
 from walletlake.plans.exchange import export_documents, import_documents
 from walletlake.schemas import ACTIVITY, DEMOGRAPHIC, PROMOTION
+from walletlake.session import settings
+from walletlake.sources.documents import FIELD_NAMES
 from walletlake.sources.warehouse import Warehouse
 
 
@@ -22,7 +25,7 @@ def import_lines(spark, home: Path, store: str, *lines: str, **options):
     folder = home / "documents" / store
     folder.mkdir(parents=True)
     (folder / "dump.json").write_text("\n".join(lines))
-    return import_documents(spark, str(home), output_dir=str(home), **options)
+    return import_documents(spark, str(home), str(home / "documents"), output_dir=str(home), **options)
 
 
 def test_a_record_as_a_document(spark, tmp_path):
@@ -81,19 +84,89 @@ def test_foreign_documents_with_missing_fields_old_dates_and_a_zone(spark, tmp_p
         "remark": {"any": "thing"},
     }
     report = import_lines(spark, tmp_path, "activity", json.dumps(document), time_zone="+07:00")
-    assert rows_of(report) == [("activity", "7", "inserted")]
+    assert rows_of(report.select("store", "record_key", "app_ids")) == [("activity", "7", [11, 10])]
     record = (7, day("1969-12-31"), None, day("2021-11-01"), None, None, None, None, [11, 10])
     assert rows_of(Warehouse(spark, str(tmp_path)).records(ACTIVITY)) == [record]
 
 
-# The broken documents are made up for the test.
-@pytest.mark.parametrize("line", ['{"age": 3}', '{"_id": 2, "age": "x"}', '{"_id": 2, "updatedTime": {"$date": "x"}}'])
-def test_a_broken_document_fails_the_import_and_changes_nothing(spark, tmp_path, line):
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        import_lines(spark, tmp_path, "demographic", '{"_id": 1}', line)
-    assert Warehouse(spark, str(tmp_path)).store(DEMOGRAPHIC).version().number == 0
-
-
-def test_an_import_without_documents_is_refused(spark, empty_dir):
+def plain_value(value, kind: str):
+    """A JSON value as a value of a column. Raises ValueError or OverflowError if it doesn't fit."""
+    match kind, value:
+        case (_, None) | ("string", str()):
+            return value
+        case "array<bigint>", list():
+            return [plain_value(element, "bigint") for element in value]
+        case "int" | "bigint", {"$numberInt": str(digits)} | {"$numberLong": str(digits)}:
+            if len(value) == 1 and re.fullmatch("-?[0-9]+", digits):
+                return plain_value(int(digits), kind)
+        case "int" | "bigint", int() if not isinstance(value, bool):
+            return int.from_bytes(value.to_bytes(4 if kind == "int" else 8, "big", signed=True), "big", signed=True)
+        case "date", _:
+            return plain_value(value, "timestamp_ntz").date()
+        case "timestamp_ntz", {"$date": str(text)} if re.fullmatch(r"[-\d]{10}T[:\d]{8}(\.\d{1,3})?Z", text):
+            return at(text[:-1])
+        case "timestamp_ntz", {"$date": {"$numberLong": _} as millis}:
+            return at("1970-01-01") + timedelta(milliseconds=plain_value(millis, "bigint"))
+    raise ValueError(value)
+
+
+def import_one_by_one(documents: list[dict]) -> tuple[list[list[tuple]], list[tuple]]:
+    tables = {"demographic": DEMOGRAPHIC, "activity": ACTIVITY, "promotion": PROMOTION}
+    stores, rejected = {name: {} for name in tables}, []
+
+    def read(value, kind):
+        try:
+            return json.loads(value) if kind == "json" else plain_value(value, kind)
+        except (ValueError, OverflowError):
+            return None
+
+    for row in sorted(documents, key=lambda row: (row["export_no"], row["doc_no"])):
+        table, fields = tables[row["store"]], read(row["document"], "json")
+        key = read(fields.get("_id"), table.columns[table.key[0]]) if isinstance(fields, dict) else None
+        if key is None:
+            rejected.append(tuple(row.values()))
+            continue
+        record = stores[row["store"]].setdefault(key, dict.fromkeys(table.values))
+        for name in table.values:
+            if FIELD_NAMES.get(name, name) in fields:
+                record[name] = read(fields[FIELD_NAMES.get(name, name)], table.columns[name])
+    return [[(key, *store[key].values()) for key in sorted(store)] for store in stores.values()], sorted(rejected)
+
+
+# The documents, the broken ones included, are made up for the test.
+ODD_VALUES = """
+    7 -0 7.0 1e2 true "7" null {} [] 2147483648 9223372036854775808 {"$numberInt":"-7"} {"$numberLong":"+7"}
+    {"$numberLong":7} {"$numberInt":"7","x":1} [2,null,2,{"$numberLong":"1"}] [1,"2"] [1,[2]] [1.5] "\\u00e9\\"\\n"
+    {"$date":"2021-02-28T08:30:00.25Z"} {"$date":"2021-02-30T08:30:00Z"} {"$date":"2021-02-28T08:30:00.1234Z"}
+    {"$date":"2021-02-28T08:30:00"} {"$date":5} {"$date":{"$numberLong":"-1"}} {"$date":{"$numberInt":"1"}}
+    {"$date":{"$numberLong":"253402300800000"}} {"$date":{"$numberLong":"-9223372036854775808"}}
+    {"$date":"0001-01-01T00:00:00Z"}
+""".split()
+ODD_LINES = ["", "null", '[{"_id":1}]', '{"_id":1', '{"_id":1} x', '{"_id":1}]', '{"_id":1},2', "{'_id':1}", '{"_ID":1}']
+ODD_LINES += ['{"x":{"_id":1}}', ' {"x":1,"x":2,"_id":0,"Age":3} ', '{"_id":1,"age":null}', '{"_id":2,"\\u0061ge":4}']
+
+
+@pytest.fixture
+def odd_documents_dir(tmp_path) -> str:
+    fields = ["age", "gender", "updatedTime", "LastPayDate", "lastPayAppId", "appIds"]
+    lines = [f'{{"_id":{value}}}' for value in ODD_VALUES]
+    lines += [f'{{"_id":{key},"{field}":{value}}}' for key, value in enumerate(ODD_VALUES) for field in fields]
+    rows = [(store, line) for line in lines + ODD_LINES for store in ("demographic", "activity", "promotion")]
+    documents = [(-number, store, number // 100, line) for number, (store, line) in enumerate(rows)]
+    return write_tables(tmp_path / "odd", store_documents=documents)
+
+
+@pytest.mark.parametrize("source", ["sample_dir", "odd_documents_dir"])
+def test_an_import_equals_applying_the_documents_one_by_one_however_often(spark, request, tmp_path, source):
+    folder = request.getfixturevalue(source)
+    records, rejected = import_one_by_one(pq.read_table(f"{folder}/store_documents.parquet").to_pylist())
+    for edition in (1, 2):
+        assert import_documents(spark, folder, output_dir=str(tmp_path)).count() == sum(map(len, records))
+        assert contents(spark, tmp_path) == records
+        assert rows_of(pq.read_table(tmp_path / f"rejected_documents.parquet/edition={edition}")) == rejected
+    assert Warehouse(spark, str(tmp_path)).store(ACTIVITY).version().number == 1
+
+
+def test_an_import_from_a_folder_without_documents_is_refused(spark, empty_dir):
     with pytest.raises(FileNotFoundError):
-        import_documents(spark, empty_dir)
+        import_documents(spark, empty_dir, documents_dir=empty_dir)

@@ -102,6 +102,47 @@ def test_a_missing_feed_stops_the_run_before_any_write(site):
     assert sorted(site.home.rglob("*")) == before
 
 
+def test_a_folder_without_a_line_is_no_delivery_and_leaves_the_lake_alone(site):
+    site.run(daily_run)
+    landed = site.landed(TRANSACTIONS)
+    folder = site.inbox / "transactions" / "2021-11-01"
+    (folder / "part-0.csv").write_text("")
+    (folder / "_uploading").write_text("header\n")
+    assert site.run(catch_up_run) == [(day("2021-11-01"), "missing_feed", 0, 0, 0, 0)]
+    assert site.run(landing.land_transactions) == []
+    assert site.landed(TRANSACTIONS) == landed
+
+
+def test_a_date_that_lands_late_is_resumed(spark, site):
+    def land_and_resume(*numbers: int) -> list[tuple]:
+        for number in numbers:
+            date = f"2021-11-0{number}"
+            site.deliver(
+                date,
+                users=[f"{number}\t\t1\t2"],
+                transactions=[f"t\t1\t{number}\t\t10\t3"],
+                promotions=[f"7\t{number}\tGIVEN\t1"],
+            )
+        for job in (landing.land_users, landing.land_transactions, landing.land_promotions):
+            site.run(job)
+        return [(store, date.day) for store, date in rows_of(resume.resume_load(spark, *[str(site.home)] * 2))]
+
+    stores = ("activity", "demographic", "promotion")
+    assert land_and_resume(1, 3) == [(store, number) for store in stores for number in (1, 3)]
+    assert land_and_resume(2, 4) == [(store, number) for store in stores for number in (2, 4)]
+    assert [[int(record[0]) for record in records] for records in contents(spark, site.home)] == [[1, 2, 3, 4]] * 3
+
+
+def test_lookup_files_are_listed_and_all_must_be_there(spark, site):
+    (site.home / "genders.tsv").write_text('\n1\t "a\\" \n2\t\nx\tNULL\tsurplus\n')
+    listed = rows_of(landing.load_lookup_files(spark, str(site.home)))
+    assert [row[1:3] for row in listed if row[0] == "genders"] == [(None, "NULL"), (1, ' "a\\" '), (2, None)]
+    assert [row[1:3] for row in listed if row[0] == "apps"] == LOOKUP_ROWS["apps"]
+    assert [(row[1], *row[3:]) for row in listed if row[0] == "campaigns"] == LOOKUP_ROWS["campaigns"]
+    with pytest.raises(FileNotFoundError, match="apps.tsv"):
+        landing.load_lookup_files(spark, str(site.inbox))
+
+
 @pytest.mark.parametrize(
     "date", ["", " ", None, "2021-02-30", "20211101", "2021-11-1", "2021-11-01/..", at("2021-11-01")]
 )

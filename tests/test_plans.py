@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import plan_of
 from walletlake.catalog import JOBS
 from walletlake.plans.landing import land_transactions
 from walletlake.plans.loads import ACTIVITY_LOAD
+from walletlake.session import settings
 from walletlake.sources.warehouse import Warehouse
 
 

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from tests.support import assert_same, plan_of, run_sql, settings, sql_of
+from tests.support import assert_same, plan_of, run_sql, sql_of
 from walletlake.catalog import JOBS
+from walletlake.session import settings
 
 EXACT = [name for name in JOBS if sql_of(name)]
 
-# These refuse to run without a delivery, which their own tests check.
-NEED_INPUT = {"daily_run", "import_documents"}
+# These need a delivery or text files, or always report on three stores, which their own tests check.
+NEED_INPUT = {"daily_run", "load_lookup_files", "compact_in_place"}
 
 # What a cluster may do differently: a zone with daylight saving, shuffle joins, and many small partitions.
 UNFRIENDLY = {

@@ -5,10 +5,9 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import settings
 from walletlake.catalog import JOBS
 from walletlake.cli import build_parser, main
-from walletlake.session import scratch_folder, shared_folder, side_by_side
+from walletlake.session import scratch_folder, settings, shared_folder, side_by_side
 
 
 def test_a_report_takes_options_and_is_saved(spark, sample_dir, tmp_path):

@@ -1,18 +1,19 @@
-"""The keyed store: what it writes, what readers see, and how it keeps itself in shape."""
+"""The keyed store: what it writes, what readers see, and how it is compacted."""
 
 import random
 import shutil
 from pathlib import Path
 from threading import Barrier
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, settings
+from tests.support import plan_of, rows_of
 from walletlake.operators.merge import set_columns
 from walletlake.schemas import ACTIVITY, GENDERS, Table
-from walletlake.session import side_by_side
+from walletlake.session import settings, side_by_side
 from walletlake.sources import warehouse
 from walletlake.sources.files import Location
 from walletlake.sources.store import ConcurrentLoad, KeyedStore
@@ -38,12 +39,13 @@ def test_only_changed_records_are_written(spark, tmp_path):
     store = store_at(spark, tmp_path)
     assert rows_of(store.read()) == []
     store.upsert(people(spark, (1, "a", None), (2, "b", 2), (3, "c", None)), REPLACE)
-    written = store.upsert(people(spark, (1, "a", 5), (2, None, 2), (3, "c", None), (4, None, None)), REPLACE)
-    assert rows_of(written) == [(1, "a", 5, "updated"), (2, None, 2, "updated"), (4, None, None, "inserted")]
+    receipt = store.upsert(people(spark, (1, "a", 5), (2, None, 2), (3, "c", None), (4, None, None)), REPLACE)
+    assert (receipt.keys, receipt.inserted, receipt.version.added) == (4, 1, 4)
+    assert rows_of(receipt.written) == [(1, "a", 5, "updated"), (2, None, 2, "updated"), (4, None, None, "inserted")]
     assert rows_of(store.read()) == [(1, "a", 5), (2, None, 2), (3, "c", None), (4, None, None)]
 
     before = store.version()
-    assert rows_of(store.upsert(store.read(), REPLACE)) == []
+    assert rows_of(store.upsert(store.read(), REPLACE).written) == []
     assert store.version() == before
 
 
@@ -106,30 +108,61 @@ def test_of_loads_that_finish_at_the_same_moment_exactly_one_wins(spark, tmp_pat
 
 @pytest.mark.parametrize("bucket_bytes", [2**27, 200])
 def test_many_loads_behave_like_a_dictionary(spark, tmp_path, bucket_bytes):
-    store = store_at(spark, tmp_path, max_change_sets=2, bucket_bytes=bucket_bytes)
+    store = store_at(spark, tmp_path, bucket_bytes=bucket_bytes)
     expected, draw = {}, random.Random(3)
-    for _ in range(6):
+    for upkeep in (None, "delete", store.fold_changes, store.compact, "delete", None):
         rows = {key: (key, draw.choice(["a", None]), draw.choice([1, None])) for key in draw.sample(range(12), 5)}
         store.upsert(people(spark, *rows.values()), REPLACE)
         expected |= rows
+        if upkeep == "delete":
+            expected = {key: row for key, row in expected.items() if key % 2}
+            store.reconcile(people(spark, *expected.values()), store.version())
+        elif upkeep:
+            upkeep()
+            assert len(store.version().changes) <= 1
         assert rows_of(store.read()) == sorted(expected.values())
-        assert len(store.version().changes) <= 2
+        assert store.snapshot(store.version()).count() + store.version().added == len(expected)
 
 
-def test_small_loads_do_not_rewrite_a_large_snapshot(spark, tmp_path):
-    store = store_at(spark, tmp_path, max_change_sets=2)
+def test_loads_never_rewrite_a_store_however_large_and_reruns_write_nothing(spark, tmp_path):
+    store = store_at(spark, tmp_path, bucket_bytes=100)
     store.rewrite(crowd(spark, 5000), REPLACE)
-    snapshot = store.version().snapshot
-    for age in range(4):
-        store.upsert(people(spark, (1, "a", age), (10 + age, "b", age)), REPLACE)
-    assert store.version().snapshot == snapshot and len(store.version().changes) == 2
-    assert rows_of(store.read().where("length(name) = 1")) == [(1, "a", 3), *((10 + age, "b", age) for age in range(4))]
+    for age in range(9):
+        for _ in range(2):
+            store.upsert(people(spark, (1, "a", age), (10 + age, "b", age)), REPLACE)
+            assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 5002 + 2 * age
+    assert rows_of(store.read().where("length(name) = 1")) == [(1, "a", 8), *((10 + age, "b", age) for age in range(9))]
+
+
+def test_a_small_load_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    store = store_at(spark, tmp_path, bucket_bytes=16_000)
+    store.rewrite(crowd(spark, 5000), REPLACE)
+    store.lay_out()
+    files = list(Path(store.version().snapshot.removeprefix("file:")).glob("*.parquet"))
+    others = [file for file in files if not {7, 8} & set(pq.read_table(file)["id"].to_pylist())]
+    assert len(files) == 16 and len(others) >= 14
+    # The other buckets are damaged for the test, so opening any of them would fail.
+    for file in others:
+        file.write_bytes(b"damaged")
+    incoming = spark.createDataFrame([(7, 7), (8, 80)], "id int, age int")
+    assert rows_of(store.upsert(incoming, set_columns("age")).written.drop("name")) == [(8, 80, "updated")]
+    assert rows_of(store.read(around=incoming).where("id IN (7, 8)").drop("name")) == [(7, 7), (8, 80)]
+
+
+def test_columns_of_other_writers_survive_every_write(spark, tmp_path):
+    store = store_at(spark, tmp_path)
+    wider = KeyedStore(store.location, PEOPLE.with_columns(mark="int"))
+    wider.upsert(people(spark, (1, "a", 1)).withColumn("mark", F.lit(9)), set_columns("name", "mark"), {"step": 1})
+    store.upsert(people(spark, (1, "b", 2)), REPLACE)
+    store.compact()
+    store.rewrite(people(spark, (1, "c", 3), (2, "d", 4)), REPLACE)
+    assert rows_of(wider.read()) == [(1, "c", 3, 9), (2, "d", 4, None)] and store.version().progress == {"step": 1}
 
 
 def test_a_large_store_is_bucketed_and_joins_without_being_shuffled(spark, tmp_path):
     store = store_at(spark, tmp_path / "it's a store", bucket_bytes=16_000)
     store.rewrite(crowd(spark, 5000), REPLACE)
-    store.upsert(people(spark), REPLACE)
+    store.lay_out()
     assert store.version().buckets == 16 and spark.catalog.listTables() == []
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = people(spark, (7, "a", 1), (9000, "b", 2)).select("id").join(store.read(), "id", "left")

@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same, at, day, rows_of, run_sql, settings, sql_of
+from tests.support import arrow_table, assert_same, at, day, rows_of, run_sql, sql_of, write_tables
 from walletlake.catalog import JOBS
 from walletlake.plans.landing import land_users
+from walletlake.plans.loads import ACTIVITY_LOAD, DEMOGRAPHIC_LOAD, PROMOTION_LOAD
 from walletlake.schemas import TRANSACTIONS
+from walletlake.session import settings
 from walletlake.sources.store import KeyedStore
 from walletlake.sources.warehouse import Warehouse
 from walletlake.streaming.landing import stream_landing
@@ -57,7 +59,7 @@ def test_shuffled_pieces_with_a_crash_in_between(spark, awkward_dir, tmp_path, n
     def run_with(pieces):
         for piece in pieces:
             pq.write_table(rows.take(order[piece::4]), data / source / f"{piece}.parquet")
-        return JOBS[name](spark, str(data), output_dir=str(tmp_path / "out"), pace=Pace(files_per_batch=1))
+        return JOBS[name](spark, str(data), output_dir=str(tmp_path / "out"), pace=Pace(None, 1, compact_every=3))
 
     run_with([0, 1])
     forget_last_commit(tmp_path / "out")
@@ -126,3 +128,47 @@ def test_streamed_and_daily_landing_refuse_to_share_a_lake(spark, awkward_dir, t
         first(spark, awkward_dir, output_dir=str(tmp_path / str(number)))
         with pytest.raises(ValueError):
             second(spark, awkward_dir, output_dir=str(tmp_path / str(number)))
+
+
+TODAY, MORNING, NOON = day("2021-11-01"), at("2021-11-01 08:00"), at("2021-11-01 12:00")
+
+# For each store a row, and a late one that only its rank among the streamed rows can settle.
+CLOSE_CALLS = {
+    "demographic": (DEMOGRAPHIC_LOAD, (7, None, 1, 1, NOON), (7, None, 3, 2, NOON)),
+    "activity": (ACTIVITY_LOAD, ("t", 1, 7, NOON, 10, 3, 5, 1), ("t", 1, 7, MORNING, 11, 3, 5, 1)),
+    "promotion": (PROMOTION_LOAD, (7, "V", "USED", 1, NOON), (8, "V", "USED", 1, MORNING)),
+}
+
+
+def deliver(home: Path, feed, *rows: tuple) -> None:
+    source = home / f"{feed.name}.parquet"
+    if source.is_file():
+        source.unlink()
+        source.mkdir()
+    pq.write_table(arrow_table(feed, [(*row, TODAY) for row in rows]), source / f"{len(list(source.iterdir()))}.parquet")
+
+
+@pytest.mark.parametrize("name", CLOSE_CALLS)
+def test_a_backfill_between_two_batches_changes_no_outcome(spark, tmp_path, name):
+    (load, first, late), stream = CLOSE_CALLS[name], JOBS[f"stream_{name}_upsert"]
+    home, shared = write_tables(tmp_path), str(tmp_path / "shared")
+    deliver(tmp_path, load.feed, first)
+    stream(spark, home, output_dir=shared)
+    JOBS[f"{name}_backfill"](spark, home, output_dir=shared)
+    deliver(tmp_path, load.feed, late)
+    assert_same(stream(spark, home, output_dir=shared), stream(spark, home))
+
+
+def test_a_batch_that_a_load_overtakes_is_merged_again(spark, tmp_path, monkeypatch):
+    load, first, _ = CLOSE_CALLS["activity"]
+    home, publish = write_tables(tmp_path), KeyedStore._publish
+    other = write_tables(tmp_path / "other", wallet_transactions=[("t", 1, 8, NOON, 10, 3, 5, 1, TODAY)])
+    deliver(tmp_path, load.feed, first)
+
+    def overtaken_once(store, *args, **parts):
+        monkeypatch.setattr(KeyedStore, "_publish", publish)
+        JOBS["activity_daily_load"](spark, other, output_dir=home)
+        return publish(store, *args, **parts)
+
+    monkeypatch.setattr(KeyedStore, "_publish", overtaken_once)
+    assert rows_of(JOBS["stream_activity_upsert"](spark, home, output_dir=home).select("user_id")) == [(7,), (8,)]
