@@ -31,14 +31,21 @@ def test_quotas_never_overfill_a_shard():
     for _ in range(300):
         room = [draw.choice([0, 1, 30]) for _ in range(4)]
         demand = {(a, b): draw.randrange(1, 20) for a in range(4) for b in range(4) if a != b and draw.random() < 0.7}
-        quotas = grant_quotas(demand, room)
-        for (source, target), wishes in demand.items():
-            assert min(wishes, demand.get((target, source), 0)) <= quotas.get((source, target), 0) <= wishes
-            room[source] += quotas.get((source, target), 0)
-            room[target] -= quotas.get((source, target), 0)
+        indifferent = {lane: draw.choice([0, 0, 3]) for lane in demand}
+        quotas = grant_quotas(demand, room, indifferent)
+        assert quotas.keys() <= demand.keys()
+        for lane, wishes in demand.items():
+            assert min(wishes, demand.get(lane[::-1], 0)) <= quotas[lane] <= wishes + indifferent[lane]
+            room[lane[0]] += quotas[lane]
+            room[lane[1]] -= quotas[lane]
         assert min(room) >= 0
 
 
+def test_full_shards_trade_in_rings_and_with_the_indifferent():
+    quotas = grant_quotas({(0, 1): 5, (1, 2): 2, (2, 0): 3}, room=[0, 0, 0], indifferent={(1, 0): 1})
+    assert quotas == {(0, 1): 3, (1, 2): 2, (2, 0): 2, (1, 0): 1}
+
+
 def test_a_huge_group_is_cut_and_the_small_ones_mostly_are_not(spark):
     rows = [(n, "hot" if n % 3 == 0 else f"copy {n // 6}" if n < 300 else f"single {n}") for n in range(1003)]
     placed = assign_shards(documents(spark, rows), 10).collect()

@@ -8,7 +8,7 @@ fill the room that is left at the end. Only counts per pair of shards are collec
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,22 +70,35 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def grant_quotas(demand: Mapping[Lane, int], room: Sequence[int]) -> dict[Lane, int]:
+def grant_quotas(demand: Mapping[Lane, int], room: Sequence[int], indifferent: Mapping[Lane, int]) -> Counter[Lane]:
     """How many documents may take each lane (from shard, to shard) without overfilling any shard.
 
-    Opposite wishes are swapped, which needs no room. The others share their target's room in proportion.
+    Wishes that form a ring of two or three shards need no room. The others share their target's room in proportion.
+    Those still left are swapped with documents that are `indifferent` to going the other way.
     """
-    quotas = {lane: min(wishes, demand.get(lane[::-1], 0)) for lane, wishes in demand.items()}
-    waiting, room = Counter(), list(room)
-    for (source, target), wishes in demand.items():
-        waiting[target] += wishes - quotas[source, target]
-    for (source, target), wishes in sorted(demand.items()):
-        if unmet := wishes - quotas[source, target]:
-            share = min(unmet, -(-room[target] * unmet // waiting[target]))
-            quotas[source, target] += share
-            room[target] -= share
-            waiting[target] -= unmet
-    return {lane: quota for lane, quota in quotas.items() if quota}
+    quotas, unmet, room = Counter(), Counter(dict(sorted(demand.items()))), list(room)
+
+    def grant(lanes: list[Lane], count: int) -> None:
+        for lane in lanes:
+            quotas[lane] += count
+            unmet[lane] -= count
+
+    for stops in ([()], [(third,) for third in range(len(room))]):
+        for lane in +unmet:
+            for via in takewhile(lambda _, lane=lane: unmet[lane], stops):
+                ring = list(pairwise([*lane, *via, lane[0]]))
+                grant(ring, min(unmet[step] for step in ring))
+
+    waiting = Counter()
+    for (_, target), wishes in unmet.items():
+        waiting[target] += wishes
+    for (source, target), wishes in (+unmet).items():
+        share = min(wishes, -(-room[target] * wishes // waiting[target]))
+        room[target] -= share
+        waiting[target] -= wishes
+        grant([(source, target)], share)
+        grant([(source, target), (target, source)], min(wishes - share, indifferent.get((target, source), 0)))
+    return +quotas
 
 
 def _even_shares(total: int, shards: int) -> list[int]:
@@ -147,15 +160,16 @@ def _propagate(edges: DataFrame, capacity: list[int], max_steps: int) -> tuple[D
     turn = True
     for _ in range(max_steps):
         wishes = materialize(_wishes(edges, labels))
-        demand = {True: {}, False: {}}
+        demand = {True: {}, False: {}, None: {}}
         for follows, source, target, count in wishes.groupBy("follows", "shard", "target").count().collect():
             demand[follows][source, target] = count
-        quotas = {follows: grant_quotas(lanes, room) for follows, lanes in demand.items()}
+        quotas = {follows: grant_quotas(demand[follows], room, demand[None]) for follows in (True, False)}
         if not quotas[turn]:
             turn = not turn
         if not quotas[turn]:
             break
-        moved = labels.join(_granted(wishes.where(F.col("follows") == turn), quotas[turn], shards), "node", "left")
+        in_turn = wishes.where(~F.col("follows").eqNullSafe(not turn))
+        moved = labels.join(_granted(in_turn, quotas[turn], shards), "node", "left")
         labels = materialize(moved.select("node", F.coalesce("target", "shard").alias("shard")))
         for (source, target), quota in quotas[turn].items():
             room[source] += quota
@@ -165,7 +179,10 @@ def _propagate(edges: DataFrame, capacity: list[int], max_steps: int) -> tuple[D
 
 
 def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each `node` that would `gain` weight by leaving its `shard` for a `target`, and if it `follows` a smaller id."""
+    """Each `node` that would lose nothing by leaving its `shard`, with the best `target` and the weight to `gain`.
+
+    `follows` says whether a neighbour with a smaller id is there; it is null if there is nothing to gain.
+    """
     pulls = (
         edges.join(labels.toDF("neighbour", "target"), "neighbour")
         .groupBy("node", "target")
@@ -173,11 +190,13 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels, "node")
     )
     at_home = F.zeroifnull(F.max(F.when(F.col("target") == F.col("shard"), F.col("pull"))))
+    best = F.max(F.when(F.col("target") != F.col("shard"), F.struct("pull", "follows", "target")))
     return (
         pulls.groupBy("node", "shard")
-        .agg(F.max(F.struct("pull", "follows", "target")).alias("best"), at_home.alias("at_home"))
-        .select("node", "shard", "best.target", "best.follows", (F.col("best.pull") - F.col("at_home")).alias("gain"))
-        .where(F.col("gain") > 0)
+        .agg(best.alias("best"), (best["pull"] - at_home).alias("gain"))
+        .where(F.col("gain") >= 0)
+        .select("node", "shard", "best.target", "gain", "best.follows")
+        .withColumn("follows", F.when(F.col("gain") > 0, F.col("follows")))
     )
 
 
@@ -186,7 +205,7 @@ def _granted(wishes: DataFrame, quotas: Mapping[Lane, int], shards: int) -> Data
     table = [[quotas.get((source, target), 0) for target in range(shards)] for source in range(shards)]
     quota = F.from_json(F.lit(str(table)), "array<array<bigint>>")[F.col("shard")][F.col("target")]
     drawn = wishes.withColumn("lot", F.xxhash64("node"))
-    queued = _numbered(drawn, within=["shard", "target"], rank=-F.floor(F.log2("gain")))
+    queued = _numbered(drawn, within=["shard", "target"], rank=F.coalesce(-F.floor(F.log2("gain")), F.lit(1)))
     return queued.where(F.col("number") < quota).select("node", "target")
 
 
