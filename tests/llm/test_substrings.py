@@ -1,6 +1,7 @@
 """Substring deduplication against brute force, with hashes that collide and routes of several hops."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tests.support import assert_same
 from walletlake.llm import packets, substrings
 from walletlake.llm.jobs import substring_report
 from walletlake.llm.sql import SUBSTRING_REPORT
-from walletlake.llm.substrings import remove_repeats, repeated_spans
+from walletlake.llm.substrings import remove_repeats, repeated_passages, repeated_spans
 
 
 def left_by(result) -> list[tuple]:
@@ -63,11 +64,20 @@ def test_a_very_long_repeat_becomes_one_path_with_its_source(spark):
     assert bag(repeated_spans(documents(spark, rows))) == bag([(9, 2, 50_000, 4, 100)])
 
 
-def test_a_shared_passage_is_grouped_once_per_block_and_its_repeats_are_spread():
-    block = pa.record_batch({"doc_id": np.arange(3000), "variant": np.zeros(3000, int), "text": [prose(1, 13)] * 3000})
-    routes, _, sizes, _ = substrings._walk_block(13, 2**40, *(packets.Route.to(name, 10) for name in "ep"), block)
-    edges, repeats = ([size for route, size in zip(routes, sizes) if route == name] for name in "ep")
-    assert edges == [1] and sum(repeats) == 2999 and max(repeats) < 400
+def test_the_graph_is_cut_exactly_where_it_branches(spark):
+    rows = [(1, "x a b c d e f g y"), (2, "a b c d e f g"), (3, "q c d e z"), (4, "c d e"), (5, "a b c d e f g")]
+    expected = [(1, 1, 4, 3), (1, 3, 3, 5), (1, 4, 4, 3)]
+    assert bag(repeated_passages(documents(spark, rows[::-1]), k=3)) == bag(expected)
+
+
+def test_a_passage_in_all_documents_is_grouped_once_per_block_and_crowds_no_bin():
+    routes, received = [packets.Route.to(name, 10) for name in ("edge", "leader")], Counter()
+    for ids in np.split(np.arange(10_000), 200):
+        block = pa.record_batch({"doc_id": ids, "variant": ids * 0, "text": [prose(1, 13)] * len(ids)})
+        for route, number, size, _ in zip(*substrings._walk_block(13, 2**40, *routes, block)):
+            received[route, number] += size
+    assert [size for (route, _), size in received.items() if route == "edge"] == [200]
+    assert received.total() == 10_000 and max(received.values()) < 2000
 
 
 def test_sample_data_matches_sql(spark, sample_dir):

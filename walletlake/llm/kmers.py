@@ -1,6 +1,7 @@
 """The word k-mers of a block of texts, as arrays."""
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,18 @@ from walletlake.llm.arrays import SPREAD, changes, mix
 class Kmers:
     """All k-mers in reading order: the `text` that each is in, the `position` of its first word, and its `hash`.
 
-    `order` lists their indices so that equal ones follow each other, still in reading order, and `is_new` tells where
-    in that list other words begin. Neighbours are compared word by word, so a run never mixes different k-mers.
+    `word_ids` numbers the block's words by their spelling, and `starts` says where in it each k-mer begins.
     """
 
+    k: int
     text: np.ndarray
     position: np.ndarray
     hash: np.ndarray
-    order: np.ndarray
-    is_new: np.ndarray
+    word_ids: np.ndarray
+    starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, k: int) -> "Kmers":
+    def of(cls, texts: pa.Array, k: int, seed: int = 0) -> "Kmers":
         """Find the k-mers of texts, whose words are separated by ASCII white space."""
         split = pc.ascii_split_whitespace(texts)
         is_word = pc.not_equal(split.flatten(), "")
@@ -33,7 +34,7 @@ class Kmers:
         words = split.flatten().filter(is_word).dictionary_encode()
         spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         word_ids = words.indices.to_numpy()
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[word_ids]
+        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings, repeat(seed)), np.uint64)[word_ids]
 
         count = max(len(word_ids) - k + 1, 0)
         rolled = np.zeros(count, np.uint64)
@@ -41,17 +42,20 @@ class Kmers:
             rolled *= SPREAD
             rolled += word_hashes[offset : offset + count]
         starts = np.flatnonzero(owners[:count] == owners[k - 1 :])
-        text, hashes = owners[starts], mix(rolled[starts])
+        text = owners[starts]
+        position = starts - np.searchsorted(owners, np.arange(len(texts)))[text]
+        return cls(k, text, position, mix(rolled[starts]), word_ids, starts)
 
+    def sorted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The indices with equal k-mers side by side, where other words begin in them, and where words or text do.
+
+        Equal k-mers stay in reading order. Neighbours are compared word by word, so a run never mixes different ones.
+        """
         # Sorting half of each hash with the index in the other half is much faster than a stable indirect sort.
-        ranked = np.sort(hashes << 32 | np.arange(len(starts), dtype=np.uint64))
+        ranked = np.sort(self.hash << 32 | np.arange(len(self.hash), dtype=np.uint64))
         order, is_new = (ranked & 0xFFFFFFFF).view(np.int64), changes(ranked >> 32)
         alike = np.flatnonzero(~is_new)
-        here, there = starts[order[alike]], starts[order[alike - 1]]
-        for offset in range(k):
-            is_new[alike[word_ids[here + offset] != word_ids[there + offset]]] = True
-        return cls(text, starts - np.searchsorted(owners, np.arange(len(texts)))[text], hashes, order, is_new)
-
-    def is_new_in_text(self) -> np.ndarray:
-        """Along `order`, whether a k-mer is the first of its kind in its own text."""
-        return self.is_new | changes(self.text[self.order])
+        here, there = self.starts[order[alike]], self.starts[order[alike - 1]]
+        for offset in range(self.k):
+            is_new[alike[self.word_ids[here + offset] != self.word_ids[there + offset]]] = True
+        return order, is_new, is_new | changes(self.text[order])

@@ -2,24 +2,25 @@
 
 Every k consecutive words are an edge from their first k - 1 words to their last k - 1, so each document is a walk.
 
-1. Edges are grouped by a short hash. An edge that is walked again gets a source: the coordinates (document, word)
-   of an earlier walk over it.
-2. As long as a walk and its source don't branch apart, both coordinates advance in step. Such edges are compacted
-   into paths: into short pieces within the tasks, and from those into whole paths by joins on their ends.
-3. Every path is verified by reading the words at both its coordinates. The rare one that a hash collision made
-   is settled k-mer by k-mer on the words themselves, so the result doesn't depend on the length of the hash.
-
-Within a block of texts, later walks over an edge take the block's first as their source. Only that one is grouped
-with other blocks, so a passage that a third of all documents share makes no hot key.
+1. Edges are grouped by a short hash. One that several documents walk is named by its source coordinates: the document
+   and word at which it first occurs. All other edges are dropped.
+2. Along a stretch that a document shares with one source, both coordinates advance in step. Such edges are chained
+   into short pieces within the tasks, and those are compacted into whole paths by joins on their end nodes.
+3. The graph branches wherever a path enters or leaves its source. Between two such junctions lies a unitig: a
+   repeated, nonbranching run of edges.
+4. Each unitig is read once at its source coordinates, and each path in its own document, with an independent hash.
+   A path is verified if it reads the same as its unitigs. The rare one that a collision made is settled on the words
+   themselves, so the result doesn't depend on the length of the short hash.
+
+Within a block of texts, only the first walk over an edge is grouped with other blocks, and the later ones learn their
+source from it. So a passage that a third of all documents share makes no hot key.
 """
 
-import hashlib
 import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from walletlake.llm.kmers import Kmers
 from walletlake.llm.packets import PACKETS, Route
 from walletlake.llm.tables import settle, texts
 from walletlake.llm.tasks import arrow_schema, blocks, map_blocks, utf8
+from walletlake.llm.text import bind, spaced, words
 from walletlake.session import shuffle_partitions
 from walletlake.sources.frames import materialize
 
@@ -38,13 +40,14 @@ HASH_BITS = 36
 
 _TEXT_BYTES_PER_BIN = 6 * 2**20
 _PIECE_EDGES = 128
+_CHECKSUM_SEED = 1
 
 # A coordinate is the number of a word. Where rows share an id, its upper half tells their texts apart.
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
 
 _DIAGONAL = ["doc_id", "source_id", "shift"]
-_SPAN = ["doc_id", "start", "edges"]
+_SPAN = ["start", "edges", "shift"]
 _PIECES = "doc_id long, source_id long, shift long, start long, edges long"
 _CUT = "text string, removed array<struct<first_word: long, n_words: long>>"
 
@@ -52,19 +55,28 @@ _CUT = "text string, removed array<struct<first_word: long, n_words: long>>"
 def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, hash_bits: int = HASH_BITS) -> DataFrame:
     """The verified spans of `k` or more words that a document shares with one of a smaller id.
 
-    `n_words` words from `first_word` on in `doc_id` equal those from `source_word` on in `source_id`; words count
-    from 0. The source is some earlier document, not always the first. Spans may overlap, and what a document has
-    several times is listed where it has it first. Odd rows are treated as in `remove_repeats`.
+    `n_words` words from `first_word` on in `doc_id` equal those from `source_word` on in `source_id`, the first
+    document to have any of their windows. Words count from 0. Spans may overlap, and what a document has several
+    times is listed where it has it first. Odd rows are treated as in `remove_repeats`.
     """
     return _verified_paths(docs, k, hash_bits).select(
         "doc_id",
-        F.col("start").bitwiseAND(_WORD_MASK).alias("first_word"),
-        (F.col("edges") + k - 1).alias("n_words"),
+        *_in_words(k),
         "source_id",
         (F.col("start") + F.col("shift")).bitwiseAND(_WORD_MASK).alias("source_word"),
     )
 
 
+def repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS, hash_bits: int = HASH_BITS) -> DataFrame:
+    """The unitigs of the graph, as a list of boilerplate: passages that `n_documents`, two or more, all have whole.
+
+    Each has `n_words` words from `first_word` on in `doc_id`, the first of them. Neighbours overlap by k - 1 words.
+    """
+    return _unitigs(_verified_paths(docs, k, hash_bits)).select(
+        "doc_id", *_in_words(k), (F.col("paths") + 1).alias("n_documents")
+    )
+
+
 def remove_repeats(
     docs: DataFrame, k: int = WINDOW_WORDS, hash_bits: int = HASH_BITS, report_as: str | None = None
 ) -> DataFrame:
@@ -99,15 +111,7 @@ def _verified_paths(docs: DataFrame, k: int, hash_bits: int) -> DataFrame:
         raise ValueError(f"a window needs at least one word, got {k}")
     walks = texts(docs).where(F.col("doc_id").isNotNull())
     paths = settle(_compact(settle(_repeated_pieces(walks, k, hash_bits))))
-
-    digests = settle(_read_spans(walks, _both_ends(paths), k))
-    at_source = digests.toDF("source_id", "source_start", "edges", "source_digest")
-    checked = settle(
-        paths.join(digests, _SPAN)
-        .withColumn("source_start", F.col("start") + F.col("shift"))
-        .join(at_source, ["source_id", "source_start", "edges"])
-        .select(*paths.columns, (F.col("digest") == F.col("source_digest")).alias("holds"))
-    )
+    checked = settle(_check(walks, paths, settle(_unitigs(paths)), k))
     confirmed, refuted = checked.where("holds").drop("holds"), checked.where("NOT holds")
     if not refuted.isEmpty():
         confirmed = confirmed.unionByName(_regroup_by_words(walks, refuted, k))
@@ -124,47 +128,68 @@ def _repeated_pieces(walks: DataFrame, k: int, hash_bits: int) -> DataFrame:
     told_apart = walks.join(shared_ids, "doc_id", "left").select("doc_id", variant.alias("variant"), "text")
 
     bins = max(math.ceil(total_bytes / _TEXT_BYTES_PER_BIN), shuffle_partitions(walks.sparkSession))
-    by_edge, by_place = Route.to("edge", bins), Route.to("place", bins)
-    n_keys = min(by_edge.bins << hash_bits, 2**62)
-    packets = map_blocks(told_apart, partial(_walk_block, k, n_keys, by_edge, by_place), PACKETS)
-    packets = by_edge.receive(packets, partial(_find_sources, by_place), PACKETS)
+    by_edge, by_leader, by_place = (Route.to(name, bins) for name in ("edge", "leader", "place"))
+    walk = partial(_walk_block, k, min(by_edge.bins << hash_bits, 2**62), by_edge, by_leader)
+    # Sorting also makes a task that is run again cut the same blocks, on which its packets depend.
+    packets = map_blocks(told_apart.sortWithinPartitions("doc_id", "variant"), walk, PACKETS)
+    packets = by_edge.receive(packets, partial(_find_sources, by_leader), PACKETS)
+    packets = by_leader.receive(packets, partial(_pass_sources_on, by_place), PACKETS)
     return by_place.receive(packets, lambda repeats, _: _chain(repeats), _PIECES)
 
 
-def _walk_block(k: int, n_keys: int, by_edge: Route, by_place: Route, block: pa.RecordBatch) -> list[list]:
-    """Packets of a block's edges: the first walk over each goes to be grouped, and later ones point to it."""
-    block = block.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
+def _walk_block(k: int, n_keys: int, by_edge: Route, by_leader: Route, block: pa.RecordBatch) -> list[list]:
+    """Packets of a sorted block's edges: the first walk over each leads and is grouped, and later ones point to it."""
     block = block.filter(changes(block["doc_id"].to_numpy(), block["variant"].to_numpy()))
     kmers = Kmers.of(block["text"], k)
     doc = block["doc_id"].to_numpy()[kmers.text]
     place = block["variant"].to_numpy()[kmers.text] << _WORD_BITS | kmers.position
 
-    is_step = kmers.is_new_in_text()
-    steps, firsts = kmers.order[is_step], kmers.order[run_heads(kmers.is_new)[is_step]]
+    order, is_new, is_step = kmers.sorted()
+    steps, firsts = order[is_step], order[run_heads(is_new)[is_step]]
     is_later = doc[steps] != doc[firsts]
     leading = np.sort(steps[~is_later])
     edges = np.stack([(kmers.hash[leading] % n_keys).view(np.int64), doc[leading], place[leading]])
-    repeats = _repeats(doc, place, steps[is_later], firsts[is_later], by_place.bins)
+    _, leader, shift, own_place = repeats = _repeats(doc, place, steps[is_later], firsts[is_later])
     origin = int(kmers.hash.sum())
-    return [one + other for one, other in zip(by_edge.send(edges, origin), by_place.send(repeats, origin))]
+    followers = _send_to(by_leader, leader, own_place + shift, repeats, origin)
+    return [one + other for one, other in zip(by_edge.send(edges, origin), followers)]
 
 
-def _find_sources(by_place: Route, edges: np.ndarray, origin: int) -> list[list]:
+def _find_sources(by_leader: Route, edges: np.ndarray, origin: int) -> list[list]:
     """Packets that point each of a bin's edges (key, document, place) to the first with its key."""
     order = np.argsort(edges[0])
     is_new = changes(edges[0, order])
     shared = edges[:, order[~(is_new & np.roll(is_new, -1))]]
     key, doc, place = shared[:, np.lexsort(shared[::-1])]
     later = np.flatnonzero(changes(doc, place) & ~changes(key))
-    return by_place.send(_repeats(doc, place, later, run_heads(changes(key))[later], by_place.bins), origin)
+    repeats = _repeats(doc, place, later, run_heads(changes(key))[later])
+    return _send_to(by_leader, repeats[0], repeats[3], repeats, origin)
+
 
+def _pass_sources_on(by_place: Route, repeats: np.ndarray, origin: int) -> list[list]:
+    """Packets of the same edges, in which one that pointed to another of them points to that one's source."""
+    doc, source, shift, place = repeats[1:]
+    count = len(doc)
+    ends = np.stack([np.append(place, place + shift), np.append(doc, source)])
+    order = np.lexsort(ends)
+    # The sort is stable, so where an edge starts at coordinates that others point to, it comes first.
+    met = np.empty(2 * count, np.int64)
+    met[order] = order[run_heads(changes(*ends[:, order]))] % count
+    source_place, source = ends[:, count + met[count:]]
+    return _send_to(by_place, doc, place, np.stack([doc, source, source_place - place, place]), origin)
 
-def _repeats(doc: np.ndarray, place: np.ndarray, later: np.ndarray, source: np.ndarray, bins: int) -> np.ndarray:
-    """Repeated edges (key, document, source, shift, place), keyed so that those of one piece meet."""
+
+def _repeats(doc: np.ndarray, place: np.ndarray, later: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """The edges at the indices `later` as (document, source, shift, place), in an order that packs well."""
     order = np.lexsort((place[later], doc[later]))
     later, source = later[order], source[order]
-    key = mix(mix(doc[later]).view(np.int64) + place[later] // _PIECE_EDGES) % bins
-    return np.stack([key.view(np.int64), doc[later], doc[source], place[source] - place[later], place[later]])
+    return np.stack([doc[later], doc[source], place[source] - place[later], place[later]])
+
+
+def _send_to(route: Route, doc: np.ndarray, place: np.ndarray, repeats: np.ndarray, origin: int) -> list[list]:
+    """Packets that take each repeated edge to the bin which looks after some coordinates and their neighbours."""
+    key = mix(mix(doc).view(np.int64) + place // _PIECE_EDGES) % route.bins
+    return route.send(np.vstack([key.view(np.int64), repeats]), origin)
 
 
 def _chain(repeats: np.ndarray) -> list[np.ndarray]:
@@ -190,27 +215,57 @@ def _compact(pieces: DataFrame) -> DataFrame:
     return paths.select(*_DIAGONAL, "start", (F.col("end") - F.col("start")).alias("edges"))
 
 
-def _both_ends(paths: DataFrame) -> DataFrame:
-    return paths.select(*_SPAN).union(paths.select("source_id", F.col("start") + F.col("shift"), "edges"))
+def _unitigs(paths: DataFrame) -> DataFrame:
+    """The compacted graph: runs of so many `edges` from `start` on in the source `doc_id`, with no junction inside.
+
+    However many paths follow a source, it has no more junctions than words.
+    """
+    entry = F.col("start") + F.col("shift")
+    turns = F.stack(F.lit(2), entry, F.lit(1), entry + F.col("edges"), F.lit(-1)).alias("start", "entering")
+    along = Window.partitionBy("doc_id").orderBy("start")
+    return (
+        paths.select(F.col("source_id").alias("doc_id"), turns)
+        .groupBy("doc_id", "start")
+        .agg(F.sum("entering").alias("entering"))
+        .withColumns({"edges": F.lead("start").over(along) - F.col("start"), "paths": F.sum("entering").over(along)})
+        .where(F.col("paths") > 0)
+        .select("doc_id", "start", "edges", "paths")
+    )
+
+
+def _check(walks: DataFrame, paths: DataFrame, unitigs: DataFrame, k: int) -> DataFrame:
+    """Add whether each path `holds`: whether its checksum is that of the unitigs between its two junctions."""
+    unitigs = unitigs.withColumn("shift", F.lit(0))
+    checksums = settle(_checksums(walks, paths.select("doc_id", *_SPAN).union(unitigs.select("doc_id", *_SPAN)), k))
+    so_far = F.bit_xor("checksum").over(Window.partitionBy("doc_id").orderBy("start"))
+    chained = settle(unitigs.join(checksums, ["doc_id", *_SPAN]).withColumn("so_far", so_far))
+    entries = chained.select("doc_id", "start", F.col("so_far").bitwiseXOR(F.col("checksum")))
+    exits = chained.select("doc_id", F.col("start") + F.col("edges"), "so_far")
+    return (
+        paths.join(checksums, ["doc_id", *_SPAN])
+        .withColumn("entry", F.col("start") + F.col("shift"))
+        .withColumn("exit", F.col("entry") + F.col("edges"))
+        .join(entries.toDF("source_id", "entry", "before"), ["source_id", "entry"])
+        .join(exits.toDF("source_id", "exit", "after"), ["source_id", "exit"])
+        .select(*paths.columns, (F.col("checksum") == F.col("before").bitwiseXOR(F.col("after"))).alias("holds"))
+    )
 
 
-def _read_spans(walks: DataFrame, spans: DataFrame, k: int) -> DataFrame:
-    """Each distinct span with the SHA-256 `digest` of the words that stand there."""
+def _checksums(walks: DataFrame, spans: DataFrame, k: int) -> DataFrame:
+    """Each distinct span with its `checksum`: the XOR of a 64-bit hash of each edge's words and place in the source."""
 
     def read(block):
-        found = [[], [], [], []]
-        for doc_id, text, wanted in zip(block["doc_id"].to_pylist(), utf8(block["text"]), block["spans"].to_pylist()):
-            words = text.split()
-            for span in wanted:
-                first = span["start"] & _WORD_MASK
-                digest = hashlib.sha256(b" ".join(words[first : first + span["edges"] + k - 1])).digest()
-                for column, value in zip(found, (doc_id, span["start"], span["edges"], digest)):
-                    column.append(value)
-        return found
+        kmers = Kmers.of(block["text"], k, _CHECKSUM_SEED)
+        owners, firsts, wanted = _locate(block, kmers)
+        start, edges, shift = (wanted.field(name).to_numpy() for name in _SPAN)
+        offsets = np.cumsum(edges) - edges
+        steps = np.arange(edges.sum()) - np.repeat(offsets, edges)
+        hashes = kmers.hash[np.repeat(firsts, edges) + steps].view(np.int64)
+        marks = mix(hashes + np.repeat(start + shift, edges) + steps).view(np.int64)
+        return block["doc_id"].take(owners), start, edges, shift, np.bitwise_xor.reduceat(marks, offsets)
 
-    requests = settle(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "edges")).alias("spans")))
-    asked = walks.join(requests, "doc_id").withColumn("spans", _own_spans(F.col("text")))
-    return map_blocks(asked, read, "doc_id long, start long, edges long, digest binary").distinct()
+    schema = "doc_id long, start long, edges long, shift long, checksum long"
+    return map_blocks(_with_spans(walks, spans), read, schema).distinct()
 
 
 def _regroup_by_words(walks: DataFrame, refuted: DataFrame, k: int) -> DataFrame:
@@ -218,12 +273,36 @@ def _regroup_by_words(walks: DataFrame, refuted: DataFrame, k: int) -> DataFrame
 
     If an edge was pointed to other words, then so was its real first occurrence, which is therefore among these too.
     """
-    places = F.explode(F.sequence("start", F.col("start") + F.col("edges") - 1))
-    edges = _both_ends(refuted).select("doc_id", places.alias("start"), F.lit(1).cast("long").alias("edges"))
-    read = settle(_read_spans(walks, edges, k))
-    firsts = read.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    shift = F.col("first.start") - F.col("start")
-    return read.join(firsts, "digest").select(*_SPAN, F.col("first.doc_id").alias("source_id"), shift.alias("shift"))
+
+    def spell(all_words: Column) -> Column:
+        def edge(span: Column) -> Column:
+            first = span["start"].bitwiseAND(_WORD_MASK).cast("int")
+            return span.withField("words", spaced(*(all_words[first + offset] for offset in range(k))))
+
+        return F.transform("spans", edge)
+
+    in_source = refuted.select("source_id", F.col("start") + F.col("shift"), "edges")
+    places = F.explode(F.sequence("start", F.col("start") + F.col("edges") - 1)).alias("start")
+    edges = refuted.select("doc_id", "start", "edges").union(in_source).select("doc_id", places)
+    read = settle(_with_spans(walks, edges).select("doc_id", F.inline(bind(words(F.col("text")), spell))).distinct())
+    firsts = settle(read.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first")))
+    return read.join(firsts, "words").select(
+        "doc_id",
+        F.col("first.doc_id").alias("source_id"),
+        (F.col("first.start") - F.col("start")).alias("shift"),
+        "start",
+        F.lit(1).alias("edges"),
+    )
+
+
+def _with_spans(walks: DataFrame, spans: DataFrame) -> DataFrame:
+    """The texts that any of `spans` refer to, each with the list of its own."""
+    requests = spans.groupBy("doc_id").agg(F.collect_set(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
+    return walks.join(settle(requests), "doc_id").withColumn("spans", _own_spans(F.col("text")))
+
+
+def _in_words(k: int) -> list[Column]:
+    return [F.col("start").bitwiseAND(_WORD_MASK).alias("first_word"), (F.col("edges") + k - 1).alias("n_words")]
 
 
 def _variant(text: Column) -> Column:
@@ -240,18 +319,24 @@ def _own_spans(text: Column) -> Column:
     return F.filter("spans", is_own)
 
 
+def _locate(block: pa.RecordBatch, kmers: Kmers) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+    """For all spans of a block: the row that each belongs to, the index of its first k-mer, and the spans."""
+    spans = block["spans"].flatten()
+    owners = np.repeat(np.arange(len(block)), block["spans"].value_lengths().fill_null(0))
+    return owners, np.searchsorted(kmers.text, owners) + (spans.field("start").to_numpy() & _WORD_MASK), spans
+
+
 def _cut_block(block: pa.RecordBatch, k: int) -> list[dict]:
     """Each text without the words of its spans, wherever it has them, and the cuts that were made."""
     kmers = Kmers.of(block["text"], k)
-    bounds = np.searchsorted(kmers.text, np.arange(len(block) + 1))
-    spans = block["spans"].flatten()
-    owners = np.repeat(np.arange(len(block)), pc.list_value_length(block["spans"]).fill_null(0))
+    _, firsts, spans = _locate(block, kmers)
     is_repeat = np.zeros(len(kmers.text), bool)
-    firsts = bounds[owners] + (spans.field("start").to_numpy() & _WORD_MASK)
     for first, edges in zip(firsts.tolist(), spans.field("edges").to_pylist()):
         is_repeat[first : first + edges] = True
-    is_repeat[kmers.order] = is_repeat[kmers.order[run_heads(kmers.is_new_in_text())]]
+    order, _, is_new_in_text = kmers.sorted()
+    is_repeat[order] = is_repeat[order[run_heads(is_new_in_text)]]
 
+    bounds = np.searchsorted(kmers.text, np.arange(len(block) + 1))
     results = []
     for text, low, high in zip(utf8(block["text"]), bounds, bounds[1:]):
         starts = np.flatnonzero(is_repeat[low:high])
