@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +25,17 @@ _MODULES = (
     *(clusters, churn, spend, redemption, recommendations, lookalikes, uplift),
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def purpose(name: str) -> str:
-    """The first line of a job's documentation."""
-    return inspect.getdoc(JOBS[name]).splitlines()[0]
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The jobs of some modules."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_MODULES)

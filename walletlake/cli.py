@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from walletlake.catalog import JOBS, purpose
+from walletlake.catalog import JOBS, Jobs
 from walletlake.dates import as_date
 from walletlake.session import build_session
 from walletlake.streaming.runner import Pace
@@ -33,12 +33,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=hint)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser for `walletlake JOB DATA_DIR [options]`."""
     parser = argparse.ArgumentParser(prog="walletlake", description="Customer records and analytics for an e-wallet.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=purpose(name), description=inspect.getdoc(job))
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
@@ -46,15 +47,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or show the first rows."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("walletlake").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, target = options.pop("job"), options.pop("save")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"), options.pop("compact_every"))
-    result = JOBS[name](build_session(f"walletlake {name}"), **options)
+    result = jobs[name](build_session(f"walletlake {name}"), **options)
     if target:
         result.write.parquet(target)
     else:
