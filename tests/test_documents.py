@@ -142,8 +142,9 @@ ODD_VALUES = """
     {"$date":{"$numberLong":"253402300800000"}} {"$date":{"$numberLong":"-9223372036854775808"}}
     {"$date":"0001-01-01T00:00:00Z"}
 """.split()
-ODD_LINES = ["", "null", '[{"_id":1}]', '{"_id":1', '{"_id":1} x', '{"_id":1}]', '{"_id":1},2', "{'_id':1}", '{"_ID":1}']
-ODD_LINES += ['{"x":{"_id":1}}', ' {"x":1,"x":2,"_id":0,"Age":3} ', '{"_id":1,"age":null}', '{"_id":2,"\\u0061ge":4}']
+ODD_LINES = ["", "null", '[{"_id":1}]', '{"_id":1', '{"_id":1} x', '{"_id":1}]', '{"_id":1},2', "{'_id':1}"]
+ODD_LINES += ['{"x":{"_id":1}}', ' {"x":1,"x":2,"_id":0,"Age":3} ', '{"_ID":1}']
+ODD_LINES += ['{"_id":1,"age":null}', '{"_id":2,"\\u0061ge":4}']
 
 
 @pytest.fixture

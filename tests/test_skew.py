@@ -68,7 +68,8 @@ def test_two_minutes_of_one_customers_uses_are_attributed_by_many_tasks(spark, t
 
 def test_two_minutes_of_one_codes_grants_are_paired_by_many_tasks(spark, tmp_path):
     events = [*(("GIVEN", time) for time in BURST), ("USED", BURST[-1])]
-    folder = write_tables(tmp_path, voucher_events=[(7, "V", kind, 1, time, day("2021-11-01")) for kind, time in events])
+    rows = [(HOT_ACCOUNT, "V", status, 1, time, day("2021-11-01")) for status, time in events]
+    folder = write_tables(tmp_path, voucher_events=rows)
     with settings(spark, EIGHT_TASKS):
         result = JOBS["stream_voucher_redemptions"](spark, folder, salts=64)
     assert_same(result, run_sql(folder, sql_of("stream_voucher_redemptions")))

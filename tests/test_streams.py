@@ -140,12 +140,12 @@ CLOSE_CALLS = {
 }
 
 
-def deliver(home: Path, feed, *rows: tuple) -> None:
+def deliver(home: Path, feed, row: tuple) -> None:
     source = home / f"{feed.name}.parquet"
     if source.is_file():
         source.unlink()
         source.mkdir()
-    pq.write_table(arrow_table(feed, [(*row, TODAY) for row in rows]), source / f"{len(list(source.iterdir()))}.parquet")
+    pq.write_table(arrow_table(feed, [(*row, TODAY)]), source / f"{len(list(source.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", CLOSE_CALLS)

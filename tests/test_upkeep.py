@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, day, rows_of, run_sql, write_tables
+from tests.support import assert_same, at, day, rows_of, run_sql, write_tables
 from walletlake.plans import loads, sql
 from walletlake.plans.erasure import IncompleteErasure, erase_customers
 from walletlake.plans.repair import repair_after_redelivery
@@ -116,4 +116,4 @@ def test_lookups_take_dates_and_read_bucketed_stores(spark, awkward_copy, name):
         Warehouse(spark, awkward_copy).store(table).lay_out()
     one_date = ", ".join(f"{feed.name} AS (FROM {feed.name} WHERE batch_date = DATE '{SECOND}')" for feed in FEEDS)
     expected = run_sql(awkward_copy, f"WITH {one_date} FROM ({getattr(reports_sql, name.upper())})")
-    assert rows_of(getattr(lookups, name)(spark, awkward_copy, first_date=SECOND, last_date=SECOND)) == rows_of(expected)
+    assert_same(getattr(lookups, name)(spark, awkward_copy, first_date=SECOND, last_date=SECOND), expected)
