@@ -43,6 +43,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "word_length": " ".join(word * 9 for word in prose(1, 30).split()),
         "symbol_ratio": prose(2, 30).replace(" ", " | "),
         "stop_word_ratio": " ".join(f"item{number}" for number in range(60)),
+        "stutter_ratio": " ".join(f"{word} {word}" for word in prose(3, 8).split()),
         "duplicate_line_ratio": "\nmore\nback\n".join(lines),
         "bullet_line_ratio": "\n".join(f"- {line}" for line in lines),
         "ellipsis_line_ratio": "...\n".join(lines),

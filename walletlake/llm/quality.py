@@ -35,6 +35,7 @@ MEASURES = {
     "word_length": ("word_chars", "n_words"),
     "symbol_ratio": ("n_symbols", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
+    "stutter_ratio": ("n_stutters", "n_words"),
     "duplicate_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -66,6 +67,7 @@ RULES = (
     Rule("word_length", low=2, high=12),
     Rule("symbol_ratio", high=0.1),
     Rule("stop_word_ratio", low=0.02, from_words=50),
+    Rule("stutter_ratio", high=0.4),
     Rule("duplicate_line_ratio", high=0.5),
     Rule("bullet_line_ratio", high=0.9),
     Rule("ellipsis_line_ratio", high=0.3, from_words=50),
@@ -106,7 +108,7 @@ def _verdict(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
 
 
 def _counts(text: Column, all_words: Column, lines: Column, stop_words: Collection[str]) -> Column:
-    def how_many(items: Column, test: Callable[[Column], Column]) -> Column:
+    def how_many(items: Column, test: Callable[..., Column]) -> Column:
         return F.size(F.filter(items, test))
 
     def is_stop_word(word: Column) -> Column:
@@ -120,6 +122,7 @@ def _counts(text: Column, all_words: Column, lines: Column, stop_words: Collecti
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(all_words),
         "n_stop_words": how_many(all_words, is_stop_word),
+        "n_stutters": how_many(all_words, lambda word, at: word == F.get(all_words, at - 1)),
         "n_lines": F.size(lines),
         "n_bullet_lines": how_many(lines, lambda line: line.rlike(_BULLET_LINE)),
         "n_ellipsis_lines": how_many(lines, lambda line: line.rlike(_ELLIPSIS_LINE)),

@@ -25,6 +25,7 @@ WITH parts AS (
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(covered.n, 0) AS n_repeat_words,
            len([word FOR word IN words IF list_contains({sorted(STOP_WORDS)}, lower(word))]) AS n_stop_words,
+           len([word FOR word, place IN words IF word = words[place - 1]]) AS n_stutters,
            len(lines) AS n_lines,
            len([line FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•‣◦·][\s\v]')]) AS n_bullet_lines,
            len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')]) AS n_ellipsis_lines
@@ -36,6 +37,7 @@ WITH parts AS (
                CASE WHEN word_chars / nullif(n_words, 0) NOT BETWEEN 2 AND 12 THEN 'word_length' END,
                CASE WHEN 10 * n_symbols > n_words THEN 'symbol_ratio' END,
                CASE WHEN n_words >= 50 AND 50 * n_stop_words < n_words THEN 'stop_word_ratio' END,
+               CASE WHEN 5 * n_stutters > 2 * n_words THEN 'stutter_ratio' END,
                CASE WHEN 2 * n_dup_lines > n_lines THEN 'duplicate_line_ratio' END,
                CASE WHEN 10 * n_bullet_lines > 9 * n_lines THEN 'bullet_line_ratio' END,
                CASE WHEN n_words >= 50 AND 10 * n_ellipsis_lines > 3 * n_lines THEN 'ellipsis_line_ratio' END
@@ -44,7 +46,7 @@ WITH parts AS (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
        NOT base_failed AND len(broken_rules) = 0 AS kept,
-       n_stop_words, n_lines, n_bullet_lines, n_ellipsis_lines, broken_rules
+       n_stop_words, n_stutters, n_lines, n_bullet_lines, n_ellipsis_lines, broken_rules
 FROM judged
 """
 
