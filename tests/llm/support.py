@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import run_sql
 
 # Extra columns named like the operators' own.
-CLASHING = "row key verdict kept n_words spans cut variant leader rest fingerprint hash shard node ids score a.b".split()
+CLASHING = "row key verdict kept n_words spans cut shift leader rest fingerprint hash shard node ids score a.b".split()
 
 _SYLLABLES = "ka lo mi ren tu sa vel ni dor pa".split()
 
@@ -88,7 +88,8 @@ def words_left(rows, k: int = 13) -> list[tuple]:
             first.setdefault(window, doc_id)
     result = []
     for doc_id, text in rows:
-        starts = [at for at, window in enumerate(windows(words(text), k)) if doc_id is not None and first[window] < doc_id]
+        own = [] if doc_id is None else windows(words(text), k)
+        starts = [at for at, window in enumerate(own) if first[window] < doc_id]
         covered = {at + offset for at in starts for offset in range(k)}
         result.append((doc_id, [word for at, word in enumerate(words(text)) if at not in covered]))
     return result

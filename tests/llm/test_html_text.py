@@ -49,9 +49,9 @@ def test_references_white_space_and_inline_markup():
 
 def test_broken_markup_never_fails():
     draw = random.Random(2)
-    parts = "<p> </p> <div> </div> <article> </article> <a> <li> <br> </br> <h1> <nav> <![x[ <!-- < & &#x <td> word".split()
+    parts = "<p> </p> <div> </div> <article> </article> <a> <li> <br> </br> <h1> <nav> <![x[ <!-- < & &#x <td> word"
     for _ in range(3000):
-        assert "<p>" not in main_text("".join(draw.choices(parts, k=12)))
+        assert "<p>" not in main_text("".join(draw.choices(parts.split(), k=12)))
     assert main_text("<div>" * 20_000 + ONE) == ONE
 
 
@@ -67,7 +67,8 @@ def test_odd_rows(spark):
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page_id, url, page in sample_rows(sample_dir, "pages", ["page_id", "url", "html"]):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert bag(page_texts(spark, sample_dir)) == bag(expected)

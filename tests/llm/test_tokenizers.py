@@ -21,7 +21,8 @@ from walletlake.llm.token_counts import TokenCounter, count_tokens, prove_whole_
 FRAGMENTS = [
     *" \t\n\r\x00\x1c\x85\xa0 　▁'.,;!=-_()<>|0123456789²½aeinst",
     *("  ", " " * 17, "'s", "'LL", "the", "tion", "ing", "aaaa", "====", ");\r", "É", "é", "İ", "ΟΔΟΣ", "ẞ"),
-    *("при", "中文", "한국", "😀", "𠀀", "�", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "<|EndOfText|>"),
+    *("при", "中文", "한국", "😀", "𠀀", "\N{REPLACEMENT CHARACTER}"),
+    *("<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "<|EndOfText|>"),
 ]
 
 

@@ -52,8 +52,8 @@ def test_the_kernel_sums_gap_weighted_common_subsequences():
 
 
 def test_disguised_insults_are_caught_and_similar_words_are_not(spark, classifier):
-    toxic = ["you IDIOT!", "you i d i o t", "s.t.u.p.i.d", "so stuupid", "worth-less", "pathxetic", "morons", "ok,moron"]
-    toxic.append(f"{LONG_TEXT} worthlesss")
+    toxic = ["you IDIOT!", "you i d i o t", "s.t.u.p.i.d", "so stuupid", "worth-less", "pathxetic"]
+    toxic += ["morons", "ok,moron", f"{LONG_TEXT} worthlesss"]
     clean = ["a student in the studio", "good morning", "worth less", "a b c d e f", LONG_TEXT]
     scores = sorted(toxicity.score(documents(spark, list(enumerate(toxic + clean))), classifier).collect())
     assert [row.score >= 0.5 for row in scores] == [True] * len(toxic) + [False] * len(clean)
