@@ -6,6 +6,7 @@ column expression, so scoring is part of the ordinary plan.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -80,10 +81,12 @@ def fit_mean(
 
 
 def _fit(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column, **settings) -> Column | None:
-    data = examples.select(as_vector(features), label.cast("double"), weight).toDF("features", "label", "weight")
-    lowest, highest = data.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
+    # A constant feature teaches nothing, and rounding could give it any factor, which would count once it does vary.
+    has_labels, *varies = examples.agg(*(F.min(value) < F.max(value) for value in (label, *features))).first()
+    if not has_labels:
         return None
+    features = list(compress(features, varies)) or [F.lit(0)]
+    data = examples.select(as_vector(features), label.cast("double"), weight).toDF("features", "label", "weight")
     model = GeneralizedLinearRegression(weightCol="weight", **settings).fit(data)
     terms = (feature.cast("double") * float(factor) for feature, factor in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
