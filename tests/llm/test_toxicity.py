@@ -14,6 +14,7 @@ from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, documents, prose, sample
 from walletlake.llm import string_kernel, toxicity
 from walletlake.llm.jobs import toxicity_report
 from walletlake.llm.string_kernel import KernelMachine, kernel
+from walletlake.llm.toxicity_training import Training, fit, fit_documents, label_sentences
 
 INSULTS = ["idiot", "stupid", "moron", "worthless", "pathetic"]
 HARMLESS = "you are a student studio idiom morning worth less path athletic radio motor word study".split()
@@ -40,7 +41,7 @@ def classifier(spark):
         for n in range(1200)
     ]
     odd = [(None, 1), ("", 1), ("idiot", None), ("radio", 7), *rows[:9]]
-    return toxicity.fit(spark.createDataFrame(rows + odd, "text string, label int"))
+    return fit(spark.createDataFrame(rows + odd, "text string, label int"))
 
 
 def test_the_kernel_sums_gap_weighted_common_subsequences():
@@ -53,7 +54,7 @@ def test_the_kernel_sums_gap_weighted_common_subsequences():
 
 def test_disguised_insults_are_caught_and_similar_words_are_not(spark, classifier):
     toxic = ["you IDIOT!", "you i d i o t", "s.t.u.p.i.d", "so stuupid", "worth-less", "pathxetic"]
-    toxic += ["morons", "ok,moron", f"{LONG_TEXT} worthlesss"]
+    toxic += ["morons", "idi1ot", "moxron", "ok,moron", f"{LONG_TEXT} worthlesss"]
     clean = ["a student in the studio", "good morning", "worth less", "a b c d e f", LONG_TEXT]
     scores = sorted(toxicity.score(documents(spark, list(enumerate(toxic + clean))), classifier).collect())
     assert [row.score >= 0.5 for row in scores] == [True] * len(toxic) + [False] * len(clean)
@@ -74,13 +75,13 @@ def test_a_classifier_can_be_saved(spark, classifier, tmp_path):
 
 def test_without_examples_everything_is_clean(spark):
     nothing = spark.createDataFrame([], "text string, label int")
-    assert toxicity.score(documents(spark, [(1, "idiot")]), toxicity.fit_documents(nothing)).first().score < 0.5
+    assert toxicity.score(documents(spark, [(1, "idiot")]), fit_documents(nothing)).first().score < 0.5
 
 
 def test_only_the_offending_sentence_of_a_toxic_document_is_labelled_and_the_sample_is_bounded(spark):
     rows = [(f"{prose(n, 6)}. You {'idiot' if n % 2 else 'student'}!\n{prose(-n, 3)}", n % 2) for n in range(200)]
     labelled = spark.createDataFrame(rows * 2, "text string, label int")
-    sentences = toxicity.label_sentences(labelled, toxicity.Training(documents_per_label=60)).collect()
+    sentences = label_sentences(labelled, Training(documents_per_label=60)).collect()
     assert [row.text for row in sentences if row.label] == ["You idiot!"] * 60
     assert len(sentences) == 60 + 3 * 60
 

@@ -17,6 +17,7 @@ from walletlake.llm import (
     substrings,
     token_counts,
     toxicity,
+    toxicity_training,
 )
 from walletlake.llm.tables import broadcast_if_small, read_table, tokenizer_file
 from walletlake.llm.text import spaced, words
@@ -82,7 +83,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     known = broadcast_if_small(labels.where(~held_out), labels.count() * 32)
-    classifier = toxicity.fit_documents(docs.join(known, "doc_id"))
+    classifier = toxicity_training.fit_documents(docs.join(known, "doc_id"))
     predicted = (F.col("score") >= 0.5).cast("int")
     return toxicity.score(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "worst_word"

@@ -1,59 +1,30 @@
-"""Toxicity scores from a subsequence string-kernel support vector machine, trained on labelled sentences.
+"""Toxicity scores from a subsequence string-kernel support vector machine; `toxicity_training` fits one.
 
-A sentence is as toxic as its worst word. So every word of a clean sentence must fall on the clean side, but only one of
-a toxic sentence on the other (Andrews et al., NIPS 2002). The kernel tolerates inserted and missing characters, and
-words that were spelled out or broken up are also read joined.
-
-The machine is fitted on a bounded sample. Scoring covers every word of every text, without a shuffle.
+A text is as toxic as its worst words. The kernel tolerates inserted and missing characters, and words that were spelled
+out or broken up are also read joined. Scoring covers every word of every text, without a shuffle.
 """
 
 import heapq
 import json
-import math
 import re
-from collections import Counter
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.llm.string_kernel import KernelMachine
-from walletlake.llm.tables import broadcast_if_small, texts
+from walletlake.llm.tables import texts
 from walletlake.llm.tasks import map_blocks
-from walletlake.llm.text import bind, windows, words
 from walletlake.sources.files import Location
-from walletlake.sources.frames import materialize, union_all
 
-_SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n")
 _SPELLED_OUT = re.compile(r" \w(?:\W{1,3}\w(?!\w)){3,}")
 _LETTERS = re.compile(r"[^\W_]+")
 _LONGEST_WORD = 32
-
-# How many times more often an insult is taken to occur in toxic rows than in clean ones.
-_INSULT_LIFT = 50
-# The evidence that makes a word suspect if its document has no far worse one, and that which does so in any case.
-_MIN_EVIDENCE, _SURE_EVIDENCE = 7, 15
-
-_SUSPECTS_PER_SENTENCE = 3
-_REFINEMENTS = 3
-_HARD_WORDS = 1500
 _REMEMBERED_WORDS = 600_000
 
 
-@dataclass(frozen=True)
-class Training:
-    """The bounds of the sample that the machine is fitted on, and the machine's own settings."""
-
-    documents_per_label: int = 8_000
-    toxic_sentences: int = 20_000
-    words: int = 300_000
-    landmarks: int = 768
-    cost: float = 10.0
-
-
 @dataclass(frozen=True)
 class Classifier:
     """A machine, and the `scaling` of a text's margins into log odds: an offset, and factors for the two highest."""
@@ -62,69 +33,6 @@ class Classifier:
     scaling: tuple[float, float, float] = (0.0, 4.0, 0.0)
 
 
-def fit_documents(labelled: DataFrame, training: Training = Training()) -> Classifier:
-    """`fit` on the `label_sentences` of documents, with the scores scaled to the documents' own labels.
-
-    A long text may well hold one doubtful word. How much a second one has to confirm it is learned here.
-    """
-    sample = _sample(labelled, training.documents_per_label)
-    classifier = fit(_sentences(sample, training), training)
-    scored = _margins(sample, classifier, "label").where(F.col("worst_word").isNotNull())
-    examples = np.column_stack(scored.select("label", "worst", "second").toArrow().columns)
-    return replace(classifier, scaling=_platt_scaling(examples[np.lexsort(examples.T)], classifier.scaling))
-
-
-def label_sentences(labelled: DataFrame, training: Training = Training()) -> DataFrame:
-    """Sentences (`text`, `label`) from documents with a `text` and a `label` of 1 for toxic or 0 for clean.
-
-    All sentences of a clean document are clean. Most of a toxic one are harmless too, so only those are taken whose
-    words best tell toxic documents from clean ones. At most `documents_per_label` distinct texts of each label are
-    used, chosen by a hash of the text. Rows with a null text or any other label are left out.
-    """
-    return _sentences(_sample(labelled, training.documents_per_label), training)
-
-
-def _sentences(sample: DataFrame, training: Training) -> DataFrame:
-    evidence = _evidence(*_word_counts(sample, training.words))
-    suspects = {word: weight for word, weight in evidence.items() if weight >= _MIN_EVIDENCE}
-
-    def split(block):
-        found, labels = [], []
-        for text, label in zip(block["text"].to_pylist(), block["label"].to_pylist()):
-            sentences = _SENTENCE_END.split(text)
-            if label:
-                weights = [max((suspects.get(word, 0) for word in _words(one)), default=0) for one in sentences]
-                enough = min(max(max(weights) / 2, _MIN_EVIDENCE), _SURE_EVIDENCE)
-                sentences = [sentence for sentence, weight in zip(sentences, weights) if weight >= enough]
-            found += sentences
-            labels += [label] * len(sentences)
-        return found, labels
-
-    return map_blocks(sample, split, "text string, label int")
-
-
-def fit(sentences: DataFrame, training: Training = Training()) -> Classifier:
-    """Train on sentences with a `text` and a `label` of 1 for toxic or 0 for clean; other rows are left out.
-
-    All sentences count towards the frequencies of words. The `words` most frequent of those and at most
-    `toxic_sentences` sentences make up the sample. Without toxic sentences, the machine finds everything clean.
-    """
-    sentences = materialize(_usable(sentences))
-    toxic, clean = _word_counts(sentences, training.words)
-    evidence = _evidence(toxic, clean)
-
-    def suspects(text: str) -> list[str]:
-        return sorted(_words(text) & evidence.keys(), key=lambda word: (-evidence[word], word))[:_SUSPECTS_PER_SENTENCE]
-
-    def list_suspects(block):
-        return block["lot"], list(map(suspects, block["text"].to_pylist()))
-
-    drawn = sentences.where("label = 1").withColumn("lot", F.xxhash64("text"))
-    listed = map_blocks(drawn, list_suspects, "lot long, suspects array<string>").where(F.size("suspects") > 0)
-    bags = [row.suspects for row in listed.orderBy("lot").take(training.toxic_sentences)]
-    return Classifier(_train(bags, clean, training)) if bags else Classifier()
-
-
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """For each row its `doc_id`, its `score` from 0 to 1, and the `worst_word` of its whole text.
 
@@ -133,7 +41,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """
     offset, per_worst, per_second = classifier.scaling
     log_odds = offset + per_worst * F.col("worst") + per_second * F.col("second")
-    return _margins(texts(docs), classifier, "doc_id").select(
+    return worst_margins(texts(docs), classifier, "doc_id").select(
         "doc_id", F.zeroifnull(1 / (1 + F.exp(-log_odds))).alias("score"), "worst_word"
     )
 
@@ -150,13 +58,13 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
     return Classifier(KernelMachine(tuple(landmarks), tuple(coefficients), bias), tuple(saved["scaling"]))
 
 
-def _margins(rows: DataFrame, classifier: Classifier, key: str) -> DataFrame:
+def worst_margins(rows: DataFrame, classifier: Classifier, key: str) -> DataFrame:
     """Each row's `key` with the `worst` and `second` worst margin of the words of its text, and the `worst_word`."""
 
     def work(block):
         machine, margins = _scorer(classifier.machine)
         contents = block["text"].to_pylist()
-        documents = list(map(_words, contents))
+        documents = list(map(read_words, contents))
         if len(margins) > _REMEMBERED_WORDS:
             margins.clear()
         unseen = list(set().union(*documents).difference(margins))
@@ -167,22 +75,7 @@ def _margins(rows: DataFrame, classifier: Classifier, key: str) -> DataFrame:
     return map_blocks(keyed, work, f"{key} long, worst double, second double, worst_word string")
 
 
-def _two_worst(text: str, found: set[str], margins: dict[str, float]) -> tuple[float | None, float | None, str | None]:
-    """A word that occurs twice is also the second worst. Beyond the margin of -1, all words are equally clean."""
-    if not found:
-        return None, None, None
-    (worst, word), *runner_up = heapq.nlargest(2, zip(map(margins.__getitem__, found), found))
-    second = worst if text.lower().count(word) > 1 else runner_up[0][0] if runner_up else -1.0
-    return max(worst, -1.0), max(second, -1.0), word
-
-
-@lru_cache(maxsize=1)
-def _scorer(machine: KernelMachine) -> tuple[KernelMachine, dict[str, float]]:
-    """One copy of a machine per worker process, with the margins of the words that it has seen."""
-    return machine, {}
-
-
-def _words(text: str) -> set[str]:
+def read_words(text: str) -> set[str]:
     """The distinct lower-case words of a text. "i d i o t" and "id.iot" also give "idiot"."""
     text = f" {text.lower()}"
     found = {*text.split(), *_SPELLED_OUT.findall(text.replace("\n", " "))}
@@ -203,104 +96,16 @@ def _readings(chunk: str) -> list[str]:
     return [part[at : at + _LONGEST_WORD] for part in parts for at in range(0, max(len(part) - step, 1), step)]
 
 
-def _usable(labelled: DataFrame) -> DataFrame:
-    return labelled.select("text", F.col("label").cast("int")).where("text IS NOT NULL AND label IN (0, 1)")
-
-
-def _sample(labelled: DataFrame, per_label: int) -> DataFrame:
-    """Draw by lot first and fetch the texts afterwards, so that no task has to hold them all.
-
-    Of texts with the same MinHash only one stays, or every word of a much-copied toxic text would look like an insult.
-    """
-    drawn = _usable(labelled).withColumn("lot", F.xxhash64("text", "label"))
-    lots = materialize(drawn.select("label", "lot").distinct())
-    winners = union_all(lots.where(F.col("label") == label).orderBy("lot").limit(per_label) for label in (0, 1))
-    chosen = drawn.join(broadcast_if_small(winners, 2 * per_label * 32), "lot", "left_semi")
-    min_hash = F.array_min(bind(words(F.col("text")), lambda bound: windows(bound, 5, F.xxhash64)))
-    alike = chosen.groupBy("label", F.coalesce(min_hash, "lot"))
-    return materialize(alike.agg(F.min("text").alias("text")).select("text", "label"))
-
-
-def _word_counts(labelled: DataFrame, limit: int) -> tuple[dict[str, int], dict[str, int]]:
-    """In how many toxic and how many clean rows each of the `limit` most frequent words occurs."""
-
-    def count(block):
-        clean, toxic = Counter(), Counter()
-        for text, label in zip(block["text"].to_pylist(), block["label"].to_pylist()):
-            (toxic if label else clean).update(_words(text))
-        return [*toxic, *clean], [*toxic.values(), *[0] * len(clean)], [*[0] * len(toxic), *clean.values()]
-
-    counts = (
-        map_blocks(labelled, count, "word string, toxic long, clean long")
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .orderBy((F.col("toxic") + F.col("clean")).desc(), "word")
-        .limit(limit)
-        .toArrow()
-        .to_pydict()
-    )
-    toxic, clean = ({w: n for w, n in zip(counts["word"], counts[side]) if n} for side in ("toxic", "clean"))
-    return toxic, clean
-
-
-def _evidence(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, float]:
-    """For the words that lean towards toxic rows, the log-likelihood ratio of being an insult to being neutral.
-
-    Insults are inflected and compounded, so a word shares in the evidence for its stems.
-    """
-    toxic_share = (sum(toxic.values()) + 1) / (sum(toxic.values()) + sum(clean.values()) + 2)
-    per_clean_row = -math.log(1 + (_INSULT_LIFT - 1) * toxic_share)
-    per_toxic_row = math.log(_INSULT_LIFT) + per_clean_row
-
-    def stems(word: str) -> list[str]:
-        return [word[:size] for size in range(4, min(len(word), 8) + 1)]
-
-    def own(word: str) -> float:
-        return toxic.get(word, 0) * per_toxic_row + clean.get(word, 0) * per_clean_row
-
-    leaning = [word for word in toxic if own(word) > 0]
-    pooled = {stem: 0.0 for word in leaning for stem in stems(word)}
-    for word in toxic | clean:
-        for stem in stems(word):
-            if stem in pooled:
-                pooled[stem] += own(word)
-    return {word: max([own(word), *map(pooled.get, stems(word))]) for word in leaning}
-
-
-def _train(bags: list[list[str]], clean: dict[str, int], training: Training) -> KernelMachine:
-    """Fit to the most suspect word of each toxic sentence, against the clean words.
-
-    Each refinement picks those words anew by their margins, and adds the clean words that the machine finds hardest.
-    Words of both kinds become the landmarks, since the boundary runs between them.
-    """
-    clean_words, suspects = list(clean), sorted(set(chain.from_iterable(bags)))
-    witnesses = Counter(bag[0] for bag in bags)
-    machine = KernelMachine(tuple(witnesses), (1.0,) * len(witnesses))
-    is_taken = np.arange(len(clean_words)) < _HARD_WORDS
-    for _ in range(_REFINEMENTS):
-        hardest = np.argsort(-machine.margins(clean_words), kind="stable")
-        is_taken[hardest[:_HARD_WORDS]] = True
-        positives = [word for word, _ in witnesses.most_common()]
-        negatives = [clean_words[at] for at in hardest[is_taken[hardest]]]
-        counts = np.array([*map(witnesses.get, positives), *map(clean.get, negatives)])
-        machine = KernelMachine.train(
-            positives + negatives,
-            signs=np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
-            costs=training.cost * (1 + np.log(counts)),
-            landmarks=list(dict.fromkeys(positives[: training.landmarks // 2] + negatives))[: training.landmarks],
-        )
-        margins = dict(zip(suspects, machine.margins(suspects)))
-        witnesses = Counter(max(bag, key=margins.get) for bag in bags)
-    return machine
+def _two_worst(text: str, found: set[str], margins: dict[str, float]) -> tuple[float | None, float | None, str | None]:
+    """A word that occurs twice is also the second worst. Beyond the margin of -1, all words are equally clean."""
+    if not found:
+        return None, None, None
+    (worst, word), *runner_up = heapq.nlargest(2, zip(map(margins.__getitem__, found), found))
+    second = worst if text.lower().count(word) > 1 else runner_up[0][0] if runner_up else -1.0
+    return max(worst, -1.0), max(second, -1.0), word
 
 
-def _platt_scaling(examples: np.ndarray, default: tuple[float, ...]) -> tuple[float, ...]:
-    """Logistic regression of rows (label, margin, margin), drawn towards `default` where they leave it open."""
-    labels, features = examples[:, 0], np.column_stack([np.ones(len(examples)), examples[:, 1:]])
-    # The curvature of the loss never exceeds this, so no step can overshoot.
-    curvature = features.T @ features / 4 + np.eye(len(default))
-    scaling = np.array(default)
-    for _ in range(500):
-        errors = 1 / (1 + np.exp(-features @ scaling)) - labels
-        scaling -= np.linalg.solve(curvature, features.T @ errors + scaling - default)
-    return tuple(scaling.tolist())
+@lru_cache(maxsize=1)
+def _scorer(machine: KernelMachine) -> tuple[KernelMachine, dict[str, float]]:
+    """One copy of a machine per worker process, with the margins of the words that it has seen."""
+    return machine, {}
