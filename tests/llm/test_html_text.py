@@ -27,6 +27,11 @@ LAYOUTS = {
     f"{LINKS}<form><label>Mail</label><button>Send</button></form></article>",
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{BODY}</div><div class="sidebar">{CHATTER}</div></div>',
     "sections": f"<div>{LINKS}</div><h1>Title</h1><section><p>{ONE}<p>Yes.</section><section><p>{TWO}</section>",
+    "table": f"<table><tr><td>Site<tr><td>{LINKS}<td>{BODY}<td><p>{CHATTER}</p><tr><td>Imprint</table>",
+    "divisions as paragraphs": f"<div>{LINKS}</div><div>{BODY.replace('p>', 'div>')}</div><div>{CHATTER}</div>",
+    "flat": f'<div>{CHATTER}</div>{LINKS}{BODY}{LINKS}<p class="small">Imprint</p>',
+    "equal boxes": f'<div class="box">{LINKS}</div><div class="box">{BODY}</div><div class="box"><p>{CHATTER}</div>',
+    "comments in its box": f"<div>{BODY}<div><h3>Readers</h3><div><b>Sam</b><p>{CHATTER}</p></div></div></div>",
     "bare": BODY,
 }
 

@@ -11,10 +11,10 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that hold other blocks, and those that are or separate blocks of text.
-_CONTAINERS = frozenset("html body main article section div center header footer nav aside form dialog".split())
+_CONTAINERS = frozenset("html body main article section div center td header footer nav aside form dialog".split())
 _BLOCKS = _CONTAINERS.union(
     HEADINGS,
-    "p pre blockquote address ul ol menu li dl dt dd table caption tr td th".split(),
+    "p pre blockquote address ul ol menu li dl dt dd table caption tr th".split(),
     "figure figcaption details summary fieldset br hr".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -57,9 +57,14 @@ class Line:
     text: str
     plain_chars: int
     tags: int
-    block: str
+    block: Element
     container: Element
 
+    @property
+    def stands_alone(self) -> bool:
+        """Whether this is all the text of a container, which then serves as a paragraph."""
+        return self.block is self.container and self.block.end - self.block.first == 1 and bool(self.block.container)
+
 
 class LineReader(HTMLParser):
     """Collects `lines`, and the `marked` elements that say they are furniture or content, in the order of the page."""
@@ -151,6 +156,6 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            self.lines.append(Line(text, self._plain_chars, self._tags, self._blocks[-1].tag, self._containers[-1]))
+            self.lines.append(Line(text, self._plain_chars, self._tags, self._blocks[-1], self._containers[-1]))
             self._tags = 0
         self._text, self._plain_chars = [], 0

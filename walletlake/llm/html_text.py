@@ -20,6 +20,7 @@ SMOOTHING_LINES = 1.0
 # How many times its text a region counts if it holds the headline, and again if the page marks it as content.
 _REGION_BONUS = 4
 _MIN_PLAIN_SHARE = 0.3
+_PAGE_TAGS = ("", "html", "body")
 
 
 def extract_pages(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -51,11 +52,8 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
 
     smoothed = _smooth(np.log1p(ratios), smoothing)
     is_high = smoothed >= min(_threshold(smoothed), smoothed[ratios > 0].max())
-    is_chosen = np.zeros(len(lines), bool)
-    for region in _choose_regions(lines, regions, is_high & (ratios > 0)):
-        follows_headline = region.first > 0 and lines[region.first - 1].block == "h1" != lines[region.first].block
-        is_chosen[region.first - follows_headline : region.end] = True
-    kept = (lines[at] for at in np.flatnonzero(is_chosen & is_eligible))
+    own = np.flatnonzero(_choose_regions(lines, regions, is_high & (ratios > 0)) & is_eligible)
+    kept = (lines[at] for at in _extent(lines, regions, own, is_high) if is_eligible[at])
     return "\n".join(line.text for line in kept if not _is_link_list(line))
 
 
@@ -65,8 +63,8 @@ def _layout(lines: list[Line], marked: list[Element]) -> tuple[np.ndarray, list[
     That is the outermost article around it, or else the page's main part, or else its own container.
     """
     text_before = np.cumsum([0, *(line.plain_chars for line in lines)])
-    headlines_before = np.cumsum([0, *(line.block == "h1" for line in lines)])
-    is_heading = np.array([line.block in HEADINGS for line in lines], bool)
+    headlines_before = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
     is_eligible, in_titled_content = np.ones(len(lines), bool), np.zeros(len(lines), bool)
     contents: list[Element | None] = [None] * len(lines)
     for element in (element for element in marked if element.first < element.end):
@@ -82,7 +80,8 @@ def _layout(lines: list[Line], marked: list[Element]) -> tuple[np.ndarray, list[
             in_titled_content[span] |= has_headline
     if (is_eligible & in_titled_content).any():
         is_eligible &= in_titled_content
-    return is_eligible, [content or line.container for line, content in zip(lines, contents)]
+    containers = (line.container.container if line.stands_alone else line.container for line in lines)
+    return is_eligible, [content or container for content, container in zip(contents, containers)]
 
 
 def _smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -102,21 +101,46 @@ def _threshold(values: np.ndarray) -> float:
     return ordered[explained.argmax() + 1]
 
 
-def _choose_regions(lines: list[Line], regions: list[Element], is_high: np.ndarray) -> list[Element]:
-    """The region with the most text in high lines, the first among equals, and further sections of its article."""
+def _choose_regions(lines: list[Line], regions: list[Element], is_high: np.ndarray) -> np.ndarray:
+    """Which lines belong to the region with the most text in high lines, or to further sections of its article.
+
+    Among equals the first region wins.
+    """
     weights = Counter()
     for at in np.flatnonzero(is_high):
         weights[regions[at]] += lines[at].plain_chars
-    titled = {region for line, region in zip(lines, regions) if line.block == "h1"}
+    titled = {region for line, region in zip(lines, regions) if line.block.tag == "h1"}
     best = max(weights, key=lambda region: weights[region] * _REGION_BONUS ** (region.is_content + (region in titled)))
 
     def is_section(region: Element) -> bool:
         is_alike = (region.container, region.tag, region.classes) == (best.container, best.tag, best.classes)
-        return is_alike and (best not in titled or best.tag == "section" or bool(best.classes))
+        return is_alike and (best.tag == "section" or (best not in titled and region in weights))
+
+    return np.array([region is best or is_section(region) for region in regions])
+
+
+def _extent(lines: list[Line], regions: list[Element], own: np.ndarray, is_high: np.ndarray) -> range:
+    """From the first to the last of the chosen lines that look like the article, and a headline just before them.
+
+    Where the page doesn't mark its content, a notice or imprint may share the article's container. It then differs in
+    tag or class from the longest block, or has a low ratio.
+    """
+    usual = max((lines[at] for at in own), key=lambda line: line.plain_chars).block
+
+    def looks_like_article(at: int) -> bool:
+        block, is_whole_page = lines[at].block, regions[at].tag in _PAGE_TAGS
+        if regions[at].is_content or block is usual or block.tag in HEADINGS:
+            return True
+        if lines[at].stands_alone and block.tag != "td":
+            return (block.tag, block.classes) == (usual.tag, usual.classes) and (is_high[at] or not is_whole_page)
+        return is_high[at] or block.classes in ("", usual.classes)
 
-    return [region for region in weights if region is best or is_section(region)]
+    found = list(filter(looks_like_article, own))
+    has_own_headline = any(lines[at].block.tag == "h1" for at in own)
+    follows_headline = found[0] > 0 and lines[found[0] - 1].block.tag == "h1" and not has_own_headline
+    return range(found[0] - follows_headline, found[-1] + 1)
 
 
 def _is_link_list(line: Line) -> bool:
     """Whether a line is mostly links. Paragraphs and headings may be."""
-    return line.block != "p" and line.block not in HEADINGS and line.plain_chars < _MIN_PLAIN_SHARE * len(line.text)
+    return line.block.tag not in ("p", *HEADINGS) and line.plain_chars < _MIN_PLAIN_SHARE * len(line.text)
