@@ -54,3 +54,10 @@ def test_odd_rows_with_clashing_columns_and_no_rows(spark, folder, rows):
     docs.write.parquet(f"{folder}/documents.parquet")
     expected = words_left([row for at, row in enumerate(rows) if at in (0, 4, 5, 7, 8)])
     assert bag([(n, words(text)) for n, text in decoded(corpus_pipeline.run(spark, folder))]) == bag(expected)
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, folder):
+    # The damaged text is made up for the test.
+    docs = spark.range(2).selectExpr("id AS doc_id", f"concat(id, CAST(X'FF' AS string), ' {PASSAGE}') AS text")
+    encoded = corpus_pipeline.encode_pieces(spark, corpus_pipeline.cut_repeated_passages(spark, docs, folder), folder)
+    assert sorted(decoded(encoded)) == [(0, f"0\ufffd {PASSAGE}"), (1, "1\ufffd")]

@@ -35,7 +35,7 @@ def extract_pages(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataF
     def work(block):
         return block["page_id"], block["url"], [main_text(html or "", smoothing) for html in block["html"].to_pylist()]
 
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html")
+    rows = pages.select(F.col("page_id").cast("long"), "url", F.make_valid_utf8("html").alias("html"))
     return map_blocks(rows, work, "page_id long, url string, text string", column="html")
 
 

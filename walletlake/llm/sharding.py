@@ -13,7 +13,6 @@ from itertools import accumulate, pairwise, takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.llm.tables import texts
 from walletlake.operators.split_window import split_window, sum_before
 from walletlake.session import shuffle_partitions
 from walletlake.sources.frames import materialize
@@ -107,10 +106,10 @@ def _even_shares(total: int, shards: int) -> list[int]:
 
 def _describe(docs: DataFrame) -> DataFrame:
     """The rows without their texts. `node` is the id if no other row has it, and `lot` puts rows in shuffled order."""
-    content = F.col("text").cast("binary")
+    content = F.coalesce("text", F.lit("")).cast("binary")
     measured = materialize(
-        texts(docs).select(
-            "doc_id",
+        docs.select(
+            F.col("doc_id").cast("long"),
             F.octet_length(content).cast("long").alias("n_bytes"),
             F.crc32(content).alias("text_crc32"),
             F.xxhash64(content).alias("text_hash"),

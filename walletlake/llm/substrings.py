@@ -97,9 +97,9 @@ def remove_repeats(
         return pa.concat_arrays([pa.array(_cut_block(block, k), result) for block in blocks(batch)])
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long")).join(cuts, "doc_id", "left")
-    text = F.col("row.text")
+    text = F.make_valid_utf8("row.text")
     done = rows.select("row", cut(F.when(F.col("spans").isNotNull(), text), _own_spans(text)).alias("cut"))
-    row = F.col("row").withField("text", F.coalesce("cut.text", text))
+    row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     if report_as:
         row = row.withField(report_as, F.col("cut.removed"))
     return done.select(row.alias("row")).select("row.*")

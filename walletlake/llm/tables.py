@@ -28,8 +28,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text as an empty one."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """Only `doc_id` and `text`, with a null text as an empty one, and U+FFFD for bytes that aren't UTF-8."""
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
 
 
 def document_key() -> Column:
