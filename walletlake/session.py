@@ -72,7 +72,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="walletlake-"))
+    own = Location(spark, f"file:{tempfile.gettempdir()}/walletlake-{uuid4().hex}")
+    own.make_temporary()
+    spark.sparkContext.setCheckpointDir(str(own))
     return spark.sparkContext.getCheckpointDir()
 
 
