@@ -55,6 +55,12 @@ def test_a_huge_group_is_cut_and_the_small_ones_mostly_are_not(spark):
     assert sum(len(shards) > 1 for shards in groups.values()) <= 2
 
 
+def test_bytes_even_out_although_few_documents_have_most_of_them(spark):
+    rows = [(n, f"{n:04d}" * (500 if n % 20 == 0 else 1)) for n in range(4000)]
+    sizes = assign_shards(documents(spark, rows), 8).groupBy("shard").sum("n_bytes").collect()
+    assert [size for _, size in sizes] == pytest.approx([sum(len(text) for _, text in rows) / 8] * 8, rel=0.1)
+
+
 def test_given_links_are_cut_less_even_without_spare_room(spark):
     draw = random.Random(2)
     links = [(n, n // 60 * 60 + draw.randrange(60)) for n in range(240) for _ in range(5)]

@@ -6,9 +6,10 @@ for each pair of shards grant the best of those wishes that fit. Documents witho
 fill the room that is left at the end. Only counts per pair of shards are collected, and no text is shuffled.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, pairwise, takewhile
+from itertools import accumulate, count, pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from walletlake.sources.frames import materialize
 MAX_STEPS = 12
 
 _GROUP_WEIGHT = 2**20
+_GOLDEN_SHARE = (math.sqrt(5) - 1) / 2
+_SIZE_CLASSES_PER_E = 8
+_MAX_PIECE_BITS = 12
 
 Lane = tuple[int, int]
 
@@ -46,9 +50,7 @@ def assign_shards(
     labels, room = _propagate(edges, capacity, max_steps)
 
     labelled = materialize(rows.join(labels, "node", "left"))
-    free_shard = F.size(F.filter(F.lit(list(accumulate(room))), lambda bound: bound <= F.col("number")))
-    filled = _numbered(labelled.where(F.col("shard").isNull()), within=[]).withColumn("shard", free_shard)
-    placed = labelled.where(F.col("shard").isNotNull()).unionByName(filled.drop("number"))
+    placed = labelled.where("shard IS NOT NULL").unionByName(_fill(labelled.where("shard IS NULL"), room))
     redrawn = materialize(placed.withColumn("lot", F.xxhash64("lot")))
     return _numbered(redrawn, within=["shard"]).select(
         "doc_id", "n_bytes", "text_crc32", "shard", F.col("number").alias("slot")
@@ -77,10 +79,10 @@ def grant_quotas(demand: Mapping[Lane, int], room: Sequence[int], indifferent: M
     """
     quotas, unmet, room = Counter(), Counter(dict(sorted(demand.items()))), list(room)
 
-    def grant(lanes: list[Lane], count: int) -> None:
+    def grant(lanes: list[Lane], moves: int) -> None:
         for lane in lanes:
-            quotas[lane] += count
-            unmet[lane] -= count
+            quotas[lane] += moves
+            unmet[lane] -= moves
 
     for stops in ([()], [(third,) for third in range(len(room))]):
         for lane in +unmet:
@@ -160,8 +162,8 @@ def _propagate(edges: DataFrame, capacity: list[int], max_steps: int) -> tuple[D
     for _ in range(max_steps):
         wishes = materialize(_wishes(edges, labels))
         demand = {True: {}, False: {}, None: {}}
-        for follows, source, target, count in wishes.groupBy("follows", "shard", "target").count().collect():
-            demand[follows][source, target] = count
+        for follows, source, target, size in wishes.groupBy("follows", "shard", "target").count().collect():
+            demand[follows][source, target] = size
         quotas = {follows: grant_quotas(demand[follows], room, demand[None]) for follows in (True, False)}
         if not quotas[turn]:
             turn = not turn
@@ -208,8 +210,21 @@ def _granted(wishes: DataFrame, quotas: Mapping[Lane, int], shards: int) -> Data
     return queued.where(F.col("number") < quota).select("node", "target")
 
 
+def _fill(unlinked: DataFrame, room: Sequence[int]) -> DataFrame:
+    """Give each shard as many rows as it has room for, with its fair share of every size, so that bytes even out too.
+
+    The rows are ordered by size and then walk over the free places in strides of the golden ratio.
+    """
+    places = max(sum(room), 1)
+    stride = next(stride for stride in count(round(places * _GOLDEN_SHARE)) if math.gcd(stride, places) == 1)
+    by_size = _numbered(unlinked, within=[], rank=F.floor(F.log1p("n_bytes") * _SIZE_CLASSES_PER_E))
+    walked = by_size.withColumn("place", (F.col("number").cast("decimal(19)") * stride % places).cast("long"))
+    shard = F.size(F.filter(F.lit(list(accumulate(room))), lambda bound: bound <= F.col("place")))
+    return walked.withColumn("shard", shard).select(*unlinked.columns)
+
+
 def _numbered(frame: DataFrame, within: Sequence[str], rank: Column | int = 0) -> DataFrame:
     """Add a gapless `number` from 0 in each group, by ascending `rank` and `lot`, without gathering a group."""
-    bits = shuffle_partitions(frame.sparkSession).bit_length() + 2
+    bits = min(shuffle_partitions(frame.sparkSession).bit_length() + 2, _MAX_PIECE_BITS)
     piece = F.zeroifnull(rank * 2**bits + F.shiftright("lot", 64 - bits))
     return split_window(frame, within, piece, ["lot"], number=sum_before(F.lit(1)))
