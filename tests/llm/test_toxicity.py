@@ -73,15 +73,17 @@ def test_a_classifier_can_be_saved(spark, classifier, tmp_path):
     assert toxicity.load_classifier(spark, str(tmp_path / "saved.json")) == classifier
 
 
-def test_without_examples_everything_is_clean(spark):
-    nothing = spark.createDataFrame([], "text string, label int")
-    assert toxicity.score(documents(spark, [(1, "idiot")]), fit_documents(nothing)).first().score < 0.5
+def test_without_usable_examples_everything_is_clean(spark):
+    docs = documents(spark, [(1, "idiot"), (2, None), (None, "idiot")])
+    for rows in ([], [(1, None), (1, 7), (2, 1), (None, 1)]):
+        classifier = fit_documents(docs, spark.createDataFrame(rows, "doc_id long, label int"))
+        assert all(row.score < 0.5 for row in toxicity.score(docs, classifier).collect())
 
 
 def test_only_the_offending_sentence_of_a_toxic_document_is_labelled_and_the_sample_is_bounded(spark):
-    rows = [(f"{prose(n, 6)}. You {'idiot' if n % 2 else 'student'}!\n{prose(-n, 3)}", n % 2) for n in range(200)]
-    labelled = spark.createDataFrame(rows * 2, "text string, label int")
-    sentences = label_sentences(labelled, Training(documents_per_label=60)).collect()
+    rows = [(n, f"{prose(n, 6)}. You {'idiot' if n % 2 else 'student'}!\n{prose(-n, 3)}") for n in range(200)]
+    labels = spark.range(400).selectExpr("id % 200 AS doc_id", "id % 2 AS label")
+    sentences = label_sentences(documents(spark, rows * 2), labels, Training(documents_per_label=60)).collect()
     assert [row.text for row in sentences if row.label] == ["You idiot!"] * 60
     assert len(sentences) == 60 + 3 * 60
 
@@ -98,3 +100,11 @@ def test_held_out_accuracy_without_the_held_out_labels(spark, sample_root, tmp_p
     assert {doc_id for doc_id in truth if report[doc_id].held_out} == held_out
     outcomes = Counter((truth[doc_id], report[doc_id].predicted) for doc_id in held_out)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.95
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    rows = [(n, f"{prose(n, 6)} {'idiot' if n % 2 else 'student'}") for n in range(200)]
+    copies = [(n, f"Rare giraffes sleep standing. {prose(1, 200)}. You idiot {n}") for n in range(201, 401, 2)]
+    labels = spark.range(401).selectExpr("id AS doc_id", "id % 2 AS label")
+    sentences = label_sentences(documents(spark, rows + copies), labels).where("label = 1").collect()
+    assert len(sentences) > 100 and all("idiot" in row.text for row in sentences)

@@ -19,7 +19,7 @@ from walletlake.llm import (
     toxicity,
     toxicity_training,
 )
-from walletlake.llm.tables import broadcast_if_small, read_table, tokenizer_file
+from walletlake.llm.tables import read_table, tokenizer_file
 from walletlake.llm.text import spaced, words
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -82,8 +82,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == 0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    known = broadcast_if_small(labels.where(~held_out), labels.count() * 32)
-    classifier = toxicity_training.fit_documents(docs.join(known, "doc_id"))
+    classifier = toxicity_training.fit_documents(docs, labels.where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")
     return toxicity.score(docs, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "worst_word"

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.llm.string_kernel import KernelMachine
-from walletlake.llm.tables import broadcast_if_small
 from walletlake.llm.tasks import map_blocks
 from walletlake.llm.text import bind, windows, words
 from walletlake.llm.toxicity import Classifier, read_words, worst_margins
@@ -71,26 +70,26 @@ def fit(sentences: DataFrame, training: Training = Training()) -> Classifier:
     return Classifier(_train(bags, clean, training)) if bags else Classifier()
 
 
-def fit_documents(labelled: DataFrame, training: Training = Training()) -> Classifier:
+def fit_documents(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
     """`fit` on the `label_sentences` of documents, with the scores scaled to the documents' own labels.
 
     A long text may well hold one doubtful word. How much a second one has to confirm it is learned here.
     """
-    sample = _sample(labelled, training.documents_per_label)
+    sample = _sample(docs, labels, training.documents_per_label)
     classifier = fit(_sentences(sample, training), training)
     scored = worst_margins(sample, classifier, "label").where(F.col("worst_word").isNotNull())
     examples = np.column_stack(scored.select("label", "worst", "second").toArrow().columns)
     return replace(classifier, scaling=_platt_scaling(examples[np.lexsort(examples.T)], classifier.scaling))
 
 
-def label_sentences(labelled: DataFrame, training: Training = Training()) -> DataFrame:
-    """Sentences (`text`, `label`) from documents with a `text` and a `label` of 1 for toxic or 0 for clean.
+def label_sentences(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+    """Sentences (`text`, `label`) from documents whose `doc_id` has a `label` of 1 for toxic or 0 for clean.
 
     All sentences of a clean document are clean. Most of a toxic one are harmless too, so only those are taken whose
-    words best tell toxic documents from clean ones. At most `documents_per_label` distinct texts of each label are
-    used, chosen by a hash of the text. Rows with a null text or any other label are left out.
+    words best tell toxic documents from clean ones. At most `documents_per_label` ids of each label are drawn, by a
+    fixed lot, and one text of each. Null ids, null texts and other labels are left out.
     """
-    return _sentences(_sample(labelled, training.documents_per_label), training)
+    return _sentences(_sample(docs, labels, training.documents_per_label), training)
 
 
 def _sentences(sample: DataFrame, training: Training) -> DataFrame:
@@ -116,17 +115,17 @@ def _usable(labelled: DataFrame) -> DataFrame:
     return labelled.select("text", F.col("label").cast("int")).where("text IS NOT NULL AND label IN (0, 1)")
 
 
-def _sample(labelled: DataFrame, per_label: int) -> DataFrame:
-    """Draw by lot first and fetch the texts afterwards, so that no task has to hold them all.
+def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """Draw the ids first. There are at most twice `per_label`, so they can be broadcast to the texts.
 
     Of texts with the same MinHash only one stays, or every word of a much-copied toxic text would look like an insult.
     """
-    drawn = _usable(labelled).withColumn("lot", F.xxhash64("text", "label"))
-    lots = materialize(drawn.select("label", "lot").distinct())
-    winners = union_all(lots.where(F.col("label") == label).orderBy("lot").limit(per_label) for label in (0, 1))
-    chosen = drawn.join(broadcast_if_small(winners, 2 * per_label * 32), "lot", "left_semi")
+    known = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL").distinct()
+    drawn = (known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1))
+    fetched = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(union_all(drawn)), "doc_id")
+    chosen = fetched.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     min_hash = F.array_min(bind(words(F.col("text")), lambda bound: windows(bound, 5, F.xxhash64)))
-    alike = chosen.groupBy("label", F.coalesce(min_hash, "lot"))
+    alike = chosen.groupBy("label", F.coalesce(min_hash, F.xxhash64("text")))
     return materialize(alike.agg(F.min("text").alias("text")).select("text", "label"))
 
 
