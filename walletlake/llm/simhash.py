@@ -12,9 +12,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import filled
 from walletlake.llm.tables import document_key, settle
 from walletlake.llm.tasks import map_blocks, utf8
 from walletlake.operators.components import connected_components
+from walletlake.operators.split_window import key_minimum, split_window
+from walletlake.session import shuffle_partitions
 from walletlake.sources.frames import materialize
 
 SHINGLE_WORDS = 3
@@ -120,10 +123,10 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
     components = connected_components(settle(close_pairs(distinct, max_distance)))
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"))
-    firsts = linked.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first").alias("overall"))
-    # Unlinked fingerprints would all meet under a null key, so each stands for itself.
-    spread = linked.withColumn("component", F.coalesce("component", "fingerprint"))
-    leader = F.coalesce("overall", "first")
-    return spread.join(firsts, "component", "left").select(
-        "fingerprint", leader["key"].alias("leader"), (leader == F.col("first")).alias("is_leader")
+
+    # A group may be huge, so its members are dealt into pieces. An unlinked fingerprint is a group of its own.
+    grouped = linked.withColumn("group", F.coalesce("component", "fingerprint"))
+    piece = F.when(filled("component"), F.pmod(F.hash("fingerprint"), F.lit(shuffle_partitions(prints.sparkSession))))
+    return split_window(grouped, ["group"], piece, ["fingerprint"], overall=key_minimum(F.col("first"))).select(
+        "fingerprint", F.col("overall.key").alias("leader"), (F.col("overall") == F.col("first")).alias("is_leader")
     )
