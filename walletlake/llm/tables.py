@@ -19,7 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table. A small one in few files is dealt out first, since the work on texts outweighs moving them."""
     path = f"{data_dir}/{name}.parquet"
     rows, files, cores = spark.read.parquet(path), Location(spark, path), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(files.names()) < cores and files.size() <= _SMALL_TABLE_BYTES else rows
+    if len(files.names()) < cores and files.size() <= _SMALL_TABLE_BYTES:
+        return materialize(rows.repartition(cores))
+    return rows
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

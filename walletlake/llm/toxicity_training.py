@@ -59,7 +59,8 @@ def fit(sentences: DataFrame, training: Training = Training()) -> Classifier:
     evidence = _evidence(toxic, clean)
 
     def suspects(text: str) -> list[str]:
-        return sorted(read_words(text) & evidence.keys(), key=lambda word: (-evidence[word], word))[:_SUSPECTS_PER_SENTENCE]
+        ranked = sorted(read_words(text) & evidence.keys(), key=lambda word: (-evidence[word], word))
+        return ranked[:_SUSPECTS_PER_SENTENCE]
 
     def list_suspects(block):
         return block["lot"], list(map(suspects, block["text"].to_pylist()))
