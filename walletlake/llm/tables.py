@@ -35,8 +35,11 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What tells documents apart even where ids are null or repeated: the id and a hash of the text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """What tells documents apart even where ids are null or repeated: the id and a hash of the text.
+
+    Both fields are nullable, as they are in a written table. A join would otherwise cast the key and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:
