@@ -7,6 +7,7 @@ those are called, and a table without rows stays one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.filters import computed_once
 from walletlake.llm import decontamination, pieces, quality, simhash, substrings
 from walletlake.llm.jobs import PIECE_MODEL, piece_digests
 from walletlake.llm.tables import read_table, settle, tokenizer_file
@@ -25,8 +26,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what a document with a smaller id also has, recount `n_chars`, and drop rows that are left without a word."""
-    cut = substrings.remove_repeats(docs).where(F.col("text").rlike(WORD))
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+    cut = substrings.remove_repeats(docs).withColumn("text", computed_once(F.col("text")))
+    kept = cut.where(F.col("text").rlike(WORD))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
