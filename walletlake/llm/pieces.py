@@ -92,7 +92,7 @@ class PieceCodec:
         self._matcher.make_automaton()
 
         self._compatible = Memo(lambda pair: self._merge("".join(pair)) == list(pair), capacity=300_000)
-        self._encoded = Memo(self._encode_segment, capacity=600_000)
+        self._encoded = Memo(self._encode_segment, capacity=400_000)
 
     def encode(self, documents: pa.Array, end_id: bool) -> pa.ListArray:
         """The ids of each text."""

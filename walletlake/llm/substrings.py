@@ -35,10 +35,10 @@ from walletlake.sources.frames import materialize
 
 WINDOW_WORDS = 13
 
-# What tells edges apart within a bin, which holds about a million. Then one edge in 70,000 collides, at any size.
+# What tells edges apart within a bin, which holds about 700,000. Then one edge in 100,000 collides, at any size.
 HASH_BITS = 36
 
-_TEXT_BYTES_PER_BIN = 6 * 2**20
+_TEXT_BYTES_PER_BIN = 4 * 2**20
 _PIECE_EDGES = 128
 _CHECKSUM_SEED = 1
 

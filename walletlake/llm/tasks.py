@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 import walletlake
 from walletlake.session import scratch_folder
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 _ARCHIVE = "walletlake-tasks.zip"
 
@@ -60,6 +60,8 @@ def map_blocks(
         for batch in batches:
             for block in blocks(batch, column):
                 yield pa.record_batch(list(work(block)), schema=result)
+        # The worker outlives the task, and its next one may need this memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
