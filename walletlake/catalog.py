@@ -34,7 +34,8 @@ def jobs_in(*modules: ModuleType) -> Jobs:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
