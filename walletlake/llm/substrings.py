@@ -87,8 +87,7 @@ def remove_repeats(
     and repeats within one document stay as they are. Rows that share an id take nothing from each other, and a row
     with a null id neither loses words nor causes others to.
     """
-    paths = _verified_paths(docs, k, hash_bits)
-    cuts = settle(paths.groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans")))
+    cuts = _verified_paths(docs, k, hash_bits).select("doc_id", "start", "edges")
     result = pa.struct(arrow_schema(_CUT))
 
     @F.arrow_udf(_CUT)
@@ -96,7 +95,7 @@ def remove_repeats(
         batch = pa.record_batch({"text": text, "spans": spans})
         return pa.concat_arrays([pa.array(_cut_block(block, k), result) for block in blocks(batch)])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long")).join(cuts, "doc_id", "left")
+    rows = _join_spans(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long")), cuts, "left")
     text = F.make_valid_utf8("row.text")
     done = rows.select("row", cut(F.when(F.col("spans").isNotNull(), text), _own_spans(text)).alias("cut"))
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
@@ -297,8 +296,13 @@ def _regroup_by_words(walks: DataFrame, refuted: DataFrame, k: int) -> DataFrame
 
 def _with_spans(walks: DataFrame, spans: DataFrame) -> DataFrame:
     """The texts that any of `spans` refer to, each with the list of its own."""
-    requests = spans.groupBy("doc_id").agg(F.collect_set(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
-    return walks.join(settle(requests), "doc_id").withColumn("spans", _own_spans(F.col("text")))
+    return _join_spans(walks, spans, "inner").withColumn("spans", _own_spans(F.col("text")))
+
+
+def _join_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join each id's list of `spans`. They grow with the corpus and far outweigh their files, so never broadcast."""
+    lists = spans.groupBy("doc_id").agg(F.collect_set(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
+    return rows.join(settle(lists).hint("merge"), "doc_id", how)
 
 
 def _in_words(k: int) -> list[Column]:
