@@ -33,6 +33,16 @@ LAYOUTS = {
     "equal boxes": f'<div class="box">{LINKS}</div><div class="box">{BODY}</div><div class="box"><p>{CHATTER}</div>',
     "comments in its box": f"<div>{BODY}<div><h3>Readers</h3><div><b>Sam</b><p>{CHATTER}</p></div></div></div>",
     "bare": BODY,
+    "classes that name topics": f'<article class="post category-social tag-ads">{BODY}</article>'
+    f'<div id="comments"><p>{CHATTER * 5}</p></div>',
+    "unclosed header": f"<header>{LINKS}<article>{BODY}</article>",
+    "comments under a heading": f"<article>{BODY}<section><h2>Comments</h2><div><p>{CHATTER}</div></section></article>",
+    "counted comments": f"<main>{BODY}<h3>2 Kommentare</h3><ol><li>{CHATTER}<li>{CHATTER}</ol></main>",
+    "comments as articles": f"<article>{BODY}{f'<article><b>Sam</b><p>{CHATTER}</p></article>' * 4}</article>",
+    "microdata": f'<div itemprop="articleBody">{BODY}</div><div itemprop="comment"><p>{CHATTER * 20}</p></div>',
+    "byline under the headline": f"<div>{LINKS}</div><div><h1>Title</h1><div>By Sam</div>"
+    f'<div class="text"><p>{ONE}</p><p>Yes.</p><p>{TWO}</p></div></div>',
+    "players and controls": f"<article>{BODY}<video>Your browser is too old.</video><label>Mail</label></article>",
 }
 
 
@@ -42,6 +52,32 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == main_text(page.replace("><", ">\n  <")) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="page-with-sidebar"', 'article class="has-comments"'])
+def test_a_wrapper_hides_no_article_that_has_only_a_lesser_heading(wrapper):
+    assert main_text(f"<{wrapper}><div>{LINKS}</div><div>{BODY.replace('h1', 'h2')}</div>") == TEXT
+
+
+def test_the_name_of_the_site_above_its_menu_is_no_headline():
+    assert main_text(f"<div><h1>Site</h1>{LINKS}<div>{BODY.replace('h1', 'h2')}</div></div>") == TEXT
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<section id="binary-search"><h2>Binary search</h2><p>Halve it.</p></section>', "Binary search\nHalve it."),
+        ("<h2>Comments</h2><p>They start with a hash.</p>", "Comments\nThey start with a hash."),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<h2>Advertisement</h2><div><p>Buy now</p></div><h2>Outlook</h2><p>Fine.</p>", "Outlook\nFine."),
+    ],
+)
+def test_an_article_may_be_about_furniture_or_go_on_after_it(markup, text):
+    assert main_text(f"<article>{BODY}{markup}</article>") == f"{TEXT}\n{text}"
+
+
+def test_a_page_of_nothing_but_furniture_is_empty():
+    assert main_text(f"<nav>{LINKS}</nav><form><h2>Sign in</h2><p>{ONE}</p></form><footer>{TWO}</footer>") == ""
+
+
 def test_without_any_hint_the_ratio_decides():
     busy = "".join(f"<i><b>{word}</b></i> " for word in (CHATTER * 2).split())
     assert main_text(f"<div><div>{busy}</div></div>{LINKS}<div><p>{ONE}</p></div>{LINKS}") == ONE

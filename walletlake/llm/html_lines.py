@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -18,10 +19,15 @@ _BLOCKS = _CONTAINERS.union(
     "figure figcaption details summary fieldset br hr".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("title script style noscript template svg iframe object canvas select textarea button".split())
+_UNSEEN = frozenset(
+    """
+    title script style noscript noframes template svg iframe object canvas video audio
+    select datalist textarea button label
+    """.split()
+)
 _SELF_ENDING = frozenset("a li dt dd tr td th".split())
 
-# What marks an element as page furniture: its tag, or a word of its class, id or role.
+# What marks an element as page furniture: its tag, or a word of its class, id, role or itemprop.
 _FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog".split())
 _FURNITURE_NAMES = frozenset(
     """
@@ -32,22 +38,29 @@ _FURNITURE_NAMES = frozenset(
     comment comments reply replies discussion
     """.split()
 )
+# What follows one of these in a name says what an element has or is about, as in "has-sidebar" or "category-social".
+_QUALIFIERS = frozenset("has with without no category tag topic".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that spans the lines from `first` up to `end`. `container` is the nearest one around it."""
+    """An element that spans the lines from `first` up to `end`. `container` is the nearest one around it.
+
+    `anchor` is the id of a section that nothing but this id marks as furniture.
+    """
 
     tag: str
     first: int
     end: int = 0
     classes: str = ""
+    anchor: str = ""
     container: "Element | None" = None
     is_unseen: bool = False
     is_furniture: bool = False
     is_content: bool = False
+    has_end_tag: bool = False
 
 
 @dataclass(slots=True)
@@ -101,7 +114,7 @@ class LineReader(HTMLParser):
     def handle_endtag(self, tag):
         self._tags += 1
         if self._open_tags[tag]:
-            self._close(tag)
+            self._close(tag).has_end_tag = True
         elif tag in _BLOCKS:
             self._end_line()
 
@@ -125,23 +138,26 @@ class LineReader(HTMLParser):
             element.end = len(self.lines)
 
     def _element(self, tag: str, attributes: dict) -> Element:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        is_named = tag not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(
-            word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)
-        )
+        # Within code, classes such as "comment" only colour the syntax.
+        names_count = attributes and not (tag in ("html", "body") or self._open_tags["pre"] or self._open_tags["code"])
+        naming = ("class", "id", "role", "itemprop") if names_count else ()
+        named_by = [name for name in naming if _names_furniture(attributes.get(name) or "")]
+        is_named = bool(named_by)
+        is_main = attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         return Element(
             tag,
             first=len(self.lines),
             classes=attributes.get("class") or "",
+            anchor=attributes["id"] if tag == "section" and named_by == ["id"] else "",
             container=self._containers[-1],
             is_unseen=self._open[-1].is_unseen or tag in _UNSEEN or is_hidden or (is_named and tag in ("span", "ins")),
             is_furniture=tag in _FURNITURE_TAGS or (is_named and tag not in HEADINGS),
-            is_content=tag in ("article", "main") or attributes.get("role") == "main",
+            is_content=tag in ("article", "main") or is_main,
         )
 
-    def _close(self, tag: str) -> None:
-        """Close the innermost open element with this tag, and all that were left open within it."""
+    def _close(self, tag: str) -> Element:
+        """Close and return the innermost open element with this tag, after all that were left open within it."""
         while True:
             element = self._open.pop()
             if element.tag in _BLOCKS:
@@ -152,10 +168,18 @@ class LineReader(HTMLParser):
             self._open_tags[element.tag] -= 1
             element.end = len(self.lines)
             if element.tag == tag:
-                return
+                return element
 
     def _end_line(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             self.lines.append(Line(text, self._plain_chars, self._tags, self._blocks[-1], self._containers[-1]))
             self._tags = 0
         self._text, self._plain_chars = [], 0
+
+
+def _names_furniture(names: str) -> bool:
+    def own_words(name: str):
+        lowered = (word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name))
+        return takewhile(lambda word: word not in _QUALIFIERS, lowered)
+
+    return any(not _FURNITURE_NAMES.isdisjoint(own_words(name)) for name in names.split())

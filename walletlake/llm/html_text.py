@@ -6,6 +6,7 @@ short paragraphs. Text that the page itself marks as furniture counts as markup.
 a shuffle.
 """
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,14 @@ _REGION_BONUS = 4
 _MIN_PLAIN_SHARE = 0.3
 _PAGE_TAGS = ("", "html", "body")
 
+# Headings of what is appended to an article: reader comments in four languages, further reading and offers.
+_APPENDAGE_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|related(?: articles| posts| stories)?|share(?: this)?|newsletter|advertisement",
+    re.IGNORECASE,
+)
+_LETTERS = re.compile(r"[^\W_]+")
+
 
 def extract_pages(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
     """For each row its `page_id`, its `url`, and the `main_text` of its whole `html` as `text`.
@@ -46,6 +55,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     reader.close()
     lines = reader.lines
     is_eligible, regions = _layout(lines, reader.marked)
+    is_eligible &= ~_appendages(lines)
     ratios = np.array([line.plain_chars / max(line.tags, 1) for line in lines]) * is_eligible
     if not ratios.any():
         return ""
@@ -53,37 +63,78 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     smoothed = _smooth(np.log1p(ratios), smoothing)
     is_high = smoothed >= min(_threshold(smoothed), smoothed[ratios > 0].max())
     own = np.flatnonzero(_choose_regions(lines, regions, is_high & (ratios > 0)) & is_eligible)
-    kept = (lines[at] for at in _extent(lines, regions, own, is_high) if is_eligible[at])
+    body = _extent(lines, regions, own, is_high)
+    kept = (lines[at] for at in (*_headline_above(lines, body), *body) if is_eligible[at])
     return "\n".join(line.text for line in kept if not _is_link_list(line))
 
 
 def _layout(lines: list[Line], marked: list[Element]) -> tuple[np.ndarray, list[Element]]:
     """For each line, whether the markup allows it to be content, and the region that it would speak for.
 
-    That is the outermost article around it, or else the page's main part, or else its own container.
+    That is the outermost article around it, or else the page's main part, or else its own container. A lesser article
+    that follows the prose of one around it is a comment on that.
     """
+
+    def text_in(element: Element) -> int:
+        return text_before[element.end] - text_before[element.first]
+
     text_before = np.cumsum([0, *(line.plain_chars for line in lines)])
     headlines_before = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
     is_eligible, in_titled_content = np.ones(len(lines), bool), np.zeros(len(lines), bool)
     contents: list[Element | None] = [None] * len(lines)
+    has_own_prose: dict[Element, bool] = {}
     for element in (element for element in marked if element.first < element.end):
         span, around = slice(element.first, element.end), contents[element.first]
         has_headline = headlines_before[element.end] > headlines_before[element.first]
-        # Some pages wrap everything in a form, or in a class like "has-sidebar".
-        wraps_page = has_headline and 2 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
-        if element.is_furniture and (element.tag == "header" or not wraps_page):
+        # Some pages wrap everything in a form, in a class like "sidebar-left", or in a header that they never close.
+        is_page_form = element.tag == "form" and element.end - element.first == len(lines) and is_heading.any()
+        wraps_page = is_page_form or (has_headline and 2 * text_in(element) > text_before[-1])
+        is_header = element.tag == "header" and element.has_end_tag
+        if element.is_furniture and (is_header or not wraps_page) and not _is_chapter(element, lines[element.first]):
             is_title = around is not None and (element.tag == "header" or has_headline)
             is_eligible[span] &= is_heading[span] & is_title
         elif element.is_content and (around is None or around.tag != "article"):
             contents[span] = [element] * (element.end - element.first)
             in_titled_content[span] |= has_headline
+        elif element.tag == "article":
+            if around not in has_own_prose:
+                opening = slice(around.first, element.first)
+                has_own_prose[around] = (is_eligible[opening] & ~is_heading[opening]).any()
+            if has_own_prose[around] and 2 * text_in(element) <= text_in(around):
+                is_eligible[span] = False
     if (is_eligible & in_titled_content).any():
         is_eligible &= in_titled_content
     containers = (line.container.container if line.stands_alone else line.container for line in lines)
     return is_eligible, [content or container for content, container in zip(contents, containers)]
 
 
+def _is_chapter(element: Element, first: Line) -> bool:
+    """Whether a section's id merely spells its heading, as "binary-search" does, and so says nothing of its role."""
+    is_titled = bool(element.anchor) and first.block.tag in HEADINGS
+    return is_titled and _LETTERS.findall(element.anchor.lower()) == _LETTERS.findall(first.text.lower())
+
+
+def _appendages(lines: list[Line]) -> np.ndarray:
+    """Which lines stand under a heading like "3 comments", up to the next of its rank or the end of its container.
+
+    They must be set apart in a container or list, or else they are a chapter about comments.
+    """
+    is_appended, heading = np.zeros(len(lines), bool), None
+    for at, (line, following) in enumerate(zip(lines, [*lines[1:], None])):
+        is_heading = line.block.tag in HEADINGS
+        if heading:
+            is_peer = is_heading and line.container is heading.container and line.block.tag <= heading.block.tag
+            heading = None if is_peer or at >= heading.container.end else heading
+        if not heading and is_heading and line.block.tag != "h1" and _APPENDAGE_HEADING.fullmatch(line.text):
+            is_followed_by_prose = following and following.container is line.container and following.block.tag != "li"
+            heading = line if at == line.container.first or not is_followed_by_prose else None
+        if line.block.tag == "h1":
+            heading = None
+        is_appended[at] = heading is not None
+    return is_appended
+
+
 def _smooth(values: np.ndarray, deviation: float) -> np.ndarray:
     radius = int(np.ceil(3 * deviation))
     bell = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
@@ -120,7 +171,7 @@ def _choose_regions(lines: list[Line], regions: list[Element], is_high: np.ndarr
 
 
 def _extent(lines: list[Line], regions: list[Element], own: np.ndarray, is_high: np.ndarray) -> range:
-    """From the first to the last of the chosen lines that look like the article, and a headline just before them.
+    """From the first to the last of the chosen lines that look like the article.
 
     Where the page doesn't mark its content, a notice or imprint may share the article's container. It then differs in
     tag or class from the longest block, or has a low ratio.
@@ -136,9 +187,16 @@ def _extent(lines: list[Line], regions: list[Element], own: np.ndarray, is_high:
         return is_high[at] or block.classes in ("", usual.classes)
 
     found = list(filter(looks_like_article, own))
-    has_own_headline = any(lines[at].block.tag == "h1" for at in own)
-    follows_headline = found[0] > 0 and lines[found[0] - 1].block.tag == "h1" and not has_own_headline
-    return range(found[0] - follows_headline, found[-1] + 1)
+    return range(found[0], found[-1] + 1)
+
+
+def _headline_above(lines: list[Line], body: range) -> list[int]:
+    """The headline of a body that has none: the last before it, if that is next to it or in one box with it."""
+    last = next((at for at in reversed(range(body.stop)) if lines[at].block.tag == "h1"), body.start)
+    box = lines[last].container
+    is_above_menu = any(map(_is_link_list, lines[last : body.start]))
+    shares_box = box.tag not in _PAGE_TAGS and box.end >= body.stop and not is_above_menu
+    return [last] if last < body.start and (last == body.start - 1 or shares_box) else []
 
 
 def _is_link_list(line: Line) -> bool:
