@@ -52,6 +52,16 @@ NOTICES = {
     "Licensed under CC BY 4.0. Maps are licensed under CC BY-SA 4.0.": ["CC-BY-SA", "CC-BY"],
     "Published under CC0. It is released into the public domain.": ["CC0", "Public-Domain"],
     "© 2019 Beispiel GmbH. Alle Rechte vorbehalten.": ["All-Rights-Reserved"],
+    "Name: example\nAuthor: Jo Example\nLicense: MIT": ["MIT"],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0", "MIT"],
+    '[package]\nlicense = "Unlicense OR MIT OR Apache-2.0"': ["Apache-2.0", "MIT", "Unlicense"],
+    "Dual licensed under the MIT and GPL licenses.": ["GPL", "MIT"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+    "Released under the MIT License, not the Apache License or the GPL.": ["MIT"],
+    "License: LGPL-2.1+\nLicense: LGPL-3.0-or-later": ["LGPL-3.0-or-later", "LGPL-2.1-or-later"],
+    "This program is made available under the terms of the Eclipse Public License 2.0.": ["EPL-2.0"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "The report was distributed under an agreement between Harvard and MIT.": [],
     "This is not licensed under the MIT License.": [],
     "The MIT License is shorter than the GPL.": [],
     "She renewed her driving licence at MIT.": [],

@@ -27,7 +27,10 @@ LEGAL_TERMS = (
 _UNDER = (
     r"(?:(?<!not)(?<!never)(?<!no longer) (?:licensed|released|distributed|available|published|provided|modify it)"
     r" under| governed by| subject to| spdx license identifier|^ license)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+    r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)? "
+    # A grant may name other licences first, as in "MIT and GPL 3".
+    r"(?:(?=(?:mit|isc|apache|bsd|mpl|mozilla|gnu|[al]?gpl|epl|cc0?|creative|unlicense) )"
+    r"(?:(?!not )\w+ ){1,8}?(?:or|and) (?:the )?)??"
 )
 _GNU = r"(?:gnu )?(?:{}general public license|{}gpl)(?: as published by the free software foundation)?(?: either)? "
 _GPL = _UNDER + _GNU.format("", "")
@@ -45,6 +48,8 @@ SENTENCES = {
     "Bsd2Grant": _UNDER + r"(?:bsd 2 clause|2 clause bsd|simplified bsd) ",
     "Bsd3Grant": _UNDER + r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd) ",
     "Mpl2Grant": _UNDER + r"(?:mozilla public license|mpl) 2 ",
+    "Epl2Grant": _UNDER + r"(?:eclipse public license|epl) 2 ",
+    "BoostGrant": _UNDER + r"(?:boost software license|bsl 1 0) ",
     "Gpl2Grant": _GPL + r"2 ",
     "Gpl3Grant": _GPL + r"3 ",
     "GplGrant": f"(?>{_GPL})(?![23] )",
@@ -60,6 +65,7 @@ SENTENCES = {
     "CcByNdGrant": _CC_BY + _ND,
     "CcByGrant": f"{_CC_BY}(?!{_NC}|{_SA}|{_ND})",
     "Cc0Grant": _UNDER + r"(?:cc0|creative commons (?:zero|cc0)) ",
+    "UnlicenseGrant": _UNDER + r"unlicense ",
     "PublicDomain": r"(?<!not) (?:released into|dedicated to|placed in) the public domain ",
     "MitPermission": r" permission is hereby granted free of charge to any person obtaining a copy ",
     "MitKeepNotice": r" the above copyright notice and this permission notice shall be included in all copies ",
@@ -92,9 +98,12 @@ RULES = (
     Rule("GPL-2.0-or-later", "copyleft", ("Gpl2Grant", "OrLater")),
     Rule("GPL-2.0", "copyleft", ("Gpl2Grant",)),
     Rule("GPL", "copyleft", ("GplGrant",)),
+    Rule("LGPL-3.0-or-later", "copyleft", ("Lgpl3Grant", "OrLater")),
     Rule("LGPL-3.0", "copyleft", ("Lgpl3Grant",)),
+    Rule("LGPL-2.1-or-later", "copyleft", ("Lgpl21Grant", "OrLater")),
     Rule("LGPL-2.1", "copyleft", ("Lgpl21Grant",)),
     Rule("MPL-2.0", "copyleft", ("Mpl2Grant",)),
+    Rule("EPL-2.0", "copyleft", ("Epl2Grant",)),
     Rule("GFDL", "copyleft", ("GfdlGrant",)),
     Rule("CC-BY-SA", "copyleft", ("CcBySaGrant",)),
     Rule("CC-BY", "permissive", ("CcByGrant",)),
@@ -103,6 +112,8 @@ RULES = (
     Rule("BSD-2-Clause", "permissive", ("Bsd2Grant",)),
     Rule("MIT", "permissive", ("MitGrant",)),
     Rule("ISC", "permissive", ("IscGrant",)),
+    Rule("BSL-1.0", "permissive", ("BoostGrant",)),
+    Rule("Unlicense", "public-domain", ("UnlicenseGrant",)),
     Rule("CC0", "public-domain", ("Cc0Grant",)),
     Rule("Public-Domain", "public-domain", ("PublicDomain",)),
     Rule("All-Rights-Reserved", "proprietary", ("AllRightsReserved",)),

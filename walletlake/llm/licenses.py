@@ -16,8 +16,9 @@ from walletlake.llm.text import bind
 
 UNKNOWN = "Unknown"
 
-# Licence texts are wrapped, so a single line break ends no sentence. Nor does the dot of "v. 2.0".
-_SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]?\s|\n[ \t\r#*/;-]*\n"
+# Licence texts are wrapped, so a single line break ends a sentence only before a field like "License: MIT". The dot of
+# "v. 2.0" ends none.
+_SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]?\s|\n[ \t\r#*/;-]*+(?:\n|(?=licen[cs]e ?[:=]))"
 
 _NORMALISATIONS = (
     ("licence", "license"),
