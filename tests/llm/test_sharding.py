@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_ROWS, bag, documents, sample_rows
+from tests.llm.support import CLASHING, ODD_ROWS, bag, documents, sample_rows
 from walletlake.llm.jobs import shard_plan
 from walletlake.llm.sharding import assign_shards, grant_quotas, write_shards
 from walletlake.session import settings
@@ -80,6 +80,18 @@ def test_odd_rows_are_all_placed(spark, rows, shards):
     assert bag([row[:3] for row in placed]) == bag([(n, len(content), zlib.crc32(content)) for n, content in contents])
 
 
+@pytest.mark.parametrize("rows", [ODD_ROWS + [(None, "nameless copy")] * 20, []])
+def test_odd_rows_are_each_written_to_their_own_place(spark, tmp_path, rows):
+    docs = documents(spark, rows)
+    assignment = assign_shards(docs, 3)
+    write_shards(docs, assignment, str(tmp_path / "shards"))
+    written = pq.read_table(tmp_path / "shards").to_pylist()
+    assert bag([(row["doc_id"], row["text"]) for row in written]) == bag(rows)
+    assert all(row[name] == name for row in written for name in CLASHING if name != "shard")
+    places = [(row["doc_id"], zlib.crc32((row["text"] or "").encode()), row["shard"], row["slot"]) for row in written]
+    assert bag(places) == bag(assignment.drop("n_bytes"))
+
+
 def test_sample_data_is_placed_alike_in_any_layout_and_written_in_order(spark, sample_dir, tmp_path):
     plan = shard_plan(spark, sample_dir).collect()
     assert_even_and_gapless(plan, 40)

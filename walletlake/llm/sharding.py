@@ -25,6 +25,9 @@ _GOLDEN_SHARE = (math.sqrt(5) - 1) / 2
 _SIZE_CLASSES_PER_E = 8
 _MAX_PIECE_BITS = 12
 
+# All that an assignment knows of a row.
+_LOOK = ("doc_id", "n_bytes", "text_crc32")
+
 Lane = tuple[int, int]
 
 
@@ -60,15 +63,22 @@ def assign_shards(
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write the documents to the new folder `path`, a subfolder per shard, whose files hold them in slot order.
 
-    `assignment` comes from `assign_shards` and must name each row by a unique id. Columns called `shard` or `slot`
-    are replaced.
+    `assignment` is what `assign_shards` gave for the same documents. Every row is written once: those whose id is null
+    or repeated share out the places of that id and text, in no particular order. An empty table gives no subfolder.
+    Columns called `shard` or `slot` are replaced.
     """
-    places = materialize(assignment.select("doc_id", "shard", "slot"))
-    n_rows, n_ids = places.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    if n_rows != n_ids:
-        raise ValueError(f"{n_rows} rows have only {n_ids} distinct ids")
-    placed = docs.drop("shard", "slot").join(places, "doc_id")
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    places = materialize(assignment)
+    unique = _unique_ids(places)
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"), *_measures())
+
+    def told_apart(frame: DataFrame) -> DataFrame:
+        marks = {"look": F.struct(*_LOOK), "lot": F.xxhash64(F.monotonically_increasing_id())}
+        return _numbered(materialize(frame.withColumns(marks).join(unique, "doc_id", "left_anti")), within=["look"])
+
+    named = rows.join(places.join(unique, "doc_id", "left_semi"), "doc_id")
+    others = told_apart(rows).join(told_apart(places), ["look", "number"])
+    placed = named.select("row", "shard", "slot").union(others.select("row", "shard", "slot"))
+    placed.select("row.*", "shard", "slot").orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def grant_quotas(demand: Mapping[Lane, int], room: Sequence[int], indifferent: Mapping[Lane, int]) -> Counter[Lane]:
@@ -106,20 +116,24 @@ def _even_shares(total: int, shards: int) -> list[int]:
     return [total // shards + (shard < total % shards) for shard in range(shards)]
 
 
+def _content() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _measures() -> list[Column]:
+    values = F.col("doc_id"), F.octet_length(_content()), F.crc32(_content())
+    return [value.cast("long").alias(name) for name, value in zip(_LOOK, values)]
+
+
+def _unique_ids(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("doc_id").count().where(F.col("count") == 1).select("doc_id"))
+
+
 def _describe(docs: DataFrame) -> DataFrame:
     """The rows without their texts. `node` is the id if no other row has it, and `lot` puts rows in shuffled order."""
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    measured = materialize(
-        docs.select(
-            F.col("doc_id").cast("long"),
-            F.octet_length(content).cast("long").alias("n_bytes"),
-            F.crc32(content).alias("text_crc32"),
-            F.xxhash64(content).alias("text_hash"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    unique = materialize(measured.groupBy("doc_id").count().where(F.col("count") == 1).select("doc_id"))
-    rows = measured.join(unique.withColumn("node", F.col("doc_id")), "doc_id", "left")
+    text_hash, serial = F.xxhash64(_content()).alias("text_hash"), F.monotonically_increasing_id().alias("serial")
+    measured = materialize(docs.select(*_measures(), text_hash, serial))
+    rows = measured.join(_unique_ids(measured).withColumn("node", F.col("doc_id")), "doc_id", "left")
     lot = F.when(F.col("node").isNull(), F.xxhash64("serial", "text_hash")).otherwise(F.xxhash64("node"))
     return materialize(rows.withColumn("lot", lot).drop("serial"))
 
