@@ -61,6 +61,12 @@ def test_disguised_insults_are_caught_and_similar_words_are_not(spark, classifie
     assert [row.worst_word for row in scores[:4]] == ["idiot", "idiot", "stupid", "stuupid"]
 
 
+def test_a_word_inside_another_does_not_count_as_said_twice(spark, classifier):
+    docs = documents(spark, [(1, "Moron, you moron"), (2, "Moron is part of oxymoronically")])
+    twice, once = sorted(toxicity.worst_margins(docs, classifier, "doc_id").collect())
+    assert twice.second == twice.worst == once.worst > once.second
+
+
 def test_odd_rows_are_clean(spark, classifier):
     scores = toxicity.score(documents(spark, ODD_ROWS), classifier).collect()
     assert bag([(row.doc_id, 0 <= row.score < 0.5) for row in scores]) == bag([(row[0], True) for row in ODD_ROWS])

@@ -101,10 +101,20 @@ def _two_worst(text: str, found: set[str], margins: dict[str, float]) -> tuple[f
     if not found:
         return None, None, None
     (worst, word), *runner_up = heapq.nlargest(2, zip(map(margins.__getitem__, found), found))
-    second = worst if text.lower().count(word) > 1 else runner_up[0][0] if runner_up else -1.0
+    second = worst if worst > -1 and _occurs_twice(word, text.lower()) else runner_up[0][0] if runner_up else -1.0
     return max(worst, -1.0), max(second, -1.0), word
 
 
+def _occurs_twice(word: str, text: str) -> bool:
+    """As a word of its own, that is: "oxymoron" doesn't repeat "moron"."""
+    times, at = 0, text.find(word)
+    while at >= 0 and times < 2:
+        end = at + len(word)
+        times += not (text[at - 1 : at].isalnum() or text[end : end + 1].isalnum())
+        at = text.find(word, end)
+    return times == 2
+
+
 @lru_cache(maxsize=1)
 def _scorer(machine: KernelMachine) -> tuple[KernelMachine, dict[str, float]]:
     """One copy of a machine per worker process, with the margins of the words that it has seen."""
