@@ -42,6 +42,7 @@ LAYOUTS = {
     "microdata": f'<div itemprop="articleBody">{BODY}</div><div itemprop="comment"><p>{CHATTER * 20}</p></div>',
     "byline under the headline": f"<div>{LINKS}</div><div><h1>Title</h1><div>By Sam</div>"
     f'<div class="text"><p>{ONE}</p><p>Yes.</p><p>{TWO}</p></div></div>',
+    "titled advert": f'<article>{BODY}<section id="sponsored"><h2>Sponsored</h2><p>{CHATTER}</section></article>',
     "players and controls": f"<article>{BODY}<video>Your browser is too old.</video><label>Mail</label></article>",
 }
 

@@ -48,14 +48,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element that spans the lines from `first` up to `end`. `container` is the nearest one around it.
 
-    `anchor` is the id of a section that nothing but this id marks as furniture.
+    `anchor` holds the words of a section's id, if nothing but a part of those marks it as furniture.
     """
 
     tag: str
     first: int
     end: int = 0
     classes: str = ""
-    anchor: str = ""
+    anchor: tuple[str, ...] = ()
     container: "Element | None" = None
     is_unseen: bool = False
     is_furniture: bool = False
@@ -143,13 +143,14 @@ class LineReader(HTMLParser):
         naming = ("class", "id", "role", "itemprop") if names_count else ()
         named_by = [name for name in naming if _names_furniture(attributes.get(name) or "")]
         is_named = bool(named_by)
+        anchor = name_words(attributes["id"]) if tag == "section" and named_by == ["id"] else ()
         is_main = attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         return Element(
             tag,
             first=len(self.lines),
             classes=attributes.get("class") or "",
-            anchor=attributes["id"] if tag == "section" and named_by == ["id"] else "",
+            anchor=() if _FURNITURE_NAMES.issuperset(anchor) else anchor,
             container=self._containers[-1],
             is_unseen=self._open[-1].is_unseen or tag in _UNSEEN or is_hidden or (is_named and tag in ("span", "ins")),
             is_furniture=tag in _FURNITURE_TAGS or (is_named and tag not in HEADINGS),
@@ -177,9 +178,11 @@ class LineReader(HTMLParser):
         self._text, self._plain_chars = [], 0
 
 
-def _names_furniture(names: str) -> bool:
-    def own_words(name: str):
-        lowered = (word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name))
-        return takewhile(lambda word: word not in _QUALIFIERS, lowered)
+def name_words(name: str) -> tuple[str, ...]:
+    """The words of a name like "cookieNotice" or "ad-slot2", in lower case and without their numbers."""
+    return tuple(filter(None, (word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name))))
+
 
-    return any(not _FURNITURE_NAMES.isdisjoint(own_words(name)) for name in names.split())
+def _names_furniture(names: str) -> bool:
+    unqualified = (takewhile(lambda word: word not in _QUALIFIERS, name_words(name)) for name in names.split())
+    return not all(map(_FURNITURE_NAMES.isdisjoint, unqualified))

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.llm.html_lines import HEADINGS, Element, Line, LineReader
+from walletlake.llm.html_lines import HEADINGS, Element, Line, LineReader, name_words
 from walletlake.llm.tasks import map_blocks
 
 SMOOTHING_LINES = 1.0
@@ -29,7 +29,6 @@ _APPENDAGE_HEADING = re.compile(
     r"|leave a (?:comment|reply)|related(?: articles| posts| stories)?|share(?: this)?|newsletter|advertisement",
     re.IGNORECASE,
 )
-_LETTERS = re.compile(r"[^\W_]+")
 
 
 def extract_pages(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -111,8 +110,7 @@ def _layout(lines: list[Line], marked: list[Element]) -> tuple[np.ndarray, list[
 
 def _is_chapter(element: Element, first: Line) -> bool:
     """Whether a section's id merely spells its heading, as "binary-search" does, and so says nothing of its role."""
-    is_titled = bool(element.anchor) and first.block.tag in HEADINGS
-    return is_titled and _LETTERS.findall(element.anchor.lower()) == _LETTERS.findall(first.text.lower())
+    return bool(element.anchor) and first.block.tag in HEADINGS and element.anchor == name_words(first.text)
 
 
 def _appendages(lines: list[Line]) -> np.ndarray:
@@ -122,15 +120,13 @@ def _appendages(lines: list[Line]) -> np.ndarray:
     """
     is_appended, heading = np.zeros(len(lines), bool), None
     for at, (line, following) in enumerate(zip(lines, [*lines[1:], None])):
-        is_heading = line.block.tag in HEADINGS
+        tag = line.block.tag
         if heading:
-            is_peer = is_heading and line.container is heading.container and line.block.tag <= heading.block.tag
-            heading = None if is_peer or at >= heading.container.end else heading
-        if not heading and is_heading and line.block.tag != "h1" and _APPENDAGE_HEADING.fullmatch(line.text):
+            is_peer = tag in HEADINGS and line.container is heading.container and tag <= heading.block.tag
+            heading = None if is_peer or tag == "h1" or at >= heading.container.end else heading
+        if not heading and tag in HEADINGS and tag != "h1" and _APPENDAGE_HEADING.fullmatch(line.text):
             is_followed_by_prose = following and following.container is line.container and following.block.tag != "li"
             heading = line if at == line.container.first or not is_followed_by_prose else None
-        if line.block.tag == "h1":
-            heading = None
         is_appended[at] = heading is not None
     return is_appended
 
