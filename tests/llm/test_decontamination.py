@@ -1,12 +1,13 @@
 """Benchmark decontamination against exact containment."""
 
 import random
+import re
 
 import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, corpus_sql, documents, prose, shingles, with_extras
 from tests.support import assert_same, plan_of
-from walletlake.llm import tables
+from walletlake.llm import joins
 from walletlake.llm.decontamination import Search, drop_contaminated, find_contamination, flag_contaminated
 from walletlake.llm.jobs import contamination_report
 from walletlake.llm.sql import CONTAMINATION_REPORT
@@ -33,7 +34,7 @@ def exact_pairs(rows, items):
 
 @pytest.mark.parametrize("broadcast_bytes", [2**25, -1])
 def test_every_pair_is_found_across_sizes_and_around_the_threshold(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(3)
     items = [(number, prose(100 + number, length)) for number, length in enumerate([14, 24, 29, 54, 104, 404] * 3)]
     rows = []
@@ -45,7 +46,9 @@ def test_every_pair_is_found_across_sizes_and_around_the_threshold(spark, monkey
     assert {pair[2] for pair in expected} == {0.8, 1.0}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_contamination(documents(spark, rows), benchmark(spark, items))
-        assert ("Broadcast" in plan_of(found)) == (broadcast_bytes > 0)
+        # Sieves have a fixed size. Nothing else may be broadcast beyond the limit.
+        broadcasts = [step for step in plan_of(found).splitlines() if re.search(r"Broadcast\w*Join", step)]
+        assert any("sieve_block" not in step for step in broadcasts) == (broadcast_bytes > 0)
         assert bag(found) == bag(expected)
 
 

@@ -8,14 +8,19 @@ searched as deeply as its bounds require.
 Signatures are bottom-k MinHash: the k smallest shingle hashes. If a document with x shingles shares s with an item,
 the smallest shared hash is missing from its signature with a chance of at most (1 - k/x)^s. The upper bound of the
 document's partition and the lower bound of the item's thus give the k that keeps this chance below `miss_rate`.
+
+The hashes, texts and shingles of the corpus pass a sieve before they are joined. So even where the benchmark or the
+candidates are too many to broadcast, most of what can't match never leaves the scan.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.llm.tables import broadcast_if_small, document_key
+from walletlake.llm.joins import ROW_BYTES, broadcast_if_small, sieve, spread_join
+from walletlake.llm.tables import document_key
 from walletlake.llm.text import bind, spaced, windows, words
 from walletlake.sources.frames import materialize
 
@@ -23,7 +28,6 @@ from walletlake.sources.frames import materialize
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
 _PARTITIONS_PER_DOUBLING = 4
-_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -103,45 +107,50 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
             search.hashes().alias("hashes"),
         )
     )
-    items = items.withColumn("size", F.size("shingles")).where(F.col("size") > 0)
-    deepest, item_bytes = items.agg(
-        F.zeroifnull(F.max(search.depth(F.col("size")))),
-        F.zeroifnull(F.sum(F.octet_length(spaced(F.col("shingles"))) + F.col("size").cast("long") * _ROW_BYTES)),
-    ).first()
-
+    size = F.col("size")
+    items = items.withColumn("size", F.size("shingles")).where(size > 0)
     # The smallest shared hash can only come after those of the item that the document is allowed to lack.
-    signature = F.slice("hashes", 1, F.col("size") - search.needed(F.col("size")) + 1)
-    index = items.select("item", search.depth(F.col("size")).alias("depth"), F.explode(signature).alias("hash"))
-    candidates = materialize(_candidates(docs, broadcast_if_small(index, item_bytes), deepest, search))
+    signature = F.slice("hashes", 1, size - search.needed(size) + 1)
+    deepest, index_bytes, shingle_bytes = items.agg(
+        F.zeroifnull(F.max(search.depth(size))),
+        F.zeroifnull(F.sum(F.size(signature))) * ROW_BYTES,
+        F.zeroifnull(F.sum(F.octet_length(spaced(F.col("shingles"))) + size.cast("long") * ROW_BYTES)),
+    ).first()
 
+    index = items.select("item", search.depth(size).alias("depth"), F.explode(signature).alias("hash"))
+    candidates = materialize(_candidates(docs, index, index_bytes, deepest, search))
     item_shingles = items.select("item", "item_id", "size", F.explode("shingles").alias("shingle"))
-    return _verified(docs, candidates, broadcast_if_small(item_shingles, item_bytes), search)
+    return _verified(docs, candidates, item_shingles, shingle_bytes, search)
 
 
-def _candidates(docs: DataFrame, index: DataFrame, deepest: float, search: Search) -> DataFrame:
+def _candidates(docs: DataFrame, index: DataFrame, index_bytes: int, deepest: float, search: Search) -> DataFrame:
     """The documents and items whose signatures meet within the depth that their two partitions call for."""
     hashed = docs.select(document_key().alias("key"), search.hashes().alias("hashes"))
     signed = hashed.withColumn("size_bound", _partition_bound(F.size("hashes"), upper=True))
     signature = F.slice("hashes", 1, F.ceil(F.col("size_bound") * deepest).cast("int"))
+    probes = signed.select("key", "size_bound", F.posexplode(signature).alias("rank", "hash"))
     return (
-        signed.select("key", "size_bound", F.posexplode(signature).alias("rank", "hash"))
-        .join(index, "hash")
+        spread_join(sieve(probes, index, "hash"), index, index_bytes, on="hash", spread_by="key")
         .where(F.col("rank") < F.col("size_bound") * F.col("depth"))
         .select("key", "item")
         .distinct()
     )
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame, search: Search) -> DataFrame:
-    """Count the shared shingles of each candidate pair. Only shingles that some item has leave the scan."""
-    held = (
-        docs.select(document_key().alias("key"), "text")
+def _verified(
+    docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame, shingle_bytes: int, search: Search
+) -> DataFrame:
+    """Count the shared shingles of each candidate pair."""
+    with_items = partial(spread_join, small=item_shingles, size_in_bytes=shingle_bytes, spread_by="key")
+    shingles = (
+        sieve(docs.select(F.col("doc_id").cast("long"), "text"), candidates.select("key.doc_id"), "doc_id")
+        .select(document_key().alias("key"), "text")
         .join(_keys(candidates), "key", "left_semi")
         .select("key", F.explode(search.shingles()).alias("shingle"))
-        .join(item_shingles, "shingle", "left_semi")
     )
+    held = with_items(sieve(shingles, item_shingles, "shingle"), on="shingle", how="left_semi")
     return (
-        candidates.join(item_shingles, "item")
+        with_items(candidates, on="item")
         .join(held, ["key", "shingle"], "left_semi")
         .groupBy("key", "item", "item_id", "size")
         .agg(F.count("*").alias("shared"))
@@ -151,7 +160,7 @@ def _verified(docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame,
 
 
 def _keys(written: DataFrame) -> DataFrame:
-    return broadcast_if_small(written.select("key"), written.count() * _ROW_BYTES)
+    return broadcast_if_small(written.select("key"), written.count() * ROW_BYTES)
 
 
 def _partition_bound(size: Column, upper: bool) -> Column:

@@ -9,8 +9,6 @@ from walletlake.session import settings
 from walletlake.sources.files import Location
 from walletlake.sources.frames import materialize
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-
 _SMALL_TABLE_BYTES = 64 * 2**20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -42,11 +40,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
-def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Mark a frame of a measured size for broadcast, or leave it to a shuffle join if it is too large."""
-    return F.broadcast(frame) if size_in_bytes <= MAX_BROADCAST_BYTES else frame
-
-
 def settle(frame: DataFrame) -> DataFrame:
     """`materialize`, and have Spark free the shuffle files behind the frame at once instead of at some later time."""
     with settings(frame.sparkSession, {_RELEASE_SHUFFLES: "true"}):
