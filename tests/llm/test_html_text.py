@@ -43,6 +43,15 @@ LAYOUTS = {
     "byline under the headline": f"<div>{LINKS}</div><div><h1>Title</h1><div>By Sam</div>"
     f'<div class="text"><p>{ONE}</p><p>Yes.</p><p>{TWO}</p></div></div>',
     "titled advert": f'<article>{BODY}<section id="sponsored"><h2>Sponsored</h2><p>{CHATTER}</section></article>',
+    "unclosed link target": f'<div><a name="top">{BODY}</div>',
+    "custom elements": f"<sidebar-layout><article>{BODY}<amp-ad>Buy now</amp-ad>"
+    f"<cookie-banner><p>{CHATTER}</p></cookie-banner></article></sidebar-layout>",
+    "labels for screen readers": f'<article aria-label="How we share">{BODY}<i class="sr-only">End</i>'
+    f'<div aria-label="Advertisement">{CHATTER}</div></article>',
+    "comment widgets": f'<main>{BODY}<div id="disqus_thread">{CHATTER}</div><div id="respond">{CHATTER}</div></main>',
+    "header of a post": '<header><h1>Site</h1></header><div class="post"><header><h1>Title</h1></header>'
+    f"<p>{ONE}<p>Yes.<p>{TWO}</div>",
+    "header named for its entry": f'<div class="entry-header"><h1>Title</h1></div><div><p>{ONE}<p>Yes.<p>{TWO}</div>',
     "players and controls": f"<article>{BODY}<video>Your browser is too old.</video><label>Mail</label></article>",
 }
 
@@ -66,6 +75,10 @@ def test_the_name_of_the_site_above_its_menu_is_no_headline():
     ("markup", "text"),
     [
         ('<section id="binary-search"><h2>Binary search</h2><p>Halve it.</p></section>', "Binary search\nHalve it."),
+        ('<div class="section-header"><h2>Outlook</h2></div><p>Fine.</p>', "Outlook\nFine."),
+        ('<table><tr class="header"><th>Town<th>Age<tr><td><a href="/">Paris</a><td>3</table>', "Town\nAge\nParis\n3"),
+        ('<table><tr class="ad"><td>Buy now<tr><td>Paris<td>3</table>', "Paris\n3"),
+        ('<ul><li>See <a href="/">the long manual</a><li>Then try it</ul>', "See the long manual\nThen try it"),
         ("<h2>Comments</h2><p>They start with a hash.</p>", "Comments\nThey start with a hash."),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<h2>Advertisement</h2><div><p>Buy now</p></div><h2>Outlook</h2><p>Fine.</p>", "Outlook\nFine."),

@@ -6,8 +6,9 @@ Most pages come minified, so a line is what a browser would show as one block, n
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import takewhile
+from itertools import chain, takewhile
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -25,22 +26,31 @@ _UNSEEN = frozenset(
     select datalist textarea button label
     """.split()
 )
-_SELF_ENDING = frozenset("a li dt dd tr td th".split())
-
-# What marks an element as page furniture: its tag, or a word of its class, id, role or itemprop.
+# The entries of lists and tables, which need no end tags, each with those that its start ends.
+_ENTRIES = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "th": ("th", "td"),
+    "td": ("th", "td"),
+    "tr": ("th", "td", "tr"),
+}
+
+# What marks an element as page furniture: its tag, or a word of its custom tag, class, id, role or itemprop.
 _FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog".split())
 _FURNITURE_NAMES = frozenset(
     """
     nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar search
     header masthead banner footer contentinfo sidebar complementary widget related recommended share sharing social
     notice cookie cookies consent alert dialog modal popup newsletter subscribe signup login
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies discussion
+    ad ads advert adverts advertisement advertising advertorial adsense sponsor sponsored promo
+    comment comments commentlist reply replies respond discussion disqus
     """.split()
 )
 # What follows one of these in a name says what an element has or is about, as in "has-sidebar" or "category-social".
 _QUALIFIERS = frozenset("has with without no category tag topic".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+_HIDING_CLASSES = frozenset("sr-only visually-hidden screen-reader-text".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,20 +68,26 @@ class Element:
     anchor: tuple[str, ...] = ()
     container: "Element | None" = None
     is_unseen: bool = False
+    is_in_link: bool = False
     is_furniture: bool = False
+    is_header: bool = False
     is_content: bool = False
     has_end_tag: bool = False
 
 
 @dataclass(slots=True)
 class Line:
-    """A block's text, how many of its characters lie outside links, and the tags since the line before."""
+    """A block's text, how many of its characters lie outside links, and the tags since the line before.
+
+    `listing` is the list or table row that the block is an entry of.
+    """
 
     text: str
     plain_chars: int
     tags: int
     block: Element
     container: Element
+    listing: Element | None
 
     @property
     def stands_alone(self) -> bool:
@@ -92,11 +108,14 @@ class LineReader(HTMLParser):
         self._text, self._plain_chars, self._tags = [], 0, 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in _BLOCKS:
-            if tag != "br" and self._blocks[-1].tag == "p":
+        is_widget = "-" in tag and bool(_furniture_words(tag))
+        if is_block := tag in _BLOCKS or is_widget:
+            if tag != "br" and not is_widget and self._blocks[-1].tag == "p":
                 self._close("p")
             self._end_line()
-        if tag in _SELF_ENDING and tag in (self._open[-1].tag, self._blocks[-1].tag):
+            while self._blocks[-1].tag in _ENTRIES.get(tag, ()):
+                self._close(self._blocks[-1].tag)
+        elif tag == self._open[-1].tag == "a":
             self._close(tag)
         self._tags += 1
         if tag in _VOID:
@@ -104,11 +123,11 @@ class LineReader(HTMLParser):
         element = self._element(tag, dict(attrs))
         self._open.append(element)
         self._open_tags[tag] += 1
-        if tag in _BLOCKS:
+        if is_block:
             self._blocks.append(element)
             if element.is_furniture or element.is_content:
                 self.marked.append(element)
-        if tag in _CONTAINERS:
+        if tag in _CONTAINERS or is_widget:
             self._containers.append(element)
 
     def handle_endtag(self, tag):
@@ -121,7 +140,7 @@ class LineReader(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1].is_unseen:
             self._text.append(data)
-            if not self._open_tags["a"]:
+            if not self._open[-1].is_in_link:
                 self._plain_chars += len(data.strip())
 
     def parse_marked_section(self, i, report=True):
@@ -141,19 +160,27 @@ class LineReader(HTMLParser):
         # Within code, classes such as "comment" only colour the syntax.
         names_count = attributes and not (tag in ("html", "body") or self._open_tags["pre"] or self._open_tags["code"])
         naming = ("class", "id", "role", "itemprop") if names_count else ()
-        named_by = [name for name in naming if _names_furniture(attributes.get(name) or "")]
-        is_named = bool(named_by)
-        anchor = name_words(attributes["id"]) if tag == "section" and named_by == ["id"] else ()
+        names = {name: attributes.get(name) for name in naming} | {"tag": tag if "-" in tag else None}
+        # A label is free text, so only one that says nothing else names furniture.
+        if (label := attributes.get("aria-label")) and _FURNITURE_NAMES.issuperset(name_words(label)):
+            names["label"] = label
+        named_by = {name: found for name, value in names.items() if value and (found := _furniture_words(value))}
+        is_named, classes = bool(named_by), attributes.get("class") or ""
+        anchor = name_words(attributes["id"]) if tag == "section" and list(named_by) == ["id"] else ()
         is_main = attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        is_hidden = is_hidden or not _HIDING_CLASSES.isdisjoint(classes.split())
+        is_target = "href" not in attributes and ("name" in attributes or "id" in attributes)
         return Element(
             tag,
             first=len(self.lines),
-            classes=attributes.get("class") or "",
+            classes=classes,
             anchor=() if _FURNITURE_NAMES.issuperset(anchor) else anchor,
             container=self._containers[-1],
             is_unseen=self._open[-1].is_unseen or tag in _UNSEEN or is_hidden or (is_named and tag in ("span", "ins")),
+            is_in_link=self._open[-1].is_in_link or (tag == "a" and not is_target),
             is_furniture=tag in _FURNITURE_TAGS or (is_named and tag not in HEADINGS),
+            is_header=tag == "header" or set().union(*named_by.values()) == {"header"},
             is_content=tag in ("article", "main") or is_main,
         )
 
@@ -161,10 +188,10 @@ class LineReader(HTMLParser):
         """Close and return the innermost open element with this tag, after all that were left open within it."""
         while True:
             element = self._open.pop()
-            if element.tag in _BLOCKS:
+            if element is self._blocks[-1]:
                 self._end_line()
                 self._blocks.pop()
-            if element.tag in _CONTAINERS:
+            if element is self._containers[-1]:
                 self._containers.pop()
             self._open_tags[element.tag] -= 1
             element.end = len(self.lines)
@@ -173,7 +200,9 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            self.lines.append(Line(text, self._plain_chars, self._tags, self._blocks[-1], self._containers[-1]))
+            block = self._blocks[-1]
+            listing = self._blocks[-2] if block.tag in _ENTRIES else None
+            self.lines.append(Line(text, self._plain_chars, self._tags, block, self._containers[-1], listing))
             self._tags = 0
         self._text, self._plain_chars = [], 0
 
@@ -183,6 +212,7 @@ def name_words(name: str) -> tuple[str, ...]:
     return tuple(filter(None, (word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name))))
 
 
-def _names_furniture(names: str) -> bool:
+@lru_cache(maxsize=1024)
+def _furniture_words(names: str) -> frozenset[str]:
     unqualified = (takewhile(lambda word: word not in _QUALIFIERS, name_words(name)) for name in names.split())
-    return not all(map(_FURNITURE_NAMES.isdisjoint, unqualified))
+    return _FURNITURE_NAMES.intersection(chain.from_iterable(unqualified))

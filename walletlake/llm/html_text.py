@@ -22,6 +22,8 @@ SMOOTHING_LINES = 1.0
 _REGION_BONUS = 4
 _MIN_PLAIN_SHARE = 0.3
 _PAGE_TAGS = ("", "html", "body")
+# Words in the classes of an article that isn't marked by its tag.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # Headings of what is appended to an article: reader comments in four languages, further reading and offers.
 _APPENDAGE_HEADING = re.compile(
@@ -63,8 +65,8 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     is_high = smoothed >= min(_threshold(smoothed), smoothed[ratios > 0].max())
     own = np.flatnonzero(_choose_regions(lines, regions, is_high & (ratios > 0)) & is_eligible)
     body = _extent(lines, regions, own, is_high)
-    kept = (lines[at] for at in (*_headline_above(lines, body), *body) if is_eligible[at])
-    return "\n".join(line.text for line in kept if not _is_link_list(line))
+    is_kept = is_eligible & ~_link_lists(lines)
+    return "\n".join(lines[at].text for at in (*_headline_above(lines, body), *body) if is_kept[at])
 
 
 def _layout(lines: list[Line], marked: list[Element]) -> tuple[np.ndarray, list[Element]]:
@@ -89,9 +91,10 @@ def _layout(lines: list[Line], marked: list[Element]) -> tuple[np.ndarray, list[
         # Some pages wrap everything in a form, in a class like "sidebar-left", or in a header that they never close.
         is_page_form = element.tag == "form" and element.end - element.first == len(lines) and is_heading.any()
         wraps_page = is_page_form or (has_headline and 2 * text_in(element) > text_before[-1])
-        is_header = element.tag == "header" and element.has_end_tag
-        if element.is_furniture and (is_header or not wraps_page) and not _is_chapter(element, lines[element.first]):
-            is_title = around is not None and (element.tag == "header" or has_headline)
+        wraps_page = wraps_page and not (element.tag == "header" and element.has_end_tag)
+        heads_table = around is not None and element.is_header and element.tag in ("tr", "th", "td")
+        if element.is_furniture and not (wraps_page or heads_table or _is_chapter(element, lines[element.first])):
+            is_title = (element.is_header or has_headline) and (around is not None or _in_named_article(element))
             is_eligible[span] &= is_heading[span] & is_title
         elif element.is_content and (around is None or around.tag != "article"):
             contents[span] = [element] * (element.end - element.first)
@@ -108,6 +111,12 @@ def _layout(lines: list[Line], marked: list[Element]) -> tuple[np.ndarray, list[
     return is_eligible, [content or container for content, container in zip(contents, containers)]
 
 
+def _in_named_article(element: Element) -> bool:
+    """Whether its own classes or its container's place an element in an article, as "entry-header" does."""
+    boxes = (box for box in (element, element.container) if box.tag not in _PAGE_TAGS)
+    return not all(_ARTICLE_NAMES.isdisjoint(name_words(box.classes)) for box in boxes)
+
+
 def _is_chapter(element: Element, first: Line) -> bool:
     """Whether a section's id merely spells its heading, as "binary-search" does, and so says nothing of its role."""
     return bool(element.anchor) and first.block.tag in HEADINGS and element.anchor == name_words(first.text)
@@ -190,11 +199,19 @@ def _headline_above(lines: list[Line], body: range) -> list[int]:
     """The headline of a body that has none: the last before it, if that is next to it or in one box with it."""
     last = next((at for at in reversed(range(body.stop)) if lines[at].block.tag == "h1"), body.start)
     box = lines[last].container
-    is_above_menu = any(map(_is_link_list, lines[last : body.start]))
+    is_above_menu = any(map(_is_mostly_links, lines[last : body.start]))
     shares_box = box.tag not in _PAGE_TAGS and box.end >= body.stop and not is_above_menu
     return [last] if last < body.start and (last == body.start - 1 or shares_box) else []
 
 
-def _is_link_list(line: Line) -> bool:
-    """Whether a line is mostly links. Paragraphs and headings may be."""
+def _link_lists(lines: list[Line]) -> np.ndarray:
+    """Which lines are mostly links. In a list or table row, that counts only if it holds for most entries."""
+    is_links, votes = list(map(_is_mostly_links, lines)), Counter()
+    for line, vote in zip(lines, is_links):
+        votes[line.listing] += 1 if vote else -1
+    return np.array(is_links) & [line.listing is None or votes[line.listing] > 0 for line in lines]
+
+
+def _is_mostly_links(line: Line) -> bool:
+    """Paragraphs and headings never count as such."""
     return line.block.tag not in ("p", *HEADINGS) and line.plain_chars < _MIN_PLAIN_SHARE * len(line.text)
