@@ -61,6 +61,22 @@ NOTICES = {
     "License: LGPL-2.1+\nLicense: LGPL-3.0-or-later": ["LGPL-3.0-or-later", "LGPL-2.1-or-later"],
     "This program is made available under the terms of the Eclipse Public License 2.0.": ["EPL-2.0"],
     "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "The MIT License (MIT)\n\nCopyright (c) 2020 Jo Example": ["MIT"],
+    "Apache License\nVersion 2.0, January 2004": ["Apache-2.0"],
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nPreamble": ["GPL-3.0"],
+    "Mozilla Public License Version 2.0\n\n1. Definitions": ["MPL-2.0"],
+    "The foundation licenses this file to You under the Apache License, Version 2.0.": ["Apache-2.0"],
+    "Licensed under the Apache License. The icons are MIT licensed.": ["Apache", "MIT"],
+    "Use of this source code is governed by a BSD-style license.": ["BSD"],
+    "Licensed under the LGPL. The server is licensed under the AGPL.": ["AGPL", "LGPL"],
+    "Available under the GNU Library General Public License, version 2 or later.": ["LGPL-2.0-or-later"],
+    "License: LGPL-2.0-only\nLicense: Zlib": ["LGPL-2.0", "Zlib"],
+    "Photo: Jo Example, CC BY-SA 4.0": ["CC-BY-SA"],
+    "Terms: https://creativecommons.org/licenses/by-nc/4.0/": ["CC-BY-NC"],
+    "Terms: https://creativecommons.org/publicdomain/zero/1.0/": ["CC0"],
+    "This isn't licensed under the MIT License. It may not be distributed under the GPL.": [],
+    "This file is not subject to the GPL. It was never released into the public domain.": [],
+    "The Apache License 2.0 is longer than most.": [],
     "The report was distributed under an agreement between Harvard and MIT.": [],
     "This is not licensed under the MIT License.": [],
     "The MIT License is shorter than the GPL.": [],

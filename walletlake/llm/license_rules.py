@@ -24,9 +24,12 @@ LEGAL_TERMS = (
     *("distribut", "public domain", "creative", "gpl", "cc by", "cc0", "released under"),
 )
 
+_AFFIRMED = r"(?<! not|cannot|n t| never| no longer)(?<!not be|n t be|not been|n t been|never been)"
+# The title of a licence text: its name and version, and then a date, a copyright notice or nothing.
+_TITLE = r"^(?=(?: \w+){1,5} license(?: mit)?(?: \d+){0,3} (?:[a-z]{3,9} \d{4} |copyright |$))"
 _UNDER = (
-    r"(?:(?<!not)(?<!never)(?<!no longer) (?:licensed|released|distributed|available|published|provided|modify it)"
-    r" under| governed by| subject to| spdx license identifier|^ license)"
+    rf"(?:{_AFFIRMED} (?:(?:licensed|released|distributed|available|published|provided|modify it"
+    rf"|licenses this file to you) under|governed by|subject to)| spdx license identifier|^ license|{_TITLE})"
     r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)? "
     # A grant may name other licences first, as in "MIT and GPL 3".
     r"(?:(?=(?:mit|isc|apache|bsd|mpl|mozilla|gnu|[al]?gpl|epl|cc0?|creative|unlicense) )"
@@ -34,7 +37,12 @@ _UNDER = (
 )
 _GNU = r"(?:gnu )?(?:{}general public license|{}gpl)(?: as published by the free software foundation)?(?: either)? "
 _GPL = _UNDER + _GNU.format("", "")
-_CC_BY = _UNDER + r"(?:cc by|creative commons attribution) "
+_LGPL = _UNDER + _GNU.format("(?:lesser|library) ", "l")
+_AGPL = _UNDER + _GNU.format("affero ", "a")
+_CC_BY = (
+    rf"(?:{_UNDER}(?:cc by|creative commons attribution)| creativecommons org licenses by"
+    r"|^ (?:photo|image|figure|source|credit) (?:(?!not )\w+ ){0,12}cc by) "
+)
 _NC, _SA, _ND = r"(?:nc|non ?commercial) ", r"(?:sa|share ?alike) ", r"(?:nd|no ?deriv\w*) "
 
 SENTENCES = {
@@ -43,19 +51,25 @@ SENTENCES = {
         r" (?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados) "
     ),
     "Apache2Grant": _UNDER + r"apache (?:software )?(?:license )?2 ",
-    "MitGrant": _UNDER + r"mit ",
+    "ApacheGrant": _UNDER + r"apache (?:software )?license (?!2 )",
+    "MitGrant": _UNDER + r"mit | (?:is|are) mit licensed ",
+    "ZlibGrant": _UNDER + r"zlib ",
     "IscGrant": _UNDER + r"isc ",
     "Bsd2Grant": _UNDER + r"(?:bsd 2 clause|2 clause bsd|simplified bsd) ",
     "Bsd3Grant": _UNDER + r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd) ",
+    "BsdGrant": _UNDER + r"bsd (?![23] clause )",
     "Mpl2Grant": _UNDER + r"(?:mozilla public license|mpl) 2 ",
     "Epl2Grant": _UNDER + r"(?:eclipse public license|epl) 2 ",
     "BoostGrant": _UNDER + r"(?:boost software license|bsl 1 0) ",
     "Gpl2Grant": _GPL + r"2 ",
     "Gpl3Grant": _GPL + r"3 ",
     "GplGrant": f"(?>{_GPL})(?![23] )",
-    "Lgpl21Grant": _UNDER + _GNU.format("lesser ", "l") + r"2 1 ",
-    "Lgpl3Grant": _UNDER + _GNU.format("lesser ", "l") + r"3 ",
-    "Agpl3Grant": _UNDER + _GNU.format("affero ", "a") + r"3 ",
+    "Lgpl2Grant": _LGPL + r"2 (?!1 )",
+    "Lgpl21Grant": _LGPL + r"2 1 ",
+    "Lgpl3Grant": _LGPL + r"3 ",
+    "LgplGrant": f"(?>{_LGPL})(?![23] )",
+    "Agpl3Grant": _AGPL + r"3 ",
+    "AgplGrant": f"(?>{_AGPL})(?!3 )",
     "GfdlGrant": _UNDER + r"(?:gnu free documentation license|gfdl) ",
     "OrLater": r" \d (?:of the license )?or (?:at your option )?(?:any )?later ",
     "CcByNcSaGrant": _CC_BY + _NC + _SA,
@@ -64,9 +78,9 @@ SENTENCES = {
     "CcBySaGrant": _CC_BY + _SA,
     "CcByNdGrant": _CC_BY + _ND,
     "CcByGrant": f"{_CC_BY}(?!{_NC}|{_SA}|{_ND})",
-    "Cc0Grant": _UNDER + r"(?:cc0|creative commons (?:zero|cc0)) ",
+    "Cc0Grant": _UNDER + r"(?:cc0|creative commons (?:zero|cc0)) | creativecommons org publicdomain zero ",
     "UnlicenseGrant": _UNDER + r"unlicense ",
-    "PublicDomain": r"(?<!not) (?:released into|dedicated to|placed in) the public domain ",
+    "PublicDomain": _AFFIRMED + r" (?:released into|dedicated to|placed in) the public domain ",
     "MitPermission": r" permission is hereby granted free of charge to any person obtaining a copy ",
     "MitKeepNotice": r" the above copyright notice and this permission notice shall be included in all copies ",
     "IscPermission": r" permission to use copy modify and (?:or )?distribute this software for any purpose with or ",
@@ -93,6 +107,7 @@ RULES = (
     Rule("CC-BY-ND", "no-derivatives", ("CcByNdGrant",)),
     Rule("AGPL-3.0-or-later", "copyleft", ("Agpl3Grant", "OrLater")),
     Rule("AGPL-3.0", "copyleft", ("Agpl3Grant",)),
+    Rule("AGPL", "copyleft", ("AgplGrant",)),
     Rule("GPL-3.0-or-later", "copyleft", ("Gpl3Grant", "OrLater")),
     Rule("GPL-3.0", "copyleft", ("Gpl3Grant",)),
     Rule("GPL-2.0-or-later", "copyleft", ("Gpl2Grant", "OrLater")),
@@ -102,15 +117,21 @@ RULES = (
     Rule("LGPL-3.0", "copyleft", ("Lgpl3Grant",)),
     Rule("LGPL-2.1-or-later", "copyleft", ("Lgpl21Grant", "OrLater")),
     Rule("LGPL-2.1", "copyleft", ("Lgpl21Grant",)),
+    Rule("LGPL-2.0-or-later", "copyleft", ("Lgpl2Grant", "OrLater")),
+    Rule("LGPL-2.0", "copyleft", ("Lgpl2Grant",)),
+    Rule("LGPL", "copyleft", ("LgplGrant",)),
     Rule("MPL-2.0", "copyleft", ("Mpl2Grant",)),
     Rule("EPL-2.0", "copyleft", ("Epl2Grant",)),
     Rule("GFDL", "copyleft", ("GfdlGrant",)),
     Rule("CC-BY-SA", "copyleft", ("CcBySaGrant",)),
     Rule("CC-BY", "permissive", ("CcByGrant",)),
     Rule("Apache-2.0", "permissive", ("Apache2Grant",)),
+    Rule("Apache", "permissive", ("ApacheGrant",)),
     Rule("BSD-3-Clause", "permissive", ("Bsd3Grant",)),
     Rule("BSD-2-Clause", "permissive", ("Bsd2Grant",)),
+    Rule("BSD", "permissive", ("BsdGrant",)),
     Rule("MIT", "permissive", ("MitGrant",)),
+    Rule("Zlib", "permissive", ("ZlibGrant",)),
     Rule("ISC", "permissive", ("IscGrant",)),
     Rule("BSL-1.0", "permissive", ("BoostGrant",)),
     Rule("Unlicense", "public-domain", ("UnlicenseGrant",)),
