@@ -1,7 +1,12 @@
 """Checks on deliveries: broken lines, rows that no store will take, missing dates, delays and profiles."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from walletlake.dates import START_DATE, DateLike, as_date, delivered_between
 from walletlake.functions.cells import is_unreadable
@@ -30,6 +35,9 @@ ACCEPTED = "accepted"
 # The types in which the column profile holds values, each with the column types that fit into it without loss.
 _VALUE_SLOTS = {"bigint": ("int", "bigint"), "timestamp_ntz": ("date", "timestamp_ntz"), "string": ("string",)}
 
+# A task of the column profile holds its values in memory: a few hundred MB if this many cells all differ.
+_CELLS_PER_TASK = 2_000_000
+
 # Each feed's description beside its rows.
 FeedRows = list[tuple[Feed, DataFrame]]
 
@@ -129,23 +137,49 @@ def delivery_lags(feeds: FeedRows) -> DataFrame:
     )
 
 
-def column_profile(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Nulls and exact distinct values of every column and date, from one scan.
+def _counted_cells(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The feed's cells as narrow rows: date, the column's `position`, the value in its slot, and a partial `count`.
 
-    Every cell becomes a narrow row, which takes half the work of one distinct count per column. Cells are
-    shuffled by value, so a very large date is spread over all tasks.
+    Equal cells are merged within each Arrow batch, so a frequent value can't swamp the task that it is shuffled to.
+    Spark's own partial aggregate would do that too, but holds every distinct value that its task has read.
     """
+    slot_of = {kind: slot for slot, kinds in _VALUE_SLOTS.items() for kind in kinds}
+    slots = {name: slot_of[kind] for name, kind in feed.cells.items()}
+    slot_fields = ", ".join(f"{slot} {slot}" for slot in _VALUE_SLOTS)
+    schema = StructType.fromDDL(f"batch_date date, position int, {slot_fields}, count bigint")
+    layout = to_arrow_schema(schema)
+
+    def count_cells(batches):
+        for table in map(pa.table, batches):
+            for position, (name, slot) in enumerate(slots.items()):
+                counts = table.group_by(["batch_date", name], use_threads=False).aggregate([([], "count_all")])
+                cells = {field.name: pa.nulls(len(counts), field.type) for field in layout} | {
+                    "batch_date": counts["batch_date"],
+                    "position": pa.repeat(position, len(counts)),
+                    slot: counts[name],
+                    "count": counts["count_all"],
+                }
+                yield from pa.table(cells, layout).to_batches()
+
+    values = (F.col(name).cast(slot) for name, slot in slots.items())
+    return rows.select("batch_date", *values).mapInArrow(count_cells, schema)
 
-    def cell(position: int, name: str) -> Column:
-        values = (F.col(name) if feed.cells[name] in kinds else F.lit(None) for kinds in _VALUE_SLOTS.values())
-        slots = (value.cast(slot).alias(slot) for slot, value in zip(_VALUE_SLOTS, values))
-        return F.struct(F.lit(position).alias("position"), *slots)
 
+def column_profile(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Nulls and exact distinct values of every column and date, from a count of the rows and one scan of their values.
+
+    Cells are shuffled by value, so a very large date is spread over all tasks. A larger feed gets more tasks,
+    not larger ones, whatever the session's number of shuffle partitions.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows.count() * len(feed.cells) / _CELLS_PER_TASK), cores)
+    cell = ["batch_date", "position", *_VALUE_SLOTS]
     has_value = F.greatest(*map(filled, _VALUE_SLOTS))
     return (
-        rows.select("batch_date", F.inline(F.array(*(cell(at, name) for at, name in enumerate(feed.cells)))))
-        .groupBy("batch_date", "position", *_VALUE_SLOTS)
-        .count()
+        _counted_cells(feed, rows)
+        .repartition(tasks, *cell)
+        .groupBy(*cell)
+        .agg(F.sum("count").alias("count"))
         .groupBy(_label(feed), "batch_date", F.lit(list(feed.cells))[F.col("position")].alias("column_name"))
         .agg(
             total("count").alias("row_count"),
