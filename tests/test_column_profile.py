@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, day, frame, plan_of, rows_of
-from walletlake.quality.feeds import column_profile
+from tests.support import at, day, frame, plan_of, rows_of, write_tables
+from walletlake.quality.feeds import column_profile, feed_column_profile
 from walletlake.schemas import PROMOTIONS
 from walletlake.session import settings
 
@@ -37,6 +37,20 @@ def test_a_reading_task_keeps_no_table_of_all_its_values(spark):
     assert not re.search("Aggregate|Sort", before_the_shuffle)
 
 
+def test_a_small_file_of_many_cells_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("walletlake.quality.feeds._CELLS_PER_READER", 200, raising=False)
+    data_dir = write_tables(tmp_path, voucher_events=[(n, f"V{n}", "GIVEN", 1, None, FIRST) for n in range(1000)])
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        profile = rows_of(feed_column_profile(spark, data_dir))
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= 25
+    assert ("promotions", FIRST, "voucher_code", 1000, 0, 1000) in profile
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 @pytest.mark.parametrize("batch_rows", ["1", "4", "10000"])
 def test_a_value_counts_once_however_its_rows_fall_into_batches(spark, batch_rows):
     # Made up for the test: codes that differ only in case, spaces or Unicode form, and ids that a float would merge.

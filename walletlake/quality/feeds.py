@@ -26,7 +26,8 @@ from walletlake.schemas import (
     Feed,
     Table,
 )
-from walletlake.sources.frames import union_all
+from walletlake.session import settings
+from walletlake.sources.frames import materialize, union_all
 from walletlake.sources.inbox import data_lines
 from walletlake.sources.warehouse import Warehouse
 
@@ -38,6 +39,9 @@ _VALUE_SLOTS = {"bigint": ("int", "bigint"), "timestamp_ntz": ("date", "timestam
 # A task of the column profile holds its values in memory: a few hundred MB if this many cells all differ.
 _CELLS_PER_TASK = 2_000_000
 
+# A reading task may buffer all that it sends to the shuffle, at about 100 bytes for each cell that differs.
+_CELLS_PER_READER = 8_000_000
+
 # Each feed's description beside its rows.
 FeedRows = list[tuple[Feed, DataFrame]]
 
@@ -137,6 +141,11 @@ def delivery_lags(feeds: FeedRows) -> DataFrame:
     )
 
 
+def _tasks_for(feed: Feed, rows: DataFrame, cells_per_task: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() * len(feed.cells) / cells_per_task), cores)
+
+
 def _counted_cells(feed: Feed, rows: DataFrame) -> DataFrame:
     """The feed's cells as narrow rows: date, the column's `position`, the value in its slot, and a partial `count`.
 
@@ -171,8 +180,7 @@ def column_profile(feed: Feed, rows: DataFrame) -> DataFrame:
     Cells are shuffled by value, so a very large date is spread over all tasks. A larger feed gets more tasks,
     not larger ones, whatever the session's number of shuffle partitions.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows.count() * len(feed.cells) / _CELLS_PER_TASK), cores)
+    tasks = _tasks_for(feed, rows, _CELLS_PER_TASK)
     cell = ["batch_date", "position", *_VALUE_SLOTS]
     has_value = F.greatest(*map(filled, _VALUE_SLOTS))
     return (
@@ -264,8 +272,15 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and distinct values per feed, date and column, to spot a broken delivery before it is merged."""
-    return union_all(column_profile(feed, rows) for feed, rows in _all_feeds(Warehouse(spark, data_dir)))
+    """Nulls and distinct values per feed, date and column, to spot a broken delivery before it is merged.
+
+    Files are split by their number of cells, since few bytes of Parquet can hold very many. Spark splits them only
+    when a query runs, so the profile is computed here, while that setting holds.
+    """
+    feeds = _all_feeds(Warehouse(spark, data_dir))
+    readers = max(_tasks_for(feed, rows, _CELLS_PER_READER) for feed, rows in feeds)
+    with settings(spark, {"spark.sql.files.minPartitionNum": str(readers)}):
+        return materialize(union_all(column_profile(feed, rows) for feed, rows in feeds))
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
